@@ -1,0 +1,85 @@
+"""Reclaiming the folders that a versioned table no longer needs."""
+
+import time
+from datetime import timedelta
+from typing import NamedTuple
+
+from clickstrata.sources.versioned import Version, VersionedTable
+
+
+class Retention(NamedTuple):
+    """Keep the last `versions`, and any version that was current within the last `grace`."""
+
+    versions: int = 2
+    grace: timedelta = timedelta(hours=1)
+
+
+DEFAULT_RETENTION = Retention()
+
+
+class Leftover(NamedTuple):
+    """A folder that nothing needs; `reason` is 'superseded' or 'failed'."""
+
+    folder: str
+    reason: str
+    files: int
+    bytes: int
+    removed: bool
+
+
+def clean_up(table: VersionedTable, retention: Retention = DEFAULT_RETENTION) -> list[Leftover]:
+    """List the table's leftovers and remove those that this run wrote through `table`.
+
+    Leftovers of other runs are only listed: deleting them is the operator's decision. The folder
+    of a partitioned version stays even when it is empty, as the record that its label was merged.
+    """
+    versions = table.versions()
+    if not versions:
+        return []
+    expired = _expired(table, versions, retention)
+    oldest_kept = versions[len(expired)]
+    table.expire_before(oldest_kept)
+
+    needed = set(table.data_folders([*expired, oldest_kept]).values())
+    reasons = {
+        folder: "superseded"
+        for version in expired
+        for folder in table.data_folders([version]).values()
+        if folder not in needed
+    }
+    # An unfinished write that is newer than every version may still be running.
+    unfinished = set(table.attempts()) - set(versions)
+    reasons |= {attempt.folder: "failed" for attempt in unfinished if attempt < versions[-1]}
+
+    storage = table.storage
+    leftovers = [
+        Leftover(folder, reason, *storage.usage(folder), removed=storage.created(folder))
+        for folder, reason in sorted(reasons.items())
+    ]
+    for leftover in leftovers:
+        if leftover.removed:
+            storage.remove(leftover.folder)
+    return leftovers
+
+
+def clean_up_batches(table: VersionedTable, retention: Retention = DEFAULT_RETENTION) -> None:
+    """`clean_up` for a table that a stream feeds, forgetting the labels of expired batches too.
+
+    Only a stream's last batch can be replayed, so the table's folder need not grow with its age.
+    """
+    expired = _expired(table, table.versions(), retention)
+    if expired:
+        clean_up(table, retention)
+    for version in expired:
+        if table.storage.created(version.folder) and not table.storage.names_in(version.folder):
+            table.storage.remove(version.folder)
+
+
+def _expired(table: VersionedTable, versions: list[Version], retention: Retention) -> list[Version]:
+    if retention.versions < 1:
+        raise ValueError("the current version must be kept")
+    deadline = time.time() - retention.grace.total_seconds()
+    count = max(len(versions) - retention.versions, 0)
+    while count and table.storage.completed_at(versions[count].folder) > deadline:
+        count -= 1
+    return versions[:count]
