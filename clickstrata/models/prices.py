@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.functions.dimensions import tidy_country, tidy_device
 from clickstrata.functions.money import PRICE_LIMIT, is_finite
 from clickstrata.operators.layers import REQUIRED_COLUMNS, is_valid, parse_clicks, to_bronze
 from clickstrata.schemas import POSITION
@@ -61,11 +62,7 @@ def estimate_costs(model: PriceModel, clicks: DataFrame) -> DataFrame:
 
 def _traits() -> dict[str, Column]:
     """What a price depends on, from few values to many, so sparse traits explain the least."""
-
-    def tidy(column: str) -> Column:
-        return F.coalesce(F.lower(F.trim(column)), F.lit(""))
-
-    return {"market": tidy("country"), "screen": tidy("device"), "campaign": F.col("campaignId")}
+    return {"market": tidy_country(), "screen": tidy_device(), "campaign": F.col("campaignId")}
 
 
 def click_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,12 +34,17 @@ def segment_users(clicks: DataFrame, segments: int = 8) -> DataFrame:
     distinct profiles, weighted by their users, which gives the same means for far less work.
     """
     users = materialize(click_profiles(clicks))
-    if users.isEmpty():
-        return users.select("userId", "clickCount", F.lit(0).alias("segment"))
     features = array_to_vector(F.col("profile")).alias("features")
-    profiles = materialize(users.groupBy("profile").count()).select(features, "count")
-    model = _fit(profiles, segments)
-    return model.transform(users.select("*", features)).select("userId", "clickCount", "segment")
+    profiles = materialize(users.groupBy("profile").count())
+    some = sorted(row.profile for row in profiles.take(segments + 1))
+    if len(some) <= segments:
+        # With no more profiles than segments, each profile is a segment.
+        own = [F.when(users.profile == F.lit(profile), number) for number, profile in enumerate(some)]
+        assigned = users.withColumn("segment", F.coalesce(*own, F.lit(0)))
+    else:
+        model = _fit(profiles.select(features, "count"), segments)
+        assigned = model.transform(users.select("*", features))
+    return assigned.select("userId", "clickCount", "segment")
 
 
 def _fit(profiles: DataFrame, segments: int) -> KMeansModel:

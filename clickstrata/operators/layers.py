@@ -26,6 +26,8 @@ ESSENTIAL_FIELDS = ("eventId", "campaignId", "eventTime", "cost")
 # The columns that a valid click has a value for.
 REQUIRED_COLUMNS = ("eventId", "campaignId", "clickTS", "clickDate", "revenue")
 
+_ADDITIVE = ("clickCount", "totalRevenue", "finiteRevenue")
+
 
 def read_requests(requests: DataFrame) -> DataFrame:
     """Add the struct `click` read from `body`; it is null for a request that is refused."""
@@ -125,7 +127,9 @@ def gold_measures() -> list[Column]:
     return [F.count("*").alias("clickCount"), F.sum("revenue").alias("totalRevenue")]
 
 
-def to_gold(clicks: DataFrame, by: Sequence[str] = (), length: timedelta = GOLD_WINDOW) -> DataFrame:
+def to_gold(
+    clicks: DataFrame, by: Sequence[str] = (), length: timedelta = GOLD_WINDOW
+) -> DataFrame:
     """Count clicks and sum revenue per campaign, window and any further columns `by`."""
     totals = clicks.groupBy("campaignId", window_start(length), *by).agg(*gold_measures())
     return totals.select(
@@ -134,11 +138,11 @@ def to_gold(clicks: DataFrame, by: Sequence[str] = (), length: timedelta = GOLD_
 
 
 def add_up_gold(partial_totals: DataFrame) -> DataFrame:
-    """Combine gold rows of the same campaign and window by summing all other columns."""
-    keys = [*CAMPAIGN_WINDOW.names, "windowDate"]
+    """Combine the rows of each window by summing their clicks and revenue."""
     columns = partial_totals.columns
-    sums = [F.sum(column).alias(column) for column in columns if column not in keys]
-    return partial_totals.groupBy([c for c in columns if c in keys]).agg(*sums).select(*columns)
+    sums = [F.sum(column).alias(column) for column in columns if column in _ADDITIVE]
+    window = [column for column in columns if column not in _ADDITIVE]
+    return partial_totals.groupBy(window).agg(*sums).select(*columns)
 
 
 def with_window_date(gold: DataFrame) -> DataFrame:

@@ -30,20 +30,23 @@ def expire_silver(lake: Lake, before: date) -> None:
     if not dates:
         return
     saved = _saved_totals(lake)
-    earlier = saved.read().where(saved.layout.within(dates))
-    uncounted = (
-        silver.read()
-        .where(silver.layout.within(dates))
-        .select("*", window_start(), F.col("_metadata.file_name").alias("sourceFile"))
-        .join(earlier.dropna(subset="sourceFile"), ["clickDate", "sourceFile"], "left_anti")
-    )
+    expiring = unexpired_clicks(lake).where(silver.layout.within(dates)).select("*", window_start())
     per_window, per_file = ["clickDate", "campaignId", "windowStart"], ["clickDate", "sourceFile"]
-    totals = uncounted.groupingSets([per_window, per_file], *per_window, "sourceFile")
+    totals = expiring.groupingSets([per_window, per_file], *per_window, "sourceFile")
     added = totals.agg(*gold_measures()).select("*", window_end())
-    saved.publish(earlier.unionByName(added), partitions=dates)
+    saved.publish(saved.read().where(saved.layout.within(dates)).unionByName(added), "", dates)
     silver.drop_partitions(dates)
 
 
+def unexpired_clicks(lake: Lake) -> DataFrame:
+    """The silver clicks that the saved totals do not cover, each with its sourceFile."""
+    saved = _saved_totals(lake)
+    clicks = lake.silver.read().withColumn("sourceFile", F.col("_metadata.file_name"))
+    in_both = set(lake.silver.partitions()) & set(saved.partitions())
+    counted = saved.read().where(saved.layout.within(in_both)).dropna(subset="sourceFile")
+    return clicks.join(counted, ["clickDate", "sourceFile"], "left_anti")
+
+
 def expired_totals(lake: Lake) -> DataFrame:
     """The saved totals as gold rows; a window may have several."""
     return _saved_totals(lake).read().where(F.col("sourceFile").isNull()).select(*GOLD.names)

@@ -1,43 +1,41 @@
-"""Building gold: whole, by date range, or one day's arrivals at a time."""
+"""Rebuilding gold from silver, whole or for a range of dates."""
 
-from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.functions.times import DAY, utc_date
+from clickstrata.functions.times import DAY
 from clickstrata.operators.layers import (
-    ESSENTIAL_FIELDS,
     add_up_gold,
-    is_valid,
-    parse_clicks,
     to_bronze,
     to_gold,
     to_silver,
     with_window_date,
 )
-from clickstrata.plans.expiry import EXPIRED_TOTALS, expire_silver, expired_totals
+from clickstrata.plans.expiry import EXPIRED_TOTALS, expire_silver, expired_totals, unexpired_clicks
 from clickstrata.plans.intake import ingest
 from clickstrata.schemas import CAMPAIGN_WINDOW, GOLD, SILVER
 from clickstrata.sources.batches import AVAILABLE_NOW
 from clickstrata.sources.datasets import open_log, read_history, read_table, table_path
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.scratch import materialize
-from clickstrata.sources.versioned import Version, VersionedTable
+from clickstrata.sources.versioned import VersionedTable
 from clickstrata.streaming.layers import start_layers, start_silver
 
 
 def rebuild_gold(lake: Lake, clicks: DataFrame | None = None) -> None:
-    """Replace gold, in one commit, with the totals of `clicks`, by default all of silver.
+    """Replace gold, in one commit, with the totals of `clicks`.
 
-    Totals saved from expired silver partitions are included, so a rebuild loses no history.
+    By default these are all the clicks that the lake's silver has ever held: the totals that were
+    saved from expired partitions count too, so a rebuild loses no history.
     """
-    totals = to_gold(lake.silver.read() if clicks is None else clicks)
-    if lake.has(EXPIRED_TOTALS):
-        totals = add_up_gold(totals.unionByName(expired_totals(lake)))
+    if clicks is not None:
+        totals = to_gold(clicks)
+    elif lake.has(EXPIRED_TOTALS):
+        totals = add_up_gold(to_gold(unexpired_clicks(lake)).union(expired_totals(lake)))
+    else:
+        totals = to_gold(lake.silver.read())
     lake.gold.publish(totals)
 
 
@@ -59,42 +57,6 @@ def backfill_gold(gold: VersionedTable, clicks: DataFrame, first: date, last: da
     gold.publish(with_window_date(to_gold(in_range)), partitions=dates)
 
 
-def merge_daily_loads(gold: VersionedTable, bronze: DataFrame) -> list[Version]:
-    """Merge the valid clicks of `bronze` into a dated gold table, one version per arrival date.
-
-    A version is labelled with its date, and a date that was merged before is skipped, so pass
-    only whole days. The messages are parsed once; each load then handles only window totals.
-    """
-    messages = parse_clicks(bronze, ["kafka_timestamp"], ESSENTIAL_FIELDS).withColumns(
-        {"arrival": utc_date("kafka_timestamp"), "valid": is_valid()}
-    )
-    totals = with_window_date(to_gold(messages, by=["arrival", "valid"]))
-    totals = materialize(totals.hint("rebalance", "arrival").sortWithinPartitions("arrival"))
-    touched = F.collect_set(F.when(F.col("valid"), F.col("windowDate").cast("string")))
-    versions = []
-    for arrival, dates in sorted(totals.groupBy("arrival").agg(touched).collect()):
-        load = totals.where(F.col("valid") & (F.col("arrival") == arrival))
-        versions.append(gold.merge(load, add_up_gold, str(arrival), dates))
-    return versions
-
-
-def campaign_totals_by_version(gold: VersionedTable, versions: Sequence[Version]) -> DataFrame:
-    """Each campaign's totals in each of the stored daily `versions` of `gold`."""
-    snapshots = [
-        gold.read_version(version).withColumn("versionDate", F.lit(version.label).cast("date"))
-        for version in versions
-    ] or [gold.read().limit(0).withColumn("versionDate", F.col("windowDate"))]
-    return (
-        reduce(lambda earlier, later: earlier.union(later), snapshots)
-        .groupBy("versionDate", "campaignId")
-        .agg(
-            F.count("*").alias("windowCount"),
-            F.sum("clickCount").alias("clickCount"),
-            F.sum("totalRevenue").alias("totalRevenue"),
-        )
-    )
-
-
 def restated_windows(old_gold: DataFrame, new_gold: DataFrame, closed_by: Column) -> DataFrame:
     """Old and new totals of the windows that had ended at `closed_by` and yet gained clicks."""
 
@@ -149,18 +111,10 @@ def gold_late_click_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     rebuild_gold(lake)
     start_silver(log, lake, AVAILABLE_NOW).awaitTermination()
     rebuild_gold(lake)
-    old_gold, new_gold = map(lake.gold.read_version, lake.gold.versions())
+    old_gold, new_gold = map(lake.gold.read_version, lake.gold.history.versions())
     return restated_windows(old_gold, new_gold, log.read().agg(F.min("timestamp")).scalar())
 
 
-def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold from the stored clicks once, then merge the log into it day by day."""
-    gold = Lake.scratch(spark).dated_gold
-    gold.publish(with_window_date(to_gold(read_history(spark, data_dir))))
-    merge_daily_loads(gold, to_bronze(open_log(spark, data_dir).read()))
-    return gold.read().drop("windowDate")
-
-
 def gold_date_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -176,13 +130,6 @@ def gold_date_backfill(
     return lake.dated_gold.read()
 
 
-def gold_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a gold version for each day of the log, and read every version's totals back."""
-    gold = Lake.scratch(spark).dated_gold
-    versions = merge_daily_loads(gold, to_bronze(open_log(spark, data_dir).read()))
-    return campaign_totals_by_version(gold, versions)
-
-
 def silver_retention(
     spark: SparkSession, data_dir: str, keep_from: date = date(2026, 3, 2)
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def ingest_new_events(requests: DataFrame, recorded: DataFrame, log: ClickLog) -
     )
     posted = parsed.select("eventId", "received_at", "request_id").dropna(subset="eventId")
     firsts = first_per_key(posted, "eventId", ["received_at", "request_id"])
-    unrecorded = join_per_key(firsts, recorded.select("eventId").distinct(), "eventId", "left_anti")
+    unrecorded = firsts.join(recorded.select("eventId").distinct(), "eventId", "left_anti")
     new_events = unrecorded.select("eventId", F.col("request_id").alias("first_request"))
     outcome = (
         F.when(F.col("click").isNull(), "refused")

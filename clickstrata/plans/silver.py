@@ -25,9 +25,10 @@ def replay_bronze(bronze: DataFrame, silver: PartitionedTable) -> DataFrame:
     A message that was archived twice counts once. A second replay adds nothing.
     """
     fields = payload_fields(silver.layout.schema)
-    clicks = to_silver(bronze, POSITION, fields).distinct().drop(*POSITION)
-    stored = silver.read().select("eventId").distinct()
-    missing = materialize(join_per_key(clicks, stored, "eventId", "left_anti"))
+    clicks = materialize(to_silver(bronze, POSITION, fields).distinct().drop(*POSITION))
+    stored, replayed = (rows.select("eventId").distinct() for rows in (silver.read(), clicks))
+    known = stored.join(replayed, "eventId", "left_semi")
+    missing = materialize(join_per_key(clicks, known, "eventId", "left_anti"))
     silver.append(missing)
     return missing
 

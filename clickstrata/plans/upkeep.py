@@ -1,10 +1,13 @@
 """Keeping a lake's files in shape: compaction and cleanup. Neither changes any row."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.sources.cleanup import DEFAULT_RETENTION, Retention, clean_up
 from clickstrata.sources.datasets import read_history
+from clickstrata.sources.history import DEFAULT_RETENTION, Retention
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import PartitionedTable
@@ -19,39 +22,45 @@ _CLEANUP_REPORT = (
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have at least twice the files that their size calls for.
 
-    Returns filesBefore and filesAfter for every partition. Rows are dealt to the new files by
-    their place in the old ones, so even a partition full of identical rows splits evenly.
+    Returns filesBefore and filesAfter for every partition.
     """
     column = table.layout.partition_column
     needed = F.ceil(F.col("bytes") / target_bytes)
     before = materialize(table.file_counts().withColumn("needed", needed))
-    fragmented = before.where(F.col("files") >= 2 * F.col("needed")).select(column, "needed")
-    files_needed = dict(fragmented.select(F.col(column).cast("string"), "needed").collect())
-    if files_needed:
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        tasks = max(sum(files_needed.values()), table.spark.sparkContext.defaultParallelism)
-        dealt = (
-            table.read()
-            .where(table.layout.within(files_needed))
-            .withColumn("place", place)
-            .join(fragmented, column)
-            .repartition(tasks, column, F.pmod("place", "needed"))
-        )
-        table.replace_partitions(dealt, files_needed, rebalance=False)
+    fragmented = before.where(F.col("files") >= 2 * F.col("needed"))
+    if files_needed := dict(fragmented.select(F.col(column).cast("string"), "needed").collect()):
+        rows = table.read().where(table.layout.within(files_needed))
+        table.replace_partitions(_deal(rows, column, files_needed), files_needed, rebalance=False)
     after = table.file_counts().select(column, F.col("files").alias("filesAfter"))
     return before.select(column, F.col("files").alias("filesBefore")).join(after, column)
 
 
+def _deal(rows: DataFrame, column: str, files: dict[str, int]) -> DataFrame:
+    """Give each new file a task of its own.
+
+    Rows are dealt by their place in the old files, so even identical rows split evenly.
+    """
+    first_tasks = list(accumulate(files.values(), initial=0))
+    total_tasks = first_tasks.pop()
+    shares = pa.table({"share": list(files), "tasks": list(files.values()), "first": first_tasks})
+    own_share = F.col(column).cast("string") == F.col("share")
+    return (
+        rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(rows.sparkSession.createDataFrame(shares), own_share)
+        .repartitionById(total_tasks, (F.col("first") + F.pmod("place", "tasks")).cast("int"))
+    )
+
+
 def clean_up_lake(lake: Lake, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
-    """Clear superseded versions and failed writes out of the lake's open summary tables.
+    """Clear superseded versions and failed writes out of the lake's summary tables.
 
     Returns one row per leftover folder. Those that another run wrote are listed, not removed.
     Event tables, the log and checkpoints are never touched.
     """
     leftovers = [
         (name, *leftover._replace(folder=leftover.folder.removeprefix(f"{lake.root}/")))
-        for name, table in lake.open_versioned_tables().items()
-        for leftover in clean_up(table, retention)
+        for name, history in lake.histories().items()
+        for leftover in history.clean_up(retention)
     ]
     return lake.spark.createDataFrame(leftovers, _CLEANUP_REPORT)
 
@@ -59,8 +68,11 @@ def clean_up_lake(lake: Lake, retention: Retention = DEFAULT_RETENTION) -> DataF
 def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Load silver in several appends, compact it, and describe each partition afterwards."""
     silver = Lake.scratch(spark).silver
-    for part in read_history(spark, data_dir).randomSplit([1.0] * appends, seed=0):
-        silver.append(part)
+    history = read_history(spark, data_dir)
+    # The rows take turns, so every one is loaded and every append reaches nearly all dates.
+    turn = F.pmod("_metadata.row_index", F.lit(appends))
+    for append in range(appends):
+        silver.append(history.where(turn == append))
     files = compact(silver)
     contents = silver.read().groupBy("clickDate")
     return contents.agg(

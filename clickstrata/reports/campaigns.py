@@ -4,11 +4,10 @@ Clicks are always summed per campaign and period first. The windows that follow
 campaign's periods, whose number does not depend on how many clicks it has.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickstrata.functions.dimensions import tidy_country, tidy_device
 from clickstrata.functions.money import exact_amount, finite, finite_sum, is_priced
 from clickstrata.functions.times import DAY, HOUR, floor_time, micros, utc_date
 from clickstrata.operators.layers import GOLD_WINDOW, to_gold
@@ -41,15 +40,8 @@ def roll_up(gold: DataFrame) -> DataFrame:
 
 def break_down(clicks: DataFrame) -> DataFrame:
     """Clicks, users and revenue by campaign, country and device; null stands for all of them."""
-
-    def tidy(column: str, letters: str, replacements: str) -> Column:
-        text = F.translate(F.trim(column), letters, replacements)
-        return F.when(F.trim(column) != "", text).otherwise("unknown").alias(column)
-
-    country = tidy("country", ascii_lowercase, ascii_uppercase)
-    device = tidy("device", ascii_uppercase, ascii_lowercase)
     return (
-        clicks.groupBy("campaignId", country, device, "userId")
+        clicks.groupBy("campaignId", tidy_country(), tidy_device(), "userId")
         .agg(F.count("*").alias("clicks"), finite_sum().alias("revenue"))
         .cube("campaignId", "country", "device")
         .agg(

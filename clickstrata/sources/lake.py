@@ -1,5 +1,6 @@
 """A lake: the layers, side tables and stream checkpoints under one root folder."""
 
+import posixpath
 from functools import cached_property
 from typing import Self
 from uuid import uuid4
@@ -10,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickstrata.schemas import BRONZE, DATED_GOLD, GOLD, SILVER
 from clickstrata.session import configure
 from clickstrata.sources.batches import stream_writer
+from clickstrata.sources.history import History
 from clickstrata.sources.iceberg import IcebergTable
 from clickstrata.sources.layout import Layout, sql_text
 from clickstrata.sources.log import FileLog
 from clickstrata.sources.scratch import scratch_folder
 from clickstrata.sources.storage import Storage
 from clickstrata.sources.tables import ParquetFolder, PartitionedTable
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.versioned import EMPTY_FOLDER, VersionedTable
 
 SILVER_LAYOUT = Layout(SILVER, "clickDate")
 
@@ -95,13 +97,15 @@ class Lake:
     def versioned_table(self, name: str, layout: Layout) -> VersionedTable:
         """Open a summary table."""
         if name not in self._versioned:
-            table = f"{self.namespace}.{name}"
-            self._versioned[name] = VersionedTable(self.spark, table, self.path(name), layout)
+            table, history = f"{self.namespace}.{name}", History(self._storage, self.path(name))
+            self._versioned[name] = VersionedTable(self.spark, table, history, layout)
         return self._versioned[name]
 
-    def open_versioned_tables(self) -> dict[str, VersionedTable]:
-        """The summary tables opened so far, by name."""
-        return dict(self._versioned)
+    def histories(self) -> dict[str, History]:
+        """The history of each of the lake's summary tables, by name."""
+        marks = self._storage.matching(self.path(f"*/{EMPTY_FOLDER}"))
+        folders = (posixpath.dirname(mark) for mark in marks)
+        return {posixpath.basename(folder): History(self._storage, folder) for folder in folders}
 
     def attach(self, name: str, path: str, layout: Layout) -> DataFrame:
         """Enter unpartitioned Parquet data from outside the lake in the catalog, and read it."""

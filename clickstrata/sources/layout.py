@@ -54,7 +54,9 @@ class Layout:
 
     def within(self, partitions: Iterable[str]) -> Column:
         """A filter that prunes a scan to `partitions`."""
-        return F.col(self.partition_column).cast("string").isin(list(partitions))
+        kind = self.schema[self.partition_column].dataType.simpleString()
+        values = ", ".join(f"CAST({sql_text(partition)} AS {kind})" for partition in partitions)
+        return F.expr(f"`{self.partition_column}` IN ({values})") if values else F.lit(False)
 
     def writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         """A Parquet writer for `rows` in this layout.

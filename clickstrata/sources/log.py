@@ -1,6 +1,5 @@
 """The click log: a Kafka topic, or Parquet files with the same columns."""
 
-import json
 import posixpath
 import sys
 from collections.abc import Iterator
@@ -130,7 +129,10 @@ class KafkaLog:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscription(self, start: str = "earliest") -> dict[str, str]:
-        return {**self._connection, "subscribe": self.topic, "startingOffsets": start}
+        # Without minPartitions, one task would read all of a large topic partition.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        wanted = {"subscribe": self.topic, "startingOffsets": start, "minPartitions": tasks}
+        return wanted | self._connection
 
     def publish(self, messages: DataFrame) -> None:
         """Send `messages`; a message that the broker does not take fails the job."""
@@ -158,8 +160,7 @@ class KafkaLog:
         if committed is None:
             return self.read()
         entry = self.spark.read.text(f"{checkpoint}/offsets/{committed}", wholetext=True).first()
-        ends = json.loads(entry.value.splitlines()[-1])
-        subscription = self._subscription(json.dumps(ends))
+        subscription = self._subscription(start=entry.value.splitlines()[-1])
         return self.spark.read.format("kafka").options(**subscription).load()
 
 

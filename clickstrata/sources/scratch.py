@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.storage import Storage
 
 
@@ -29,13 +30,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a working folder and read them back.
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Write `rows` to a working folder, partitioned `by` a column if given, and read them back.
 
     This cuts lineage in a way that survives lost executors. It also gives the planner the true
     size, so it broadcasts the result only if that is under the session's threshold.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    Layout(rows.schema, by).writer(rows).mode("append").save(folder)
     return spark.read.schema(rows.schema).parquet(folder)

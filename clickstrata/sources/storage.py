@@ -31,10 +31,6 @@ class Storage:
         """Whether there is a file at `path`."""
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
-    def modified_at(self, path: str) -> float:
-        """When `path` last changed, in seconds since the epoch."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted entries of `folder`, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -42,6 +38,10 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob `pattern`."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files and of bytes below `folder`."""
         summary = self._fs.getContentSummary(self._path(folder))
@@ -90,4 +90,5 @@ class Storage:
 
     def completed_at(self, folder: str) -> float:
         """When `folder` was marked complete, in seconds since the epoch."""
-        return self.modified_at(f"{folder}/{_COMPLETE_MARK}")
+        mark = self._fs.getFileStatus(self._path(f"{folder}/{_COMPLETE_MARK}"))
+        return mark.getModificationTime() / 1000

@@ -115,6 +115,7 @@ class PartitionedTable(ParquetStore):
     def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout):
         super().__init__(spark, path, layout)
         self.name = name
+        self._registered: set[str] = set()
         if spark.catalog.tableExists(name):
             stored = spark.table(name).schema
         else:
@@ -128,6 +129,7 @@ class PartitionedTable(ParquetStore):
 
     def read(self) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
+        self._register(self.path)
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.layout.schema.names)
 
@@ -174,11 +176,14 @@ class PartitionedTable(ParquetStore):
         if partitions:
             clauses = ", ".join(map(self.layout.partition_clause, partitions))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses} PURGE")
+            self._registered -= set(partitions)
 
     def _files_of(self, partition: str) -> list[str]:
         return self._storage.names_in(f"{self.path}/{self.layout.subfolder(partition)}")
 
     def _register(self, folder: str) -> None:
-        if partitions := self.layout.partitions_named(self._storage.names_in(folder)):
-            clauses = " ".join(map(self.layout.partition_clause, partitions))
+        partitions = set(self.layout.partitions_named(self._storage.names_in(folder)))
+        if new := sorted(partitions - self._registered):
+            clauses = " ".join(map(self.layout.partition_clause, new))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+            self._registered |= partitions

@@ -5,103 +5,57 @@ earlier versions stay readable. A partitioned table writes only the partitions t
 table has one writer at a time.
 """
 
-import re
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstrata.sources.history import WHOLE_TABLE, History, Version
 from clickstrata.sources.layout import Layout, sql_text
-from clickstrata.sources.storage import Storage
 
-_VERSION_FOLDER = re.compile(r"version=(\d+)_([\w.-]*)")
-
-# The partition name under which an unpartitioned table's only data folder is listed.
-_WHOLE_TABLE = ""
-
-_OLDEST_MARK = "_OLDEST_READABLE"
-
-
-class Version(NamedTuple):
-    """One write: its place in the table's history, its caller's name for it and its folder."""
-
-    number: int
-    label: str
-    folder: str
+# Where the catalog points until the first version is published.
+EMPTY_FOLDER = "empty"
 
 
 class VersionedTable:
     """A catalog table, created or found again when it is opened, that shows the newest version."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, name: str, history: History, layout: Layout):
         self.spark = spark
         self.name = name
-        self.path = path
+        self.history = history
         self.layout = layout
-        self.storage = Storage(spark, path)
-        self.storage.ensure_folder(f"{path}/empty")
-        spark.sql(f"{layout.create_statement(name)} LOCATION {sql_text(f'{path}/empty')}")
-        self._point_at(self.data_folders(self.versions()))
-
-    def attempts(self) -> list[Version]:
-        """Every write that was begun, oldest first."""
-        names = filter(None, map(_VERSION_FOLDER.fullmatch, self.storage.names_in(self.path)))
-        return sorted(Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
-
-    def versions(self) -> list[Version]:
-        """Every write that succeeded, oldest first."""
-        return [version for version in self.attempts() if self.storage.is_complete(version.folder)]
-
-    def data_folders(self, versions: list[Version]) -> dict[str, str]:
-        """For each partition that one of `versions` wrote, the folder of the last to do so."""
-        if not self.layout.partition_column:
-            return {_WHOLE_TABLE: version.folder for version in versions}
-        return {
-            partition: f"{version.folder}/{self.layout.subfolder(partition)}"
-            for version in versions
-            for partition in self.layout.partitions_named(self.storage.names_in(version.folder))
-        }
+        self.latest: Version | None = None
+        self._folders: dict[str, str] = {}
+        nothing = f"{history.path}/{EMPTY_FOLDER}"
+        history.storage.ensure_folder(nothing)
+        spark.sql(f"{layout.create_statement(name)} LOCATION {sql_text(nothing)}")
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
-        self.spark.catalog.refreshTable(self.name)
+        self._catch_up()
         return self.spark.table(self.name).select(*self.layout.schema.names)
 
     def read_version(self, version: Version) -> DataFrame:
         """The table as it was right after `version`; later writes do not change the result."""
-        versions = self.versions()
-        if any(self.storage.exists(f"{v.folder}/{_OLDEST_MARK}") for v in versions if v > version):
-            raise LookupError(f"version {version.number} of {self.name} has expired")
-        folders = self.data_folders([v for v in versions if v <= version])
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
-        return reader.parquet(*folders.values()).select(*self.layout.schema.names)
-
-    def expire_before(self, version: Version) -> None:
-        """Refuse reads of the versions before `version`, so that their files can go."""
-        self.storage.touch(f"{version.folder}/{_OLDEST_MARK}")
-
-    def begin(self, label: str = "") -> Version:
-        """Create the next version's folder. Readers ignore it until it is marked complete."""
-        number = max((attempt.number for attempt in self.attempts()), default=0) + 1
-        name = f"version={number:010d}_{label}"
-        if not _VERSION_FOLDER.fullmatch(name):
-            raise ValueError(f"a label takes only letters, digits, '_', '.' and '-': {label!r}")
-        self.storage.create_folder(f"{self.path}/{name}")
-        return Version(number, label, f"{self.path}/{name}")
+        return self._read_folders(self.history.snapshot(version))
+
+    def partitions(self) -> list[str]:
+        """The partitions that were ever written; some may be empty now."""
+        self._catch_up()
+        return self.layout.partitions_named(self._folders)
 
     def publish(
         self, rows: DataFrame, label: str = "", partitions: Collection[str] | None = None
     ) -> Version:
         """Make `rows` the whole content of `partitions`, or of the table if none are given."""
-        version = self.begin(label)
+        storage, version = self.history.storage, self.history.begin(label)
         self.layout.writer(rows).mode("append").save(version.folder)
-        if self.layout.partition_column:
-            # An empty folder supersedes a partition for which no row is left.
-            replaced = self.data_folders(self.versions()) if partitions is None else partitions
-            for partition in replaced:
-                self.storage.ensure_folder(f"{version.folder}/{self.layout.subfolder(partition)}")
-        self.storage.mark_complete(version.folder)
-        self._point_at(self.data_folders([version]))
+        # An empty folder supersedes a partition for which no row is left.
+        for partition in self.partitions() if partitions is None else partitions:
+            storage.ensure_folder(f"{version.folder}/{self.layout.subfolder(partition)}")
+        storage.mark_complete(version.folder)
+        self._catch_up()
         return version
 
     def merge(
@@ -116,27 +70,40 @@ class VersionedTable:
         `combine` gets the changes together with the stored rows of `partitions`, which must
         include all that the changes fall in, and returns the new content of those partitions.
         """
-        versions = self.versions()
-        if done := next((version for version in versions if version.label == label), None):
-            self._point_at(self.data_folders(versions))
-            return done
-        stored = self.read().where(self.layout.within(partitions))
-        rows = stored.union(changes.select(*stored.columns))
+        self._catch_up()
+        if merged := self.history.find(label):
+            return merged
+        names = map(self.layout.subfolder, partitions)
+        stored = self._read_folders(self._folders[name] for name in names if name in self._folders)
+        rows = stored.union(changes.select(*self.layout.schema.names))
         return self.publish(combine(rows), label, partitions)
 
-    def _point_at(self, folders: dict[str, str]) -> None:
-        alter = f"ALTER TABLE {self.name}"
-        if _WHOLE_TABLE in folders:
-            self.spark.sql(f"{alter} SET LOCATION {sql_text(folders[_WHOLE_TABLE])}")
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.history.path)
+        paths = list(folders) or [f"{self.history.path}/{EMPTY_FOLDER}"]
+        return reader.parquet(*paths).select(*self.layout.schema.names)
+
+    def _catch_up(self) -> None:
+        """Point the catalog at the versions that were completed since this object last looked."""
+        versions = self.history.versions(after=self.latest.number if self.latest else 0)
+        if not versions:
+            return
+        folders = self.history.data_folders(versions)
+        if WHOLE_TABLE in folders:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folders[WHOLE_TABLE])}")
         elif folders:
-            listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-            known = set(self.layout.partitions_named(name for (name,) in listed))
-            additions = []
-            for partition, folder in folders.items():
-                clause = self.layout.partition_clause(partition)
-                if partition in known:
-                    self.spark.sql(f"{alter} {clause} SET LOCATION {sql_text(folder)}")
-                else:
-                    additions.append(f"{clause} LOCATION {sql_text(folder)}")
-            if additions:
-                self.spark.sql(f"{alter} ADD {' '.join(additions)}")
+            self._point_partitions_at(folders)
+        self._folders |= folders
+        self.latest = versions[-1]
+
+    def _point_partitions_at(self, folders: dict[str, str]) -> None:
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        additions = []
+        for name, partition in zip(folders, self.layout.partitions_named(folders), strict=True):
+            clause, location = self.layout.partition_clause(partition), sql_text(folders[name])
+            if name in known:
+                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET LOCATION {location}")
+            else:
+                additions.append(f"{clause} LOCATION {location}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")

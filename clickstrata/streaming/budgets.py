@@ -12,7 +12,6 @@ from clickstrata.operators.budgets import budgeted_clicks
 from clickstrata.operators.layers import ESSENTIAL_FIELDS, to_bronze, to_silver
 from clickstrata.schemas import schema_of
 from clickstrata.sources.batches import AVAILABLE_NOW, Batch, start_batches
-from clickstrata.sources.cleanup import clean_up_batches
 from clickstrata.sources.datasets import open_log, read_table
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
@@ -59,7 +58,7 @@ def start_budget_alerts(
         charges = budgeted_clicks(clicks, campaigns).withColumnRenamed("amount", "spend")
         merge_batch(spend, add_up(charges), add_up, batch)
         alerts.publish(alerts_for(spend.read(), campaigns), batch.label)
-        clean_up_batches(alerts)
+        alerts.history.clean_up()
 
     clicks = to_silver(to_bronze(log.stream()), fields=ESSENTIAL_FIELDS)
     return start_batches(lake.stream_writer(clicks, "budget_alerts", trigger), update)

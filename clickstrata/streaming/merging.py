@@ -5,7 +5,6 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 
 from clickstrata.sources.batches import Batch
-from clickstrata.sources.cleanup import clean_up_batches
 from clickstrata.sources.versioned import VersionedTable
 
 # A merge rewrites the partitions that it touches, so it is better run less often than an append.
@@ -23,7 +22,7 @@ def merge_batch(
 
     `affected` names the partitions to rewrite, if they are more than those of the changes.
     """
-    if not table.versions():
+    if table.latest is None:
         table.publish(combine(changes), batch.label)
         return
     changes.persist()
@@ -32,4 +31,5 @@ def merge_batch(
         table.merge(changes, combine, batch.label, partitions)
     finally:
         changes.unpersist()
-    clean_up_batches(table)
+    # Only a stream's last batch can be replayed, so older labels need no record.
+    table.history.clean_up(keep_labels=False)

@@ -1,0 +1,5 @@
+"""Tests of clickstrata."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickstrata import Lake
 from clickstrata.session import configure
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +40,24 @@ def data_root():
 @pytest.fixture
 def lake(spark):
     return Lake.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A data folder of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test: `settings({key: value})`."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

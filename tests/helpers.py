@@ -34,7 +34,7 @@ def click(event="e", when=NOON, revenue=1.0, **fields):
         "country": "CA",
         "device": "mobile",
         "eventTime": f"{when.isoformat()}Z",
-        "cost": {"nan": "NaN", "inf": "Infinity"}.get(str(revenue), str(revenue)),
+        "cost": json.dumps(revenue),
         "clickTS": when,
         "clickDate": when.date(),
         "revenue": revenue,
