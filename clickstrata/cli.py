@@ -77,7 +77,8 @@ def _stream(options: Options) -> None:
     if options.quarantine:
         starters["silver"] = screening.start_silver_with_quarantine
     pace = {"trigger": AVAILABLE_NOW} if options.catch_up else {}
-    chosen = [partial(starters[name], _log(options, lake), lake, **pace) for name in options.streams]
+    log = _log(options, lake)
+    chosen = [partial(starters[name], log, lake, **pace) for name in options.streams]
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: sys.exit(0))
     try:
         StreamGroup(*chosen).wait()

@@ -17,10 +17,11 @@ def click_behaviour(clicks: DataFrame) -> DataFrame:
     """Each user's `behaviour`: the logarithms of their clicks and of what those spread over.
 
     Robots return to few ads, hop between countries, and click in bursts or by the clock. With
-    logarithms, a linear model can weigh any ratio of these counts, such as clicks per ad.
+    logarithms, a linear model can weigh any ratio of these counts, such as clicks per ad. Small
+    sketches do the counting, so all of it takes one shuffle of a fixed size per user.
     """
-    times = [floor_time("clickTS", span) for span in (MINUTE, HOUR)]
-    spreads = [F.count_distinct(F.xxhash64(key)) for key in ("adId", "campaignId", "country", *times)]
+    keys = ["adId", "campaignId", "country", *(floor_time("clickTS", s) for s in (MINUTE, HOUR))]
+    spreads = [F.approx_count_distinct(F.xxhash64(key), rsd=0.15) for key in keys]
     behaviour = F.array([F.log(count) for count in (F.count("*"), *spreads)])
     return clicks.dropna(subset="userId").groupBy("userId").agg(behaviour.alias("behaviour"))
 

@@ -39,7 +39,7 @@ def segment_users(clicks: DataFrame, segments: int = 8) -> DataFrame:
     some = sorted(row.profile for row in profiles.take(segments + 1))
     if len(some) <= segments:
         # With no more profiles than segments, each profile is a segment.
-        own = [F.when(users.profile == F.lit(profile), number) for number, profile in enumerate(some)]
+        own = [F.when(users.profile == F.lit(profile), n) for n, profile in enumerate(some)]
         assigned = users.withColumn("segment", F.coalesce(*own, F.lit(0)))
     else:
         model = _fit(profiles.select(features, "count"), segments)

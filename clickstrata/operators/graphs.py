@@ -4,7 +4,7 @@ Neighbours are always summed up by aggregation, never listed, so hubs are safe.
 written to shared storage between iterations, so plans stay short and lost executors cost little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.operators.joins import join_per_key
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
     while True:
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
         if _are_stars(edges):
             centres = edges.select("parent", "parent").toDF("node", "parent").distinct()
             return edges.union(centres).toDF("node", "component")
@@ -63,24 +63,62 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
 
 
 def spread_marks(
-    edges: DataFrame, marked: DataFrame, iterations: int, own_weight: float
+    edges: DataFrame,
+    marked: DataFrame,
+    iterations: int,
+    own_weight: float,
+    hub_degree: int = 100_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Spread `risk` from the `marked` left nodes across the distinct two-column `edges`.
 
     A left node starts at 1 if marked, else 0. In each iteration, right nodes take the mean of
     their neighbours; then left nodes blend their start value, at `own_weight`, with the mean of
     theirs. Returns the left and the right nodes, each with its final `risk`.
+
+    Nodes are numbered, and edges stay cached by left node, so while the right side is small
+    enough to broadcast, no edge is shuffled again. Left nodes above `hub_degree` would overload
+    their partition, so their edges stay spread out.
     """
     if iterations < 1:
         raise ValueError("iterations must be 1 or more")
     left, right = edges.columns
-    marks = marked.select(left, F.lit(1.0).alias("mark")).distinct()
-    edges = materialize(join_per_key(edges, marks, left, "left").fillna(0.0, "mark"))
-
-    sent = edges.withColumn("risk", F.col("mark"))
-    for _ in range(iterations):
-        right_risks = materialize(sent.groupBy(right).agg(F.avg("risk").alias("risk")))
-        blend = own_weight * F.max("mark") + (1 - own_weight) * F.avg("risk")
-        left_risks = edges.join(right_risks, right).groupBy(left).agg(blend.alias("risk"))
-        sent = join_per_key(edges, left_risks, left)
-    return left_risks, right_risks
+    edges = materialize(edges)
+    marks = marked.select(left).distinct().withColumn("mark", F.lit(1.0))
+    lefts = _numbered(edges.groupBy(left).count().join(marks, left, "left").fillna(0), "leftId")
+    rights = _numbered(edges.select(right).distinct(), "rightId")
+    numbered = materialize(edges.join(lefts, left).join(rights, right).drop(left, right))
+
+    is_hub = F.col("count") > hub_degree
+    has_hubs = not lefts.where(is_hub).isEmpty()
+    hub_edges = numbered.where(is_hub & F.lit(has_hubs))
+    other_edges = numbered.where(~is_hub).repartition("leftId").sortWithinPartitions("leftId")
+
+    def blend(mean: Column) -> Column:
+        return (own_weight * F.col("mark") + (1 - own_weight) * mean).alias("risk")
+
+    def left_risks(some_edges: DataFrame, right_risks: DataFrame) -> DataFrame:
+        received = some_edges.join(right_risks, "rightId")
+        return received.groupBy("leftId", "mark").agg(blend(F.avg("risk"))).drop("mark")
+
+    sent = numbered.select("rightId", F.col("mark").alias("risk"))
+    other_edges.persist()
+    try:
+        for _ in range(iterations):
+            right_risks = materialize(sent.groupBy("rightId").agg(F.avg("risk").alias("risk")))
+            from_hubs = join_per_key(hub_edges, left_risks(hub_edges, right_risks), "leftId")
+            sent = (
+                other_edges.join(right_risks, "rightId")
+                .select("rightId", blend(F.avg("risk").over(Window.partitionBy("leftId"))))
+                .union(from_hubs.select("rightId", "risk"))
+            )
+    finally:
+        other_edges.unpersist()
+    return (
+        lefts.join(left_risks(numbered, right_risks), "leftId").select(left, "risk"),
+        rights.join(right_risks, "rightId").select(right, "risk"),
+    )
+
+
+def _numbered(nodes: DataFrame, name: str) -> DataFrame:
+    """Give each node a unique number, and write it down so that it never changes."""
+    return materialize(nodes.withColumn(name, F.monotonically_increasing_id()))

@@ -16,7 +16,7 @@ from clickstrata.functions.payloads import (
     utf8_text,
 )
 from clickstrata.functions.times import floor_time, iso_instant, utc_date
-from clickstrata.schemas import CAMPAIGN_WINDOW, CLICK_FIELDS, POSITION
+from clickstrata.schemas import CLICK_FIELDS, POSITION
 
 GOLD_WINDOW = timedelta(minutes=5)
 

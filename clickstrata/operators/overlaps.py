@@ -57,7 +57,7 @@ def sharing_pairs(sets: DataFrame, at_least: int) -> DataFrame:
     )
     # What the larger set did not look up is crowded for it, and so for the smaller one too.
     for side in ("a", "b"):
-        items = crowded.select(F.col("owner").alias(side), F.col("items.item").alias(f"{side}Items"))
+        items = crowded.select("owner", "items.item").toDF(side, f"{side}Items")
         candidates = join_per_key(candidates, items, side, "left")
     rest = F.coalesce(F.array_size(F.array_intersect("aItems", "bItems")), F.lit(0))
     return candidates.where(F.col("found") + rest >= at_least).select("a", "b")

@@ -35,74 +35,69 @@ def charged_clicks(
     A click is charged if it comes at least `wait` after the last charged click of its series. Of
     simultaneous clicks only the cheapest can be. userId and adId must not be null.
     """
-    instant = F.unix_micros("clickTS")
-    legs = (
-        clicks.groupBy(*SERIES, instant.alias("first"))
-        .agg(F.min("revenue").alias("revenue"))
-        .withColumns({"last": F.col("first"), "clicks": F.lit(1).cast("long")})
-        .withColumn("revenue", F.coalesce(finite(), F.lit(0.0)))
-        .select(*SERIES, *_LEG)
-    )
+    clicks = clicks.select(*SERIES, F.unix_micros("clickTS").alias("first"), "revenue")
     series = F.xxhash64(*SERIES)
     sizes = clicks.groupBy(series.alias("series")).count()
     long = materialize(sizes.where(F.col("count") > long_series))
     if long.isEmpty():
-        settled = _fold(legs, wait)
+        settled = _fold(clicks, micros(wait))
     else:
         listed = series == long["series"]
-        settled = _fold(legs.join(long, listed, "left_anti"), wait).unionByName(
-            _chain_blocks(legs.join(long, listed, "left_semi"), wait)
-        )
+        folded = _fold(clicks.join(long, listed, "left_anti"), micros(wait))
+        chained = _chain_blocks(clicks.join(long, listed, "left_semi"), micros(wait))
+        settled = folded.union(chained.select(*folded.columns))
     day = utc_date(F.timestamp_micros("first"))
     return settled.select("campaignId", day.alias("day"), "clicks", "revenue")
 
 
-def _fold(legs: DataFrame, wait: timedelta) -> DataFrame:
+def _fold(clicks: DataFrame, wait: int) -> DataFrame:
     """Settle series of bounded length. A pause of `wait` starts afresh, so each run folds alone."""
     in_order = Window.partitionBy(*SERIES).orderBy("first")
     pause = F.col("first") - F.lag("first").over(in_order)
 
-    def charge(charged: Column, leg: Column) -> Column:
-        too_soon = leg["first"] < F.try_element_at(charged, F.lit(-1))["last"] + micros(wait)
-        return F.when(too_soon, charged).otherwise(F.array_append(charged, leg))
+    def charge(charged: Column, click: Column) -> Column:
+        too_soon = click["first"] < F.element_at(charged, -1)["first"] + wait
+        return F.when(too_soon, charged).otherwise(F.array_append(charged, click))
 
-    run = F.col("legs")
-    folded = F.aggregate(run, F.slice(run, 1, 1).cast(_leg_array(legs)), charge)
+    run = F.col("run")
     return (
-        legs.withColumn("opens", pause >= micros(wait))
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*SERIES, "run")
-        .agg(F.sort_array(F.collect_list(F.struct(*_LEG))).alias("legs"))
-        .select(*SERIES, F.inline(F.when(F.size(run) == 1, run).otherwise(folded)))
+        clicks.withColumn("opens", pause >= wait)
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy(*SERIES, "number")
+        .agg(F.sort_array(F.collect_list(F.struct("first", "revenue"))).alias("run"))
+        .select("campaignId", F.inline(F.aggregate(run, F.slice(run, 1, 1), charge)))
+        .withColumns(_single_click())
     )
 
 
-def _leg_array(legs: DataFrame) -> str:
-    return f"array<{legs.select(*_LEG).schema.simpleString()}>"
-
-
-def _chain_blocks(legs: DataFrame, wait: timedelta) -> DataFrame:
+def _chain_blocks(clicks: DataFrame, wait: int) -> DataFrame:
     """Settle long series: clicks become legs through hours, then through days, then one path.
 
     Only clicks within `wait` of a block's start can open it, so each step passes on a small
     fraction of its rows and no task sees a whole series.
     """
-    pause = micros(wait)
 
     def cross_block(block: pa.Table) -> pa.Table:
-        return _crossings(block.sort_by("first"), pause)
+        return _crossings(block.sort_by("first"), wait)
 
     def follow_days(days: pa.Table) -> pa.Table:
-        return _path(days.sort_by("first"), pause)
+        return _path(days.sort_by("first"), wait)
 
+    legs = (
+        clicks.groupBy(*SERIES, "first")
+        .agg(F.min("revenue").alias("revenue"))
+        .withColumns({"last": F.col("first"), **_single_click()})
+        .select(*SERIES, *_LEG)
+    )
+    schema = legs.schema.toNullable()
     for length in (HOUR, DAY):
         blocks = legs.withColumn("block", floor_time(F.timestamp_micros("first"), length))
-        legs = blocks.groupBy(*SERIES, "block").applyInArrow(cross_block, _nullable(legs))
-    return legs.groupBy(*SERIES).applyInArrow(follow_days, _nullable(legs))
+        legs = blocks.groupBy(*SERIES, "block").applyInArrow(cross_block, schema)
+    return legs.groupBy(*SERIES).applyInArrow(follow_days, schema)
 
 
-def _nullable(legs: DataFrame) -> str:
-    return legs.schema.simpleString()
+def _single_click() -> dict[str, Column]:
+    return {"clicks": F.lit(1).cast("long"), "revenue": F.zeroifnull(finite())}
 
 
 def _crossings(legs: pa.Table, wait: int) -> pa.Table:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.operators.layers import to_gold
-from clickstrata.plans.gold import attach_history, gold_job
-from clickstrata.sources.datasets import read_history, read_table
+from clickstrata.plans.gold import gold_job
+from clickstrata.sources.datasets import attach_history, read_history, read_table
 from clickstrata.sources.lake import Lake
 
 PAGE_SIZE = 20

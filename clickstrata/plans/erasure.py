@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.payloads import parse_payload
 from clickstrata.functions.times import utc_date
-from clickstrata.sources.datasets import read_history, read_table
+from clickstrata.sources.datasets import lake_with_history, read_table
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import ParquetFolder, PartitionedTable
@@ -23,8 +23,7 @@ def erase_users(requests: DataFrame, lake: Lake) -> DataFrame:
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the clicks of users who asked to be forgotten, and report what was removed."""
-    lake = Lake.scratch(spark)
-    lake.silver.append(read_history(spark, data_dir))
+    lake = lake_with_history(spark, data_dir)
     lake.bronze.append(read_table(spark, data_dir, "bronze_archive"))
     return erase_users(read_table(spark, data_dir, "erasure_requests"), lake)
 

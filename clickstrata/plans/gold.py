@@ -17,9 +17,14 @@ from clickstrata.plans.expiry import EXPIRED_TOTALS, expire_silver, expired_tota
 from clickstrata.plans.intake import ingest
 from clickstrata.schemas import CAMPAIGN_WINDOW, GOLD, SILVER
 from clickstrata.sources.batches import AVAILABLE_NOW
-from clickstrata.sources.datasets import open_log, read_history, read_table, table_path
+from clickstrata.sources.datasets import (
+    attach_history,
+    lake_with_history,
+    open_log,
+    read_history,
+    read_table,
+)
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
-from clickstrata.sources.layout import Layout
 from clickstrata.sources.versioned import VersionedTable
 from clickstrata.streaming.layers import start_layers, start_silver
 
@@ -74,11 +79,6 @@ def restated_windows(old_gold: DataFrame, new_gold: DataFrame, closed_by: Column
     )
 
 
-def attach_history(lake: Lake, data_dir: str) -> DataFrame:
-    """Read a data folder's stored clicks as a catalog table of `lake`, without copying them."""
-    return lake.attach("silver_history", table_path(data_dir, "silver_history"), Layout(SILVER))
-
-
 def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the gold table: clicks and revenue per campaign and five-minute window."""
     lake = Lake.scratch(spark)
@@ -90,7 +90,7 @@ def gold_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver as a date-partitioned folder and rebuild a gold folder from it."""
     lake = Lake.scratch(spark)
     silver_folder, gold_folder = lake.path("silver_folder"), lake.path("gold_folder")
-    SILVER_LAYOUT.writer(read_history(spark, data_dir)).save(silver_folder)
+    SILVER_LAYOUT.writer(read_history(spark, data_dir), rebalance=False).save(silver_folder)
     rebuild_gold_folder(spark, silver_folder, gold_folder)
     return spark.read.schema(GOLD).parquet(gold_folder)
 
@@ -106,8 +106,7 @@ def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_late_click_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold after streaming the log into silver, and list the past windows that changed."""
-    lake, log = Lake.scratch(spark), open_log(spark, data_dir)
-    lake.silver.append(read_history(spark, data_dir))
+    lake, log = lake_with_history(spark, data_dir), open_log(spark, data_dir)
     rebuild_gold(lake)
     start_silver(log, lake, AVAILABLE_NOW).awaitTermination()
     rebuild_gold(lake)
@@ -122,8 +121,7 @@ def gold_date_backfill(
     last: date = date(2026, 3, 17),
 ) -> DataFrame:
     """Add the log's clicks to silver and recompute only the gold dates `first` to `last`."""
-    lake = Lake.scratch(spark)
-    lake.silver.append(read_history(spark, data_dir))
+    lake = lake_with_history(spark, data_dir)
     lake.dated_gold.publish(with_window_date(to_gold(lake.silver.read())))
     lake.silver.append(to_silver(to_bronze(open_log(spark, data_dir).read())))
     backfill_gold(lake.dated_gold, lake.silver.read(), first, last)
@@ -134,8 +132,7 @@ def silver_retention(
     spark: SparkSession, data_dir: str, keep_from: date = date(2026, 3, 2)
 ) -> DataFrame:
     """Expire silver before `keep_from`, rebuild gold, and show each window's expired clicks."""
-    lake = Lake.scratch(spark)
-    lake.silver.append(read_history(spark, data_dir))
+    lake = lake_with_history(spark, data_dir)
     expire_silver(lake, keep_from)
     rebuild_gold(lake)
     window = CAMPAIGN_WINDOW.names

@@ -9,7 +9,7 @@ from clickstrata.operators.layers import is_valid, to_silver, with_types
 from clickstrata.operators.picks import last_per_key, original_clicks
 from clickstrata.schemas import POSITION, SILVER, payload_fields, schema_of
 from clickstrata.sources.batches import AVAILABLE_NOW
-from clickstrata.sources.datasets import open_log, read_history, read_table
+from clickstrata.sources.datasets import lake_with_history, open_log, read_history, read_table
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import materialize
@@ -63,8 +63,7 @@ def apply_corrections(corrections: DataFrame, silver: PartitionedTable) -> None:
 
 def bronze_replay_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bronze archive into silver, and return the clicks that were recovered."""
-    silver = Lake.scratch(spark).silver
-    silver.append(read_history(spark, data_dir))
+    silver = lake_with_history(spark, data_dir).silver
     return replay_bronze(read_table(spark, data_dir, "bronze_archive"), silver)
 
 
@@ -75,16 +74,14 @@ def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed of click corrections to silver, and return the table."""
-    silver = Lake.scratch(spark).silver
-    silver.append(read_history(spark, data_dir))
+    silver = lake_with_history(spark, data_dir).silver
     apply_corrections(read_table(spark, data_dir, "click_corrections"), silver)
     return silver.read()
 
 
 def silver_add_placement_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the payload field `placement` to a filled silver table, then load the log into it."""
-    lake = Lake.scratch(spark)
-    lake.silver.append(read_history(spark, data_dir))
+    lake = lake_with_history(spark, data_dir)
     lake.silver.add_column("placement", StringType())
     start_silver(open_log(spark, data_dir), lake, AVAILABLE_NOW).awaitTermination()
     return lake.silver.read()

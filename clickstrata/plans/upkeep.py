@@ -72,7 +72,7 @@ def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> D
     # The rows take turns, so every one is loaded and every append reaches nearly all dates.
     turn = F.pmod("_metadata.row_index", F.lit(appends))
     for append in range(appends):
-        silver.append(history.where(turn == append))
+        silver.append(history.where(turn == append), rebalance=False)
     files = compact(silver)
     contents = silver.read().groupBy("clickDate")
     return contents.agg(

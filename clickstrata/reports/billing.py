@@ -108,7 +108,8 @@ def find_cost_outliers(clicks: DataFrame, factor: int = 10) -> DataFrame:
         # Comparing the doubles first spares nearly every click the conversion to a decimal.
         .where(F.col("revenue") > factor * (F.col("median") - _ROUNDING_SLACK))
         .where(exact_amount() > factor * exact_amount("median"))
-        .select("eventId", "campaignId", "clickTS", "revenue", F.col("median").alias("medianRevenue"))
+        .select("eventId", "campaignId", "clickTS", "revenue", "median")
+        .withColumnRenamed("median", "medianRevenue")
     )
 
 

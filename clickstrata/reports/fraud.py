@@ -117,10 +117,11 @@ def propagate_risk(
 
 def find_repeat_core(clicks: DataFrame, min_ties: int = 3) -> DataFrame:
     """The users and ads that all have `min_ties` among them; a tie takes two distinct events."""
+    event = F.xxhash64("eventId")
     ties = (
         clicks.dropna(subset=["userId", "adId"])
         .groupBy("userId", "adId")
-        .agg((F.min("eventId") != F.max("eventId")).alias("tied"))
+        .agg((F.min(event) != F.max(event)).alias("tied"))
         .where("tied")
         .drop("tied")
     )

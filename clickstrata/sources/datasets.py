@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.schemas import SILVER
 from clickstrata.session import configure
+from clickstrata.sources.lake import Lake
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import FileLog
 
 
@@ -25,3 +27,18 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_log(spark: SparkSession, data_dir: str) -> FileLog:
     """The click log of a data folder."""
     return FileLog(spark, table_path(data_dir, "click_log"))
+
+
+def attach_history(lake: Lake, data_dir: str) -> DataFrame:
+    """Read the stored silver clicks as a catalog table of `lake`, without copying them."""
+    return lake.attach("silver_history", table_path(data_dir, "silver_history"), Layout(SILVER))
+
+
+def lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
+    """A fresh lake whose silver is a copy of the stored clicks, for jobs that change silver.
+
+    Stored clicks lie in order of arrival, so each task meets few dates and no shuffle is needed.
+    """
+    lake = Lake.scratch(spark)
+    lake.silver.append(read_history(spark, data_dir), rebalance=False)
+    return lake

@@ -31,9 +31,9 @@ class ParquetStore:
         self._storage = Storage(spark, path)
         self._storage.ensure_folder(path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`."""
-        self.layout.writer(rows).mode("append").save(self.path)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add `rows`; see `Layout.writer` for `rebalance`."""
+        self.layout.writer(rows, rebalance).mode("append").save(self.path)
         self._register(self.path)
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:

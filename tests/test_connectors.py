@@ -1,4 +1,4 @@
-"""What is asked of the Kafka and Iceberg connectors. Stand-ins replace Spark, so no jar is needed."""
+"""What is asked of the Kafka and Iceberg connectors. Stand-ins take the place of their jars."""
 
 from unittest.mock import MagicMock
 

@@ -52,7 +52,8 @@ def test_quantiles_are_real_prices_of_nearly_the_right_rank(spark, data_root, od
         for row in rows:
             values = sorted(prices[row.campaignId])
             for name, share in estimates.QUANTILES.items():
-                below, up_to = bisect.bisect_left(values, row[name]), bisect.bisect(values, row[name])
+                below = bisect.bisect_left(values, row[name])
+                up_to = bisect.bisect_right(values, row[name])
                 assert below < up_to
                 assert below <= (share + 0.005) * len(values) + 1
                 assert up_to >= (share - 0.005) * len(values) - 1

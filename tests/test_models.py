@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickstrata.models import bots, forecast, prices, recommendations, segments
 from clickstrata.sources.datasets import read_history, read_table
 from tests.helpers import assert_same_rows, click, column, frame
+from tests.odd_tables import SCHEMAS, odd_tables
 
 TEST_FROM = datetime(2026, 3, 25, tzinfo=UTC)
 CUTOFF = datetime(2026, 3, 9, tzinfo=UTC)
@@ -24,7 +25,8 @@ def data_dir(request, data_root):
 def test_robots_outscore_people_among_held_out_users(spark, data_dir):
     users = bots.bot_user_scores(spark, data_dir).toPandas()
     held_out = users[users.split == "test"]
-    robots, people = (held_out.score[held_out.label.eq(label)].to_numpy() for label in (True, False))
+    scores, is_robot = held_out.score.to_numpy(), held_out.label.to_numpy(bool)
+    robots, people = scores[is_robot], scores[~is_robot]
     assert users.userId.is_unique and users.score.between(0, 1).all()
     assert (np.sign(robots[:, None] - people).mean() + 1) / 2 >= 0.85
 
@@ -35,20 +37,19 @@ def test_held_out_labels_change_no_score(spark, data_root):
     scores = bots.score_users(clicks, reviews, TEST_FROM)
     held_out = F.col("userId").isin(column(scores.where("split = 'test'"), "userId"))
     flipped = reviews.withColumn("is_bot", F.col("is_bot") != held_out)
-    assert_same_rows(bots.score_users(clicks, flipped, TEST_FROM).drop("label"), scores.drop("label"))
+    rescored = bots.score_users(clicks, flipped, TEST_FROM)
+    assert_same_rows(rescored.drop("label"), scores.drop("label"))
 
 
 def test_labels_follow_the_latest_verdict_and_splits_the_earliest(spark):
     early, late = datetime(2026, 3, 24), datetime(2026, 3, 25)
     reviews = [(1, "a", early, True), (3, "a", late, False), (2, "a", late, True)]
     reviews += [(4, "b", early, None), (5, "b", late, True), (6, "c", late, None)]
-    scores = bots.score_users(
-        frame(spark, [click(userId=user) for user in ("a", "b", "c", None)]),
-        frame(spark, reviews, "review_id long, userId string, reviewed_at timestamp, is_bot boolean"),
-        TEST_FROM,
+    clicks = frame(spark, [click(userId=user) for user in ("a", "b", "c", None)])
+    assert_same_rows(
+        bots.score_users(clicks, frame(spark, reviews, SCHEMAS["bot_reviews"]), TEST_FROM),
+        [("a", "train", False, 0.5), ("b", "test", True, 0.5), ("c", "unlabelled", None, 0.5)],
     )
-    expected = [("a", "train", False, 0.5), ("b", "test", True, 0.5), ("c", "unlabelled", None, 0.5)]
-    assert_same_rows(scores, expected)
 
 
 def test_estimated_costs_beat_the_median_price(spark, data_dir):
@@ -64,10 +65,11 @@ def test_estimated_costs_beat_the_median_price(spark, data_dir):
 
 
 def test_prices_are_finite_and_positive_for_unseen_values_and_absurd_training(spark):
-    training = [click(revenue=1e308), click(revenue=5e-324, campaignId="d"), click(revenue=math.nan)]
+    training = [click(revenue=revenue, campaignId=str(revenue)) for revenue in (1e308, 5e-324)]
+    training.append(click(revenue=math.nan))
     unseen = [click(campaignId="new", country=None, device="toaster"), *training]
-    estimated = prices.estimate_costs(prices.fit_prices(frame(spark, training)), frame(spark, unseen))
-    costs = column(estimated, "estimatedCost")
+    model = prices.fit_prices(frame(spark, training))
+    costs = column(prices.estimate_costs(model, frame(spark, unseen)), "estimatedCost")
     assert len(costs) == 4 and all(0 < cost < math.inf for cost in costs)
 
 
@@ -76,9 +78,8 @@ def test_the_forecast_beats_zero_and_last_week(spark, data_dir):
     last_week = read_history(spark, data_dir).groupBy("campaignId", week_later.alias("hourStart"))
     rows = forecast.campaign_click_forecast(spark, data_dir)
     hours = rows.join(last_week.count(), ["campaignId", "hourStart"], "left").fillna(0).toPandas()
-    ours, *plain = (
-        ((hours.actualClicks - guess) ** 2).sum() for guess in (hours.forecastClicks, 0, hours["count"])
-    )
+    guesses = (hours.forecastClicks, 0, hours["count"])
+    ours, *plain = (((hours.actualClicks - guess) ** 2).sum() for guess in guesses)
     assert ours < min(plain)
     assert set(hours.groupby("campaignId").size()) == {168} and (hours.forecastClicks > 0).all()
 
@@ -134,8 +135,9 @@ def test_suggestions_hit_more_often_than_the_most_popular_campaigns(spark, data_
     assert hits > plain_hits
 
 
-def test_both_ways_of_ranking_agree(spark, data_root, odd_dir):
-    for clicks in (read_history(spark, f"{data_root}/sf0.001"), read_history(spark, odd_dir).limit(90)):
+def test_both_ways_of_ranking_agree(spark, data_root):
+    awkward = frame(spark, odd_tables()["silver_history"][:90])
+    for clicks in (read_history(spark, f"{data_root}/sf0.001"), awkward):
         by_joins = recommendations.recommend(clicks, max_matrix_campaigns=0)
         assert not by_joins.isEmpty()
         assert_same_rows(recommendations.recommend(clicks), by_joins)
@@ -145,5 +147,5 @@ def test_a_user_with_few_candidates_gets_only_those(spark):
     histories = {"all": "abc", "most": "ab", "other": "d"}
     clicks = [click(userId=user, campaignId=c) for user in histories for c in histories[user]]
     rows = recommendations.recommend(frame(spark, clicks)).orderBy("place").collect()
-    picks = {user: "".join(row.campaignId for row in rows if row.userId == user) for user in histories}
+    picks = {u: "".join(row.campaignId for row in rows if row.userId == u) for u in histories}
     assert picks == {"all": "d", "most": "cd", "other": "abc"}

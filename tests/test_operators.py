@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstrata.operators.cooccurrence import cooccurrence
-from clickstrata.operators.graphs import connected_components
+from clickstrata.operators.graphs import connected_components, spread_marks
 from clickstrata.operators.medians import lower_medians
 from clickstrata.operators.offsets import offset_faults
 from clickstrata.operators.overlaps import sharing_pairs, similar_pairs
@@ -28,7 +28,8 @@ SEEDS = range(2)
 def random_sets(rng, owners=60, items=40):
     """Sets of very different sizes over items of very different popularity, with near copies."""
     weights = [1 / (rank + 1) for rank in range(items)]
-    sets = [set(rng.choices(range(items), weights, k=rng.choice([2, 4, 6, 9, 60]))) for _ in range(owners)]
+    draws = (rng.choice([2, 4, 6, 9, 60]) for _ in range(owners))
+    sets = [set(rng.choices(range(items), weights, k=count)) for count in draws]
     sets += [members | {rng.randrange(items)} for members in sets[:20]]
     return {f"o{number}": members for number, members in enumerate(sets)}
 
@@ -43,7 +44,8 @@ def set_rows(spark, sets):
 def test_throttling_matches_a_click_by_click_walk(spark, long_series, wait):
     rng = random.Random(0)
     clicks = []
-    for user, count, steps in [("dense", 3000, [0, 1, 7, 20]), ("mixed", 300, [0, 59, 60, 61, 4000])]:
+    habits = [("dense", 3000, [0, 1, 7, 20]), ("mixed", 300, [0, 59, 60, 61, 4000])]
+    for user, count, steps in habits:
         seconds = 10 * 3600
         for _ in range(count):
             seconds += rng.choice(steps)
@@ -92,7 +94,8 @@ def test_medians_are_exact_for_crowded_and_extreme_values(spark):
 @pytest.mark.parametrize("at_least", [2, 3, 4])
 def test_sharing_pairs_are_exactly_those_with_enough_common_items(spark, at_least):
     sets = random_sets(random.Random(at_least))
-    expected = [(a, b) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= at_least]
+    every_pair = combinations(sorted(sets), 2)
+    expected = [(a, b) for a, b in every_pair if len(sets[a] & sets[b]) >= at_least]
     pairs = sharing_pairs(set_rows(spark, sets), at_least)
     assert_same_rows(map(sorted, pairs.collect()), expected)
 
@@ -122,7 +125,8 @@ def test_components_of_long_chains_a_hub_and_a_clique(spark):
     nodes = [f"n{number}" for number in range(400)]
     random.Random(0).shuffle(nodes)
     chain, hub, clique, pair = nodes[:300], nodes[300:390], nodes[390:398], nodes[398:]
-    links = [*pairwise(chain), *((hub[0], n) for n in hub[1:]), *combinations(clique, 2), pair, pair]
+    links = [*pairwise(chain), *((hub[0], n) for n in hub[1:]), *combinations(clique, 2)]
+    links += [pair, pair]
     expected = [(node, min(group)) for group in (chain, hub, clique, pair) for node in group]
     assert_same_rows(connected_components(frame(spark, links, "a string, b string")), expected)
 
@@ -133,11 +137,11 @@ def test_a_botnet_in_unison_and_a_crowd_at_two_occasions_need_no_pairs(spark):
     # Each user of the crowd also meets each of two neighbours once, which links just those.
     meetings = F.when(F.col("id") >= 20_000, F.array("id", F.col("id") + 1).cast("array<string>"))
     ads = F.explode(F.concat(shared, F.coalesce(meetings, F.array())))
-    rings = fraud.find_rings(members.select("userId", ads.alias("adId"), F.lit(NOON).alias("clickTS")))
-    assert_same_rows(
-        rings.groupBy("ringId", "ringSize", "linkCount").count(),
-        [("u00000", 20_000, 19_999, 20_000), ("u20000", 10_000, 2, 9_998), ("u20000", 10_000, 1, 2)],
-    )
+    clicks = members.select("userId", ads.alias("adId"), F.lit(NOON).alias("clickTS"))
+    botnet = [("u00000", 20_000, 19_999, 20_000)]
+    chain = [("u20000", 10_000, 2, 9_998), ("u20000", 10_000, 1, 2)]
+    rings = fraud.find_rings(clicks).groupBy("ringId", "ringSize", "linkCount").count()
+    assert_same_rows(rings, botnet + chain)
 
 
 @pytest.mark.parametrize("seed", SEEDS)
@@ -163,7 +167,8 @@ def test_risk_matches_ten_plain_iterations(spark):
     rng = random.Random(0)
     tables = odd_tables()
     clicks = tables["silver_history"][:25]
-    clicks += [click(userId=f"u{rng.randrange(30)}", adId=f"u{rng.randrange(30)}") for _ in range(60)]
+    names = [f"u{number}" for number in range(30)]
+    clicks += [click(userId=rng.choice(names), adId=rng.choice(names)) for _ in range(60)]
     by_time = sorted(tables["bot_reviews"], key=lambda review: (review[2], review[0]))
     marks = {user: float(verdict) for _, user, _, verdict in by_time if verdict is not None}
 
@@ -185,3 +190,11 @@ def test_risk_matches_ten_plain_iterations(spark):
     expected = [("user", *risk) for risk in user_risk.items()]
     expected += [("ad", *risk) for risk in ad_risk.items()]
     assert_same_rows(fraud.propagate_risk(frame(spark, clicks), reviews), expected)
+
+
+def test_hubs_spread_the_same_risk_as_other_nodes(spark):
+    edges = set_rows(spark, random_sets(random.Random(0)))
+    marked = frame(spark, [("o1",), ("o2",), ("o2",), ("stranger",)], "owner string")
+    plain, split = (spread_marks(edges, marked, 3, 0.2, hub_degree) for hub_degree in (1000, 4))
+    for nodes, same_nodes in zip(plain, split):
+        assert_same_rows(nodes, same_nodes)

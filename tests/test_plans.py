@@ -78,12 +78,14 @@ def test_a_backfill_writes_only_its_dates_and_empties_those_without_clicks(spark
     gold = lake.dated_gold
     gold.publish(with_window_date(to_gold(one_click_a_day(spark, 4))))
     before = data_files(lake.root)
-    misfiled = [click(when=at(days=1), clickDate=date(2000, 1, 1))] * 2
+    misfiled = click(when=at(days=1), clickDate=date(2000, 1, 1))
+    clicks = frame(spark, [misfiled, misfiled, click()])
     for _ in range(2):
-        backfill_gold(gold, frame(spark, misfiled + [click()]), date(2026, 3, 21), date(2026, 3, 22))
+        backfill_gold(gold, clicks, date(2026, 3, 21), date(2026, 3, 22))
     counts = {row.windowDate.day: row.clickCount for row in gold.read().collect()}
     assert counts == {20: 1, 21: 2, 23: 1}
-    assert {path.parent.name for path in data_files(lake.root) - before} == {"windowDate=2026-03-21"}
+    written = data_files(lake.root) - before
+    assert {path.parent.name for path in written} == {"windowDate=2026-03-21"}
 
 
 def test_daily_loads_count_once_in_any_order_and_a_day_of_junk_is_a_version_too(spark, lake):
@@ -101,7 +103,8 @@ def test_daily_loads_count_once_in_any_order_and_a_day_of_junk_is_a_version_too(
 def test_a_second_replay_adds_nothing(spark, lake):
     lake.silver.append(frame(spark, [click("stored")]))
     archived = [(0, "stored"), (1, "lost"), (1, "lost"), (2, "lost")]
-    bronze = frame(spark, [("t", 0, n, NOON, None, payload(event)) for n, event in archived], BRONZE)
+    rows = [("t", 0, offset, NOON, None, payload(event)) for offset, event in archived]
+    bronze = frame(spark, rows, BRONZE)
     added = replay_bronze(bronze, lake.silver)
     assert replay_bronze(bronze, lake.silver).isEmpty()
     assert column(added, "eventId") == ["lost", "lost"]
@@ -188,7 +191,8 @@ def test_compaction_splits_a_large_partition_of_identical_rows(spark, lake):
 
 def test_compaction_reports_unchanged_contents_in_fewer_files(spark, odd_dir):
     report = silver_compaction(spark, odd_dir)
-    assert_matches_definition(report.drop("filesBefore", "filesAfter"), "partition_contents", odd_dir)
+    contents = report.drop("filesBefore", "filesAfter")
+    assert_matches_definition(contents, "partition_contents", odd_dir)
     assert set(column(report, "filesAfter")) == {1}
     assert sum(column(report, "filesBefore")) > report.count()
 
