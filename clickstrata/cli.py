@@ -116,9 +116,12 @@ def _correct(options: Options) -> None:
 
 
 def _erase(options: Options) -> DataFrame:
-    """Delete the clicks of the listed users from silver and bronze."""
+    """Take the listed users out of silver and bronze, and name the old folders to delete."""
     lake = _lake(options)
-    return erase_users(lake.spark.read.parquet(options.input), lake)
+    erasure = erase_users(lake.spark.read.parquet(options.input), lake)
+    for folder in erasure.undeleted:
+        print(f"delete to complete the erasure: {folder}", file=sys.stderr)
+    return erasure.report
 
 
 def _expire(options: Options) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_per_key(
@@ -11,7 +12,9 @@ def join_per_key(
     """Join `rows` to an aggregate with one row per key, so that a hot key fills no single task.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which an aggregate over the join key does not. Rebalancing the aggregate restores that. It
-    also measures the aggregate, so Spark broadcasts it when, and only when, it is small.
+    which an aggregate over the join key does not. Shuffling the aggregate by another hash
+    restores that, and sends a row the same way when a task is retried. It also measures the
+    aggregate, so that Spark can broadcast it if it turns out to be small.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(per_key.repartition(F.xxhash64(*keys)), keys, how)

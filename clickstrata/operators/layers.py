@@ -30,8 +30,15 @@ _ADDITIVE = ("clickCount", "totalRevenue", "finiteRevenue")
 
 
 def read_requests(requests: DataFrame) -> DataFrame:
-    """Add the struct `click` read from `body`; it is null for a request that is refused."""
-    return requests.select("*", F.explode(F.array(parse_request("body"))).alias("click"))
+    """Add the struct `click`, read from the JSON in `body`; it is null if the request is refused.
+
+    Rows without a `body` give their click fields as columns, of which any may be missing.
+    """
+    if "body" in requests.columns:
+        return requests.select("*", F.explode(F.array(parse_request("body"))).alias("click"))
+    missing = {field: F.lit(None) for field in CLICK_FIELDS if field not in requests.columns}
+    click = F.struct([F.col(field).cast("string").alias(field) for field in CLICK_FIELDS])
+    return requests.withColumns(missing).withColumn("click", click)
 
 
 def to_messages(requests: DataFrame) -> DataFrame:

@@ -79,26 +79,31 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
 
     This is prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008): with items ordered from rare to
     common, two similar sets must share one of their first few. An item that nearly every set has
-    comes last, and so pairs nothing.
+    comes last, and so pairs nothing. Large sets do meet by chance, but they are verified only if
+    their prefixes share so much that the remaining items could make up the rest.
     """
     crowds = sets.groupBy("item").agg(F.count("*").alias("crowd"))
     rows = materialize(join_per_key(sets, crowds, "item"))
-    owners = materialize(_prefix_ends(rows, threshold).where(F.col("size") >= min_size))
+    owners = materialize(_prefixes(rows, threshold).where(F.col("size") >= min_size))
     shared = rows.where(F.col("crowd") > 1)
-    prefixes = shared.join(owners, "owner").where(F.col("crowd") <= F.col("longPrefixEnd"))
 
-    larger = prefixes.alias("larger")
-    smaller = prefixes.where(F.col("crowd") <= F.col("shortPrefixEnd")).alias("smaller")
+    def prefix_items(role: str) -> DataFrame:
+        owner = F.struct("size", "owner", f"{role}.end", f"{role}.rest").alias(role)
+        in_prefix = F.col("crowd") <= F.col(f"{role}.end")
+        return shared.join(owners, "owner").where(in_prefix).select("item", owner)
+
+    larger, smaller = F.col("larger"), F.col("smaller")
+    both_sizes = larger["size"] + smaller["size"]
+    unseen = F.when(larger["end"] < smaller["end"], larger["rest"]).otherwise(smaller["rest"])
     candidates = (
-        larger.join(smaller, "item")
-        .where(F.struct("larger.size", "larger.owner") > F.struct("smaller.size", "smaller.owner"))
-        .where(F.col("smaller.size") >= _share_of(F.col("larger.size"), threshold))
-        .select(
-            "smaller.owner",
-            F.col("larger.owner").alias("partner"),
-            (F.col("smaller.size") + F.col("larger.size")).alias("bothSizes"),
-        )
-        .distinct()
+        prefix_items("larger")
+        .join(prefix_items("smaller"), "item")
+        .where((larger > smaller) & (larger["owner"] != smaller["owner"]))
+        .where(smaller["size"] >= _share_of(larger["size"], threshold))
+        .groupBy(larger, smaller)
+        .count()
+        .where(F.col("count") + unseen >= _share_of(both_sizes, threshold / (1 + threshold)))
+        .select("smaller.owner", larger["owner"].alias("partner"), both_sizes.alias("bothSizes"))
     )
     overlaps = (
         candidates.join(shared.select("owner", "item"), "owner")
@@ -114,10 +119,11 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     )
 
 
-def _prefix_ends(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each owner's size, and the crowds at which its prefixes for larger and smaller sets end.
+def _prefixes(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each owner's size, and its prefix as the `larger` and as the `smaller` set of a pair.
 
-    The ends are read off a histogram of crowds, so a large set's items are never ranked.
+    A prefix is given by the crowd at its `end` and the number of items in the `rest`. Both are
+    read off a histogram of crowds, so a large set's items are never ranked.
     """
     whole_set = Window.partitionBy("owner")
     histogram = (
@@ -127,13 +133,13 @@ def _prefix_ends(rows: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("fromHere", F.sum("count").over(whole_set.orderBy(F.desc("crowd"))))
     )
 
-    def end(needed_share: Fraction) -> Column:
+    def prefix(needed_share: Fraction) -> Column:
         enough_left = F.col("fromHere") >= _share_of(F.col("size"), needed_share)
-        return F.max(F.when(enough_left, F.col("crowd")))
+        rest = F.col("fromHere") - F.col("count")
+        return F.max(F.when(enough_left, F.struct(F.col("crowd").alias("end"), rest.alias("rest"))))
 
     return histogram.groupBy("owner", "size").agg(
-        end(threshold).alias("longPrefixEnd"),
-        end(2 * threshold / (1 + threshold)).alias("shortPrefixEnd"),
+        prefix(threshold).alias("larger"), prefix(2 * threshold / (1 + threshold)).alias("smaller")
     )
 
 

@@ -40,33 +40,41 @@ def charged_clicks(
     sizes = clicks.groupBy(series.alias("series")).count()
     long = materialize(sizes.where(F.col("count") > long_series))
     if long.isEmpty():
-        settled = _fold(clicks, micros(wait))
-    else:
-        listed = series == long["series"]
-        folded = _fold(clicks.join(long, listed, "left_anti"), micros(wait))
-        chained = _chain_blocks(clicks.join(long, listed, "left_semi"), micros(wait))
-        settled = folded.union(chained.select(*folded.columns))
-    day = utc_date(F.timestamp_micros("first"))
-    return settled.select("campaignId", day.alias("day"), "clicks", "revenue")
+        return _fold(clicks, micros(wait))
+    listed = series == long["series"]
+    folded = _fold(clicks.join(long, listed, "left_anti"), micros(wait))
+    return folded.union(_chain_blocks(clicks.join(long, listed, "left_semi"), micros(wait)))
 
 
 def _fold(clicks: DataFrame, wait: int) -> DataFrame:
-    """Settle series of bounded length. A pause of `wait` starts afresh, so each run folds alone."""
+    """Settle series of bounded length.
+
+    A pause of `wait` starts afresh, so each run of closer clicks is folded alone, once for each
+    of the days that it touches.
+    """
     in_order = Window.partitionBy(*SERIES).orderBy("first")
     pause = F.col("first") - F.lag("first").over(in_order)
+    entry = F.struct("first", "revenue", F.zeroifnull(finite()).alias("price"), _day())
+
+    def state(due: Column, count: Column, revenue: Column) -> Column:
+        return F.struct(due.alias("due"), count.alias("clicks"), revenue.alias("revenue"))
 
-    def charge(charged: Column, click: Column) -> Column:
-        too_soon = click["first"] < F.element_at(charged, -1)["first"] + wait
-        return F.when(too_soon, charged).otherwise(F.array_append(charged, click))
+    def charge(so_far: Column, click: Column) -> Column:
+        counts = (click["day"] == F.col("day")).cast("int")
+        revenue = so_far["revenue"] + counts * click["price"]
+        charged = state(click["first"] + wait, so_far["clicks"] + counts, revenue)
+        return F.when(click["first"] >= so_far["due"], charged).otherwise(so_far)
 
-    run = F.col("run")
+    totals = F.aggregate("run", state(F.col("run")[0]["first"], F.lit(0), F.lit(0.0)), charge)
     return (
         clicks.withColumn("opens", pause >= wait)
         .withColumn("number", F.count_if("opens").over(in_order))
         .groupBy(*SERIES, "number")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "revenue"))).alias("run"))
-        .select("campaignId", F.inline(F.aggregate(run, F.slice(run, 1, 1), charge)))
-        .withColumns(_single_click())
+        .agg(F.sort_array(F.collect_list(entry)).alias("run"))
+        .withColumn("day", F.explode(F.array_distinct("run.day")))
+        .select("campaignId", "day", F.inline(F.array(totals)))
+        .where(F.col("clicks") > 0)
+        .drop("due")
     )
 
 
@@ -86,18 +94,20 @@ def _chain_blocks(clicks: DataFrame, wait: int) -> DataFrame:
     legs = (
         clicks.groupBy(*SERIES, "first")
         .agg(F.min("revenue").alias("revenue"))
-        .withColumns({"last": F.col("first"), **_single_click()})
+        .withColumns({"last": F.col("first"), "clicks": F.lit(1).cast("long")})
+        .withColumn("revenue", F.zeroifnull(finite()))
         .select(*SERIES, *_LEG)
     )
     schema = legs.schema.toNullable()
     for length in (HOUR, DAY):
         blocks = legs.withColumn("block", floor_time(F.timestamp_micros("first"), length))
         legs = blocks.groupBy(*SERIES, "block").applyInArrow(cross_block, schema)
-    return legs.groupBy(*SERIES).applyInArrow(follow_days, schema)
+    path = legs.groupBy(*SERIES).applyInArrow(follow_days, schema)
+    return path.select("campaignId", _day(), "clicks", "revenue")
 
 
-def _single_click() -> dict[str, Column]:
-    return {"clicks": F.lit(1).cast("long"), "revenue": F.zeroifnull(finite())}
+def _day() -> Column:
+    return utc_date(F.timestamp_micros("first")).alias("day")
 
 
 def _crossings(legs: pa.Table, wait: int) -> pa.Table:

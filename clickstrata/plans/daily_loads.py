@@ -18,16 +18,17 @@ from clickstrata.operators.layers import (
 )
 from clickstrata.schemas import GOLD, schema_of
 from clickstrata.sources.datasets import open_log, read_history
+from clickstrata.sources.history import Version
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.versioned import Version, VersionedTable
+from clickstrata.sources.tables import Table
 
 
-def merged_gold(lake: Lake) -> VersionedTable:
+def merged_gold(lake: Lake) -> Table:
     """Gold for daily loads, by month: a day's late clicks reach many dates but few months."""
     layout = Layout(schema_of(GOLD, windowMonth=DateType()), "windowMonth")
-    return lake.versioned_table("merged_gold", layout)
+    return lake.table("merged_gold", layout)
 
 
 def seed_gold(clicks: DataFrame, lake: Lake) -> Version:
@@ -55,7 +56,7 @@ def merge_daily_loads(bronze: DataFrame, lake: Lake) -> list[Version]:
     return versions
 
 
-def campaign_totals_by_version(gold: VersionedTable, versions: Sequence[Version]) -> DataFrame:
+def campaign_totals_by_version(gold: Table, versions: Sequence[Version]) -> DataFrame:
     """Each campaign's totals in each of the stored daily `versions` of `gold`."""
 
     def dated(rows: DataFrame, label: str | None) -> DataFrame:

@@ -1,49 +1,68 @@
 """Forgetting users: removing their clicks from the files of silver and bronze."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.payloads import parse_payload
 from clickstrata.functions.times import utc_date
 from clickstrata.sources.datasets import lake_with_history, read_table
+from clickstrata.sources.folders import Folder
+from clickstrata.sources.history import CURRENT_ONLY
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import ParquetFolder, PartitionedTable
+from clickstrata.sources.tables import Table
+
+
+class Erasure(NamedTuple):
+    """erasedRows and keptRows per layer and day, and the folders that still have to be deleted."""
+
+    report: DataFrame
+    undeleted: list[str]
 
 
-def erase_users(requests: DataFrame, lake: Lake) -> DataFrame:
-    """Erase every userId in `requests`, and report erasedRows and keptRows per layer and day.
+def erase_users(requests: DataFrame, lake: Lake) -> Erasure:
+    """Erase every userId in `requests` from silver and bronze. Stop their streams first.
 
     Only the silver dates that hold such a user are rewritten; bronze has no partitions and is
-    rewritten whole, if it holds one. Stop the streams that write or read these layers first.
+    rewritten whole, if it holds one. Superseded folders that this run wrote are deleted at once.
+    Those of earlier runs are returned, and the erasure is not complete until they are gone too.
     """
     users = materialize(requests.select("userId").dropna().distinct())
-    return _erase_from_silver(lake.silver, users).union(_erase_from_bronze(lake.bronze, users))
+    report = _erase_from_silver(lake.silver, users).union(_erase_from_bronze(lake.bronze, users))
+    undeleted = [
+        leftover.folder
+        for layer in (lake.silver, lake.bronze)
+        for leftover in layer.history.clean_up(CURRENT_ONLY)
+        if not leftover.removed
+    ]
+    return Erasure(report, undeleted)
 
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the clicks of users who asked to be forgotten, and report what was removed."""
     lake = lake_with_history(spark, data_dir)
     lake.bronze.append(read_table(spark, data_dir, "bronze_archive"))
-    return erase_users(read_table(spark, data_dir, "erasure_requests"), lake)
+    return erase_users(read_table(spark, data_dir, "erasure_requests"), lake).report
 
 
-def _erase_from_silver(silver: PartitionedTable, users: DataFrame) -> DataFrame:
+def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
     day = F.col("clickDate")
     stored = silver.read()
     erased = materialize(_daily_rows(stored.join(users, "userId", "left_semi"), day))
-    dates = silver.layout.partitions_of(erased.withColumnRenamed("day", "clickDate"))
-    kept = stored.where(silver.layout.within(dates)).join(users, "userId", "left_anti")
-    silver.replace_partitions(kept, dates)
+    if dates := silver.layout.partitions_of(erased.withColumnRenamed("day", "clickDate")):
+        kept = stored.where(silver.layout.within(dates)).join(users, "userId", "left_anti")
+        silver.publish(kept, "erasure", dates)
     return _report("silver", erased, _daily_rows(silver.read(), day))
 
 
-def _erase_from_bronze(bronze: ParquetFolder, users: DataFrame) -> DataFrame:
+def _erase_from_bronze(bronze: Folder, users: DataFrame) -> DataFrame:
     day = utc_date("kafka_timestamp")
     stored = bronze.read().select("*", F.inline(F.array(parse_payload("raw_json", ["userId"]))))
     erased = materialize(_daily_rows(stored.join(users, "userId", "left_semi"), day))
     if not erased.isEmpty():
-        bronze.replace(stored.join(users, "userId", "left_anti"))
+        bronze.publish(stored.join(users, "userId", "left_anti"), "erasure")
     return _report("bronze", erased, _daily_rows(bronze.read(), day))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql.types import DateType, StringType
 
 from clickstrata.operators.layers import gold_measures, window_end, window_start
 from clickstrata.schemas import GOLD, schema_of
+from clickstrata.sources.history import CURRENT_ONLY
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.tables import Table
 
 EXPIRED_TOTALS = "expired_totals"
 
@@ -34,8 +35,10 @@ def expire_silver(lake: Lake, before: date) -> None:
     per_window, per_file = ["clickDate", "campaignId", "windowStart"], ["clickDate", "sourceFile"]
     totals = expiring.groupingSets([per_window, per_file], *per_window, "sourceFile")
     added = totals.agg(*gold_measures()).select("*", window_end())
-    saved.publish(saved.read().where(saved.layout.within(dates)).unionByName(added), "", dates)
-    silver.drop_partitions(dates)
+    earlier = saved.read().where(saved.layout.within(dates))
+    saved.publish(earlier.unionByName(added), "expiry", dates)
+    silver.drop_partitions(dates, "expiry")
+    silver.history.clean_up(CURRENT_ONLY)
 
 
 def unexpired_clicks(lake: Lake) -> DataFrame:
@@ -52,5 +55,5 @@ def expired_totals(lake: Lake) -> DataFrame:
     return _saved_totals(lake).read().where(F.col("sourceFile").isNull()).select(*GOLD.names)
 
 
-def _saved_totals(lake: Lake) -> VersionedTable:
-    return lake.versioned_table(EXPIRED_TOTALS, _LAYOUT)
+def _saved_totals(lake: Lake) -> Table:
+    return lake.table(EXPIRED_TOTALS, _LAYOUT)

@@ -24,8 +24,11 @@ from clickstrata.sources.datasets import (
     read_history,
     read_table,
 )
+from clickstrata.sources.folders import Folder
+from clickstrata.sources.history import CURRENT_ONLY
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_layers, start_silver
 
 
@@ -44,13 +47,13 @@ def rebuild_gold(lake: Lake, clicks: DataFrame | None = None) -> None:
     lake.gold.publish(totals)
 
 
-def rebuild_gold_folder(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:
-    """Overwrite `gold_folder` with the totals of `silver_folder`, using no catalog."""
-    clicks = spark.read.schema(SILVER).parquet(silver_folder)
-    to_gold(clicks).write.mode("overwrite").parquet(gold_folder)
+def rebuild_gold_folder(silver_path: str, gold: Folder) -> None:
+    """Overwrite the `gold` folder with the totals of a silver folder, using no catalog."""
+    gold.publish(to_gold(gold.spark.read.schema(SILVER).parquet(silver_path)))
+    gold.history.clean_up(CURRENT_ONLY)
 
 
-def backfill_gold(gold: VersionedTable, clicks: DataFrame, first: date, last: date) -> None:
+def backfill_gold(gold: Table, clicks: DataFrame, first: date, last: date) -> None:
     """Recompute the dates `first` to `last` of a dated gold table and write no other.
 
     Clicks are chosen by clickTS, since a click's partition may be a day off its UTC date.
@@ -89,10 +92,10 @@ def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver as a date-partitioned folder and rebuild a gold folder from it."""
     lake = Lake.scratch(spark)
-    silver_folder, gold_folder = lake.path("silver_folder"), lake.path("gold_folder")
-    SILVER_LAYOUT.writer(read_history(spark, data_dir), rebalance=False).save(silver_folder)
-    rebuild_gold_folder(spark, silver_folder, gold_folder)
-    return spark.read.schema(GOLD).parquet(gold_folder)
+    silver_path, gold = lake.path("silver_folder"), lake.folder("gold_folder", Layout(GOLD))
+    SILVER_LAYOUT.writer(read_history(spark, data_dir), rebalance=False).save(silver_path)
+    rebuild_gold_folder(silver_path, gold)
+    return gold.read()
 
 
 def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

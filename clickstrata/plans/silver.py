@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from clickstrata.operators.joins import join_per_key
 from clickstrata.operators.layers import is_valid, to_silver, with_types
@@ -13,13 +13,13 @@ from clickstrata.sources.datasets import lake_with_history, open_log, read_histo
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import PartitionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_silver
 
 _DEDUPLICATED_LAYOUT = Layout(schema_of(SILVER, copies=LongType()), "clickDate")
 
 
-def replay_bronze(bronze: DataFrame, silver: PartitionedTable) -> DataFrame:
+def replay_bronze(bronze: DataFrame, silver: Table) -> DataFrame:
     """Add the valid clicks of `bronze` whose eventId `silver` lacks, and return them.
 
     A message that was archived twice counts once. A second replay adds nothing.
@@ -35,7 +35,7 @@ def replay_bronze(bronze: DataFrame, silver: PartitionedTable) -> DataFrame:
 
 def write_deduplicated(clicks: DataFrame, lake: Lake) -> DataFrame:
     """Publish the table deduplicated_silver, with each event's earliest click, and read it."""
-    table = lake.versioned_table("deduplicated_silver", _DEDUPLICATED_LAYOUT)
+    table = lake.table("deduplicated_silver", _DEDUPLICATED_LAYOUT)
     table.publish(original_clicks(clicks.select(*SILVER.names)))
     return table.read()
 
@@ -49,7 +49,7 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     return last_per_key(usable, "eventId", ["issued_at", "correction_id"])
 
 
-def apply_corrections(corrections: DataFrame, silver: PartitionedTable) -> None:
+def apply_corrections(corrections: DataFrame, silver: Table) -> None:
     """Update, insert and delete clicks by eventId, rewriting only the dates that change."""
     final = materialize(final_corrections(corrections))
     upserts = final.where(F.col("change_type") == "upsert").select(*SILVER.names)
@@ -57,8 +57,8 @@ def apply_corrections(corrections: DataFrame, silver: PartitionedTable) -> None:
     corrected = stored.join(final, "eventId", "left_semi")
     changed = corrected.select("clickDate").union(upserts.select("clickDate"))
     dates = silver.layout.partitions_of(changed)
-    untouched = stored.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")
-    silver.replace_partitions(untouched.unionByName(upserts, allowMissingColumns=True), dates)
+    kept = stored.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")
+    silver.publish(kept.unionByName(upserts, allowMissingColumns=True), "corrections", dates)
 
 
 def bronze_replay_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,6 @@ def silver_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_add_placement_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the payload field `placement` to a filled silver table, then load the log into it."""
     lake = lake_with_history(spark, data_dir)
-    lake.silver.add_column("placement", StringType())
+    lake.silver.add_text_column("placement")
     start_silver(open_log(spark, data_dir), lake, AVAILABLE_NOW).awaitTermination()
     return lake.silver.read()

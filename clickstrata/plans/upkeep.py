@@ -10,16 +10,16 @@ from clickstrata.sources.datasets import read_history
 from clickstrata.sources.history import DEFAULT_RETENTION, Retention
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import PartitionedTable
+from clickstrata.sources.tables import Table
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 _CLEANUP_REPORT = (
     "tableName string, folder string, reason string, files long, bytes long, removed boolean"
 )
 
 
-def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have at least twice the files that their size calls for.
 
     Returns filesBefore and filesAfter for every partition.
@@ -30,7 +30,8 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     fragmented = before.where(F.col("files") >= 2 * F.col("needed"))
     if files_needed := dict(fragmented.select(F.col(column).cast("string"), "needed").collect()):
         rows = table.read().where(table.layout.within(files_needed))
-        table.replace_partitions(_deal(rows, column, files_needed), files_needed, rebalance=False)
+        dealt = _deal(rows, column, files_needed)
+        table.publish(dealt, "compaction", files_needed, rebalance=False)
     after = table.file_counts().select(column, F.col("files").alias("filesAfter"))
     return before.select(column, F.col("files").alias("filesBefore")).join(after, column)
 
@@ -52,10 +53,10 @@ def _deal(rows: DataFrame, column: str, files: dict[str, int]) -> DataFrame:
 
 
 def clean_up_lake(lake: Lake, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
-    """Clear superseded versions and failed writes out of the lake's summary tables.
+    """Clear superseded versions and failed writes out of the lake's tables.
 
     Returns one row per leftover folder. Those that another run wrote are listed, not removed.
-    Event tables, the log and checkpoints are never touched.
+    The log, checkpoints and batches on their way into a table are never touched.
     """
     leftovers = [
         (name, *leftover._replace(folder=leftover.folder.removeprefix(f"{lake.root}/")))

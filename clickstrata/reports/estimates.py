@@ -86,7 +86,7 @@ def sample_events(clicks: DataFrame, size: int = 100, seed: int = 0) -> DataFram
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a user sketch per campaign and day, and estimate daily and weekly reach from them."""
-    sketches = Lake.scratch(spark).versioned_table("reach_sketches", Layout(_REACH_SKETCH))
+    sketches = Lake.scratch(spark).table("reach_sketches", Layout(_REACH_SKETCH))
     sketches.publish(sketch_reach(read_history(spark, data_dir)))
     return rolling_reach(sketches.read())
 

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 AVAILABLE_NOW = "available-now"
 BACK_TO_BACK = "0 seconds"
 
+# A backlog of files is worked off in batches of at most this size.
+MAX_BATCH_BYTES = 64 << 30
+
 
 class Batch(NamedTuple):
     """One micro-batch. `stream` lasts as long as the checkpoint, so replays compare equal."""

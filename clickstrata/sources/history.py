@@ -1,4 +1,4 @@
-"""The numbered folders that a summary table's writes leave behind, and clearing them out."""
+"""The numbered folders that a table's writes leave behind, and clearing them out."""
 
 import re
 import time
@@ -8,7 +8,10 @@ from typing import NamedTuple
 from clickstrata.sources.storage import Storage
 
 # The name under which the only data folder of an unpartitioned table is listed.
-WHOLE_TABLE = ""
+UNPARTITIONED = ""
+
+# What is read in place of a table that has no rows yet.
+EMPTY_FOLDER = "empty"
 
 _VERSION_FOLDER = re.compile(r"version=(\d+)_([\w.-]*)")
 _OLDEST_MARK = "_OLDEST_READABLE"
@@ -30,6 +33,7 @@ class Retention(NamedTuple):
 
 
 DEFAULT_RETENTION = Retention()
+CURRENT_ONLY = Retention(versions=1, grace=timedelta(0))
 
 
 class Leftover(NamedTuple):
@@ -48,6 +52,7 @@ class History:
     def __init__(self, storage: Storage, path: str):
         self.storage = storage
         self.path = path
+        self.empty_folder = f"{path}/{EMPTY_FOLDER}"
 
     def begin(self, label: str = "") -> Version:
         """Create the next version's folder. Readers ignore it until it is marked complete."""
@@ -58,9 +63,9 @@ class History:
         self.storage.create_folder(f"{self.path}/{name}")
         return Version(number, label, f"{self.path}/{name}")
 
-    def versions(self, after: int = 0) -> list[Version]:
-        """The writes with a number above `after` that succeeded, oldest first."""
-        attempts = (attempt for attempt in self._attempts() if attempt.number > after)
+    def versions(self, since: int = 0) -> list[Version]:
+        """The writes from number `since` on that succeeded, oldest first."""
+        attempts = (attempt for attempt in self._attempts() if attempt.number >= since)
         return [attempt for attempt in attempts if self.storage.is_complete(attempt.folder)]
 
     def find(self, label: str) -> Version | None:
@@ -76,12 +81,12 @@ class History:
                 if "=" in name:
                     folders[name] = f"{version.folder}/{name}"
                 else:
-                    folders[WHOLE_TABLE] = version.folder
+                    folders[UNPARTITIONED] = version.folder
         return folders
 
     def snapshot(self, version: Version) -> list[str]:
         """The folders that made up the table right after `version`."""
-        later = self.versions(after=version.number)
+        later = self.versions(since=version.number + 1)
         if any(self.storage.exists(f"{v.folder}/{_OLDEST_MARK}") for v in later):
             raise LookupError(f"version {version.number} of {self.path} has expired")
         return list(self.data_folders([v for v in self.versions() if v <= version]).values())
@@ -122,7 +127,9 @@ class History:
             raise ValueError("the current version must be kept")
         deadline = time.time() - retention.grace.total_seconds()
         count = max(len(versions) - retention.versions, 0)
-        while count and self.storage.completed_at(versions[count].folder) > deadline:
+        while count and retention.grace:
+            if self.storage.completed_at(versions[count].folder) <= deadline:
+                break
             count -= 1
         return versions[:count]
 

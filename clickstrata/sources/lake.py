@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickstrata.schemas import BRONZE, DATED_GOLD, GOLD, SILVER
 from clickstrata.session import configure
 from clickstrata.sources.batches import stream_writer
-from clickstrata.sources.history import History
+from clickstrata.sources.folders import Folder
+from clickstrata.sources.history import EMPTY_FOLDER, History
 from clickstrata.sources.iceberg import IcebergTable
 from clickstrata.sources.layout import Layout, sql_text
 from clickstrata.sources.log import FileLog
 from clickstrata.sources.scratch import scratch_folder
 from clickstrata.sources.storage import Storage
-from clickstrata.sources.tables import ParquetFolder, PartitionedTable
-from clickstrata.sources.versioned import EMPTY_FOLDER, VersionedTable
+from clickstrata.sources.tables import Table
 
 SILVER_LAYOUT = Layout(SILVER, "clickDate")
 
@@ -41,8 +41,7 @@ class Lake:
         self.root = self._storage.absolute(root)
         self.namespace = namespace
         self.iceberg_namespace = iceberg_namespace
-        self._partitioned: dict[str, PartitionedTable] = {}
-        self._versioned: dict[str, VersionedTable] = {}
+        self._tables: dict[str, Table] = {}
         self._claim_namespace()
         if iceberg_namespace:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {iceberg_namespace}")
@@ -58,26 +57,26 @@ class Lake:
         return FileLog(self.spark, self.path("log")).create()
 
     @cached_property
-    def bronze(self) -> ParquetFolder:
+    def bronze(self) -> Folder:
         """Every message, unparsed and with its position in the log."""
-        return ParquetFolder(self.spark, self.path("bronze"), Layout(BRONZE))
+        return self.folder("bronze", Layout(BRONZE))
 
     @cached_property
-    def silver(self) -> PartitionedTable | IcebergTable:
+    def silver(self) -> Table | IcebergTable:
         """Valid, typed clicks, partitioned by clickDate."""
-        open_table = self._iceberg_table if self.iceberg_namespace else self.partitioned_table
+        open_table = self._iceberg_table if self.iceberg_namespace else self.table
         return open_table("silver", SILVER_LAYOUT)
 
     @cached_property
-    def gold(self) -> VersionedTable | IcebergTable:
+    def gold(self) -> Table | IcebergTable:
         """Clicks and revenue per campaign and window, replaced whole by each rebuild."""
-        open_table = self._iceberg_table if self.iceberg_namespace else self.versioned_table
+        open_table = self._iceberg_table if self.iceberg_namespace else self.table
         return open_table("gold", Layout(GOLD))
 
     @cached_property
-    def dated_gold(self) -> VersionedTable:
+    def dated_gold(self) -> Table:
         """Gold partitioned by windowDate, for jobs that update a few dates at a time."""
-        return self.versioned_table("dated_gold", Layout(DATED_GOLD, "windowDate"))
+        return self.table("dated_gold", Layout(DATED_GOLD, "windowDate"))
 
     def path(self, name: str) -> str:
         """The folder of the store called `name`."""
@@ -87,22 +86,19 @@ class Lake:
         """Whether a store called `name` was ever opened in this lake."""
         return self._storage.exists(self.path(name))
 
-    def partitioned_table(self, name: str, layout: Layout) -> PartitionedTable:
-        """Open a table of event rows."""
-        if name not in self._partitioned:
-            table = f"{self.namespace}.{name}"
-            self._partitioned[name] = PartitionedTable(self.spark, table, self.path(name), layout)
-        return self._partitioned[name]
+    def folder(self, name: str, layout: Layout) -> Folder:
+        """Open a store that needs no catalog."""
+        return Folder(self.spark, History(self._storage, self.path(name)), layout)
 
-    def versioned_table(self, name: str, layout: Layout) -> VersionedTable:
-        """Open a summary table."""
-        if name not in self._versioned:
-            table, history = f"{self.namespace}.{name}", History(self._storage, self.path(name))
-            self._versioned[name] = VersionedTable(self.spark, table, history, layout)
-        return self._versioned[name]
+    def table(self, name: str, layout: Layout) -> Table:
+        """Open a table of the lake's namespace."""
+        if name not in self._tables:
+            history = History(self._storage, self.path(name))
+            self._tables[name] = Table(self.spark, f"{self.namespace}.{name}", history, layout)
+        return self._tables[name]
 
     def histories(self) -> dict[str, History]:
-        """The history of each of the lake's summary tables, by name."""
+        """The history of each of the lake's tables and folders, by name."""
         marks = self._storage.matching(self.path(f"*/{EMPTY_FOLDER}"))
         folders = (posixpath.dirname(mark) for mark in marks)
         return {posixpath.basename(folder): History(self._storage, folder) for folder in folders}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.schemas import LOG
 from clickstrata.session import configure
+from clickstrata.sources.batches import MAX_BATCH_BYTES
 from clickstrata.sources.storage import Storage
 
 DEFAULT_TOPIC = "ad-clicks"
@@ -46,7 +47,7 @@ class FileLog:
     spark: SparkSession
     path: str
     topic: str = DEFAULT_TOPIC
-    max_batch_bytes: int | None = 64 << 30
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def __post_init__(self) -> None:
         configure(self.spark)

@@ -31,6 +31,10 @@ class Storage:
         """Whether there is a file at `path`."""
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
+    def is_empty(self, folder: str) -> bool:
+        """Whether `folder` has no entries."""
+        return len(self._fs.listStatus(self._path(folder))) == 0
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted entries of `folder`, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -71,10 +75,12 @@ class Storage:
         self._fs.delete(self._path(path), True)
         self._created.discard(path)
 
-    def move(self, source: str, target: str) -> None:
-        """Move a file into an existing folder."""
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+    def move_files(self, source: str, target: str) -> None:
+        """Move the data files of one folder into another, which is created if it is missing."""
+        self.ensure_folder(target)
+        for name in self.names_in(source):
+            if not self._fs.rename(self._path(f"{source}/{name}"), self._path(f"{target}/{name}")):
+                raise OSError(f"could not move {name} from {source} to {target}")
 
     def touch(self, path: str) -> None:
         """Create an empty file unless it exists."""

@@ -1,189 +1,72 @@
-"""Stores for event rows, which mostly grow: a Parquet folder and a catalog table over one.
+"""Catalog tables over Parquet folders, so that the layers can be queried with SQL."""
 
-Both hold plain Parquet without a streaming sink's file log. That is what lets streams and batch
-jobs append to the same store, and lets corrections, erasure and compaction rewrite it. Stop the
-streams that feed a store while it is rewritten.
-"""
-
-import posixpath
-from collections.abc import Collection
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StringType
 
 from clickstrata.schemas import schema_of
-from clickstrata.sources.batches import Batch, start_batches
+from clickstrata.sources.folders import Folder
+from clickstrata.sources.history import UNPARTITIONED, History
 from clickstrata.sources.layout import Layout, sql_text
-from clickstrata.sources.storage import Storage
-
-
-class ParquetStore:
-    """Parquet files under one path that take batch and streaming appends."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.path = path
-        self.layout = layout
-        self._storage = Storage(spark, path)
-        self._storage.ensure_folder(path)
-
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add `rows`; see `Layout.writer` for `rebalance`."""
-        self.layout.writer(rows, rebalance).mode("append").save(self.path)
-        self._register(self.path)
-
-    def append_batch(self, rows: DataFrame, batch: Batch) -> None:
-        """Add a micro-batch exactly once.
-
-        The batch is written whole to a hidden folder and then moved in. After a crash, Spark
-        replays it: a complete folder is not written again, and only its remaining files move.
-        """
-        staged = self._staging_folder(batch)
-        if not self._storage.exists(staged):
-            self._storage.create_folder(staged)
-        attempts = (f"{staged}/{name}" for name in self._storage.names_in(staged))
-        written = next(filter(self._storage.is_complete, attempts), None)
-        if written is None:
-            written = f"{staged}/{uuid4().hex}"
-            self.layout.writer(rows).save(written)
-            self._storage.mark_complete(written)
-        self._move_in(written, self.path)
-        self._register(written)
-
-        previous = self._staging_folder(Batch(batch.stream, batch.number - 1))
-        if self._storage.created(previous):
-            self._storage.remove(previous)
-
-    def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start `writer`'s stream with this store as its sink."""
-        return start_batches(writer, self.append_batch)
-
-    def _staging_folder(self, batch: Batch) -> str:
-        return f"{self.path}/_batches/{batch.label}"
-
-    def _move_in(self, source: str, target: str) -> None:
-        self._storage.ensure_folder(target)
-        for name in self._storage.names_in(source):
-            move = self._storage.move if name.endswith(".parquet") else self._move_in
-            move(f"{source}/{name}", f"{target}/{name}")
-
-    def _register(self, folder: str) -> None:
-        """Tell the catalog, if there is one, that the partitions named in `folder` exist."""
 
 
-class ParquetFolder(ParquetStore):
-    """An unpartitioned folder that is read by path."""
+class Table(Folder):
+    """A `Folder` with an external table that is repointed at each new version.
 
-    def read(self) -> DataFrame:
-        """The rows that the folder holds now."""
-        return self.spark.read.schema(self.layout.schema).parquet(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the folder with `rows`, which may be computed from it.
-
-        A full copy stays beside the folder until the overwrite has succeeded. While an earlier
-        run's copy is there the folder may be incomplete, so this refuses to build on it.
-        """
-        parent, name = posixpath.split(self.path)
-        for sibling in self._storage.names_in(parent):
-            copy = f"{parent}/{sibling}"
-            if sibling.startswith(f"{name}-copy-") and self._storage.is_complete(copy):
-                raise RuntimeError(f"a rewrite stopped midway; put {copy} in place of {self.path}")
-        copy = f"{self.path}-copy-{uuid4().hex}"
-        self._storage.create_folder(copy)
-        try:
-            self.layout.writer(rows).mode("append").save(copy)
-        except Exception:
-            self._storage.remove(copy)
-            raise
-        self._storage.mark_complete(copy)
-        copied = self.spark.read.schema(self.layout.schema).parquet(copy)
-        self.layout.writer(copied).mode("overwrite").save(self.path)
-        self._storage.remove(copy)
-
-
-class PartitionedTable(ParquetStore):
-    """A partitioned catalog table, created or found again when it is opened.
-
-    The table is a managed one, so dropping a partition makes the catalog delete its files.
+    The folder is the record. Spark's default catalog forgets its tables when the session ends, so
+    opening a table creates it if it is missing and brings it up to date.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout):
-        super().__init__(spark, path, layout)
+    def __init__(self, spark: SparkSession, name: str, history: History, layout: Layout):
+        super().__init__(spark, history, layout)
         self.name = name
-        self._registered: set[str] = set()
-        if spark.catalog.tableExists(name):
-            stored = spark.table(name).schema
-        else:
-            # Spark's default catalog forgets its tables when the session ends.
-            spark.sql(layout.create_statement(name))
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
-            self._register(path)
-            stored = spark.read.parquet(path, mergeSchema=True).schema if self.partitions() else []
-        for column in stored:
-            self.add_column(column.name, column.dataType)
+        self._added_columns = f"{history.path}/_columns"
+        spark.sql(f"{layout.create_statement(name)} LOCATION {sql_text(history.empty_folder)}")
+        for column in self._storage.names_in(self._added_columns):
+            self.add_text_column(column)
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
-        self._register(self.path)
+        self._catch_up()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.layout.schema.names)
 
-    def partitions(self) -> list[str]:
-        """The table's partitions."""
-        return self.layout.partitions_named(self._storage.names_in(self.path))
-
-    def file_counts(self) -> DataFrame:
-        """Each partition's number of `files` and `bytes`, from a listing that opens no file."""
-        column = self.layout.schema[self.layout.partition_column]
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        partition = F.regexp_extract("path", r"=([^/]*)/[^/]*$", 1).cast(column.dataType)
-        return listing.groupBy(partition.alias(column.name)).agg(
-            F.count("*").alias("files"), F.sum("length").alias("bytes")
-        )
-
-    def add_column(self, name: str, kind: DataType) -> None:
-        """Add a column unless it is there. No file changes; old rows read it as null."""
+    def add_text_column(self, name: str) -> None:
+        """Add a column unless it is there. No data file changes; old rows read it as null."""
+        if not (name.isidentifier() and name[0].isalpha()):
+            raise ValueError(f"not a plain column name: {name!r}")
         if name in self.layout.schema.names:
             return
         if name not in self.spark.table(self.name).columns:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS (`{name}` {kind.simpleString()})")
-        self.layout = replace(self.layout, schema=schema_of(self.layout.schema, **{name: kind}))
+            self._alter(f"ADD COLUMNS (`{name}` string)")
+        self._storage.touch(f"{self._added_columns}/{name}")
+        wider = schema_of(self.layout.schema, **{name: StringType()})
+        self.layout = replace(self.layout, schema=wider)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], rebalance: bool = True
-    ) -> None:
-        """Make `rows`, which may be computed from the table, the whole content of `partitions`.
+    def _append_through(self, staging: str, rows: DataFrame, rebalance: bool) -> None:
+        super()._append_through(staging, rows, rebalance)
+        self.spark.catalog.refreshTable(self.name)
 
-        Spark swaps the partitions in once every task has succeeded, so a failed job changes
-        nothing. Other partitions are not written.
-        """
-        if not partitions:
+    def _announce(self, locations: dict[str, str | None]) -> None:
+        if not self.layout.partition_column:
+            self._alter(f"SET LOCATION {sql_text(locations[UNPARTITIONED])}")
             return
-        before = {partition: self._files_of(partition) for partition in partitions}
-        writer = self.layout.writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-        self._register(self.path)
-        # A dynamic overwrite passes over the partitions for which no row is left.
-        self.drop_partitions([p for p, files in before.items() if files == self._files_of(p)])
-
-    def drop_partitions(self, partitions: Collection[str]) -> None:
-        """Remove `partitions` and their rows."""
-        if partitions:
-            clauses = ", ".join(map(self.layout.partition_clause, partitions))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses} PURGE")
-            self._registered -= set(partitions)
-
-    def _files_of(self, partition: str) -> list[str]:
-        return self._storage.names_in(f"{self.path}/{self.layout.subfolder(partition)}")
-
-    def _register(self, folder: str) -> None:
-        partitions = set(self.layout.partitions_named(self._storage.names_in(folder)))
-        if new := sorted(partitions - self._registered):
-            clauses = " ".join(map(self.layout.partition_clause, new))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
-            self._registered |= partitions
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        added, dropped = [], []
+        for name, partition in zip(locations, self.layout.partitions_named(locations), strict=True):
+            clause, location = self.layout.partition_clause(partition), locations[name]
+            if location and name in known:
+                self._alter(f"{clause} SET LOCATION {sql_text(location)}")
+            elif location:
+                added.append(f"{clause} LOCATION {sql_text(location)}")
+            elif name in known:
+                dropped.append(clause)
+        if added:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped:
+            self._alter(f"DROP IF EXISTS {', '.join(dropped)}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")

@@ -16,7 +16,7 @@ from clickstrata.sources.datasets import open_log, read_table
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.merging import MERGE_TRIGGER, merge_batch
 
 NEAR_SHARE = Decimal("0.8")
@@ -34,9 +34,9 @@ def alerts_for(spend: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def budget_alerts(lake: Lake) -> VersionedTable:
+def budget_alerts(lake: Lake) -> Table:
     """The campaign days that are 'near' or 'over' their budget now."""
-    return lake.versioned_table("budget_alerts", Layout(schema_of(_SPEND, level=StringType())))
+    return lake.table("budget_alerts", Layout(schema_of(_SPEND, level=StringType())))
 
 
 def start_budget_alerts(
@@ -47,7 +47,7 @@ def start_budget_alerts(
     Each batch adds to a table of spend per campaign and day, and the alerts are drawn from it
     afresh. That raises and updates them, and withdraws one when credits bring its spend down.
     """
-    spend = lake.versioned_table("daily_spend", Layout(_SPEND, "localDate"))
+    spend = lake.table("daily_spend", Layout(_SPEND, "localDate"))
     alerts = budget_alerts(lake)
 
     def add_up(charges: DataFrame) -> DataFrame:

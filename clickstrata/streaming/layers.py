@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstrata.functions.times import utc_date
 from clickstrata.operators.layers import to_bronze, to_silver
 from clickstrata.schemas import BRONZE, LOG_POSITION, POSITION, SILVER, payload_fields, schema_of
-from clickstrata.sources.batches import AVAILABLE_NOW, BACK_TO_BACK
+from clickstrata.sources.batches import AVAILABLE_NOW, BACK_TO_BACK, MAX_BATCH_BYTES
 from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog, replay_in_stages
-from clickstrata.sources.tables import PartitionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.group import StreamGroup
 
 SILVER_TRIGGER = "15 seconds"
@@ -52,17 +52,24 @@ def start_silver_folder(
     return writer.format("parquet").partitionBy("clickDate").start(lake.path("silver_folder"))
 
 
-def traced_silver(lake: Lake) -> PartitionedTable:
+def traced_silver(lake: Lake) -> Table:
     """Silver clicks that keep the log position of their message."""
     layout = Layout(schema_of(LOG_POSITION, SILVER), "clickDate")
-    return lake.partitioned_table("traced_silver", layout)
+    return lake.table("traced_silver", layout)
 
 
 def start_traced_silver(lake: Lake, trigger: str = SILVER_TRIGGER) -> StreamingQuery:
-    """Feed `traced_silver` from the bronze folder, where files appear only once they are final."""
-    bronze = lake.spark.readStream.schema(BRONZE).parquet(lake.bronze.path)
-    writer = lake.stream_writer(to_silver(bronze, POSITION), "traced_silver", trigger)
-    return traced_silver(lake).start_appending(writer)
+    """Feed `traced_silver` from the bronze folder, where files appear only once they are final.
+
+    When bronze has been rewritten, as by an erasure, the table starts over from the new files.
+    """
+    table, source = traced_silver(lake), lake.bronze.appendable()
+    name = f"traced_silver_{source.number}"
+    if not table.history.find(name):
+        table.drop_partitions(table.partitions(), name)
+    reader = lake.spark.readStream.schema(BRONZE).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    clicks = to_silver(reader.parquet(source.folder), POSITION)
+    return table.start_appending(lake.stream_writer(clicks, name, trigger))
 
 
 def daily_layer_counts(lake: Lake) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 
 from clickstrata.sources.batches import Batch
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.tables import Table
 
 # A merge rewrites the partitions that it touches, so it is better run less often than an append.
 MERGE_TRIGGER = "1 minute"
 
 
 def merge_batch(
-    table: VersionedTable,
+    table: Table,
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     batch: Batch,
@@ -22,7 +22,7 @@ def merge_batch(
 
     `affected` names the partitions to rewrite, if they are more than those of the changes.
     """
-    if table.latest is None:
+    if table.latest() is None:
         table.publish(combine(changes), batch.label)
         return
     changes.persist()

@@ -16,7 +16,7 @@ from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog, replay_in_stages
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_layers
 from clickstrata.streaming.merging import MERGE_TRIGGER, merge_batch
 
@@ -65,9 +65,9 @@ def add_up_health(figures: DataFrame) -> DataFrame:
     return totals.withColumns({"rejectedShare": share, "day": utc_date("hourStart")})
 
 
-def log_health(lake: Lake) -> VersionedTable:
+def log_health(lake: Lake) -> Table:
     """Volume and rejected messages per log partition and hour."""
-    return lake.versioned_table("log_health", Layout(_HEALTH, "day"))
+    return lake.table("log_health", Layout(_HEALTH, "day"))
 
 
 def start_log_health(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamingQuery:

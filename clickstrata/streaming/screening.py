@@ -16,7 +16,7 @@ from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
-from clickstrata.sources.tables import PartitionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import SILVER_TRIGGER
 
 _REJECTED = schema_of(
@@ -33,9 +33,9 @@ _AD_CLICK = schema_of(
 _AD_CLICK_LAYOUT = Layout(_AD_CLICK, "utcDate")
 
 
-def quarantine(lake: Lake) -> PartitionedTable:
+def quarantine(lake: Lake) -> Table:
     """The messages that silver rejected, with position and reason, by date of arrival."""
-    return lake.partitioned_table("quarantine", Layout(_REJECTED, "arrivalDate"))
+    return lake.table("quarantine", Layout(_REJECTED, "arrivalDate"))
 
 
 def start_silver_with_quarantine(
@@ -62,9 +62,9 @@ def start_silver_with_quarantine(
     return start_batches(lake.stream_writer(messages, "silver", trigger), route, cache=True)
 
 
-def first_arrivals(lake: Lake) -> PartitionedTable:
+def first_arrivals(lake: Lake) -> Table:
     """Silver clicks, but only the first to arrive with each eventId."""
-    return lake.partitioned_table("first_arrivals", SILVER_LAYOUT)
+    return lake.table("first_arrivals", SILVER_LAYOUT)
 
 
 def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "5 minutes") -> StreamingQuery:
@@ -84,9 +84,9 @@ def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "5 minutes")
     return start_batches(lake.stream_writer(clicks, "first_arrivals", trigger), append_unseen)
 
 
-def repeat_flags(lake: Lake) -> PartitionedTable:
+def repeat_flags(lake: Lake) -> Table:
     """The clicks that follow the same user's click on the same ad within a minute."""
-    return lake.partitioned_table("repeat_flags", _AD_CLICK_LAYOUT)
+    return lake.table("repeat_flags", _AD_CLICK_LAYOUT)
 
 
 def start_repeat_flags(log: ClickLog, lake: Lake, trigger: str = "1 minute") -> StreamingQuery:
@@ -96,7 +96,7 @@ def start_repeat_flags(log: ClickLog, lake: Lake, trigger: str = "1 minute") ->
     click is kept. A batch looks only at its own users and ads, on the dates that it can affect.
     New clicks never undo a flag, so flags are only ever appended.
     """
-    seen, flags = lake.partitioned_table("ad_clicks", _AD_CLICK_LAYOUT), repeat_flags(lake)
+    seen, flags = lake.table("ad_clicks", _AD_CLICK_LAYOUT), repeat_flags(lake)
 
     def flag(clicks: DataFrame, batch: Batch) -> None:
         reach = [utc_date(F.col("clickTS") + shift) for shift in (-MINUTE, MINUTE)]

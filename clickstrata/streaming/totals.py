@@ -27,8 +27,7 @@ from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
-from clickstrata.sources.tables import PartitionedTable
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.group import StreamGroup
 from clickstrata.streaming.merging import MERGE_TRIGGER, merge_batch
 
@@ -64,9 +63,9 @@ def sliding_contributions(clicks: DataFrame, length: timedelta = HOUR) -> DataFr
     return totals.withColumn("windowStart", F.explode(starts)).select("*", window_end(length))
 
 
-def sliding_totals(lake: Lake) -> VersionedTable:
+def sliding_totals(lake: Lake) -> Table:
     """Each campaign's clicks and revenue per hour-long window, one every five minutes."""
-    return lake.versioned_table("sliding_totals", Layout(_SLIDING_TOTALS, "windowDate"))
+    return lake.table("sliding_totals", Layout(_SLIDING_TOTALS, "windowDate"))
 
 
 def start_sliding_totals(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamingQuery:
@@ -80,10 +79,10 @@ def start_sliding_totals(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER
     return start_batches(lake.stream_writer(clicks, "sliding_totals", trigger), upsert)
 
 
-def untimely_clicks(lake: Lake) -> PartitionedTable:
+def untimely_clicks(lake: Lake) -> Table:
     """Valid clicks whose time was too far from their arrival to count in a closed window."""
     schema = schema_of(LOG_POSITION, SILVER, arrivalDate=DateType())
-    return lake.partitioned_table("untimely_clicks", Layout(schema, "arrivalDate"))
+    return lake.table("untimely_clicks", Layout(schema, "arrivalDate"))
 
 
 def read_closed_windows(lake: Lake) -> DataFrame:

@@ -14,7 +14,7 @@ from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
-from clickstrata.sources.versioned import VersionedTable
+from clickstrata.sources.tables import Table
 from clickstrata.streaming.merging import merge_batch
 
 # These tables grow with the number of users, so their merges are the costliest.
@@ -45,9 +45,9 @@ _PROFILE = schema_of(
 )
 
 
-def live_sessions(lake: Lake) -> VersionedTable:
+def live_sessions(lake: Lake) -> Table:
     """Every user's sessions so far, open or not, by the UTC date on which they end."""
-    return lake.versioned_table("sessions", Layout(_SESSION, "endDate"))
+    return lake.table("sessions", Layout(_SESSION, "endDate"))
 
 
 def start_sessions(log: ClickLog, lake: Lake, trigger: str = USER_TRIGGER) -> StreamingQuery:
@@ -89,9 +89,9 @@ def combine_profiles(profiles: DataFrame) -> DataFrame:
     return combined.select("userId", "firstClick", "clickCount", "latest.*", bucket.alias("bucket"))
 
 
-def live_profiles(lake: Lake) -> VersionedTable:
+def live_profiles(lake: Lake) -> Table:
     """One row per user: first and last click, click count and latest whereabouts."""
-    return lake.versioned_table("profiles", Layout(_PROFILE, "bucket"))
+    return lake.table("profiles", Layout(_PROFILE, "bucket"))
 
 
 def start_profiles(log: ClickLog, lake: Lake, trigger: str = USER_TRIGGER) -> StreamingQuery:

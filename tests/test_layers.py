@@ -63,6 +63,12 @@ def test_intake_stamps_with_the_clock_when_requests_carry_no_arrival_time(spark)
     assert before <= stamp == row.timestamp <= datetime.now()
 
 
+def test_intake_takes_clicks_as_columns_too(spark):
+    rows = frame(spark, [(7, 0.4, "x", NOON)], "eventId int, cost double, x string, t timestamp")
+    messages = to_messages(read_requests(rows.withColumnRenamed("t", "received_at")))
+    assert [messages.first().value.decode()] == published(spark, ['{"eventId":7,"cost":0.4}'])
+
+
 @search_settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.fixed_dictionaries(dict.fromkeys(CLICK_FIELDS, st.none() | st.text()))))
 def test_any_text_survives_intake(spark, clicks):

@@ -15,11 +15,15 @@ from clickstrata.plans.erasure import erase_users
 from clickstrata.plans.expiry import expire_silver
 from clickstrata.plans.gold import backfill_gold, rebuild_gold_folder
 from clickstrata.plans.intake import ingest_new_events
+from clickstrata.plans.repairs import repair_quarantine
 from clickstrata.plans.silver import apply_corrections, replay_bronze
 from clickstrata.plans.upkeep import compact, silver_compaction
-from clickstrata.schemas import BRONZE, CLICK_FIELDS, LOG
+from clickstrata.schemas import BRONZE, CLICK_FIELDS, GOLD, LOG
 from clickstrata.sources.lake import SILVER_LAYOUT
-from clickstrata.sources.tables import PartitionedTable
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Table
+from clickstrata.streaming.layers import start_traced_silver, traced_silver
+from clickstrata.streaming.screening import start_silver_with_quarantine
 from tests.helpers import (
     NOON,
     assert_matches_definition,
@@ -47,6 +51,10 @@ def one_click_a_day(spark, days):
     return frame(spark, [click(str(day), at(days=day)) for day in range(days)])
 
 
+def files_of(lake, day):
+    return {path for path in data_files(lake.path("silver")) if path.parent.name.endswith(day)}
+
+
 def test_intake_keeps_earlier_messages_and_continues_their_offsets(spark, lake):
     for events in ("abcdefghijklmnopqrst", "uvw", "xyz"):
         ingest(requests(spark, *events), lake.log)
@@ -67,11 +75,12 @@ def test_only_new_events_reach_the_log(spark, lake):
     assert column(to_silver(to_bronze(lake.log.read())), "eventId") == ["a", "b"]
 
 
-def test_a_gold_folder_keeps_nothing_of_its_earlier_content(spark, tmp_path):
+def test_a_gold_folder_keeps_nothing_of_its_earlier_content(spark, lake, tmp_path):
+    gold = lake.folder("gold_folder", Layout(GOLD))
     for days in (3, 1):
         SILVER_LAYOUT.writer(one_click_a_day(spark, days)).save(f"{tmp_path}/silver{days}")
-        rebuild_gold_folder(spark, f"{tmp_path}/silver{days}", f"{tmp_path}/gold")
-    assert spark.read.parquet(f"{tmp_path}/gold").count() == 1
+        rebuild_gold_folder(f"{tmp_path}/silver{days}", gold)
+    assert spark.read.parquet(lake.path("gold_folder")).count() == 1
 
 
 def test_a_backfill_writes_only_its_dates_and_empties_those_without_clicks(spark, lake):
@@ -111,16 +120,38 @@ def test_a_second_replay_adds_nothing(spark, lake):
     assert column(lake.silver.read(), "eventId") == ["lost", "lost", "stored"]
 
 
+def test_repairs_recover_only_unambiguous_faults_and_only_once(lake):
+    # The faulty payloads are made up for the test.
+    sent = [
+        f"[{payload('wrapped')}]",
+        payload("cased").replace("campaignId", "CampaignID"),
+        payload("comma", cost="1,0"),
+        payload("epoch", eventTime="1774008000000"),
+        payload("resent", cost="1,00"),
+        payload("resent"),
+        payload("thousands", cost="1,000"),
+        payload("dollars", cost="$1"),
+        f"[{payload('one')}, {payload('two')}]",
+    ]
+    deliver(lake.log, [message(*numbered) for numbered in enumerate(sent)])
+    start_silver_with_quarantine(lake.log, lake, AVAILABLE_NOW).awaitTermination()
+    assert_same_rows(
+        repair_quarantine(lake)["eventId", "campaignId", "clickTS", "revenue"],
+        [(event, "c", NOON, 1.0) for event in ("wrapped", "cased", "comma", "epoch")],
+    )
+    assert repair_quarantine(lake).isEmpty() and lake.silver.read().count() == 5
+
+
 def test_corrections_move_and_delete_rows_and_leave_other_dates_unwritten(spark, lake):
     lake.silver.append(one_click_a_day(spark, 3))
-    untouched = data_files(f"{lake.silver.path}/clickDate=2026-03-22")
+    untouched = files_of(lake, "2026-03-22")
     changes = [("upsert", click("0", at(days=5))), ("delete", click("1"))]
     rows = [(n, NOON, kind, *map(row.get, CLICK_FIELDS)) for n, (kind, row) in enumerate(changes)]
     for _ in range(2):
         apply_corrections(frame(spark, rows, SCHEMAS["click_corrections"]), lake.silver)
         assert column(lake.silver.read(), "eventId") == ["0", "2"]
     assert lake.silver.partitions() == ["2026-03-22", "2026-03-25"]
-    assert untouched < data_files(lake.silver.path)
+    assert files_of(lake, "2026-03-22") == untouched
 
 
 def test_erasure_leaves_no_trace_in_any_file_and_the_streams_resume(spark, lake):
@@ -132,31 +163,45 @@ def test_erasure_leaves_no_trace_in_any_file_and_the_streams_resume(spark, lake)
     leavers = frame(spark, [("leaver",), (None,)], "userId string")
     today, tomorrow = date(2026, 3, 20), date(2026, 3, 21)
     assert_same_rows(
-        erase_users(leavers, reopen(lake)),
+        erase_users(leavers, lake).report,
         [("silver", today, 1, 1), ("silver", tomorrow, 1, 0), ("bronze", today, 3, 2)],
     )
     for path in data_files(lake.root) - data_files(lake.log.path):
         assert "leaver" not in str(pq.ParquetFile(path).read().to_pylist())
 
     lake = reopen(lake)
-    assert column(erase_users(leavers, lake), "erasedRows") == [0, 0]
+    assert column(erase_users(leavers, lake).report, "erasedRows") == [0, 0]
     deliver(lake.log, [message(9, payload())])
     start_layers(lake.log, lake, AVAILABLE_NOW).wait()
     assert (lake.bronze.read().count(), lake.silver.read().count()) == (3, 2)
 
 
+def test_a_later_run_erases_the_rows_and_names_every_folder_that_still_has_them(spark, lake):
+    deliver(lake.log, [message(0, payload(userId="leaver")), message(1, payload())])
+    start_layers(lake.log, lake, AVAILABLE_NOW).wait()
+    before = data_files(lake.root) - data_files(lake.log.path)
+    start_traced_silver(lake, AVAILABLE_NOW).awaitTermination()
+
+    lake = reopen(lake)
+    erasure = erase_users(frame(spark, [("leaver",)], "userId string"), lake)
+    assert set().union(*map(data_files, erasure.undeleted)) == before
+    start_traced_silver(lake, AVAILABLE_NOW).awaitTermination()
+    for clicks in (lake.silver.read(), to_silver(lake.bronze.read()), traced_silver(lake).read()):
+        assert column(clicks, "userId") == ["u"]
+
+
 def test_expiry_loses_and_doubles_nothing_despite_a_crash_and_late_clicks(spark, lake, monkeypatch):
     def gold_counts():
         rebuild_gold(lake)
         return [row.clickCount for row in lake.gold.read().orderBy("windowStart").collect()]
 
-    def crash(table, partitions):
+    def crash(*arguments):
         raise OSError("lost the connection")
 
     lake.silver.append(one_click_a_day(spark, 3))
-    kept = data_files(f"{lake.silver.path}/clickDate=2026-03-22")
+    kept = files_of(lake, "2026-03-22")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "drop_partitions", crash)
+        patch.setattr(Table, "drop_partitions", crash)
         expire_silver(lake, date(2026, 3, 22))
     assert gold_counts() == [1, 1, 1]
 
@@ -166,17 +211,23 @@ def test_expiry_loses_and_doubles_nothing_despite_a_crash_and_late_clicks(spark,
         for _ in range(2):
             expire_silver(lake, date(2026, 3, 22))
         assert gold_counts() == [1 + late_clicks, 1, 1]
-    assert data_files(lake.silver.path) == kept
+    assert lake.silver.partitions() == ["2026-03-22"] and files_of(lake, "2026-03-22") == kept
+
+
+def test_expiry_deletes_the_files_that_its_own_run_wrote(spark, lake):
+    lake.silver.append(one_click_a_day(spark, 3))
+    expire_silver(lake, date(2026, 3, 22))
+    assert data_files(lake.path("silver")) == files_of(lake, "2026-03-22")
 
 
 def test_compaction_keeps_every_row_and_skips_sound_partitions(spark, lake):
     lake.silver.append(one_click_a_day(spark, 2))
-    sound = data_files(f"{lake.silver.path}/clickDate=2026-03-21")
+    sound = files_of(lake, "2026-03-21")
     for _ in range(2):
         lake.silver.append(frame(spark, [click("copy")] * 50))
     files = compact(lake.silver)
     assert_same_rows(files, [(date(2026, 3, 20), 3, 1), (date(2026, 3, 21), 1, 1)])
-    assert sound < data_files(lake.silver.path)
+    assert files_of(lake, "2026-03-21") == sound
     lake.silver.append(frame(spark, [click("0")]))
     assert Counter(column(lake.silver.read(), "eventId")) == {"copy": 100, "0": 2, "1": 1}
 

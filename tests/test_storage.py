@@ -1,24 +1,20 @@
 """What the stores promise when writes fail, repeat, or come from a new run."""
 
-from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from clickstrata import Lake
 from clickstrata.operators.layers import add_up_gold, to_gold, with_window_date
 from clickstrata.plans.upkeep import clean_up_lake
 from clickstrata.schemas import BRONZE
 from clickstrata.sources.batches import Batch
-from clickstrata.sources.history import Retention
+from clickstrata.sources.history import CURRENT_ONLY, Retention
 from clickstrata.sources.scratch import scratch_folder, shared_folder
 from clickstrata.sources.storage import Storage
 from tests.helpers import NOON, at, click, column, data_files, frame, local_path, reopen
 
-AT_ONCE = Retention(versions=1, grace=timedelta(0))
-
 
 def gold_of(spark, *days):
     return with_window_date(to_gold(frame(spark, [click(when=at(days=day)) for day in days])))
@@ -35,12 +31,13 @@ def test_a_batch_is_appended_once_however_often_it_is_replayed(spark, lake):
     assert column(lake.silver.read(), "eventId") == ["a", "b"]
     lake.silver.append_batch(rows, Batch("stream", 1))
     assert lake.silver.read().count() == 4
-    assert [path.name for path in local_path(lake.silver.path).glob("_batches/*")] == ["stream-1"]
+    staged = local_path(lake.path("silver")).glob("_staging/*")
+    assert [path.name for path in staged] == ["stream-1"]
 
 
 def test_a_batch_that_died_while_moving_in_is_finished_by_its_replay(spark, lake, monkeypatch):
     rows = frame(spark, [click(str(day), at(days=day)) for day in range(3)])
-    move, moved = Storage.move, []
+    move, moved = Storage.move_files, []
 
     def move_only_one(storage, source, target):
         if moved:
@@ -48,7 +45,7 @@ def test_a_batch_that_died_while_moving_in_is_finished_by_its_replay(spark, lake
         moved.append(move(storage, source, target))
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Storage, "move", move_only_one)
+        patch.setattr(Storage, "move_files", move_only_one)
         lake.silver.append_batch(rows, Batch("stream", 0))
     resumed = reopen(lake).silver
     resumed.append_batch(rows, Batch("stream", 0))
@@ -69,12 +66,33 @@ def test_replacing_partitions_drops_emptied_ones_and_survives_failure(spark, lak
     silver.append(frame(spark, [click(str(day), at(days=day)) for day in range(3)]))
     first_two = ["2026-03-20", "2026-03-21"]
     with pytest.raises(Exception, match="out of order"):
-        silver.replace_partitions(failing(silver.read(), "adId"), first_two)
+        silver.publish(failing(silver.read(), "adId"), partitions=first_two)
     assert column(silver.read(), "eventId") == ["0", "1", "2"]
 
-    silver.replace_partitions(frame(spark, [click("new")]), first_two)
+    silver.publish(frame(spark, [click("new")]), partitions=first_two)
     assert column(silver.read(), "eventId") == ["2", "new"]
     assert reopen(lake).silver.partitions() == ["2026-03-20", "2026-03-22"]
+    assert spark.sql(f"SHOW PARTITIONS {silver.name}").count() == 2
+
+
+@pytest.mark.parametrize("later_versions", [0, 1])
+def test_appends_reach_old_rewritten_dropped_and_new_partitions(spark, lake, later_versions):
+    silver, watcher = lake.silver, reopen(lake).silver
+    silver.append(frame(spark, [click("old", at(days=day)) for day in range(3)]))
+    silver.publish(frame(spark, [click("rewritten")]), partitions=["2026-03-20", "2026-03-21"])
+    for _ in range(later_versions):
+        silver.drop_partitions([])
+    assert watcher.read().count() == 2
+    silver.append(frame(spark, [click(str(day), at(days=day)) for day in range(4)]))
+    silver.history.clean_up(CURRENT_ONLY)
+    for table in (silver, watcher, reopen(lake).silver):
+        assert column(table.read(), "eventId") == ["0", "1", "2", "3", "old", "rewritten"]
+
+
+def test_plain_sql_sees_every_append(spark, lake):
+    for count in (1, 2):
+        lake.silver.append(frame(spark, [click()]))
+        assert spark.sql(f"SELECT * FROM {lake.namespace}.silver").count() == count
 
 
 def test_dates_beyond_year_9999_are_partitions_like_any_other(spark, lake):
@@ -83,7 +101,7 @@ def test_dates_beyond_year_9999_are_partitions_like_any_other(spark, lake):
     lake.silver.append(rows)
     dates = lake.silver.layout.partitions_of(rows)
     assert lake.silver.read().where(lake.silver.layout.within(dates)).count() == 1
-    lake.silver.replace_partitions(rows.limit(0), dates)
+    lake.silver.drop_partitions(dates)
     assert lake.silver.partitions() == []
     for label in ("first", "second"):
         lake.dated_gold.merge(with_window_date(to_gold(rows)), add_up_gold, label, dates)
@@ -92,26 +110,25 @@ def test_dates_beyond_year_9999_are_partitions_like_any_other(spark, lake):
 
 def test_an_added_column_rewrites_nothing_and_outlives_the_catalog(spark, lake):
     lake.silver.append(frame(spark, [click("old")]))
-    files = data_files(lake.silver.path)
+    files = data_files(lake.path("silver"))
     for _ in range(2):
-        lake.silver.add_column("placement", StringType())
+        lake.silver.add_text_column("placement")
     lake.silver.append(frame(spark, [click("new")]).withColumn("placement", F.lit("top")))
-    assert files < data_files(lake.silver.path)
+    assert files < data_files(lake.path("silver"))
     for opened in (reopen(lake), Lake(spark, lake.root, lake.namespace)):
         rows = opened.silver.read().select("eventId", "placement").collect()
         assert dict(rows) == {"old": None, "new": "top"}
 
 
-def test_a_folder_is_intact_after_a_failed_rewrite_and_guarded_after_a_halted_one(spark, lake):
-    bronze = lake.bronze
-    bronze.append(frame(spark, [("t", 0, 1, NOON, None, "{}")], BRONZE))
+def test_a_folder_is_intact_after_a_failed_rewrite_and_grows_on_after_a_good_one(spark, lake):
+    bronze, rows = lake.bronze, frame(spark, [("t", 0, 1, NOON, None, "{}")], BRONZE)
+    bronze.append(rows)
     with pytest.raises(Exception, match="out of order"):
-        bronze.replace(failing(bronze.read(), "raw_json"))
+        bronze.publish(failing(bronze.read(), "raw_json"))
     assert column(bronze.read(), "raw_json") == ["{}"]
-
-    Storage(spark, lake.root).mark_complete(f"{bronze.path}-copy-halted")
-    with pytest.raises(RuntimeError, match="stopped midway"):
-        bronze.replace(bronze.read())
+    bronze.publish(bronze.read().withColumn("raw_json", F.lit("[]")))
+    bronze.append(rows)
+    assert column(reopen(lake).bronze.read(), "raw_json") == ["[]", "{}"]
 
 
 def test_a_failed_publication_leaves_the_previous_version(spark, lake):
@@ -153,7 +170,7 @@ def test_cleanup_removes_only_what_no_kept_version_needs(spark, lake):
     assert column(clean_up_lake(lake, Retention(versions=1)), "reason") == ["failed"]
     assert gold.read_version(first).count() == 2
 
-    (leftover,) = clean_up_lake(lake, AT_ONCE).collect()
+    (leftover,) = clean_up_lake(lake, CURRENT_ONLY).collect()
     assert leftover.folder == "dated_gold/version=0000000001_first/windowDate=2026-03-20"
     assert leftover.removed and not (local_path(lake.root) / leftover.folder).exists()
     assert local_path(running.folder).exists()
@@ -167,7 +184,7 @@ def test_cleanup_for_a_stream_leaves_no_empty_version_folders(spark, lake):
     gold = lake.dated_gold
     for label in "abc":
         gold.merge(gold_of(spark, 0), add_up_gold, label, ["2026-03-20"])
-    gold.history.clean_up(AT_ONCE, keep_labels=False)
+    gold.history.clean_up(CURRENT_ONLY, keep_labels=False)
     assert [version.label for version in gold.history.versions()] == ["c"]
     assert column(gold.read(), "clickCount") == [3]
 
@@ -176,7 +193,7 @@ def test_cleanup_only_lists_the_leftovers_of_other_runs(spark, lake):
     for day in range(2):
         lake.gold.publish(gold_of(spark, day))
     files = data_files(lake.root)
-    (leftover,) = clean_up_lake(reopen(lake), AT_ONCE).collect()
+    (leftover,) = clean_up_lake(reopen(lake), CURRENT_ONLY).collect()
     assert (leftover.reason, leftover.removed) == ("superseded", False)
     assert data_files(lake.root) == files
 
