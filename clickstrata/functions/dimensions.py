@@ -20,5 +20,10 @@ def tidy_device() -> Column:
 
 def _tidy(column: str, letters: str, replacements: str) -> Column:
     text = F.trim(column)
-    tidied = F.when(text != "", F.translate(text, letters, replacements)).otherwise(UNKNOWN)
-    return tidied.alias(column)
+    return (
+        # Translating is slow, and few values need it.
+        F.when(text.rlike(f"[{letters}]"), F.translate(text, letters, replacements))
+        .when(text != "", text)
+        .otherwise(UNKNOWN)
+        .alias(column)
+    )

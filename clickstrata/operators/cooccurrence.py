@@ -15,9 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def campaigns_per_user(clicks: DataFrame) -> DataFrame:
     """Each user's distinct `campaigns`, sorted. The array does not grow with the user's clicks."""
-    pairs = clicks.select("userId", "campaignId").dropna().distinct()
-    campaigns = F.sort_array(F.collect_list("campaignId")).alias("campaigns")
-    return pairs.groupBy("userId").agg(campaigns)
+    campaigns = F.sort_array(F.collect_set("campaignId")).alias("campaigns")
+    return clicks.dropna(subset="userId").groupBy("userId").agg(campaigns)
 
 
 def cooccurrence(sets: DataFrame, items: str) -> DataFrame:

@@ -4,6 +4,8 @@ Clicks are always summed per campaign and period first. The windows that follow
 campaign's periods, whose number does not depend on how many clicks it has.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,16 +41,23 @@ def roll_up(gold: DataFrame) -> DataFrame:
 
 
 def break_down(clicks: DataFrame) -> DataFrame:
-    """Clicks, users and revenue by campaign, country and device; null stands for all of them."""
+    """Clicks, users and revenue by campaign, country and device; null stands for all of them.
+
+    A plain cube would shuffle every user once for each of the eight subtotals. Here a user's
+    combinations, which are few however often they click, are brought together and fanned out there.
+    """
+    dimensions = ["campaignId", "country", "device"]
+    choices = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in dimensions]
+    subtotals = F.array([F.struct(*values) for values in product(*choices)])
+    count, revenue = (F.sum(name).alias(name) for name in ("clickCount", "finiteRevenue"))
     return (
-        clicks.groupBy("campaignId", tidy_country(), tidy_device(), "userId")
-        .agg(F.count("*").alias("clicks"), finite_sum().alias("revenue"))
-        .cube("campaignId", "country", "device")
-        .agg(
-            F.sum("clicks").alias("clickCount"),
-            F.count_distinct("userId").alias("userCount"),
-            F.sum("revenue").alias("finiteRevenue"),
-        )
+        _totals_per(clicks, tidy_country(), tidy_device(), "userId")
+        .repartition("userId")
+        .select("userId", "clickCount", "finiteRevenue", F.inline(subtotals))
+        .groupBy("userId", *dimensions)
+        .agg(count, revenue)
+        .groupBy(dimensions)
+        .agg(count, F.count("userId").alias("userCount"), revenue)
     )
 
 
@@ -141,8 +150,8 @@ def find_silences(gold: DataFrame, min_windows: int = HOUR // GOLD_WINDOW) -> Da
     return gaps.withColumn("emptyWindows", empty).where(F.col("emptyWindows") >= min_windows)
 
 
-def _totals_per(clicks: DataFrame, period: Column) -> DataFrame:
-    return clicks.groupBy("campaignId", period).agg(
+def _totals_per(clicks: DataFrame, *by: Column | str) -> DataFrame:
+    return clicks.groupBy("campaignId", *by).agg(
         F.count("*").alias("clickCount"), finite_sum().alias("finiteRevenue")
     )
 

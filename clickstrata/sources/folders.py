@@ -100,9 +100,12 @@ class Folder:
         """Add `rows`."""
         if self.latest() is None:
             self.publish(rows, rebalance=rebalance)
-        else:
-            staging = self._staging_folder(uuid4().hex)
+            return
+        staging = self._staging_folder(uuid4().hex)
+        self._storage.create_folder(staging)
+        try:
             self._append_through(staging, rows, rebalance)
+        finally:
             self._storage.remove(staging)
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:

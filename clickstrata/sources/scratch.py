@@ -1,6 +1,5 @@
 """Working folders on the cluster's shared storage. They are removed when Spark exits."""
 
-import re
 import tempfile
 from pathlib import Path
 from uuid import uuid4
@@ -16,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 

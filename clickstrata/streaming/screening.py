@@ -71,7 +71,8 @@ def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "5 minutes")
     """Feed `first_arrivals`.
 
     The table is its own memory of seen events, since a resend may come at any later time and
-    under any date. Each batch reads its eventId column, so prefer few large batches.
+    under any date. Each batch reads its eventId column, so batches are few and large; they run to
+    the end of the log, which also keeps one log partition from overtaking another.
     """
     table = first_arrivals(lake)
     arrival = ("kafka_timestamp", *POSITION)
@@ -80,7 +81,7 @@ def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "5 minutes")
         firsts = first_per_key(clicks, "eventId", arrival)
         table.append_batch(firsts.join(table.read(), "eventId", "left_anti"), batch)
 
-    clicks = to_silver(to_bronze(log.stream()), keep=arrival)
+    clicks = to_silver(to_bronze(log.unthrottled().stream()), keep=arrival)
     return start_batches(lake.stream_writer(clicks, "first_arrivals", trigger), append_unseen)
 
 

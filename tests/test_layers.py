@@ -80,7 +80,7 @@ def test_any_text_survives_intake(spark, clicks):
 
 def test_bronze_keeps_null_empty_and_undecodable_payloads(spark):
     rows = bronze_of(spark, [None, b"", b" x ", b"\xff"]).orderBy("offset").collect()
-    assert [row.raw_json for row in rows] == [None, "", " x ", "�"]
+    assert [row.raw_json for row in rows] == [None, "", " x ", "\ufffd"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
