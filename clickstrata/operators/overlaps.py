@@ -4,6 +4,7 @@ Pairing all the owners of each item would be quadratic in the popular items. Bot
 their candidates through rare items, or rare combinations of items, and then verify them.
 """
 
+import sys
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,17 +14,11 @@ from clickstrata.operators.joins import join_per_key
 from clickstrata.sources.scratch import materialize
 
 
-def twin_classes(sets: DataFrame) -> DataFrame:
-    """Each `owner` with its set's `size` and a 128-bit `fingerprint` that equal sets share."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(seed) for seed in ("high", "low")]
-    return sets.groupBy("owner").agg(
-        F.count("*").alias("size"), F.struct(*halves).alias("fingerprint")
-    )
-
-
-def sharing_pairs(sets: DataFrame, at_least: int) -> DataFrame:
+def sharing_pairs(sets: DataFrame, at_least: int, max_crowd: int = sys.maxsize) -> DataFrame:
     """The owners `a` and `b`, each pair once, whose sets share `at_least` two or more items.
 
+    With `max_crowd`, only the pairs for which one of those items has no more owners than that.
+
     Every row takes the cheaper of two ways, in the spirit of size-aware overlap joins (Deng, Tao
     and Li, SIGMOD 2018). If its item has no more owners than its owner has items, it looks those
     owners up. Otherwise the item is crowded for that owner, and it is combined with the owner's
@@ -33,44 +28,48 @@ def sharing_pairs(sets: DataFrame, at_least: int) -> DataFrame:
         raise ValueError("at_least must be 2 or more")
     crowds = sets.groupBy("item").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     sizes = sets.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= at_least)
-    rows = materialize(join_per_key(join_per_key(sets, crowds, "item"), sizes, "owner"))
-    is_crowded = F.col("crowd") > F.col("size")
-    a_leads = F.struct("a.size", "a.owner") > F.struct("b.size", "b.owner")
-    pair = [F.col("a.owner").alias("a"), F.col("b.owner").alias("b")]
+    sized = join_per_key(join_per_key(sets, crowds, "item"), sizes, "owner")
+    rows = materialize(sized.select("item", "crowd", F.struct("size", "owner").alias("set")))
+
+    def looks_up(side: str) -> Column:
+        return F.col("crowd") <= F.least(f"{side}.size", F.lit(max_crowd))
+
+    def meet(leading: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+        a, b = leading.withColumnRenamed("set", "a"), others.withColumnRenamed("set", "b")
+        return a.join(b, on).where(F.col("a") > F.col("b")).select("a", "b")
+
+    signatures = _crowded_item_pairs(rows, at_least - 2, max_crowd)
+    looked_up = meet(rows.where(looks_up("set")), rows, ["item"]).withColumn("found", F.lit(1))
+    matched = meet(signatures, signatures, ["one", "other"]).withColumn("found", F.lit(0))
+    found = F.sum("found").alias("found")
+    candidates = materialize(looked_up.union(matched).groupBy("a", "b").agg(found))
+
+    # What the larger set did not look up, the smaller one did not either.
+    rest = (
+        candidates.where(F.col("found") < at_least)
+        .join(rows.where(~looks_up("set")).withColumnRenamed("set", "b"), "b")
+        .where(~looks_up("a"))
+        .join(rows.withColumnRenamed("set", "a"), ["a", "item"], "semi")
+        .select("a", "b", F.lit(1))
+    )
+    overlaps = candidates.union(rest).groupBy("a", "b").agg(found)
+    return overlaps.where(F.col("found") >= at_least).select("a.owner", "b.owner").toDF("a", "b")
 
-    looked_up = rows.where(~is_crowded).alias("a").join(rows.alias("b"), "item").where(a_leads)
 
-    # k crowded items have over k * k rows, so these arrays stay below the input's square root.
-    crowded = (
-        rows.where(is_crowded)
-        .groupBy("owner", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("crowd", "item"))).alias("items"))
-    )
-    signatures = _item_pairs(crowded, spare=at_least - 2)
-    matched = signatures.alias("a").join(signatures.alias("b"), ["one", "other"]).where(a_leads)
+def _crowded_item_pairs(rows: DataFrame, spare: int, max_crowd: int) -> DataFrame:
+    """Signatures of two crowded items each, leaving out every set's `spare` most crowded ones.
 
-    candidates = (
-        looked_up.select(*pair, F.lit(1).alias("found"))
-        .union(matched.select(*pair, F.lit(0)))
-        .groupBy("a", "b")
-        .agg(F.sum("found").alias("found"))
-    )
-    # What the larger set did not look up is crowded for it, and so for the smaller one too.
-    for side in ("a", "b"):
-        items = crowded.select("owner", "items.item").toDF(side, f"{side}Items")
-        candidates = join_per_key(candidates, items, side, "left")
-    rest = F.coalesce(F.array_size(F.array_intersect("aItems", "bItems")), F.lit(0))
-    return candidates.where(F.col("found") + rest >= at_least).select("a", "b")
-
-
-def _item_pairs(crowded: DataFrame, spare: int) -> DataFrame:
-    """Signatures of two items each, leaving out every owner's `spare` most crowded items."""
-    usable = F.slice("items.item", 1, F.greatest(F.size("items") - spare, F.lit(0)))
-    later = F.slice("usable", F.col("place") + 2, F.size("usable"))
+    k crowded items have over k * k rows, so a set has fewer than the input's square root of them.
+    """
+    usable = F.size("items") - spare
+    later = F.slice("items.item", F.col("place") + 2, usable - F.col("place") - 1)
     return (
-        crowded.select("owner", "size", usable.alias("usable"))
-        .select("*", F.posexplode("usable").alias("place", "one"))
-        .select("owner", "size", "one", F.explode(later).alias("other"))
+        rows.where(F.col("crowd") > F.col("set.size"))
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("crowd", "item"))).alias("items"))
+        .select("*", F.posexplode("items").alias("place", "rarer"))
+        .where((F.col("place") < usable) & (F.col("rarer.crowd") <= max_crowd))
+        .select("set", F.col("rarer.item").alias("one"), F.explode(later).alias("other"))
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.times import MINUTE, floor_time, micros
-from clickstrata.operators.graphs import bipartite_core, connected_components, spread_marks
-from clickstrata.operators.joins import join_per_key
-from clickstrata.operators.overlaps import sharing_pairs, similar_pairs, twin_classes
+from clickstrata.operators.graphs import bipartite_core, spread_marks
+from clickstrata.operators.overlaps import similar_pairs
+from clickstrata.operators.rings import overlap_rings
 from clickstrata.operators.verdicts import current_verdicts
 from clickstrata.sources.datasets import read_history, read_table
 from clickstrata.sources.scratch import materialize
@@ -57,38 +57,10 @@ def find_rings(clicks: DataFrame, slot: timedelta = RING_SLOT, min_occasions: in
     """Each user who is linked to another, with their ring, its size and their number of links.
 
     An occasion is an ad in one time `slot`. Users are linked if they share `min_occasions`, and a
-    ring is everyone connected by links. Users with the very same occasions are handled as one, so
-    a botnet that acts in unison costs no more than a single member.
+    ring is everyone connected by links.
     """
-    visits = _shared_occasions(clicks, slot)
-    users = materialize(twin_classes(visits).where(F.col("size") >= min_occasions))
-    classes = materialize(
-        users.groupBy("fingerprint").agg(F.min("owner").alias("node"), F.count("*").alias("users"))
-    )
-    leaders = visits.join(classes, F.col("owner") == F.col("node"), "left_semi")
-    links = materialize(sharing_pairs(leaders, min_occasions))
-
-    neighbours = (
-        links.union(links.select("b", "a"))
-        .join(classes.select(F.col("node").alias("b"), "users"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.sum("users").alias("others"))
-    )
-    linked = materialize(
-        classes.join(neighbours, "node", "left")
-        .join(connected_components(links), "node", "left")
-        .select(
-            "fingerprint",
-            "users",
-            F.coalesce("component", "node").alias("ringId"),
-            (F.col("users") - 1 + F.zeroifnull("others")).alias("linkCount"),
-        )
-        .where(F.col("linkCount") > 0)
-    )
-    sizes = linked.groupBy("ringId").agg(F.sum("users").alias("ringSize"))
-    return users.join(join_per_key(linked, sizes, "ringId"), "fingerprint").select(
-        F.col("owner").alias("userId"), "ringId", "ringSize", "linkCount"
-    )
+    rings = overlap_rings(_shared_occasions(clicks, slot), min_occasions)
+    return rings.withColumnRenamed("owner", "userId")
 
 
 def _shared_occasions(clicks: DataFrame, slot: timedelta) -> DataFrame:

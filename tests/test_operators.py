@@ -16,6 +16,7 @@ from clickstrata.operators.graphs import connected_components, spread_marks
 from clickstrata.operators.medians import lower_medians
 from clickstrata.operators.offsets import offset_faults
 from clickstrata.operators.overlaps import sharing_pairs, similar_pairs
+from clickstrata.operators.rings import overlap_rings
 from clickstrata.operators.throttle import charged_clicks
 from clickstrata.reports import fraud
 from clickstrata.schemas import LOG_POSITION
@@ -131,12 +132,25 @@ def test_components_of_long_chains_a_hub_and_a_clique(spark):
     assert_same_rows(connected_components(frame(spark, links, "a string, b string")), expected)
 
 
-def test_a_botnet_in_unison_and_a_crowd_at_two_occasions_need_no_pairs(spark):
+@pytest.mark.parametrize("mass_crowd", [1, 15, 1000])
+def test_rings_do_not_depend_on_which_links_are_counted_by_class(spark, mass_crowd):
+    sets = random_sets(random.Random(0))
+    sets |= {f"far{n}": {100 + n, 101 + n, 102 + n, 103 + n} for n in range(5)}
+    linked = {a: {b for b in sets if a != b and len(sets[a] & sets[b]) >= 3} for a in sets}
+    expected = []
+    for owner in filter(linked.get, sets):
+        ring = {owner}
+        while more := set().union(*map(linked.get, ring)) - ring:
+            ring |= more
+        expected.append((owner, min(ring), len(ring), len(linked[owner])))
+    assert_same_rows(overlap_rings(set_rows(spark, sets), 3, mass_crowd), expected)
+
+
+def test_a_botnet_at_three_occasions_and_a_crowd_at_two_need_no_pairs(spark):
     members = spark.range(30_000).select(F.format_string("u%05d", "id").alias("userId"), "id")
     shared = F.when(F.col("id") < 20_000, F.lit(["x", "y", "z"])).otherwise(F.lit(["v", "w"]))
-    # Each user of the crowd also meets each of two neighbours once, which links just those.
-    meetings = F.when(F.col("id") >= 20_000, F.array("id", F.col("id") + 1).cast("array<string>"))
-    ads = F.explode(F.concat(shared, F.coalesce(meetings, F.array())))
+    # Every user also meets each of two neighbours once, so no two have the same occasions.
+    ads = F.explode(F.concat(shared, F.array("id", F.col("id") + 1).cast("array<string>")))
     clicks = members.select("userId", ads.alias("adId"), F.lit(NOON).alias("clickTS"))
     botnet = [("u00000", 20_000, 19_999, 20_000)]
     chain = [("u20000", 10_000, 2, 9_998), ("u20000", 10_000, 1, 2)]
