@@ -4,9 +4,11 @@ import argparse
 import inspect
 import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -79,11 +81,8 @@ def _stream(options: Options) -> None:
     pace = {"trigger": AVAILABLE_NOW} if options.catch_up else {}
     log = _log(options, lake)
     chosen = [partial(starters[name], log, lake, **pace) for name in options.streams]
-    previous_handler = signal.signal(signal.SIGTERM, lambda *_: sys.exit(0))
-    try:
-        StreamGroup(*chosen).wait()
-    finally:
-        signal.signal(signal.SIGTERM, previous_handler)
+    with _stop_requests() as stop_requested:
+        StreamGroup(*chosen).wait(until=stop_requested)
 
 
 def _aggregate(options: Options) -> None:
@@ -150,6 +149,19 @@ def _run(options: Options) -> DataFrame:
     return folder_jobs()[options.job](open_session(), options.data_dir)
 
 
+@contextmanager
+def _stop_requests() -> Iterator[Event]:
+    """Turn SIGTERM and Ctrl-C into an event. Raising instead would cut a call to Spark short."""
+    requested = Event()
+    signals = (signal.SIGTERM, signal.SIGINT)
+    earlier = {number: signal.signal(number, lambda *_: requested.set()) for number in signals}
+    try:
+        yield requested
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def _lake(options: Options) -> Lake:
     return Lake(open_session(), options.lake, options.namespace, options.iceberg_namespace)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.operators.joins import join_per_key
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import cached, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -101,8 +101,7 @@ def spread_marks(
         return received.groupBy("leftId", "mark").agg(blend(F.avg("risk"))).drop("mark")
 
     sent = numbered.select("rightId", F.col("mark").alias("risk"))
-    other_edges.persist()
-    try:
+    with cached(other_edges):
         for _ in range(iterations):
             right_risks = materialize(sent.groupBy("rightId").agg(F.avg("risk").alias("risk")))
             from_hubs = join_per_key(hub_edges, left_risks(hub_edges, right_risks), "leftId")
@@ -111,8 +110,6 @@ def spread_marks(
                 .select("rightId", blend(F.avg("risk").over(Window.partitionBy("leftId"))))
                 .union(from_hubs.select("rightId", "risk"))
             )
-    finally:
-        other_edges.unpersist()
     return (
         lefts.join(left_risks(numbered, right_risks), "leftId").select(left, "risk"),
         rights.join(right_risks, "rightId").select(right, "risk"),

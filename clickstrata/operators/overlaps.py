@@ -49,7 +49,7 @@ def sharing_pairs(sets: DataFrame, at_least: int, max_crowd: int = sys.maxsize)
         candidates.where(F.col("found") < at_least)
         .join(rows.where(~looks_up("set")).withColumnRenamed("set", "b"), "b")
         .where(~looks_up("a"))
-        .join(rows.withColumnRenamed("set", "a"), ["a", "item"], "semi")
+        .join(rows.withColumnRenamed("set", "a"), ["a", "item"], "left_semi")
         .select("a", "b", F.lit(1))
     )
     overlaps = candidates.union(rest).groupBy("a", "b").agg(found)
@@ -104,9 +104,10 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
         .where(F.col("count") + unseen >= _share_of(both_sizes, threshold / (1 + threshold)))
         .select("smaller.owner", larger["owner"].alias("partner"), both_sizes.alias("bothSizes"))
     )
+    items = shared.select("owner", "item")
     overlaps = (
-        candidates.join(shared.select("owner", "item"), "owner")
-        .join(shared.select(F.col("owner").alias("partner"), "item"), ["partner", "item"], "semi")
+        candidates.join(items, "owner")
+        .join(items.toDF("partner", "item"), ["partner", "item"], "left_semi")
         .groupBy("owner", "partner", "bothSizes")
         .agg(F.count("*").alias("overlap"))
     )

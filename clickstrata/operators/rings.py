@@ -29,7 +29,8 @@ def overlap_rings(sets: DataFrame, at_least: int, mass_crowd: int = 200) -> Data
     if mass_items.isEmpty():
         links = _Links(listed, _one_each(listed))
     else:
-        links = _with_mass_links(listed, join_per_key(sets, mass_items, "item", "semi"), at_least)
+        mass_sets = join_per_key(sets, mass_items, "item", "left_semi")
+        links = _with_mass_links(listed, mass_sets, at_least)
 
     rings = connected_components(links.edges).toDF("owner", "ringId")
     sizes = rings.groupBy("ringId").agg(F.count("*").alias("ringSize"))
@@ -41,7 +42,7 @@ def _with_mass_links(listed: DataFrame, mass_sets: DataFrame, at_least: int) ->
     """Add the links that the mass items make by themselves, without counting any link twice."""
     members = _twin_classes(mass_sets, at_least)
     leaders = members.where(F.col("owner") == F.col("leader"))
-    between = materialize(sharing_pairs(mass_sets.join(leaders, "owner", "semi"), at_least))
+    between = materialize(sharing_pairs(mass_sets.join(leaders, "owner", "left_semi"), at_least))
     adjacent = between.union(between.select("b", "a")).union(leaders.select("owner", "leader"))
     reach = (
         adjacent.join(leaders.select(F.col("owner").alias("b"), "classSize"), "b")

@@ -1,11 +1,14 @@
 """Starting streams, and naming their batches so that a replayed one is stored only once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickstrata.sources.scratch import cached
+
 # Triggers. Any other value is an interval such as "15 seconds".
 AVAILABLE_NOW = "available-now"
 BACK_TO_BACK = "0 seconds"
@@ -41,9 +44,7 @@ def start_batches(
 
     def process(rows: DataFrame, number: int) -> None:
         stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        try:
-            handle(rows.persist() if cache else rows, Batch(stream, number))
-        finally:
-            rows.unpersist()
+        with cached(rows) if cache else nullcontext():
+            handle(rows, Batch(stream, number))
 
     return writer.foreachBatch(process).start()

@@ -151,7 +151,7 @@ class Folder:
 
     def _complete(self, version: Version, replaced: Collection[str]) -> Version:
         # An empty folder supersedes a partition for which no row is left.
-        for partition in replaced:
+        for partition in set(replaced) & set(self.partitions()):
             self._storage.ensure_folder(f"{version.folder}/{self.layout.subfolder(partition)}")
         self._storage.mark_complete(version.folder)
         self._catch_up()

@@ -1,5 +1,6 @@
 """A lake: the layers, side tables and stream checkpoints under one root folder."""
 
+import atexit
 import posixpath
 from functools import cached_property
 from typing import Self
@@ -49,7 +50,10 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty lake for one run, in a working folder and a namespace of its own."""
-        return cls(spark, scratch_folder(spark), f"lake_{uuid4().hex}")
+        lake = cls(spark, scratch_folder(spark), f"lake_{uuid4().hex}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(lake._drop_namespace)
+        return lake
 
     @cached_property
     def log(self) -> FileLog:
@@ -132,3 +136,8 @@ class Lake:
             )
         elif self.spark.catalog.getDatabase(self.namespace).description != description:
             raise ValueError(f"namespace {self.namespace} does not belong to {self.root}")
+
+    def _drop_namespace(self) -> None:
+        """Keep a throwaway lake from outliving its files in a lasting catalog."""
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP NAMESPACE IF EXISTS {self.namespace} CASCADE")

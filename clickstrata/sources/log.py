@@ -102,14 +102,13 @@ class FileLog:
         committed = _last_committed_batch(self.spark, checkpoint)
         if committed is None:
             return self.read()
-        consumed = (
-            self.spark.read.schema("path string, batchId long")
-            .json(f"{checkpoint}/sources/0")
-            .where(F.col("batchId") <= committed)
-            .select(F.substring_index("path", "/", -1).alias("file"))
-        )
-        messages = self.read().withColumn("file", F.col("_metadata.file_name"))
-        return messages.join(consumed, "file", "left_anti").drop("file")
+        name = F.substring_index("path", "/", -1).alias("name")
+        entries = self.spark.read.json(f"{checkpoint}/sources/0", "path string, batchId long")
+        consumed = entries.where(F.col("batchId") <= committed).select(name)
+        files = self.spark.read.load(self.path, "binaryFile").select("path", "_metadata.file_name")
+        backlog = files.join(consumed, F.col("file_name") == F.col("name"), "left_anti")
+        paths = [row.path for row in backlog.collect()]
+        return self.spark.read.schema(LOG).parquet(*paths) if paths else self.read().limit(0)
 
 
 @dataclass(frozen=True)

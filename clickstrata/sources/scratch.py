@@ -1,6 +1,8 @@
-"""Working folders on the cluster's shared storage. They are removed when Spark exits."""
+"""Intermediate results: cached, or in working folders on shared storage until Spark exits."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -39,3 +41,12 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     folder = scratch_folder(spark)
     Layout(rows.schema, by).writer(rows).mode("append").save(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached inside the block. A lost executor's share is simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

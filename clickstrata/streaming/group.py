@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from threading import Event
 from typing import Self
 
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +25,14 @@ class StreamGroup:
             self.stop()
             raise
 
-    def wait(self) -> None:
-        """Block until every stream has ended. If one fails, stop the others and raise."""
+    def wait(self, until: Event | None = None) -> None:
+        """Block until every stream has ended or `until` is set, then stop what still runs.
+
+        If a stream fails, the others are stopped and its error is raised.
+        """
         with self:
             running = self.queries
-            while running:
+            while running and not (until and until.is_set()):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def stop(self) -> None:

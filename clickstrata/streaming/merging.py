@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 
 from clickstrata.sources.batches import Batch
+from clickstrata.sources.scratch import cached
 from clickstrata.sources.tables import Table
 
 # A merge rewrites the partitions that it touches, so it is better run less often than an append.
@@ -25,11 +26,8 @@ def merge_batch(
     if table.latest() is None:
         table.publish(combine(changes), batch.label)
         return
-    changes.persist()
-    try:
+    with cached(changes):
         partitions = (affected or table.layout.partitions_of)(changes)
         table.merge(changes, combine, batch.label, partitions)
-    finally:
-        changes.unpersist()
     # Only a stream's last batch can be replayed, so older labels need no record.
     table.history.clean_up(keep_labels=False)

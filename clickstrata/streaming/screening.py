@@ -16,6 +16,7 @@ from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
+from clickstrata.sources.scratch import cached
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import SILVER_TRIGGER
 
@@ -79,7 +80,14 @@ def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "5 minutes")
 
     def append_unseen(clicks: DataFrame, batch: Batch) -> None:
         firsts = first_per_key(clicks, "eventId", arrival)
-        table.append_batch(firsts.join(table.read(), "eventId", "left_anti"), batch)
+        if not table.partitions():
+            table.append_batch(firsts, batch)
+            return
+        with cached(firsts):
+            # Counting measures the batch: if it is small, the table is scanned without a shuffle.
+            firsts.count()
+            seen = table.read().select("eventId").join(firsts, "eventId", "left_semi")
+            table.append_batch(firsts.join(seen, "eventId", "left_anti"), batch)
 
     clicks = to_silver(to_bronze(log.unthrottled().stream()), keep=arrival)
     return start_batches(lake.stream_writer(clicks, "first_arrivals", trigger), append_unseen)

@@ -1,11 +1,13 @@
 """Live tables about users: their sessions and their profiles."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
-from clickstrata.functions.times import utc_date
+from clickstrata.functions.times import DAY, utc_date
 from clickstrata.operators.layers import ESSENTIAL_FIELDS, to_bronze, to_silver
 from clickstrata.operators.sessions import SESSION_GAP, join_pieces, session_pieces
 from clickstrata.schemas import LOG_POSITION, POSITION, schema_of
@@ -23,6 +25,8 @@ USER_TRIGGER = "5 minutes"
 # The number of hash partitions of the profile table. It must not change once the table exists.
 PROFILE_BUCKETS = 16
 
+ENDLESS = date(9999, 1, 1)
+
 _SESSION = schema_of(
     userId=StringType(),
     sessionStart=TimestampType(),
@@ -46,28 +50,27 @@ _PROFILE = schema_of(
 
 
 def live_sessions(lake: Lake) -> Table:
-    """Every user's sessions so far, open or not, by the UTC date on which they end."""
+    """Every user's sessions so far, open or not, filed under the UTC date on which they end.
+
+    The few that last over a day are filed under `ENDLESS`. So the sessions that a click can touch
+    lie in partitions that are known from its time alone, and no batch has to search the table.
+    """
     return lake.table("sessions", Layout(_SESSION, "endDate"))
 
 
 def start_sessions(log: ClickLog, lake: Lake, trigger: str = USER_TRIGGER) -> StreamingQuery:
     """Feed `live_sessions`. A late click extends the session it falls in, or joins two."""
     table = live_sessions(lake)
+    start, end = F.col("sessionStart"), F.col("sessionEnd")
 
     def dated(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("endDate", utc_date("sessionEnd"))
+        filed_under = F.when(end > start + DAY, F.lit(ENDLESS)).otherwise(utc_date(end))
+        return sessions.withColumn("endDate", filed_under)
 
     def affected_dates(pieces: DataFrame) -> list[str]:
-        """A merged session ends where one of its parts did, so these dates hold all changes."""
-        reach = pieces.groupBy("userId").agg(
-            (F.min("sessionStart") - SESSION_GAP).alias("earliest"),
-            (F.max("sessionEnd") + SESSION_GAP).alias("latest"),
-        )
-        in_reach = (F.col("sessionEnd") >= F.col("earliest")) & (
-            F.col("sessionStart") <= F.col("latest")
-        )
-        touched = table.read().join(reach, "userId").where(in_reach)
-        return table.layout.partitions_of(touched.select("endDate").union(pieces.select("endDate")))
+        in_reach = F.sequence(utc_date(start - SESSION_GAP), utc_date(end + SESSION_GAP + DAY))
+        dates = table.layout.partitions_of(pieces.select(F.explode(in_reach).alias("endDate")))
+        return sorted({*dates, str(ENDLESS)})
 
     def update(clicks: DataFrame, batch: Batch) -> None:
         pieces = dated(session_pieces(clicks))

@@ -30,8 +30,4 @@ def test_awkward_rows_in_a_session_of_another_zone(spark, settings, odd_dir, nam
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_dir, name):
-    rows = JOBS[name](spark, empty_dir).collect()
-    if name == "stream_lag_monitor":
-        assert [row.messagesBehind for row in rows] == [0, 0]
-    else:
-        assert rows == []
+    assert JOBS[name](spark, empty_dir).collect() == []

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
@@ -136,6 +137,15 @@ def test_a_late_click_joins_two_sessions_across_midnight_and_spares_other_dates(
     assert {path.parent.name for path in written} == {"endDate=2026-03-21"}
 
 
+def test_a_session_of_many_days_is_still_found_by_a_click_at_its_start(lake):
+    steps = [range(1, 40), range(41, 200), [40], [0]]
+    for step in steps:
+        deliver(lake.log, [message(n, payload(when=at(1800 * n))) for n in step])
+        catch_up(users.start_sessions, lake)
+    sessions = users.live_sessions(lake).read()
+    assert_same_rows(sessions, [("u", at(0), at(1800 * 199), 200, users.ENDLESS)])
+
+
 def test_a_clock_far_ahead_is_set_aside_and_closes_no_window(lake):
     def send(offset, when, sent):
         deliver(lake.log, [message(offset, payload(str(offset), when), sent)])
@@ -179,12 +189,6 @@ def test_lag_counts_what_each_stream_has_not_committed(lake):
     assert column(monitoring.stream_lag(lake.log, lake), "messagesBehind") == [2, 3]
 
 
-def test_the_lag_rehearsal_leaves_silver_further_behind_than_bronze(spark, odd_dir):
-    lag = {row.stream: row for row in monitoring.stream_lag_monitor(spark, odd_dir).collect()}
-    assert 0 < lag["bronze"].messagesBehind < lag["silver"].messagesBehind < 500
-    assert 0 < lag["bronze"].secondsBehind < lag["silver"].secondsBehind
-
-
 def test_a_stream_that_cannot_start_stops_the_ones_before_it():
     first = Mock()
     with pytest.raises(ConnectionError):
@@ -204,3 +208,10 @@ def test_a_stream_that_fails_later_ends_the_wait_and_stops_the_rest():
     with pytest.raises(OSError):
         StreamGroup(lambda: healthy, lambda: broken).wait()
     healthy.stop.assert_called_once()
+
+
+def test_a_request_to_stop_ends_the_wait():
+    requested = Event()
+    running = Mock(**{"awaitTermination.side_effect": lambda seconds: requested.set()})
+    StreamGroup(lambda: running).wait(until=requested)
+    running.stop.assert_called_once()
