@@ -50,7 +50,7 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
     day = F.col("clickDate")
     stored = silver.read()
-    erased = materialize(_daily_rows(stored.join(users, "userId", "left_semi"), day))
+    erased = _daily_rows_of(users, stored, day)
     if dates := silver.layout.partitions_of(erased.withColumnRenamed("day", "clickDate")):
         kept = stored.where(silver.layout.within(dates)).join(users, "userId", "left_anti")
         silver.publish(kept, "erasure", dates)
@@ -60,12 +60,17 @@ def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
 def _erase_from_bronze(bronze: Folder, users: DataFrame) -> DataFrame:
     day = utc_date("kafka_timestamp")
     stored = bronze.read().select("*", F.inline(F.array(parse_payload("raw_json", ["userId"]))))
-    erased = materialize(_daily_rows(stored.join(users, "userId", "left_semi"), day))
+    erased = _daily_rows_of(users, stored, day)
     if not erased.isEmpty():
         bronze.publish(stored.join(users, "userId", "left_anti"), "erasure")
     return _report("bronze", erased, _daily_rows(bronze.read(), day))
 
 
+def _daily_rows_of(users: DataFrame, rows: DataFrame, day: Column) -> DataFrame:
+    theirs = rows.groupBy("userId", day.alias("day")).count().join(users, "userId", "left_semi")
+    return materialize(theirs.groupBy("day").sum("count").toDF("day", "count"))
+
+
 def _daily_rows(rows: DataFrame, day: Column) -> DataFrame:
     return rows.groupBy(day.alias("day")).count()
 

@@ -54,7 +54,7 @@ def apply_corrections(corrections: DataFrame, silver: Table) -> None:
     final = materialize(final_corrections(corrections))
     upserts = final.where(F.col("change_type") == "upsert").select(*SILVER.names)
     stored = silver.read()
-    corrected = stored.join(final, "eventId", "left_semi")
+    corrected = stored.select("eventId", "clickDate").distinct().join(final, "eventId", "left_semi")
     changed = corrected.select("clickDate").union(upserts.select("clickDate"))
     dates = silver.layout.partitions_of(changed)
     kept = stored.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")

@@ -14,19 +14,25 @@ from clickstrata.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 << 20
 
+# Repeated rows compress to almost nothing, so bytes alone would not limit the work of a task.
+TARGET_FILE_ROWS = 5_000_000
+
 _CLEANUP_REPORT = (
     "tableName string, folder string, reason string, files long, bytes long, removed boolean"
 )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, target_rows: int = TARGET_FILE_ROWS
+) -> DataFrame:
     """Rewrite the partitions that have at least twice the files that their size calls for.
 
     Returns filesBefore and filesAfter for every partition.
     """
     column = table.layout.partition_column
-    needed = F.ceil(F.col("bytes") / target_bytes)
-    before = materialize(table.file_counts().withColumn("needed", needed))
+    sizes = table.file_counts().join(table.read().groupBy(column).count(), column)
+    needed = F.ceil(F.greatest(F.col("bytes") / target_bytes, F.col("count") / target_rows))
+    before = materialize(sizes.withColumn("needed", needed))
     fragmented = before.where(F.col("files") >= 2 * F.col("needed"))
     if files_needed := dict(fragmented.select(F.col(column).cast("string"), "needed").collect()):
         rows = table.read().where(table.layout.within(files_needed))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.times import MINUTE, floor_time, micros
 from clickstrata.operators.graphs import bipartite_core, spread_marks
+from clickstrata.operators.joins import join_per_key
 from clickstrata.operators.overlaps import similar_pairs
 from clickstrata.operators.rings import overlap_rings
 from clickstrata.operators.verdicts import current_verdicts
@@ -64,18 +65,13 @@ def find_rings(clicks: DataFrame, slot: timedelta = RING_SLOT, min_occasions: in
 
 
 def _shared_occasions(clicks: DataFrame, slot: timedelta) -> DataFrame:
-    """Each user (`owner`) with the numbers (`item`) of the occasions that others were at too."""
+    """Each user (`owner`) with those of their occasions (`item`) that others were at too."""
     occasion = ["adId", "slot"]
-    visits = clicks.select("userId", "adId", floor_time("clickTS", slot).alias("slot")).dropna()
-    user = F.xxhash64("userId")
-    shared = materialize(
-        visits.groupBy(occasion)
-        .agg((F.min(user) != F.max(user)).alias("shared"))
-        .where("shared")
-        .select(*occasion, F.monotonically_increasing_id().alias("item"))
-    )
-    numbered = visits.join(shared, occasion).select(F.col("userId").alias("owner"), "item")
-    return materialize(numbered.distinct())
+    slotted = clicks.select("userId", "adId", floor_time("clickTS", slot).alias("slot"))
+    visits = slotted.dropna().distinct()
+    shared = visits.groupBy(occasion).count().where(F.col("count") > 1)
+    sets = join_per_key(visits, shared, occasion, "left_semi").select("userId", F.struct(occasion))
+    return materialize(sets.toDF("owner", "item"))
 
 
 def propagate_risk(

@@ -238,6 +238,7 @@ def test_compaction_splits_a_large_partition_of_identical_rows(spark, lake):
     (size,) = column(lake.silver.file_counts(), "bytes")
     assert column(compact(lake.silver, target_bytes=size // 3 + 1), "filesAfter") == [3]
     assert lake.silver.read().count() == 300
+    assert column(compact(lake.silver, target_rows=100), "filesAfter") == [3]
 
 
 def test_compaction_reports_unchanged_contents_in_fewer_files(spark, odd_dir):

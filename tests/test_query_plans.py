@@ -15,6 +15,7 @@ from clickstrata.operators.layers import (
 )
 from clickstrata.reports import campaigns, estimates
 from clickstrata.sources.datasets import open_log, read_history, read_table
+from tests.helpers import column
 
 
 @pytest.fixture
@@ -36,6 +37,13 @@ def test_every_payload_is_parsed_once(spark, odd_dir, plan_of):
         assert plan_of(rows).count("from_json") == 1
 
 
+def test_a_log_of_one_split_is_parsed_by_several_tasks(spark, data_root):
+    messages = open_log(spark, f"{data_root}/sf0.1").read()
+    per_task = column(messages.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == read_table(spark, f"{data_root}/sf0.1", "click_log").count()
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+
+
 def test_gold_reads_three_columns_and_shuffles_partial_totals_once(spark, odd_dir, plan_of):
     plan = plan_of(to_gold(read_history(spark, odd_dir)))
     assert "struct<campaignId:string,clickTS:timestamp,revenue:double>" in plan
