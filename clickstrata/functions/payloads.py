@@ -15,6 +15,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NUMERIC_CLICK_FIELD = rf'("(?:{"|".join(CLICK_FIELDS)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
 
+# A much quicker search that finds every body in which the pattern above could match.
+_ANY_NUMERIC_VALUE = r":\s*+[-\d][-+.eE\d]*+\s*+[,}]"
+
 
 def utf8_text(data: str) -> Column:
     """Decode a binary column; bytes that are not UTF-8 become replacement characters."""
@@ -36,7 +39,7 @@ def payload_keys(text: Column | str) -> Column:
     return F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))
 
 
-def parse_request(body: Column | str) -> Column:
+def parse_request(body: Column) -> Column:
     """Read a posted body as a click struct, or null unless it is one standard JSON object.
 
     Numbers keep their spelling, so a cost of 0.40 stays "0.40". Spark's parser ignores whatever
@@ -46,7 +49,8 @@ def parse_request(body: Column | str) -> Column:
     """
     seal = F.xxhash64(body).cast("string")
     quoted = F.regexp_replace(body, _NUMERIC_CLICK_FIELD, '$1"$2"')
-    sealed = F.concat(F.lit("["), quoted, F.lit(',{"eventId":"'), seal, F.lit('"}]'))
+    text = F.when(body.rlike(_ANY_NUMERIC_VALUE), quoted).otherwise(body)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"eventId":"'), seal, F.lit('"}]'))
 
     def unseal(elements: Column) -> Column:
         intact = F.get(elements, 1)["eventId"] == seal

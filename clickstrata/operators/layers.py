@@ -35,7 +35,7 @@ def read_requests(requests: DataFrame) -> DataFrame:
     Rows without a `body` give their click fields as columns, of which any may be missing.
     """
     if "body" in requests.columns:
-        return requests.select("*", F.explode(F.array(parse_request("body"))).alias("click"))
+        return requests.withColumn("click", F.explode(F.array(parse_request(F.col("body")))))
     missing = {field: F.lit(None) for field in CLICK_FIELDS if field not in requests.columns}
     click = F.struct([F.col(field).cast("string").alias(field) for field in CLICK_FIELDS])
     return requests.withColumns(missing).withColumn("click", click)

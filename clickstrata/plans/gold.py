@@ -22,7 +22,7 @@ from clickstrata.sources.datasets import (
     lake_with_history,
     open_log,
     read_history,
-    read_table,
+    read_posted,
 )
 from clickstrata.sources.folders import Folder
 from clickstrata.sources.history import CURRENT_ONLY
@@ -101,7 +101,7 @@ def gold_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow: posted clicks into the log, on to bronze and silver, then gold."""
     lake = Lake.scratch(spark)
-    ingest(read_table(spark, data_dir, "click_requests"), lake.log)
+    ingest(read_posted(spark, data_dir), lake.log)
     start_layers(lake.log, lake, AVAILABLE_NOW).wait()
     rebuild_gold(lake)
     return lake.gold.read()

@@ -13,7 +13,7 @@ from clickstrata.operators.layers import (
     to_silver,
 )
 from clickstrata.operators.picks import first_per_key
-from clickstrata.sources.datasets import open_log, read_history, read_table
+from clickstrata.sources.datasets import open_log, read_history, read_posted
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.log import ClickLog
 from clickstrata.sources.scratch import materialize
@@ -53,7 +53,7 @@ def ingest_new_events(requests: DataFrame, recorded: DataFrame, log: ClickLog) -
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the posted clicks into an empty log, and return the log's messages as text."""
     log = Lake.scratch(spark).log
-    ingest(read_table(spark, data_dir, "click_requests"), log)
+    ingest(read_posted(spark, data_dir), log)
     return log.read().select(
         "topic", utf8_text("key").alias("key"), utf8_text("value").alias("value")
     )
@@ -63,5 +63,5 @@ def ingest_skip_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the posted events that neither silver nor the log has, and say which."""
     logged = to_silver(to_bronze(open_log(spark, data_dir).read()), fields=ESSENTIAL_FIELDS)
     recorded = read_history(spark, data_dir).select("eventId").union(logged.select("eventId"))
-    requests = read_table(spark, data_dir, "click_requests")
+    requests = read_posted(spark, data_dir)
     return ingest_new_events(requests, recorded, Lake.scratch(spark).log)

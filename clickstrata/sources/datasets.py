@@ -7,6 +7,7 @@ from clickstrata.session import configure
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import FileLog
+from clickstrata.sources.splits import spread_if_small
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -24,6 +25,12 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure(spark).read.schema(SILVER).parquet(table_path(data_dir, "silver_history"))
 
 
+def read_posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the posted click requests."""
+    requests = read_table(spark, data_dir, "click_requests")
+    return spread_if_small(requests, table_path(data_dir, "click_requests"), "request_id")
+
+
 def open_log(spark: SparkSession, data_dir: str) -> FileLog:
     """The click log of a data folder."""
     return FileLog(spark, table_path(data_dir, "click_log"))

@@ -101,8 +101,8 @@ class Folder:
         if self.latest() is None:
             self.publish(rows, rebalance=rebalance)
             return
-        staging = self._staging_folder(uuid4().hex)
-        self._storage.create_folder(staging)
+        # This version is never completed, so cleanup will find it if the run dies here.
+        staging = self.history.begin("append").folder
         try:
             self._append_through(staging, rows, rebalance)
         finally:
@@ -110,8 +110,8 @@ class Folder:
 
     def append_batch(self, rows: DataFrame, batch: Batch) -> None:
         """Add a micro-batch exactly once. Its staging folder is kept until the next batch."""
-        self._append_through(self._staging_folder(batch.label), rows, rebalance=True)
-        previous = self._staging_folder(Batch(batch.stream, batch.number - 1).label)
+        self._append_through(self.history.staging_folder(batch.label), rows, rebalance=True)
+        previous = self.history.staging_folder(Batch(batch.stream, batch.number - 1).label)
         if self._storage.created(previous):
             self._storage.remove(previous)
 
@@ -124,9 +124,6 @@ class Folder:
         """The version that new files are added to, begun empty if there is none."""
         return self.latest() or self._complete(self.history.begin(), [])
 
-    def _staging_folder(self, name: str) -> str:
-        return f"{self.history.path}/_staging/{name}"
-
     def _append_through(self, staging: str, rows: DataFrame, rebalance: bool) -> None:
         """Write `rows` whole under `staging`, then move the files in.
 

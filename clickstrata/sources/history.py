@@ -1,5 +1,6 @@
 """The numbered folders that a table's writes leave behind, and clearing them out."""
 
+import posixpath
 import re
 import time
 from datetime import timedelta
@@ -63,6 +64,10 @@ class History:
         self.storage.create_folder(f"{self.path}/{name}")
         return Version(number, label, f"{self.path}/{name}")
 
+    def staging_folder(self, label: str) -> str:
+        """Where the attempts at writing the micro-batch `label` go before it is moved in."""
+        return f"{self.path}/_staging/{label}"
+
     def versions(self, since: int = 0) -> list[Version]:
         """The writes from number `since` on that succeeded, oldest first."""
         attempts = (attempt for attempt in self._attempts() if attempt.number >= since)
@@ -110,6 +115,7 @@ class History:
         written = {path for version in expired for path in self.data_folders([version]).values()}
         # An unfinished write that is newer than every version may still be running.
         failed = {v.folder for v in set(self._attempts()) - set(versions) if v < versions[-1]}
+        failed |= self._abandoned_batches()
         leftovers = [self._discard(folder, "superseded") for folder in sorted(written - needed)]
         leftovers += [self._discard(folder, "failed") for folder in sorted(failed)]
         if not keep_labels:
@@ -122,6 +128,13 @@ class History:
         names = filter(None, map(_VERSION_FOLDER.fullmatch, self.storage.names_in(self.path)))
         return sorted(Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
 
+    def _abandoned_batches(self) -> set[str]:
+        """The unfinished attempts at micro-batches that another attempt has since written whole."""
+        attempts = set(self.storage.matching(f"{self.staging_folder('*')}/*"))
+        complete = set(filter(self.storage.is_complete, attempts))
+        written = set(map(posixpath.dirname, complete))
+        return {attempt for attempt in attempts - complete if posixpath.dirname(attempt) in written}
+
     def _expired(self, versions: list[Version], retention: Retention) -> list[Version]:
         if retention.versions < 1:
             raise ValueError("the current version must be kept")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickstrata.schemas import LOG, POSITION
 from clickstrata.session import configure
 from clickstrata.sources.batches import MAX_BATCH_BYTES
+from clickstrata.sources.splits import spread_if_small
 from clickstrata.sources.storage import Storage
 
 DEFAULT_TOPIC = "ad-clicks"
@@ -20,8 +21,6 @@ DEFAULT_TOPIC = "ad-clicks"
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
-_SMALL_SPLIT_BYTES = 2 << 20
-
 
 class ClickLog(Protocol):
     """An append-only log whose rows have the schema `LOG`."""
@@ -82,7 +81,7 @@ class FileLog:
 
     def read(self) -> DataFrame:
         """Every message that the log holds now."""
-        return self._spread(self.spark.read.schema(LOG).parquet(self.path))
+        return spread_if_small(self.spark.read.schema(LOG).parquet(self.path), self.path, *POSITION)
 
     def stream(self) -> DataFrame:
         """The log's files as a stream, oldest first, at most `max_batch_bytes` at a time."""
@@ -92,7 +91,7 @@ class FileLog:
         # A file stream takes a folder or a pattern, but not a plain file name.
         folder, name = posixpath.split(self.path)
         source = f"{{{name}}}" if self._storage.is_file(self.path) else name
-        return self._spread(reader.parquet(posixpath.join(folder, source)))
+        return spread_if_small(reader.parquet(posixpath.join(folder, source)), self.path, *POSITION)
 
     def unthrottled(self) -> Self:
         """The same log, read in batches that always reach its end."""
@@ -111,13 +110,6 @@ class FileLog:
         paths = [row.path for row in backlog.collect()]
         return self.spark.read.schema(LOG).parquet(*paths) if paths else self.read().limit(0)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out a log with fewer splits than there are cores, as parsing is the slow part."""
-        cores = self.spark.sparkContext.defaultParallelism
-        _, size = self._storage.usage(self.path)
-        worthwhile = _SMALL_SPLIT_BYTES < size < cores * _SMALL_SPLIT_BYTES
-        return messages.repartition(cores, *POSITION) if worthwhile else messages
-
 
 @dataclass(frozen=True)
 class KafkaLog:

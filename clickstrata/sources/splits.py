@@ -1,0 +1,19 @@
+"""Giving every core a share of an input that is costly to parse but small on disk."""
+
+from pyspark.sql import DataFrame
+
+from clickstrata.sources.storage import Storage
+
+# Below this size a shuffle costs more than it saves.
+_MIN_BYTES = 512 << 10
+
+# From about this size per core on, Spark's own file splits keep the cores busy.
+_BYTES_PER_CORE = 2 << 20
+
+
+def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal out `rows`, read from `path`, by their `keys` if they come in too few splits."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    _, size = Storage(spark, path).usage(path)
+    return rows.repartition(cores, *keys) if _MIN_BYTES < size < cores * _BYTES_PER_CORE else rows

@@ -21,7 +21,8 @@ def gold_of(spark, *days):
 
 
 def failing(rows, name):
-    return rows.withColumn(name, F.raise_error(F.lit("out of order")).cast("string"))
+    """`rows` that fail in a task; without the shuffle they would fail while being planned."""
+    return rows.repartition(2).withColumn(name, F.raise_error(F.lit("out of order")).cast("string"))
 
 
 def test_a_batch_is_appended_once_however_often_it_is_replayed(spark, lake):
@@ -61,6 +62,17 @@ def test_a_batch_whose_write_failed_is_written_again(spark, lake):
     assert lake.silver.read().count() == 1
 
 
+def test_a_half_written_batch_is_cleaned_up_once_its_replay_has_succeeded(spark, lake):
+    rows = frame(spark, [("t", 0, 1, NOON, None, "{}")], BRONZE)
+    with pytest.raises(Exception, match="out of order"):
+        lake.bronze.append_batch(failing(rows, "raw_json"), Batch("stream", 0))
+    assert clean_up_lake(lake).isEmpty()
+    lake.bronze.append_batch(rows, Batch("stream", 0))
+    assert column(clean_up_lake(lake), "reason") == ["failed"]
+    lake.bronze.append_batch(rows, Batch("stream", 0))
+    assert lake.bronze.read().count() == 1
+
+
 def test_replacing_partitions_drops_emptied_ones_and_survives_failure(spark, lake):
     silver = lake.silver
     silver.append(frame(spark, [click(str(day), at(days=day)) for day in range(3)]))
