@@ -5,30 +5,31 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.storage import Storage
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FOLDERS: WeakKeyDictionary[DataFrame, tuple[Storage, str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names; only a local session may go without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new, empty working folder."""
-    parent = shared_folder(spark)
-    storage = Storage(spark, parent)
-    folder = storage.absolute(f"{parent}/clickstrata-{uuid4().hex}")
-    storage.create_folder(folder, remove_on_exit=True)
-    return folder
+    return _new_folder(spark)[1]
 
 
 def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -38,9 +39,33 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     size, so it broadcasts the result only if that is under the session's threshold.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    storage, folder = _new_folder(spark)
     Layout(rows.schema, by).writer(rows).mode("append").save(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[written] = storage, folder
+    return written
+
+
+def discard(*results: DataFrame) -> None:
+    """Remove the working folders of results of `materialize` that nothing will read again."""
+    for result in results:
+        storage, folder = _FOLDERS.pop(result)
+        storage.remove(folder)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops each action's shuffle files when the action ends.
+
+    Otherwise they stay until a garbage collection, and a job of many materialized steps needs
+    the disk of all its steps at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
@@ -50,3 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> tuple[Storage, str]:
+    parent = shared_folder(spark)
+    storage = Storage(spark, parent)
+    folder = storage.absolute(f"{parent}/clickstrata-{uuid4().hex}")
+    storage.create_folder(folder, remove_on_exit=True)
+    return storage, folder
