@@ -1,7 +1,6 @@
 """NumPy helpers for the code that runs inside tasks."""
 
 import numpy as np
-import pyarrow as pa
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,8 +53,3 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(values)
     firsts = np.flatnonzero(run_starts(ordered))
     return ordered[firsts], np.diff(firsts, append=len(ordered))
-
-
-def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The groups of `values` within `bounds`, as an Arrow array of lists."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

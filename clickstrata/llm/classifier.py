@@ -12,18 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.llm.arrays import tally
+from clickstrata.llm.arrays import owners, run_starts, tally
 from clickstrata.llm.columns import fold
-from clickstrata.llm.words import MARKS_APART, hash_words, utf8_chunks
+from clickstrata.llm.words import MARKS_APART, Hashed, hash_words, utf8_chunks
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import discard, materialize
 
+_DITTO = np.uint64(1)
+
 
 @dataclass(frozen=True)
 class Features:
     """Runs of up to `longest_ngram` words, hashed into `2 ** bits` buckets.
 
-    Case is kept, and a run of ASCII marks is a word of its own, because both give junk away.
+    Case is kept, a run of ASCII marks is a word of its own, and a word that repeats the one
+    before it is read as a ditto mark, because all three give junk away whatever its words are.
     """
 
     bits: int = 20
@@ -35,6 +38,8 @@ class Features:
         A value is the root of the bucket's share of the text, so vectors have unit length.
         """
         words = hash_words(texts, MARKS_APART, lower=False)
+        repeats = ~(run_starts(words.hashes) | run_starts(owners(words.bounds)))
+        words = Hashed(np.where(repeats, _DITTO, words.hashes), words.bounds)
         grams = [words, *(words.ngrams(n) for n in range(2, self.longest_ngram + 1))]
         keys, counts = tally(np.concatenate([gram.text_buckets(self.bits) for gram in grams]))
         rows = keys >> self.bits

@@ -64,7 +64,7 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_chars_to_compare: int = 50
+    min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
     max_char_distance: float = 0.28
     max_word_distance: float = 0.22
@@ -193,7 +193,7 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 def _beyond(distance: Column, limit: float, histogram: Column) -> Column:
     """Whether the divergence exceeds the limit's by more than a fair sample's is expected to."""
     noise = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * _sum(histogram))
-    return F.coalesce(F.pow(distance, 2) > limit**2 + 2 * noise, F.lit(False))
+    return F.coalesce(F.pow(distance, 2) > limit**2 + noise, F.lit(False))
 
 
 def _words() -> Column:

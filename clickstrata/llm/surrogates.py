@@ -64,12 +64,14 @@ def session_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, "")
 
 
-def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = None) -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: str, kinds_column: str | None = None, length_column: str | None = None
+) -> DataFrame:
     """`docs` with every mention in `text` replaced by its surrogate under `key`.
 
     If `kinds_column` is given, it lists the kind of each replaced mention in order, in place of
-    any column of that name. Every row and every other column stays as it is, null and empty
-    texts included, and repeated rows get the same result.
+    any column of that name. A `length_column` is updated where the text changes. Every row and
+    every other column stays, null and empty texts included, and repeated rows get equal results.
 
     Only documents with mentions are shuffled. They wait, unchanged, in the session's working
     folder, and the key shows in query plans: keep both as private as the input.
@@ -93,6 +95,8 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = None) ->
     )
     rewritten = affected.join(per_row, row).withColumn("text", _spliced(F.col("text"), F.col(fills)))
     untouched = docs.where(~has_mentions)
+    if length_column:
+        rewritten = rewritten.withColumn(length_column, F.length("text"))
     if kinds_column:
         rewritten = rewritten.withColumn(kinds_column, F.col(f"{found}.kind"))
         untouched = untouched.withColumn(kinds_column, F.array().cast("array<string>"))
