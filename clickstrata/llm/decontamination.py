@@ -31,20 +31,25 @@ _FINDING = pa.struct(
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS row, doc_id, NULL AS item_id, true AS is_doc, text FROM documents
-    UNION ALL SELECT NULL, NULL, item_id, false, text FROM benchmark
+    UNION ALL SELECT row_number() OVER (), NULL, item_id, false, text FROM benchmark
 ), split AS MATERIALIZED (
     SELECT * EXCLUDE (text), regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
+), placed AS MATERIALIZED (
+    SELECT * EXCLUDE (words), len(words) AS n, unnest(range(len(words))) AS i, unnest(words) AS word
+    FROM split
+), ahead AS MATERIALIZED (
+    SELECT *, list(word) OVER (
+        PARTITION BY is_doc, row ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    FROM placed
 ), windows AS (
-    SELECT DISTINCT item_id, least(len(words), 10) AS size, words[i:i + 9] AS passage
-    FROM split, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS starts(i)
-    WHERE NOT is_doc AND len(words) > 0
+    SELECT DISTINCT item_id, len(next) AS size, next AS passage
+    FROM ahead WHERE NOT is_doc AND len(next) = least(n, 10)
 ), passages AS (
-    SELECT row, size, unnest(range(1, len(words) + 1)) AS i,
-        unnest([words[j:j + size - 1] FOR j IN range(1, len(words) + 1)]) AS passage
-    FROM split, (SELECT DISTINCT size FROM windows) WHERE is_doc
+    SELECT row, size, i, next[:size] AS passage
+    FROM ahead, (SELECT DISTINCT size FROM windows) WHERE is_doc
 ), hits AS (
     SELECT row, count(DISTINCT word) AS n_hit,
         list_sort(list_distinct(list(item_id::VARCHAR))) AS items

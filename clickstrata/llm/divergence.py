@@ -34,11 +34,12 @@ WITH split AS MATERIALIZED (
         [line FOR line IN string_split(coalesce(text, ''), chr(10))
          IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), windows AS (
+    SELECT row, i, list(word) OVER (
+        PARTITION BY row ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS passage
+    FROM (SELECT row, unnest(range(len(words))) AS i, unnest(words) AS word FROM split)
 ), repeated AS (
-    SELECT row, i FROM (
-        SELECT row, unnest(range(1, len(words) - 3)) AS i,
-            unnest([words[j:j + 4] FOR j IN range(1, len(words) - 3)]) AS passage
-        FROM split)
+    SELECT row, i FROM windows WHERE len(passage) = 5
     QUALIFY count(*) OVER (PARTITION BY row, passage) > 1
 ), covered AS (
     SELECT row, count(DISTINCT word) AS n
