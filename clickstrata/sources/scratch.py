@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.storage import Storage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 _FOLDERS: WeakKeyDictionary[DataFrame, tuple[Storage, str]] = WeakKeyDictionary()
 
@@ -32,7 +35,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark)[1]
 
 
-def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None, rebalance: bool = True) -> DataFrame:
     """Write `rows` to a working folder, partitioned `by` a column if given, and read them back.
 
     This cuts lineage in a way that survives lost executors. It also gives the planner the true
@@ -40,7 +43,7 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     storage, folder = _new_folder(spark)
-    Layout(rows.schema, by).writer(rows).mode("append").save(folder)
+    Layout(rows.schema, by).writer(rows, rebalance).mode("append").save(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     _FOLDERS[written] = storage, folder
     return written
@@ -54,18 +57,21 @@ def discard(*results: DataFrame) -> None:
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, Spark drops each action's shuffle files when the action ends.
+def stepwise(spark: SparkSession) -> Iterator[None]:
+    """Settings for a block of materialized steps; the session gets its own back afterwards.
 
-    Otherwise they stay until a garbage collection, and a job of many materialized steps needs
-    the disk of all its steps at once.
+    Each step's shuffle files are dropped when it ends. Otherwise they stay until a garbage
+    collection, and the job needs the disk of all its steps at once. And a join on a hot key is
+    split even where that costs another shuffle.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    for key in before:
+        spark.conf.set(key, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 @contextmanager
