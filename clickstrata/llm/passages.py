@@ -31,7 +31,7 @@ from clickstrata.llm.compact_windows import (
 from clickstrata.llm.words import WORD, hash_words, utf8_chunks
 from clickstrata.operators.joins import join_per_key
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.scratch import discard, materialize, prompt_shuffle_cleanup
+from clickstrata.sources.scratch import discard, materialize, stepwise
 
 # What tells documents apart, and orders them.
 _DOC = ["doc_id", "digest"]
@@ -96,7 +96,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("digest"), "text")
     named = docs.where(F.col("doc_id").isNotNull())
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with stepwise(docs.sparkSession):
         stretches = _shared_stretches(named, matching)
         candidates = _candidates(stretches)
         discard(stretches)

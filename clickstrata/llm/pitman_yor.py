@@ -38,7 +38,7 @@ from clickstrata.llm.parcels import (
 from clickstrata.llm.seating import STRENGTHS, draw_openness, draw_tables, strength_likelihoods
 from clickstrata.llm.words import hash_words, utf8_chunks
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.scratch import discard, materialize, prompt_shuffle_cleanup
+from clickstrata.sources.scratch import discard, materialize, stepwise
 
 # The hash of the token that ends a text. It is also the context of a text's first token.
 _END = np.uint64(0)
@@ -130,7 +130,7 @@ def score_documents(docs: DataFrame, held_out: Column, sampling: Sampling = Samp
     texts = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with stepwise(docs.sparkSession):
         unnumbered = texts.mapInArrow(partial(_blocks, sampling.shard_tokens), parcels.SCHEMA)
         blocks = materialize(unnumbered.withColumn("shard", F.monotonically_increasing_id()))
         chain, answers = _sample(blocks, sampling)

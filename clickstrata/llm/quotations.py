@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from clickstrata.llm.words import utf8_chunks
 from clickstrata.operators.joins import join_per_key
 from clickstrata.operators.picks import first_per_key
-from clickstrata.sources.scratch import discard, materialize, prompt_shuffle_cleanup
+from clickstrata.sources.scratch import discard, materialize, stepwise
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _SENTENCE_END = re.compile(r"(?<=[.!?。])\s")
@@ -55,7 +55,7 @@ def link_messages(messages: DataFrame, min_sentence_words: int = 4) -> DataFrame
     fields = ["channel", "sent", "role", "text"]
     own_id = F.coalesce(F.col("message_id").cast("long"), F.xxhash64(*fields))
     unique = first_per_key(messages.select(own_id.alias("message_id"), *fields), "message_id", ["sent"])
-    with prompt_shuffle_cleanup(messages.sparkSession):
+    with stepwise(messages.sparkSession):
         parsed = materialize(
             unique.withColumn("parsed", parse("text")).select("message_id", *fields[:-1], "parsed.*")
         )

@@ -20,7 +20,7 @@ from clickstrata.llm.words import utf8_chunks
 from clickstrata.operators.graphs import connected_components
 from clickstrata.operators.joins import join_per_key
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.scratch import discard, materialize, prompt_shuffle_cleanup
+from clickstrata.sources.scratch import discard, materialize, stepwise
 
 _SEED = 42
 
@@ -132,7 +132,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 51
 
 def _with_least(prints: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Add to each row the `least` value that the column `name` has in its component."""
-    with prompt_shuffle_cleanup(prints.sparkSession):
+    with stepwise(prints.sparkSession):
         prints = materialize(prints)
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("own")))
         links = link_fingerprints(distinct, max_distance)

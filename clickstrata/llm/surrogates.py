@@ -5,7 +5,6 @@ entities get different ones. A surrogate is of the entity's kind, script and gen
 written in the format of each mention. Cards and IBANs get valid check digits.
 """
 
-import hashlib
 import hmac
 from collections.abc import Callable
 from itertools import count
@@ -13,11 +12,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.functions.digests import keyed_digest
 from clickstrata.llm import entities
 from clickstrata.llm.columns import let, unused_name
 from clickstrata.llm.names import GENDERED_ENDINGS, GIVEN_NAMES
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.scratch import materialize, prompt_shuffle_cleanup
+from clickstrata.sources.scratch import materialize, stepwise
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.clickstrata.surrogate.secret"
@@ -78,7 +78,7 @@ def pseudonymize(
     """
     row, found, fills = (unused_name(docs, stem) for stem in ("row", "found", "fills"))
     has_mentions = F.size(entities.mentions(F.coalesce("text", F.lit("")))) > 0
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with stepwise(docs.sparkSession):
         affected = materialize(
             docs.where(has_mentions).withColumns(
                 {row: F.monotonically_increasing_id(), found: entities.mentions(F.col("text"))}
@@ -143,17 +143,6 @@ def _given_name_map(key: str) -> Column:
     return F.str_to_map(F.lit(",".join(pairs)))
 
 
-def keyed_digest(key: str, message: Column) -> Column:
-    """HMAC-SHA-256 of `message`, in hexadecimal."""
-    secret = key.encode()
-    block = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
-
-    def padded(pad: int, data: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in block)), data), 256)
-
-    return padded(0x5C, F.unhex(padded(0x36, message.cast("binary"))))
-
-
 def _draw(key: str, growth: int) -> Column:
     """The surrogate that a `kind` and `value` draw at an `attempt`, longer by `growth`."""
     kind, value = F.col("kind"), F.col("value")

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickstrata.functions.digests import keyed_digest
 from clickstrata.llm.names import GIVEN_NAMES
-from clickstrata.llm.surrogates import keyed_digest, pseudonymize, pseudonymized_documents
+from clickstrata.llm.surrogates import pseudonymize, pseudonymized_documents
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose, write_corpus
 
