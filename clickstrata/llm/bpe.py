@@ -73,4 +73,6 @@ def _as_tiktoken(definition: dict) -> tiktoken.Encoding:
         for token, rank in model["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+    )

@@ -67,7 +67,8 @@ class Classifier:
 
     def probability(self, text: Column | str) -> Column:
         """The probability of label 1. A null or blank text gets that of the intercept alone."""
-        features, weights = self.features, SparkSession.active().sparkContext.broadcast(self.weights)
+        features = self.features
+        weights = SparkSession.active().sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:

@@ -28,7 +28,8 @@ def cartesian_windows(
         offsets = bounds_of(ends - starts)[:-1]
         places = ranges(starts, ends - starts)
         inside = values[places]
-        roots = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, offsets), ends - starts))
+        least = np.minimum.reduceat(inside, offsets)
+        roots = np.flatnonzero(inside == np.repeat(least, ends - starts))
         anchors, subtrees = places[roots], np.searchsorted(offsets, roots, "right") - 1
         leads = run_starts(subtrees)
         lefts = np.where(leads, starts[subtrees], np.roll(anchors, 1) + 1)

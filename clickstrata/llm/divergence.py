@@ -255,7 +255,9 @@ def _repeated_words(words: Column, width: int = 5) -> Column:
         return _sum(F.transform(starts, fresh))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+        placed = F.transform(
+            windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))
+        )
         total = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(_surplus(windows) > 0, total).otherwise(0)
 

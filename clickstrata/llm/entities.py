@@ -19,7 +19,8 @@ _FORMS = {
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|[0-9A-Fa-f]{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+    rf"|[0-9A-Fa-f]{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}"
     r"|\+\d(?:[ .()-]{0,2}\d){7,13}",
     "secret": rf"(?:{KEY_PREFIXES})[\w-]{{16,}}+",
@@ -121,7 +122,8 @@ def _pattern(text: Column) -> Column:
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
     words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME_WORD), 0))
     spellings = F.transform(words, lambda word: F.concat_ws("|", word, F.upper(word)))
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_STRUCTURED}"), spellings), F.lit(f"){_END}"))
+    choices = F.concat_ws("|", F.lit(_STRUCTURED), spellings)
+    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
 def _kind(mention: Column) -> Column:

@@ -92,7 +92,8 @@ class Bm25Index:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with checksums."""
     docs = read_table(spark, data_dir, "documents")
-    return with_checksums(pack_documents(docs, Encoder(spark, default_tokenizer()))).drop("token_ids")
+    pieces = pack_documents(docs, Encoder(spark, default_tokenizer()))
+    return with_checksums(pieces).drop("token_ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -127,7 +128,9 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
         places = starts + scatter.to_numpy() % np.maximum(ends - starts, 1)
         return pa.array(places // packing.shard_bytes)
 
-    def pack(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         corpus, next_sequence = CorpusStatistics(*statistics.value), key[0].as_py() << 32
         for part in _bounded_tables(rows, 2 * packing.shard_bytes):
             pieces = _pack_shard(part, next_sequence, encoder, corpus, packing)
@@ -184,7 +187,11 @@ def _bounded_tables(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterat
 
 
 def _pack_shard(
-    shard: pa.Table, first_sequence: int, encoder: Encoder, corpus: CorpusStatistics, packing: Packing
+    shard: pa.Table,
+    first_sequence: int,
+    encoder: Encoder,
+    corpus: CorpusStatistics,
+    packing: Packing,
 ) -> pa.RecordBatch:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, hashes, n_words = [], [], []

@@ -56,7 +56,9 @@ def per_parcel(step: Callable[[Parcel], Iterable[Parcel]], parcels: DataFrame) -
     """Apply `step` to each parcel where it lies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches(out for batch in batches for parcel in _opened(batch) for out in step(parcel))
+        return to_batches(
+            out for batch in batches for parcel in _opened(batch) for out in step(parcel)
+        )
 
     return parcels.mapInArrow(run, SCHEMA)
 
@@ -93,8 +95,8 @@ def summed_figures(parcels: DataFrame, length: int) -> np.ndarray:
 def to_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     """`parcels` as rows."""
     rows = (
-        parcel._asdict() | {"arrays": _packed(parcel.arrays), "figures": [*map(float, parcel.figures)]}
-        for parcel in parcels
+        Parcel(*address, _packed(arrays), [*map(float, figures)])._asdict()
+        for *address, arrays, figures in parcels
     )
     return (pa.RecordBatch.from_pylist(list(some), _ROW) for some in batched(rows, 16))
 
@@ -113,7 +115,7 @@ def joined(parcels: list[Parcel]) -> list[np.ndarray]:
 
 
 def in_asked_order(replies: list[Parcel], hashes: np.ndarray, shards: int) -> list[np.ndarray]:
-    """The arrays of the `replies` to questions that were sent `by_shard`, lined up with `hashes`."""
+    """The arrays of the `replies` to questions sent `by_shard`, lined up with `hashes`."""
     places = np.empty(len(hashes), np.int64)
     places[np.concatenate([own for _, own in by_shard(hashes, shards)])] = np.arange(len(hashes))
     return [answers[places] for answers in joined(replies)]

@@ -45,7 +45,7 @@ _STRETCH = pa.struct([("signature", pa.int64()), *((name, pa.int32()) for name i
 _WINDOW = pa.struct([*_STRETCH, ("function", pa.int8())])
 _MATCH = pa.struct([("first", pa.int64()), ("end", pa.int64()), ("similarity", pa.float64())])
 _VERDICT = pa.struct(
-    [("matches", pa.list_(_MATCH)), ("starts", pa.list_(pa.int64())), ("sums", pa.list_(pa.int64()))]
+    {"matches": pa.list_(_MATCH), "starts": pa.list_(pa.int64()), "sums": pa.list_(pa.int64())}
 )
 _PASSAGE = pa.struct(
     [
@@ -210,8 +210,8 @@ def _verified(candidates: DataFrame, docs: DataFrame, matching: Matching) -> Dat
     holders = differing.groupBy("sums").agg(
         F.min(F.struct(*_DOC)).alias("earliest"), F.max(F.struct(*_DOC)).alias("latest")
     )
-    earliest = holders.where("earliest != latest").select("sums", "earliest.*").toDF("sums", *_SOURCE)
-    among_the_rest = join_per_key(differing, earliest, "sums").select(
+    earliest = holders.where("earliest != latest").select("sums", "earliest.*")
+    among_the_rest = join_per_key(differing, earliest.toDF("sums", *_SOURCE), "sums").select(
         *_DOC, *_SOURCE, "starts", F.col("starts") + matching.min_words, F.lit(1.0)
     )
     matches = materialize(
@@ -251,10 +251,9 @@ def _per_text(columns: dict[str, np.ndarray], bounds: np.ndarray, kind: pa.Struc
     order = np.argsort(columns["anchor"], kind="stable")
     cuts = np.searchsorted(columns["anchor"][order], bounds)
     offsets = bounds[owners(cuts)]
-    fields = [
-        pa.array(columns[f.name][order].view(np.int64) - (offsets if f.name in _PLACES else 0), f.type)
-        for f in kind
-    ]
+    columns = {name: column[order].view(np.int64) for name, column in columns.items()}
+    columns |= {name: columns[name] - offsets for name in _PLACES}
+    fields = [pa.array(columns[field.name], field.type) for field in kind]
     structs = pa.StructArray.from_arrays(fields, fields=list(kind))
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), structs)
 
@@ -264,7 +263,8 @@ def _blocks_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in batches:
         done = 0
         for chunk in utf8_chunks(batch["text"]):
-            part, shingles = batch.slice(done, len(chunk)), hash_words(chunk).ngrams(matching.shingle_words)
+            part = batch.slice(done, len(chunk))
+            shingles = hash_words(chunk).ngrams(matching.shingle_words)
             rows, blocks = part["blocks"].value_parent_indices(), part["blocks"].flatten()
             cut = [
                 shingles.of_text(row)[block * _BLOCK :][: _BLOCK + matching.width - 1].tobytes()
@@ -288,8 +288,8 @@ def _compare(first: int, own: bytes, source: bytes, matching: Matching) -> dict:
     unsure = np.flatnonzero(~equal[: len(source_sums)])
     similarity[unsure] = window_jaccard(a, b, unsure, matching.width)
 
-    matches = []
-    edges = np.flatnonzero(np.diff(similarity >= matching.min_similarity, prepend=False, append=False))
+    matches, similar = [], similarity >= matching.min_similarity
+    edges = np.flatnonzero(np.diff(similar, prepend=False, append=False))
     for start, stop in edges.reshape(-1, 2).tolist():
         span = slice(start, stop + matching.width - 1)
         common = first + start + np.flatnonzero(np.isin(a[span], b[span], kind="sort"))

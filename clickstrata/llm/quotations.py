@@ -54,11 +54,10 @@ def link_messages(messages: DataFrame, min_sentence_words: int = 4) -> DataFrame
 
     fields = ["channel", "sent", "role", "text"]
     own_id = F.coalesce(F.col("message_id").cast("long"), F.xxhash64(*fields))
-    unique = first_per_key(messages.select(own_id.alias("message_id"), *fields), "message_id", ["sent"])
+    named = messages.select(own_id.alias("message_id"), *fields)
+    unique = first_per_key(named, "message_id", ["sent"]).withColumn("parsed", parse("text"))
     with stepwise(messages.sparkSession):
-        parsed = materialize(
-            unique.withColumn("parsed", parse("text")).select("message_id", *fields[:-1], "parsed.*")
-        )
+        parsed = materialize(unique.select("message_id", *fields[:-1], "parsed.*"))
         parents = materialize(_parents(parsed))
         rooted = parsed.select("message_id", "sent").join(_roots(parents), "message_id", "left")
         placed = _with_positions(
@@ -132,14 +131,15 @@ def _with_positions(rooted: DataFrame) -> DataFrame:
     )
     run = ["conversation_id", "range"]
     runs = ordered.groupBy(*run).agg(F.count("*").alias("size"), F.min("slot").alias("first"))
-    before = F.sum("size").over(Window.partitionBy("conversation_id").orderBy("range")) - F.col("size")
+    so_far = Window.partitionBy("conversation_id").orderBy("range")
+    before = F.sum("size").over(so_far) - F.col("size")
     offsets = runs.select(*run, (before - F.col("first")).alias("offset"))
     return ordered.join(offsets, run).withColumn("position", F.col("slot") + F.col("offset"))
 
 
 def _parse(data: bytes, min_sentence_words: int) -> dict:
-    own, passages = [], {}
-    for level, lines in groupby(_levelled_lines(data.decode(errors="replace")), lambda line: line[0]):
+    own, passages, levelled = [], {}, _levelled_lines(data.decode(errors="replace"))
+    for level, lines in groupby(levelled, lambda line: line[0]):
         block = "\n".join(text for _, text in lines)
         if level == 0 and block.strip():
             own.append(block.strip("\n").rstrip())

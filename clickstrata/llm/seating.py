@@ -65,7 +65,7 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
 
 
 def strength_likelihoods(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
-    """For each of `STRENGTHS`, the log likelihood of restaurants with these totals, plus a constant."""
+    """The log likelihood, up to a constant, of each of `STRENGTHS` for these restaurant totals."""
 
     def log_rising(bases: np.ndarray, totals: np.ndarray) -> np.ndarray:
         values, times = tally(totals[totals > 1])

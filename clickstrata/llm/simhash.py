@@ -61,7 +61,7 @@ def drop_near_duplicates(
     """
     row = unused_name(docs, "row")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text"))
-    prints = docs.select(identity.alias(row), fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = docs.select(identity, fingerprint("text", shingle_words)).toDF(row, "fingerprint")
     winners = _with_least(prints, row, max_distance).where(F.col(row) == F.col("least"))
     copies = materialize(winners.groupBy(row).count())
 
@@ -138,7 +138,8 @@ def _with_least(prints: DataFrame, name: str, max_distance: int) -> DataFrame:
         links = link_fingerprints(distinct, max_distance)
         linked = connected_components(links).toDF("fingerprint", "component")
         discard(links)
-    lowest = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("own").alias("low"))
+    members = linked.join(distinct, "fingerprint")
+    lowest = members.groupBy("component").agg(F.min("own").alias("low"))
     least = distinct.join(join_per_key(linked, lowest, "component"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("low", "own").alias("least")
     )
@@ -190,7 +191,8 @@ def _verified_forest(
         cuts = np.flatnonzero(np.diff(np.cumsum(partners) // _STEP)) + 1
         forest = np.empty((2, 0), np.int64)
         for rows in np.split(np.arange(len(a)), cuts):
-            left, right = np.repeat(a[rows], partners[rows]), b[ranges(starts[rows], partners[rows])]
+            left = np.repeat(a[rows], partners[rows])
+            right = b[ranges(starts[rows], partners[rows])]
             close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
             forest = _stars(np.hstack([forest, np.stack([left[close], right[close]])]))
         yield pa.record_batch(list(forest), ["a", "b"])

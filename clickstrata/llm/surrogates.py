@@ -93,7 +93,8 @@ def pseudonymize(
         .agg(F.collect_list(F.struct((2 * F.col("place") + 1).alias("at"), written.alias("text"))))
         .toDF(row, fills)
     )
-    rewritten = affected.join(per_row, row).withColumn("text", _spliced(F.col("text"), F.col(fills)))
+    new_text = _spliced(F.col("text"), F.col(fills))
+    rewritten = affected.join(per_row, row).withColumn("text", new_text)
     untouched = docs.where(~has_mentions)
     if length_column:
         rewritten = rewritten.withColumn(length_column, F.length("text"))
@@ -148,7 +149,9 @@ def _draw(key: str, growth: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
 
     def kept(patterns: dict[str, str]) -> Column:
-        parts = (F.when(kind == name, F.regexp_extract(value, p, 0)) for name, p in patterns.items())
+        parts = (
+            F.when(kind == name, F.regexp_extract(value, p, 0)) for name, p in patterns.items()
+        )
         return F.coalesce(*parts, F.lit(""))
 
     def drawn(seed: Column) -> Column:

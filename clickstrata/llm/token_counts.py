@@ -83,7 +83,7 @@ def apply_edits(counted: DataFrame, encoder: Encoder, edits: str = "edits") -> D
 
 
 class PreTokenTree:
-    """A text in leaves under two implicit binary trees: node 1 is the root, 2n and 2n + 1 follow n."""
+    """A text in leaves under two binary trees in arrays: node n has children 2n and 2n + 1."""
 
     def __init__(self, leaves: list[str], chars: list[int], tokens: list[int], encode: Callable):
         self.leaves, self.chars, self.tokens, self._encode = leaves, chars, tokens, encode

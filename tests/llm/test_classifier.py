@@ -43,7 +43,9 @@ def test_held_out_labels_and_odd_rows_change_no_score(spark, tmp_path_factory):
 
 
 def test_shards_of_a_bounded_sample_mix_into_a_good_model(spark):
-    docs = documents(spark, ROWS).withColumns(dict.fromkeys(["target", "shard", "quality"], F.lit(0)))
+    docs = documents(spark, ROWS).withColumns(
+        dict.fromkeys(["target", "shard", "quality"], F.lit(0))
+    )
     labels = frame(spark, LABELS[:300], SCHEMAS["labels"])
     model = train_classifier(docs, labels, "quality", max_examples=280, shard_examples=100)
     rejected = docs.where((F.col("doc_id") >= 300) & (model.probability("text") < 0.5))

@@ -9,7 +9,9 @@ from tests.helpers import assert_same_rows, column, frame
 from tests.llm.corpus import ODD_ROWS, SCHEMAS, assert_matches_sql, documents, prose, write_corpus
 
 QUESTION = prose(1, 30)
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "A b, A"), (3, "?!"), (4, None), (5, "École")]
+ITEMS = [
+    (10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "A b, A"), (3, "?!"), (4, None), (5, "École")
+]
 LEAKS = [
     (1, f"{prose(2, 20_000)} {QUESTION.replace(' ', ' -- ')}"),
     (2, " ".join(QUESTION.split()[3:13])),
@@ -23,7 +25,9 @@ def test_sample_data(spark, sample_dir):
     assert_matches_sql(benchmark_overlap(spark, sample_dir), BENCHMARK_OVERLAP_SQL, sample_dir)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([*ODD_ROWS, *LEAKS], ITEMS), (ODD_ROWS, []), ([], ITEMS)])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([*ODD_ROWS, *LEAKS], ITEMS), (ODD_ROWS, []), ([], ITEMS)]
+)
 def test_odd_rows_and_empty_tables(spark, tmp_path, rows, items):
     data_dir = write_corpus(tmp_path, documents=rows, benchmark=items)
     assert_matches_sql(benchmark_overlap(spark, data_dir), BENCHMARK_OVERLAP_SQL, data_dir)

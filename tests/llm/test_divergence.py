@@ -46,7 +46,9 @@ def test_distances_are_those_of_the_definition(spark):
 
     p, q = [0.25, 0.75, 0], [0.2, 0.2, 0.6]
     mixed = math.sqrt(entropy([(a + b) / 2 for a, b in zip(p, q)]) - (entropy(p) + entropy(q)) / 2)
-    pairs = [([1, 3, 0], [2, 2, 6]), ([1, 2], [3, 6]), ([4, 0], [0, 1]), ([0, 0], [1, 1]), ([1], None)]
+    pairs = [
+        ([1, 3, 0], [2, 2, 6]), ([1, 2], [3, 6]), ([4, 0], [0, 1]), ([0, 0], [1, 1]), ([1], None)
+    ]
     rows = frame(spark, pairs, "a array<long>, b array<long>")
     found = rows.select(divergence.jensen_shannon_distance(rows.a, rows.b)).collect()
     assert [row[0] for row in found] == pytest.approx([mixed, 0, 1, None, None])

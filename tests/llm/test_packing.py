@@ -34,7 +34,9 @@ def sequences_of(pieces, length):
 
 def on_topics(n_docs, n_topics):
     def text(n):
-        return " ".join([prose(n, 12), *(f"topic{n % n_topics}term{(n + k) % 9}" for k in range(5))])
+        return " ".join(
+            [prose(n, 12), *(f"topic{n % n_topics}term{(n + k) % 9}" for k in range(5))]
+        )
 
     return [(n, text(n)) for n in range(n_docs)]
 
@@ -64,7 +66,9 @@ def test_odd_rows_and_a_crowd_of_copies_come_back_token_for_token(spark, encoder
         for piece in pieces
         for token in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
     )
-    assert packed == Counter((i, *token) for i, text in rows for token in enumerate([*ids_of(text), 0]))
+    assert packed == Counter(
+        (i, *token) for i, text in rows for token in enumerate([*ids_of(text), 0])
+    )
     assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id in range(10, 310)}) > 5
 
 

@@ -23,7 +23,8 @@ def planted_rows():
     """Texts around shared passages, in ranges of ids that the tests below look at."""
 
     def around(doc_id, words):
-        return doc_id, " ".join([*unique_words(f"a{doc_id}", doc_id % 37), *words, *unique_words(f"z{doc_id}", doc_id % 11)])
+        before = unique_words(f"a{doc_id}", doc_id % 37)
+        return doc_id, " ".join([*before, *words, *unique_words(f"z{doc_id}", doc_id % 11)])
 
     rows = [around(n, unique_words("crowd", 60)) for n in range(100, 200)]
     rows += [around(n, unique_words("short", 49)) for n in (200, 201)]
@@ -37,7 +38,9 @@ def planted_rows():
         edit = ["changed"] if n % 4 else ["inserted", passage[25]]
         rows += [around(n, passage), around(n + 1, [*passage[:25], *edit, *passage[26:]])]
     long = prose(1, 6_000).split()
-    rows += [around(3000, long), around(3001, long[700:]), around(3002, long[:90] + long[3000:3070])]
+    rows += [
+        around(3000, long), around(3001, long[700:]), around(3002, long[:90] + long[3000:3070])
+    ]
     rows += [around(3003, ["tick", "tock"] * 60), around(3004, ["tick", "tock"] * 40)]
     return [*rows, (4000, "😀 keep\n" + "\n\t".join(unique_words("CROWD", 60)) + "  this")]
 

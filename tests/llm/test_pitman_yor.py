@@ -30,7 +30,9 @@ def seatings(dishes, parent, discount, strength, tables=()):
     choices = [((*tables, (dish, 1)), (strength + discount * len(tables)) * parent[dish])]
     for place, (served, size) in enumerate(tables):
         if served == dish:
-            choices.append(((*tables[:place], (dish, size + 1), *tables[place + 1 :]), size - discount))
+            choices.append(
+                ((*tables[:place], (dish, size + 1), *tables[place + 1 :]), size - discount)
+            )
     for after, weight in choices:
         for final, rest in seatings(dishes[1:], parent, discount, strength, after):
             yield final, weight / (strength + seated) * rest
@@ -45,7 +47,9 @@ def test_the_gibbs_steps_settle_on_the_posterior_of_the_chinese_restaurant():
     chains, draw = 40_000, np.random.default_rng(0)
     tables = np.ones((chains, 2), np.int64)
     for _ in range(8):
-        rates = seating.draw_openness(tables.sum(axis=1), discount, strength, draw)[:, None] * parent
+        rates = seating.draw_openness(
+            tables.sum(axis=1), discount, strength, draw
+        )[:, None] * parent
         tables = seating.draw_tables(np.tile(customers, chains), rates.ravel(), discount, draw)
         tables = tables.reshape(chains, 2)
     sampled = Counter(map(tuple, tables.tolist()))
@@ -56,7 +60,9 @@ def test_the_gibbs_steps_settle_on_the_posterior_of_the_chinese_restaurant():
 def test_crowds_are_seated_close_to_their_exact_distribution(rate):
     odds = seating.log_stirling(600, 0.8)[600] + np.arange(601) * math.log(rate)
     mean = np.average(np.arange(601), weights=np.exp(odds - odds.max()))
-    drawn = seating.draw_tables(np.full(5000, 600), np.full(5000, rate), 0.8, np.random.default_rng(0))
+    drawn = seating.draw_tables(
+        np.full(5000, 600), np.full(5000, rate), 0.8, np.random.default_rng(0)
+    )
     assert drawn.mean() == pytest.approx(mean, rel=0.05)
 
 
@@ -77,7 +83,9 @@ def test_many_shards_give_exact_counts_and_a_model_of_word_order(spark):
     train = [(n, walk(draw.randint(0, 12))) for n in range(300)] + [(300, walk(5_000)), *ODD_ROWS]
     counts = Counter(token for _, text in train for token in [*words_of(lowered(text)), " "])
     words = [*counts.keys() - {" "}, "unknown"]
-    probes = ["", "b c d e a", "b a e d c", "unknown unknown", *words, *(f"c {word}" for word in words)]
+    probes = [
+        "", "b c d e a", "b a e d c", "unknown unknown", *words, *(f"c {word}" for word in words)
+    ]
     rows = [*train, *((10_000 + n, text) for n, text in enumerate(probes))]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["held_out", "shard"], F.lit("mine")))
     sampling = Sampling(burn_in=1, samples=2, shard_tokens=1_500)
@@ -86,7 +94,9 @@ def test_many_shards_give_exact_counts_and_a_model_of_word_order(spark):
     def counted(doc_id, text):
         seen = [counts[token] for token in [*words_of(lowered(text)), " "]]
         base = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
-        return doc_id, (doc_id or 0) >= 10_000, len(seen), sum(map(bool, seen)), counts.total(), base
+        return doc_id, (doc_id or 0) >= 10_000, len(seen), sum(
+            map(bool, seen)
+        ), counts.total(), base
 
     assert_same_rows([row[:6] for row in scores], [counted(*row) for row in rows])
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in scores)

@@ -39,21 +39,43 @@ def test_random_reply_trees_survive_the_round_trip(spark, settings):
     parts = to_conversations(linked, max_messages=16).orderBy("part").collect()
     assert max(part.n_messages for part in parts) == 16
     for root in ids[:3]:
-        thread = [message for part in parts if part.conversation_id == root for message in part.messages]
-        by_depth = sorted((own for own in ids if truth[own][0] == root), key=lambda own: truth[own][2])
-        assert [(message.position, message.message_id) for message in thread] == [*enumerate(by_depth)]
+        thread = [
+            message for part in parts if part.conversation_id == root for message in part.messages
+        ]
+        by_depth = sorted(
+            (own for own in ids if truth[own][0] == root), key=lambda own: truth[own][2]
+        )
+        assert [
+            (message.position, message.message_id) for message in thread
+        ] == [*enumerate(by_depth)]
 
 
 def test_partial_nested_and_untraceable_quotes_and_odd_rows(spark):
     opening = "Shall we meet on Friday? The small room is free then. Thanks."
     cases = [
         ((1, None, None, "a", opening), None, opening),
-        ((2, None, 5, "b", "> The small room\r\n> is free then.\r\nGood.\r\n> Thanks.\r\nSure."), 1, "Good.\n\nSure."),
-        ((3, None, 5, None, "> A mail that was lost.\n> > Shall we meet on Friday?\nI can."), 1, "I can."),
+        (
+            (2, None, 5, "b", "> The small room\r\n> is free then.\r\nGood.\r\n> Thanks.\r\nSure."),
+            1,
+            "Good.\n\nSure.",
+        ),
+        (
+            (3, None, 5, None, "> A mail that was lost.\n> > Shall we meet on Friday?\nI can."),
+            1,
+            "I can.",
+        ),
         ((4, "elsewhere", 9, "d", f"> {opening}\nWrong list."), None, "Wrong list."),
         ((5, None, 6, "e", "> Thanks.\nAs I wrote:"), None, "As I wrote:"),
-        ((6, None, 7, "f", "> It takes two to loop.\nThis one came first."), None, "This one came first."),
-        ((7, None, 7, "g", "> This one came first.\nIt takes two to loop."), 6, "It takes two to loop."),
+        (
+            (6, None, 7, "f", "> It takes two to loop.\nThis one came first."),
+            None,
+            "This one came first.",
+        ),
+        (
+            (7, None, 7, "g", "> This one came first.\nIt takes two to loop."),
+            6,
+            "It takes two to loop.",
+        ),
         ((8, None, 8, "h", opening), None, opening),
         ((9, None, 9, "i", f">>> {opening}"), 1, ""),
         ((10, None, 9, "j", None), None, ""),
@@ -62,7 +84,9 @@ def test_partial_nested_and_untraceable_quotes_and_odd_rows(spark):
     rows = [row for row, *_ in cases] * 2 + [(2, None, 99, "b", "A later text under the same id.")]
     clashing = dict.fromkeys(["content", "depth", "copies"], F.lit("mine"))
     linked = link_messages(frame(spark, rows, MESSAGES).withColumns(clashing))
-    assert_same_rows(linked["role", "parent_id", "content"], [(row[3], *rest) for row, *rest in cases])
+    assert_same_rows(
+        linked["role", "parent_id", "content"], [(row[3], *rest) for row, *rest in cases]
+    )
 
 
 def test_no_messages_make_no_conversations(spark):

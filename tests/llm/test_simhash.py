@@ -43,7 +43,11 @@ def test_components_are_those_of_all_close_pairs(spark, tmp_path):
     groups = groups_of(values, (pair for pair in combinations(values, 2) if distance(*pair) <= 3))
     assert max(map(len, groups.values())) > 3
     expected = [
-        (doc_id, f"{value:016x}", min((i for i, v in prints if v in groups[value] and i), default=None))
+        (
+            doc_id,
+            f"{value:016x}",
+            min((i for i, v in prints if v in groups[value] and i), default=None),
+        )
         for doc_id, value in prints
     ]
     found = simhash.simhash_components(spark, write_corpus(tmp_path, documents=rows))
@@ -51,12 +55,16 @@ def test_components_are_those_of_all_close_pairs(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("max_distance", "block_size"), [(3, 4), (5, 512)])
-def test_links_connect_crowded_fingerprints_without_listing_all_pairs(spark, max_distance, block_size):
+def test_links_connect_crowded_fingerprints_without_listing_all_pairs(
+    spark, max_distance, block_size
+):
     draw, values = random.Random(0), set()
     for bits in (range(64), range(28, 36), range(40, 64)):
         centre = draw.getrandbits(64)
         for _ in range(250):
-            values.add((centre ^ sum(1 << b for b in draw.sample(bits, draw.randint(1, 5)))) - (1 << 63))
+            values.add(
+                (centre ^ sum(1 << b for b in draw.sample(bits, draw.randint(1, 5)))) - (1 << 63)
+            )
     prints = frame(spark, [(value,) for value in values], "fingerprint long")
     links = simhash.link_fingerprints(prints, max_distance, block_size).collect()
     close = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
@@ -66,7 +74,9 @@ def test_links_connect_crowded_fingerprints_without_listing_all_pairs(spark, max
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [*ODD_ROWS, (7, "A  row that\nhas no ID"), (8, "a row that has no id")]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["fingerprint", "row_0", "count"], F.lit("x")))
+    docs = documents(spark, rows).withColumns(
+        dict.fromkeys(["fingerprint", "row_0", "count"], F.lit("x"))
+    )
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [-5, 7, 9001, 9004, 9005, 9006, 9007, 9007]

@@ -38,7 +38,7 @@ CASES = {
     **{f"harmless {number}": text for number, text in enumerate(HARMLESS)},
     "assigned": 'token = "0123456789abcdef0123456789abcdef" and 4111111111111112',
     "spellings": "JO.BLOGGS7@MAIL.EXAMPLE.ORG|+1-202-555-0143|4111-1111-1111-1111",
-    "names": "Mary Quill met John Quill. Mrs. Quill left; QUILL, said Mary to Анна Петрова.",
+    "names": "Mary Quill met John Quill. Mrs. Quill ran; QUILL, said Mary to Анна Петрова.",
     "long": " ".join(f"{prose(n, 10)} u{n}@example.com" for n in range(3000)),
 }
 
@@ -79,8 +79,12 @@ def test_a_mention_gets_a_valid_surrogate_in_its_own_format(results, kind, menti
 
 def test_look_alikes_are_left_alone(results):
     for number, text in enumerate(HARMLESS):
-        assert (results[f"harmless {number}"].text, results[f"harmless {number}"].kinds) == (text, [])
-    assert re.fullmatch('token = "(?!01234)[0-9a-f]{32}" and 4111111111111112', results["assigned"].text)
+        assert (
+            results[f"harmless {number}"].text, results[f"harmless {number}"].kinds
+        ) == (text, [])
+    assert re.fullmatch(
+        'token = "(?!01234)[0-9a-f]{32}" and 4111111111111112', results["assigned"].text
+    )
 
 
 def test_every_spelling_of_an_entity_gets_the_same_surrogate(results):
@@ -91,8 +95,9 @@ def test_every_spelling_of_an_entity_gets_the_same_surrogate(results):
 
 
 def test_names_keep_gender_script_and_coreference(results):
-    pattern = r"(\w+) (\w+) met (\w+) \2\. Mrs\. \2 left; (\w+), said \1 to (\w+) ([А-Я][а-я]+ова)\."
-    first, family, second, shouted, third, other_family = re.fullmatch(pattern, results["names"].text).groups()
+    pattern = r"(\w+) (\w+) met (\w+) \2\. Mrs\. \2 ran; (\w+), said \1 to (\w+) ([А-Я][а-я]+ова)\."
+    found = re.fullmatch(pattern, results["names"].text)
+    first, family, second, shouted, third, other_family = found.groups()
     assert first in set(GIVEN_NAMES["Latin", "female"]) - {"Mary"}
     assert second in set(GIVEN_NAMES["Latin", "male"]) - {"John"}
     assert third in set(GIVEN_NAMES["Cyrillic", "female"]) - {"Анна"}

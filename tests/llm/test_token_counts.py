@@ -54,7 +54,9 @@ def test_every_edit_leaves_exact_sums(encoder, ids_of, seed):
 
 def test_stored_trees_take_batch_after_batch_and_little_is_encoded_again(spark, encoder, ids_of):
     text = prose(1, 50_000)
-    rows = count_tokens(frame(spark, [(1, text, [(70_000, 70_003, "new 's"), (5, 5, " ")])], EDITED), encoder)
+    rows = count_tokens(
+        frame(spark, [(1, text, [(70_000, 70_003, "new 's"), (5, 5, " ")])], EDITED), encoder
+    )
     for _ in range(2):
         rows = apply_edits(materialize(rows), encoder)
         text = f"{text[:5]} {text[5:70_000]}new 's{text[70_003:]}"
