@@ -8,20 +8,23 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from operator import attrgetter
 from threading import Event
 
 from pyspark.sql import DataFrame
 
 from clickstrata.jobs import folder_jobs
 from clickstrata.plans import browse
+from clickstrata.plans.daily_loads import merged_gold
 from clickstrata.plans.erasure import erase_users
 from clickstrata.plans.expiry import expire_silver
 from clickstrata.plans.gold import rebuild_gold
 from clickstrata.plans.intake import ingest
 from clickstrata.plans.silver import apply_corrections, replay_bronze
-from clickstrata.plans.upkeep import clean_up_lake, compact
+from clickstrata.plans.upkeep import compact, find_leftovers
 from clickstrata.session import open_session
 from clickstrata.sources.batches import AVAILABLE_NOW
+from clickstrata.sources.history import DeletionIncomplete
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.log import DEFAULT_TOPIC, ClickLog, FileLog, KafkaLog
 from clickstrata.streaming import layers, monitoring, screening, totals, users
@@ -37,23 +40,35 @@ STREAMS = {
     "first_arrivals": screening.start_first_arrivals,
     "repeat_flags": screening.start_repeat_flags,
     "live_gold": totals.start_live_gold,
+    "closed_windows": totals.start_closed_windows,
     "sliding_totals": totals.start_sliding_totals,
     "sessions": users.start_sessions,
     "profiles": users.start_profiles,
     "log_health": monitoring.start_log_health,
 }
 
-NEWEST_ROWS = {
-    "bronze": browse.newest_messages,
-    "silver": browse.newest_clicks,
-    "gold": browse.newest_windows,
+# What `show` can show: how each is opened, and how its newest rows are picked.
+SHOWN = {
+    "bronze": (attrgetter("bronze"), browse.newest_messages),
+    "silver": (attrgetter("silver"), browse.newest_clicks),
+    "gold": (attrgetter("gold"), browse.newest_windows),
+    "live_gold": (attrgetter("dated_gold"), browse.newest_windows),
+    "merged_gold": (merged_gold, browse.newest_windows),
+    "closed_windows": (totals.closed_windows, browse.newest_windows),
 }
 
+# The exit status when rows are out of their tables but their old files have yet to be deleted.
+DELETION_INCOMPLETE = 3
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out the command in `arguments`, by default those of the process."""
     options = _parser().parse_args(arguments)
-    result = options.command(options)
+    try:
+        result = options.command(options)
+    except DeletionIncomplete as incomplete:
+        print(incomplete, file=sys.stderr)
+        sys.exit(DELETION_INCOMPLETE)
     if result is None:
         return
     if options.output:
@@ -92,8 +107,8 @@ def _aggregate(options: Options) -> None:
 
 def _show(options: Options) -> DataFrame:
     """Show the newest rows of a layer."""
-    layer = getattr(_lake(options), options.layer)
-    return NEWEST_ROWS[options.layer](layer.read(), options.rows)
+    open_store, newest = SHOWN[options.layer]
+    return newest(open_store(_lake(options)).read(), options.rows)
 
 
 def _lag(options: Options) -> DataFrame:
@@ -103,39 +118,36 @@ def _lag(options: Options) -> DataFrame:
 
 
 def _replay(options: Options) -> DataFrame:
-    """Add the clicks of bronze that silver lacks."""
-    lake = _lake(options)
+    """Add the clicks of bronze that silver never had."""
+    lake = _parquet_lake(options)
     return replay_bronze(lake.bronze.read(), lake.silver)
 
 
 def _correct(options: Options) -> None:
     """Apply a feed of corrections to silver."""
-    lake = _lake(options)
+    lake = _parquet_lake(options)
     apply_corrections(lake.spark.read.parquet(options.input), lake.silver)
 
 
 def _erase(options: Options) -> DataFrame:
-    """Take the listed users out of silver and bronze, and name the old folders to delete."""
-    lake = _lake(options)
-    erasure = erase_users(lake.spark.read.parquet(options.input), lake)
-    for folder in erasure.undeleted:
-        print(f"delete to complete the erasure: {folder}", file=sys.stderr)
-    return erasure.report
+    """Take the listed users out of silver and bronze; fails until their old files are deleted."""
+    lake = _parquet_lake(options)
+    return erase_users(lake.spark.read.parquet(options.input), lake)
 
 
 def _expire(options: Options) -> None:
-    """Drop old silver dates, keeping their totals for gold."""
-    expire_silver(_lake(options), options.before)
+    """Drop old silver dates, keeping their totals; fails until their files are deleted."""
+    expire_silver(_parquet_lake(options), options.before)
 
 
 def _compact(options: Options) -> DataFrame:
     """Merge silver's small files."""
-    return compact(_lake(options).silver)
+    return compact(_parquet_lake(options).silver)
 
 
 def _leftovers(options: Options) -> DataFrame:
     """List the folders of superseded versions and failed writes, which are safe to delete."""
-    return clean_up_lake(_lake(options))
+    return find_leftovers(_lake(options))
 
 
 def _list(options: Options) -> None:
@@ -166,6 +178,12 @@ def _lake(options: Options) -> Lake:
     return Lake(open_session(), options.lake, options.namespace, options.iceberg_namespace)
 
 
+def _parquet_lake(options: Options) -> Lake:
+    if options.iceberg_namespace:
+        sys.exit("this command changes Parquet tables; with Iceberg, use its own statements")
+    return _lake(options)
+
+
 def _log(options: Options, lake: Lake) -> ClickLog:
     if options.kafka:
         return KafkaLog(lake.spark, options.kafka, options.topic)
@@ -205,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the log")
     stream.add_argument("--quarantine", action="store_true", help="keep what silver rejects")
     add(_aggregate, lake)
-    add(_show, lake, result).add_argument("layer", choices=NEWEST_ROWS)
+    add(_show, lake, result).add_argument("layer", choices=SHOWN)
     add(_lag, lake, log, streams, result)
     add(_replay, lake, result)
     add(_correct, lake, source)

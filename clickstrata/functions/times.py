@@ -15,11 +15,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def duration_text(span: timedelta) -> str:
-    """`span` in the form that Spark's windows and watermarks take."""
-    return f"{micros(span)} microseconds"
-
-
 def floor_time(instant: Column | str, span: timedelta) -> Column:
     """The start of the epoch-aligned bucket of length `span` that holds `instant`."""
     elapsed = F.unix_micros(instant)

@@ -1,34 +1,39 @@
 """Suggesting campaigns: those that the users of one's own campaigns most often click as well."""
 
+import math
 import sys
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.operators.cooccurrence import campaigns_per_user, cooccurrence
+from clickstrata.operators.cooccurrence import campaigns_per_user, cooccurrence, index_ranges
 from clickstrata.operators.picks import top_per_group
 from clickstrata.sources.datasets import read_history
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import discard, materialize
 
 # Tasks receive this module's functions with their code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Up to this many campaigns, the model is broadcast as a matrix of at most 16 MB.
-MAX_MATRIX_CAMPAIGNS = 2048
+# The model is broadcast in blocks of candidates. A block is made to hold about so many non-zero
+# affinities, which take 32 MB, and so many candidates.
+BLOCK_CELLS = 4_000_000
+BLOCK_CANDIDATES = 8_192
+
+# How many scores a task holds at a time.
+_SCORES_AT_ONCE = 1 << 22
 
 # Affinities are whole millionths, so that a score does not depend on the order of its terms.
 _AFFINITY_SCALE = 1_000_000
 
 
-def recommend(
-    clicks: DataFrame, n: int = 5, max_matrix_campaigns: int = MAX_MATRIX_CAMPAIGNS
-) -> DataFrame:
+def recommend(clicks: DataFrame, n: int = 5, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """For each user, the `n` best campaigns that they have not clicked, by `place`.
 
     The affinity of one campaign for another is the share of its users who also clicked the other.
@@ -47,76 +52,71 @@ def recommend(
         .join(audiences.withColumnRenamed("campaignId", "clicked"), "clicked")
         .select("clicked", "campaignId", affinity.alias("affinity"))
     )
-    rank = _rank_by_matrix if audiences.count() <= max_matrix_campaigns else _rank_by_joins
-    return rank(histories, affinities, audiences, n).select("userId", "place", "campaignId")
+    needed = max(2 * cells.count() / block_cells, audiences.count() / BLOCK_CANDIDATES)
+    blocks = max(1, math.ceil(needed))
+    block = F.pmod(F.xxhash64("campaignId"), F.lit(blocks))
+    shortlists = (
+        _shortlist(histories, affinities.where(block == own), audiences.where(block == own), n)
+        for own in range(blocks)
+    )
+    shortlisted = reduce(lambda rows, more: rows.union(more), shortlists)
+    discard(histories, cells)
+    best_first = [F.desc("score"), F.desc("audience"), "campaignId"]
+    best = top_per_group(shortlisted, "userId", best_first, n)
+    return best.select("userId", "place", "campaignId")
 
 
-def _rank_by_matrix(
+def _shortlist(
     histories: DataFrame, affinities: DataFrame, audiences: DataFrame, n: int
 ) -> DataFrame:
-    """Score users where they are, without a shuffle, against a broadcast model."""
-    by_size = audiences.toArrow().sort_by([("audience", "descending"), ("campaignId", "ascending")])
-    campaigns = by_size["campaignId"].combine_chunks()
-    cells = affinities.toArrow()
-    matrix = np.zeros((len(campaigns), len(campaigns)), np.int32)
-    rows, columns = (pc.index_in(cells[side], campaigns) for side in ("clicked", "campaignId"))
-    matrix[rows.to_numpy(), columns.to_numpy()] = cells["affinity"].to_numpy()
-    model = histories.sparkSession.sparkContext.broadcast((campaigns, matrix))
-
-    def rank(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users in blocks:
-            yield from _best_unclicked(users, *model.value, n)
-
-    return histories.mapInArrow(rank, "userId string, place int, campaignId string")
+    """Each user's `n` best of one block's candidates, scored where the user is, with no shuffle."""
+    candidates = audiences.toArrow().sort_by(
+        [("audience", "descending"), ("campaignId", "ascending")]
+    )
+    cells = affinities.toArrow().sort_by("clicked")
+    voters = pc.value_counts(cells["clicked"])
+    columns = pc.index_in(cells["campaignId"], candidates["campaignId"]).to_numpy()
+    # Row 0 of the sparse matrix is empty, for campaigns without an affinity in this block.
+    bounds = np.cumsum([0, 0, *voters.field("counts").to_numpy()])
+    matrix = voters.field("values"), bounds, columns, cells["affinity"].to_numpy()
+    model = histories.sparkSession.sparkContext.broadcast((candidates, matrix))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _SCORES_AT_ONCE // max(len(model.value[0]), 1))
+        for users in batches:
+            for start in range(0, len(users), step):
+                yield from _best_unclicked(users.slice(start, step), *model.value, n)
+
+    schema = "campaignId string, audience long, userId string, score long"
+    shortlist = materialize(histories.mapInArrow(rank, schema))
+    model.destroy()
+    return shortlist
 
 
 def _best_unclicked(
-    users: pa.RecordBatch, campaigns: pa.Array, matrix: np.ndarray, n: int
+    users: pa.RecordBatch, candidates: pa.Table, matrix: tuple, n: int
 ) -> Iterator[pa.RecordBatch]:
-    clicked = pc.index_in(users["campaigns"].flatten(), campaigns).to_numpy()
-    counts = users["campaigns"].value_lengths().to_numpy()
+    voters, bounds, columns, affinities = matrix
+    clicked, counts = users["campaigns"].flatten(), users["campaigns"].value_lengths().to_numpy()
+    rows = pc.index_in(clicked, voters).fill_null(-1).to_numpy() + 1
     starts, everyone = np.cumsum(counts) - counts, np.arange(len(users))
-    scores = np.zeros((len(users), len(campaigns)), np.int64)
+    scores = np.zeros((len(users), len(candidates)), np.int64)
     for step in range(counts.max(initial=0)):
         going = np.flatnonzero(counts > step)
-        scores[going] += matrix[clicked[starts[going] + step]]
-    scores[np.repeat(everyone, counts), clicked] = -1
+        low, high = (bounds[rows[starts[going] + step] + side] for side in (0, 1))
+        cells = index_ranges(low, high)
+        scores[np.repeat(going, high - low), columns[cells]] += affinities[cells]
+    own = pc.index_in(clicked, candidates["campaignId"]).fill_null(-1).to_numpy()
+    scores[np.repeat(everyone, counts)[own >= 0], own[own >= 0]] = -1
 
-    for place in range(1, n + 1):
+    for _ in range(min(n, len(candidates))):
         best = scores.argmax(axis=1)
-        places = np.full(len(users), place, np.int32)
-        picks = {"userId": users["userId"], "place": places, "campaignId": campaigns.take(best)}
-        yield pa.record_batch(picks).filter(scores[everyone, best] >= 0)
+        picks = candidates.take(best).append_column("userId", users["userId"])
+        picks = picks.append_column("score", pa.array(scores[everyone, best]))
+        yield from picks.filter(scores[everyone, best] >= 0).to_batches()
         scores[everyone, best] = -1
 
 
-def _rank_by_joins(
-    histories: DataFrame, affinities: DataFrame, audiences: DataFrame, n: int
-) -> DataFrame:
-    """Give the same answer for any number of campaigns.
-
-    A candidate that scores nothing can only be chosen from among the largest campaigns: as many
-    of them as the user has clicked, plus `n`.
-    """
-    largest_first = [F.desc("audience"), "campaignId"]
-    pair = ["userId", "campaignId"]
-    clicked = histories.select("userId", F.explode("campaigns").alias("clicked"))
-    votes = clicked.join(affinities, "clicked").select(*pair, "affinity")
-
-    depth = F.size("campaigns") + n
-    largest = audiences.orderBy(*largest_first).limit(histories.agg(F.max(depth)).first()[0])
-    ranked = largest.withColumn("rank", F.row_number().over(Window.orderBy(*largest_first)))
-    ranks = histories.select("userId", F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
-    scores = (
-        votes.union(ranks.join(ranked, "rank").select(*pair, F.lit(0)))
-        .groupBy(pair)
-        .agg(F.sum("affinity").alias("score"))
-        .join(clicked.toDF(*pair), pair, "left_anti")
-        .join(audiences, "campaignId")
-    )
-    return top_per_group(scores, "userId", [F.desc("score"), *largest_first], n)
-
-
 def campaign_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 9, tzinfo=UTC)
 ) -> DataFrame:

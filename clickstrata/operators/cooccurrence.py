@@ -38,13 +38,13 @@ def _block_products(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         set_ends = np.repeat(np.cumsum(sizes), sizes)
         places_by_item = np.split(np.argsort(codes), np.cumsum(np.bincount(codes)))
         for name, places in zip(names, places_by_item):
-            counts = np.bincount(codes[_ranges(places, set_ends[places])])
+            counts = np.bincount(codes[index_ranges(places, set_ends[places])])
             partners = np.flatnonzero(counts)
             row = [pa.repeat(name, len(partners)), names.take(partners), counts[partners]]
             yield pa.record_batch(row, names=["a", "b", "shared"])
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def index_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The integers of all the ranges from `starts` up to `ends`, in one array."""
     lengths = ends - starts
     return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())

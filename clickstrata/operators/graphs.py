@@ -2,13 +2,19 @@
 
 Neighbours are always summed up by aggregation, never listed, so hubs are safe. Results are
 written to shared storage between iterations, so plans stay short and lost executors cost little.
+Each iteration frees what the one before it wrote.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstrata.operators.joins import join_per_key
-from clickstrata.sources.scratch import cached, materialize
+from clickstrata.sources.scratch import cached, discard, materialize
+
+# When peeling has gone on for so many rounds, it looks for chains that will fall as a whole.
+_ROUNDS_BETWEEN_CASCADES = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +23,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate (Kiveris et al., SoCC 2014) until every component
     is a star around its least node. The steps needed grow with the logarithm of a chain's length.
     """
+    return _members(_stars(links))
+
+
+def _members(stars: DataFrame) -> DataFrame:
+    centres = stars.select("parent", "parent").toDF("node", "parent").distinct()
+    return stars.union(centres).toDF("node", "component")
+
+
+def _stars(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
+    written = []
     while True:
         edges = materialize(_small_star(_large_star(edges)))
+        discard(*written)
+        written = [edges]
         if _are_stars(edges):
-            centres = edges.select("parent", "parent").toDF("node", "parent").distinct()
-            return edges.union(centres).toDF("node", "component")
+            return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -49,17 +66,45 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where((F.col("role") == 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
-    """The largest subset of the distinct two-column `edges` where each end has `min_degree`."""
-    edges = materialize(edges)
-    before, remaining = None, edges.count()
-    while remaining and remaining != before:
-        for side in edges.columns:
-            strong = edges.groupBy(side).count().where(F.col("count") >= min_degree)
-            edges = join_per_key(edges, strong, side, "left_semi").select(*edges.columns)
-        edges = materialize(edges)
-        before, remaining = remaining, edges.count()
-    return edges
+def core_degrees(links: DataFrame, min_degree: int) -> DataFrame:
+    """Each `node` and its `degree` in the largest subgraph where all have `min_degree`.
+
+    The distinct undirected `links` (a, b) are written once. A round drops the weak nodes and
+    lowers only their neighbours' degrees. A chain would lose just its ends in each round, so now
+    and then whole components of nodes that cannot spare a link are dropped with their weak member.
+    """
+    links = materialize(links)
+    ends = links.toDF("node", "neighbour").union(links.select("b", "a"))
+    degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
+    for number in count(1):
+        weak = degrees.where(F.col("degree") < min_degree).select("node")
+        if weak.isEmpty():
+            discard(links)
+            return degrees
+        staying = degrees.where(F.col("degree") >= min_degree)
+        spent = [degrees]
+        if number % _ROUNDS_BETWEEN_CASCADES == 0:
+            weak = _cascade(links, degrees.where(F.col("degree") <= min_degree), weak)
+            staying = staying.join(weak, "node", "left_anti")
+            spent.append(weak)
+        cut = ends.join(weak, "node", "left_semi")
+        lost = cut.groupBy("neighbour").count().toDF("node", "lost")
+        left = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
+        degrees = materialize(staying.join(lost, "node", "left").select("node", left))
+        discard(*spent)
+
+
+def _cascade(links: DataFrame, fragile: DataFrame, weak: DataFrame) -> DataFrame:
+    """The `weak` nodes and all that links among `fragile` nodes connect them to."""
+    for end in ("a", "b"):
+        links = links.join(fragile.withColumnRenamed("node", end), end, "left_semi")
+    stars = _stars(links)
+    components = _members(stars)
+    falling = components.join(weak, "node", "left_semi").select("component").distinct()
+    fallen = join_per_key(components, falling, "component", "left_semi").select("node")
+    result = materialize(fallen.union(weak))
+    discard(stars)
+    return result
 
 
 def spread_marks(
@@ -87,6 +132,7 @@ def spread_marks(
     lefts = _numbered(edges.groupBy(left).count().join(marks, left, "left").fillna(0), "leftId")
     rights = _numbered(edges.select(right).distinct(), "rightId")
     numbered = materialize(edges.join(lefts, left).join(rights, right).drop(left, right))
+    written = [edges]
 
     is_hub = F.col("count") > hub_degree
     has_hubs = not lefts.where(is_hub).isEmpty()
@@ -104,6 +150,8 @@ def spread_marks(
     with cached(other_edges):
         for _ in range(iterations):
             right_risks = materialize(sent.groupBy("rightId").agg(F.avg("risk").alias("risk")))
+            discard(*written)
+            written = [right_risks]
             from_hubs = join_per_key(hub_edges, left_risks(hub_edges, right_risks), "leftId")
             sent = (
                 other_edges.join(right_risks, "rightId")

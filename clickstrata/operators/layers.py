@@ -45,13 +45,16 @@ def to_messages(requests: DataFrame) -> DataFrame:
     """Turn rows from `read_requests` into keyless log messages, leaving out the refused ones.
 
     The sender's eventTime gives way to `received_at`, or to the current time if there is no such
-    column. Nothing is validated here: the log records what was said, and silver judges it.
+    column. The offset, for a log that assigns none, is the `request_id`, or null without one.
+    Nothing is validated here: the log records what was said, and silver judges it.
     """
     arrival = F.col("received_at") if "received_at" in requests.columns else F.current_timestamp()
+    number = F.col("request_id") if "request_id" in requests.columns else F.lit(None)
     stamped = F.col("click").withField("eventTime", iso_instant(arrival))
     return requests.where(F.col("click").isNotNull()).select(
         F.lit(None).cast("binary").alias("key"),
         encode_click(stamped).alias("value"),
+        number.cast("long").alias("offset"),
         arrival.alias("timestamp"),
     )
 

@@ -2,27 +2,48 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.times import MINUTE, floor_time
 from clickstrata.schemas import POSITION
 
 
-def repeat_clicks(clicks: DataFrame, within: timedelta = MINUTE) -> DataFrame:
-    """The clicks whose predecessor with the same user and ad is at most `within` earlier.
+def new_repeats(clicks: DataFrame, batch_time: Column, within: timedelta = MINUTE) -> DataFrame:
+    """The clicks that the latest batch has given a predecessor at most `within` earlier.
 
-    Clicks are ordered by clickTS, then by log position. In a bucket of length `within`, only the
-    first click can fail to be a repeat, so it is enough to compare each bucket with the one
-    before. A robot's clicks are never sorted in one task.
+    A user's clicks on an ad are ordered by clickTS, then by log position. They are grouped into
+    buckets of length `within`, each with the times of the bucket before, so that in a stream a
+    batch touches only the buckets near its own clicks. Only a bucket's first click can be fresh.
     """
-    buckets = clicks.groupBy("userId", "adId", floor_time("clickTS", within).alias("bucket")).agg(
-        F.min(F.struct("clickTS", *POSITION)).alias("first"), F.max("clickTS").alias("last")
+    bucket = floor_time("clickTS", within)
+    is_own = F.col("bucket") == bucket
+    click = F.struct("clickTS", *POSITION, "batchTime", "eventId")
+    buckets = (
+        clicks.withColumn("batchTime", batch_time)
+        .withColumn("bucket", F.explode(F.array(bucket, bucket + within)))
+        .groupBy("userId", "adId", "bucket")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_own, click))).alias("own"),
+            F.collect_set(F.when(~is_own, F.struct("clickTS", "batchTime"))).alias("before"),
+            F.max("batchTime").alias("now"),
+        )
     )
-    previous = F.lag("last").over(Window.partitionBy("userId", "adId").orderBy("bucket"))
-    fresh = (
-        buckets.withColumn("follows", F.col("first.clickTS") <= previous + within)
-        .where(F.col("follows").isNull() | ~F.col("follows"))
-        .select("first.*")
-    )
-    return clicks.join(fresh, list(POSITION), "left_anti")
+
+    def is_old(click: Column) -> Column:
+        return click["batchTime"] < F.col("now")
+
+    def is_fresh(first: Column, previous: str) -> Column:
+        follows = F.coalesce(F.col("click.clickTS") <= F.col(previous) + within, F.lit(False))
+        return (F.col("place") == first) & ~follows
+
+    placed = buckets.withColumns(
+        {
+            "previous": F.array_max("before.clickTS"),
+            "previousOld": F.array_max(F.filter("before", is_old)["clickTS"]),
+            "firstOld": F.array_position(F.transform("own", is_old), True) - 1,
+        }
+    ).select("*", F.posexplode("own").alias("place", "click"))
+    was_flagged = is_old(F.col("click")) & ~is_fresh(F.col("firstOld"), "previousOld")
+    flagged = placed.where(~is_fresh(F.lit(0), "previous") & ~was_flagged)
+    return flagged.select("userId", "adId", "click.*").drop("batchTime")

@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from clickstrata.functions.times import utc_date
 from clickstrata.operators.layers import (
@@ -16,24 +15,22 @@ from clickstrata.operators.layers import (
     to_bronze,
     to_gold,
 )
-from clickstrata.schemas import GOLD, schema_of
+from clickstrata.schemas import GOLD
 from clickstrata.sources.datasets import open_log, read_history
+from clickstrata.sources.folded import FoldedTable
 from clickstrata.sources.history import Version
 from clickstrata.sources.lake import Lake
-from clickstrata.sources.layout import Layout
-from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Table
+from clickstrata.sources.scratch import discard, materialize
 
 
-def merged_gold(lake: Lake) -> Table:
-    """Gold for daily loads, by month: a day's late clicks reach many dates but few months."""
-    layout = Layout(schema_of(GOLD, windowMonth=DateType()), "windowMonth")
-    return lake.table("merged_gold", layout)
+def merged_gold(lake: Lake) -> FoldedTable:
+    """Gold for daily loads, whose late clicks change a few windows on each of many dates."""
+    return lake.folded_table("merged_gold", GOLD, add_up_gold)
 
 
 def seed_gold(clicks: DataFrame, lake: Lake) -> Version:
     """Start `merged_gold` with the totals of the `clicks` that predate the daily loads."""
-    return merged_gold(lake).publish(_with_month(to_gold(clicks)), "seed")
+    return merged_gold(lake).upsert(to_gold(clicks), "seed")
 
 
 def merge_daily_loads(bronze: DataFrame, lake: Lake) -> list[Version]:
@@ -47,16 +44,17 @@ def merge_daily_loads(bronze: DataFrame, lake: Lake) -> list[Version]:
     messages = parse_clicks(bronze, ["kafka_timestamp"], ESSENTIAL_FIELDS).withColumns(
         {"arrival": utc_date("kafka_timestamp"), "valid": is_valid()}
     )
-    totals = materialize(_with_month(to_gold(messages, by=["arrival", "valid"])), by="arrival")
-    touched = F.collect_set(F.when(F.col("valid"), F.col("windowMonth").cast("string")))
+    totals = materialize(to_gold(messages, by=["arrival", "valid"]), by="arrival")
     versions = []
-    for arrival, months in sorted(totals.groupBy("arrival").agg(touched).collect()):
+    for (arrival,) in sorted(totals.select("arrival").distinct().collect()):
         load = totals.where(F.col("valid") & (F.col("arrival") == arrival))
-        versions.append(gold.merge(load, add_up_gold, str(arrival), months))
+        versions.append(gold.upsert(load.select(*GOLD.names), str(arrival)))
+    discard(totals)
+    gold.fold_if_due()
     return versions
 
 
-def campaign_totals_by_version(gold: Table, versions: Sequence[Version]) -> DataFrame:
+def campaign_totals_by_version(gold: FoldedTable, versions: Sequence[Version]) -> DataFrame:
     """Each campaign's totals in each of the stored daily `versions` of `gold`."""
 
     def dated(rows: DataFrame, label: str | None) -> DataFrame:
@@ -74,16 +72,12 @@ def campaign_totals_by_version(gold: Table, versions: Sequence[Version]) -> Data
     )
 
 
-def _with_month(gold: DataFrame) -> DataFrame:
-    return gold.withColumn("windowMonth", F.trunc(utc_date("windowStart"), "month"))
-
-
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the stored clicks once, then merge the log into it day by day."""
     lake = Lake.scratch(spark)
     seed_gold(read_history(spark, data_dir), lake)
     merge_daily_loads(to_bronze(open_log(spark, data_dir).read()), lake)
-    return merged_gold(lake).read().drop("windowMonth")
+    return merged_gold(lake).read()
 
 
 def gold_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,43 @@
 """Forgetting users: removing their clicks from the files of silver and bronze."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.payloads import parse_payload
 from clickstrata.functions.times import utc_date
+from clickstrata.plans.retired import retire_events
 from clickstrata.sources.datasets import lake_with_history, read_table
-from clickstrata.sources.folders import Folder
-from clickstrata.sources.history import CURRENT_ONLY
+from clickstrata.sources.history import CURRENT_ONLY, DeletionIncomplete
 from clickstrata.sources.lake import Lake
+from clickstrata.sources.plain import PlainFolder
 from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Table
 
 
-class Erasure(NamedTuple):
-    """erasedRows and keptRows per layer and day, and the folders that still have to be deleted."""
-
-    report: DataFrame
-    undeleted: list[str]
-
-
-def erase_users(requests: DataFrame, lake: Lake) -> Erasure:
+def erase_users(requests: DataFrame, lake: Lake) -> DataFrame:
     """Erase every userId in `requests` from silver and bronze. Stop their streams first.
 
     Only the silver dates that hold such a user are rewritten; bronze has no partitions and is
-    rewritten whole, if it holds one. Superseded folders that this run wrote are deleted at once.
-    Those of earlier runs are returned, and the erasure is not complete until they are gone too.
+    rewritten whole, if it holds one. Returns erasedRows and keptRows per layer and day.
+
+    The superseded files are deleted if this run wrote them. If an earlier run did, this raises
+    `DeletionIncomplete` with their folders, and does so again on every call until they are gone.
     """
     users = materialize(requests.select("userId").dropna().distinct())
-    report = _erase_from_silver(lake.silver, users).union(_erase_from_bronze(lake.bronze, users))
-    undeleted = [
-        leftover.folder
-        for layer in (lake.silver, lake.bronze)
-        for leftover in layer.history.clean_up(CURRENT_ONLY)
-        if not leftover.removed
-    ]
-    return Erasure(report, undeleted)
+    with lake.silver.rewriting(), lake.bronze.rewriting():
+        report = _erase_from_silver(lake.silver, users)
+        report = report.union(_erase_from_bronze(lake.bronze, users))
+    histories = lake.silver.history, lake.bronze.history
+    if remaining := [folder for history in histories for folder in history.clean_up(CURRENT_ONLY)]:
+        raise DeletionIncomplete(remaining)
+    return report
 
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the clicks of users who asked to be forgotten, and report what was removed."""
     lake = lake_with_history(spark, data_dir)
     lake.bronze.append(read_table(spark, data_dir, "bronze_archive"))
-    return erase_users(read_table(spark, data_dir, "erasure_requests"), lake).report
+    return erase_users(read_table(spark, data_dir, "erasure_requests"), lake)
 
 
 def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
@@ -52,12 +45,13 @@ def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
     stored = silver.read()
     erased = _daily_rows_of(users, stored, day)
     if dates := silver.layout.partitions_of(erased.withColumnRenamed("day", "clickDate")):
-        kept = stored.where(silver.layout.within(dates)).join(users, "userId", "left_anti")
-        silver.publish(kept, "erasure", dates)
+        affected = stored.where(silver.layout.within(dates))
+        retire_events(affected.join(users, "userId", "left_semi"), silver)
+        silver.publish(affected.join(users, "userId", "left_anti"), "erasure", dates)
     return _report("silver", erased, _daily_rows(silver.read(), day))
 
 
-def _erase_from_bronze(bronze: Folder, users: DataFrame) -> DataFrame:
+def _erase_from_bronze(bronze: PlainFolder, users: DataFrame) -> DataFrame:
     day = utc_date("kafka_timestamp")
     stored = bronze.read().select("*", F.inline(F.array(parse_payload("raw_json", ["userId"]))))
     erased = _daily_rows_of(users, stored, day)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from clickstrata.operators.layers import gold_measures, window_end, window_start
+from clickstrata.plans.retired import retire_events
 from clickstrata.schemas import GOLD, schema_of
-from clickstrata.sources.history import CURRENT_ONLY
+from clickstrata.sources.history import CURRENT_ONLY, DeletionIncomplete
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.tables import Table
@@ -24,21 +25,28 @@ def expire_silver(lake: Lake, before: date) -> None:
 
     Totals are saved in one write with the names of the files that they came from. So a run that
     died before the drop is not counted twice, and clicks that reach an expired date later are
-    added to it.
+    added to it. Files that an earlier run wrote cannot be deleted; as long as there are any, this
+    raises `DeletionIncomplete` with their folders.
     """
     silver = lake.silver
-    dates = silver.layout.partitions_of(silver.file_counts().where(F.col("clickDate") < before))
-    if not dates:
-        return
-    saved = _saved_totals(lake)
+    with silver.rewriting():
+        expiring = silver.file_counts().where(F.col("clickDate") < before)
+        if dates := silver.layout.partitions_of(expiring):
+            _save_totals(lake, dates)
+            retire_events(silver.read().where(silver.layout.within(dates)), silver)
+            silver.drop_partitions(dates, "expiry")
+    if remaining := silver.history.clean_up(CURRENT_ONLY):
+        raise DeletionIncomplete(remaining)
+
+
+def _save_totals(lake: Lake, dates: list[str]) -> None:
+    silver, saved = lake.silver, _saved_totals(lake)
     expiring = unexpired_clicks(lake).where(silver.layout.within(dates)).select("*", window_start())
     per_window, per_file = ["clickDate", "campaignId", "windowStart"], ["clickDate", "sourceFile"]
     totals = expiring.groupingSets([per_window, per_file], *per_window, "sourceFile")
     added = totals.agg(*gold_measures()).select("*", window_end())
     earlier = saved.read().where(saved.layout.within(dates))
     saved.publish(earlier.unionByName(added), "expiry", dates)
-    silver.drop_partitions(dates, "expiry")
-    silver.history.clean_up(CURRENT_ONLY)
 
 
 def unexpired_clicks(lake: Lake) -> DataFrame:

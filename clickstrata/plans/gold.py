@@ -24,10 +24,10 @@ from clickstrata.sources.datasets import (
     read_history,
     read_posted,
 )
-from clickstrata.sources.folders import Folder
 from clickstrata.sources.history import CURRENT_ONLY
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
 from clickstrata.sources.layout import Layout
+from clickstrata.sources.plain import PlainFolder
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_layers, start_silver
 
@@ -47,7 +47,14 @@ def rebuild_gold(lake: Lake, clicks: DataFrame | None = None) -> None:
     lake.gold.publish(totals)
 
 
-def rebuild_gold_folder(silver_path: str, gold: Folder) -> None:
+def gold_with_expired_clicks(lake: Lake) -> DataFrame:
+    """The gold table with each window's `expiredClicks`, those that silver no longer holds."""
+    window = CAMPAIGN_WINDOW.names
+    expired = expired_totals(lake).groupBy(window).agg(F.sum("clickCount").alias("expiredClicks"))
+    return lake.gold.read().join(expired, window, "left").fillna(0, "expiredClicks")
+
+
+def rebuild_gold_folder(silver_path: str, gold: PlainFolder) -> None:
     """Overwrite the `gold` folder with the totals of a silver folder, using no catalog."""
     gold.publish(to_gold(gold.spark.read.schema(SILVER).parquet(silver_path)))
     gold.history.clean_up(CURRENT_ONLY)
@@ -92,10 +99,10 @@ def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver as a date-partitioned folder and rebuild a gold folder from it."""
     lake = Lake.scratch(spark)
-    silver_path, gold = lake.path("silver_folder"), lake.folder("gold_folder", Layout(GOLD))
+    silver_path, gold = lake.path("silver_folder"), lake.plain_folder("gold_folder", Layout(GOLD))
     SILVER_LAYOUT.writer(read_history(spark, data_dir), rebalance=False).save(silver_path)
     rebuild_gold_folder(silver_path, gold)
-    return gold.read()
+    return spark.read.parquet(gold.path)
 
 
 def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +145,4 @@ def silver_retention(
     lake = lake_with_history(spark, data_dir)
     expire_silver(lake, keep_from)
     rebuild_gold(lake)
-    window = CAMPAIGN_WINDOW.names
-    expired = expired_totals(lake).groupBy(window).agg(F.sum("clickCount").alias("expiredClicks"))
-    return lake.gold.read().join(expired, window, "left").fillna(0, "expiredClicks")
+    return gold_with_expired_clicks(lake)

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.times import iso_instant
-from clickstrata.plans.silver import replay_bronze
+from clickstrata.operators.layers import to_silver
+from clickstrata.operators.picks import first_per_key
+from clickstrata.plans.silver import add_missing_events
+from clickstrata.schemas import POSITION, payload_fields
 from clickstrata.sources.batches import AVAILABLE_NOW
 from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import Lake
@@ -13,9 +16,6 @@ from clickstrata.streaming.screening import quarantine, start_silver_with_quaran
 _REWRITES = {
     # A single flat object, wrapped in an array.
     r"^\s*\[\s*(\{[^{}]*\})\s*\]\s*$": "$1",
-    # A required id whose key is in the wrong case.
-    r'(?i)"eventId"\s*:': '"eventId":',
-    r'(?i)"campaignId"\s*:': '"campaignId":',
     # A decimal comma. With three digits after it, it might separate thousands instead.
     r'"cost"\s*:\s*"(-?\d+),(\d{1,2})"': '"cost":"$1.$2"',
 }
@@ -29,6 +29,11 @@ def mend_payload(text: Column) -> Column:
     """
     for pattern, replacement in _REWRITES.items():
         text = F.regexp_replace(text, pattern, replacement)
+    # A key in the wrong case stands for a required id only if it is the one such key.
+    for key in ("eventId", "campaignId"):
+        any_case = F.lit(rf'(?i)"{key}"\s*:')
+        recased = F.regexp_replace(text, any_case, F.lit(f'"{key}":'))
+        text = F.when(F.regexp_count(text, any_case) == 1, recased).otherwise(text)
     instant = F.timestamp_millis(F.regexp_extract(text, _EPOCH_MILLISECONDS, 1).try_cast("long"))
     field = F.format_string('"eventTime":"%s"', iso_instant(instant))
     return F.regexp_replace(text, F.lit(_EPOCH_MILLISECONDS), field)
@@ -37,11 +42,13 @@ def mend_payload(text: Column) -> Column:
 def repair_quarantine(lake: Lake) -> DataFrame:
     """Add the quarantined clicks that are valid once mended to silver, and return them.
 
-    An event that silver has already is skipped, so neither a resend nor a rerun counts twice.
-    The quarantine keeps the messages as they came.
+    An event that silver knows is skipped, and of several copies the first in the log is taken,
+    so neither a resend nor a rerun counts twice. The quarantine keeps the messages as they came.
     """
     mended = quarantine(lake).read().withColumn("raw_json", mend_payload(F.col("raw_json")))
-    return replay_bronze(mended, lake.silver)
+    clicks = to_silver(mended, POSITION, payload_fields(lake.silver.layout.schema))
+    firsts = first_per_key(clicks, "eventId", POSITION).drop(*POSITION, "copies")
+    return add_missing_events(firsts, lake.silver)
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,28 +7,41 @@ from pyspark.sql.types import LongType
 from clickstrata.operators.joins import join_per_key
 from clickstrata.operators.layers import is_valid, to_silver, with_types
 from clickstrata.operators.picks import last_per_key, original_clicks
+from clickstrata.plans.retired import known_events, retire_events
 from clickstrata.schemas import POSITION, SILVER, payload_fields, schema_of
 from clickstrata.sources.batches import AVAILABLE_NOW
 from clickstrata.sources.datasets import lake_with_history, open_log, read_history, read_table
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import discard, materialize
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_silver
 
 _DEDUPLICATED_LAYOUT = Layout(schema_of(SILVER, copies=LongType()), "clickDate")
 
+# What is reported of a click that a correction takes out or puts in.
+_CHANGE = ("eventId", "campaignId", "clickTS", "clickDate", "revenue")
+
 
 def replay_bronze(bronze: DataFrame, silver: Table) -> DataFrame:
-    """Add the valid clicks of `bronze` whose eventId `silver` lacks, and return them.
+    """Add the valid clicks of `bronze` whose eventId `silver` never had, and return them.
 
-    A message that was archived twice counts once. A second replay adds nothing.
+    A message that was archived twice counts once. A second replay adds nothing, and neither do
+    clicks that were deleted, erased or expired come back.
     """
     fields = payload_fields(silver.layout.schema)
-    clicks = materialize(to_silver(bronze, POSITION, fields).distinct().drop(*POSITION))
-    stored, replayed = (rows.select("eventId").distinct() for rows in (silver.read(), clicks))
-    known = stored.join(replayed, "eventId", "left_semi")
+    return add_missing_events(
+        to_silver(bronze, POSITION, fields).distinct().drop(*POSITION), silver
+    )
+
+
+def add_missing_events(clicks: DataFrame, silver: Table) -> DataFrame:
+    """Add the `clicks` whose eventId `silver` never had, and return them."""
+    clicks = materialize(clicks)
+    offered = clicks.select("eventId").distinct()
+    known = join_per_key(known_events(silver), offered, "eventId", "left_semi").distinct()
     missing = materialize(join_per_key(clicks, known, "eventId", "left_anti"))
+    discard(clicks)
     silver.append(missing)
     return missing
 
@@ -49,16 +62,25 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     return last_per_key(usable, "eventId", ["issued_at", "correction_id"])
 
 
-def apply_corrections(corrections: DataFrame, silver: Table) -> None:
-    """Update, insert and delete clicks by eventId, rewriting only the dates that change."""
+def apply_corrections(corrections: DataFrame, silver: Table) -> DataFrame:
+    """Update, insert and delete clicks by eventId, rewriting only the dates that change.
+
+    Returns the clicks that were taken out, with `sign` -1, and those put in, with `sign` 1.
+    """
     final = materialize(final_corrections(corrections))
-    upserts = final.where(F.col("change_type") == "upsert").select(*SILVER.names)
-    stored = silver.read()
-    corrected = stored.select("eventId", "clickDate").distinct().join(final, "eventId", "left_semi")
-    changed = corrected.select("clickDate").union(upserts.select("clickDate"))
-    dates = silver.layout.partitions_of(changed)
-    kept = stored.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")
-    silver.publish(kept.unionByName(upserts, allowMissingColumns=True), "corrections", dates)
+    is_upsert = F.col("change_type") == "upsert"
+    upserts = final.where(is_upsert).select(*SILVER.names)
+    with silver.rewriting():
+        stored = silver.read()
+        removed = stored.join(final, "eventId", "left_semi").select(
+            *_CHANGE, F.lit(-1).alias("sign")
+        )
+        changes = materialize(removed.union(upserts.select(*_CHANGE, F.lit(1))))
+        dates = silver.layout.partitions_of(changes)
+        kept = stored.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")
+        retire_events(final.where(~is_upsert), silver)
+        silver.publish(kept.unionByName(upserts, allowMissingColumns=True), "corrections", dates)
+    return changes
 
 
 def bronze_replay_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 WITH steps AS (
     SELECT
+        (topic, partition, "offset") AS position,
         regexp_replace(raw_json, '^\s*\[\s*(\{[^{}]*\})\s*\]\s*$', '\1') AS unwrapped,
-        regexp_replace(unwrapped, '"eventId"\s*:', '"eventId":', 'gi') AS withEvent,
-        regexp_replace(withEvent, '"campaignId"\s*:', '"campaignId":', 'gi') AS withCampaign,
+        if(len(regexp_extract_all(unwrapped, '(?i)"eventId"\s*:')) = 1,
+           regexp_replace(unwrapped, '(?i)"eventId"\s*:', '"eventId":'), unwrapped) AS withEvent,
+        if(len(regexp_extract_all(withEvent, '(?i)"campaignId"\s*:')) = 1,
+           regexp_replace(withEvent, '(?i)"campaignId"\s*:', '"campaignId":'), withEvent)
+            AS withCampaign,
         regexp_replace(withCampaign, '"cost"\s*:\s*"(-?\d+),(\d{1,2})"', '"cost":"\1.\2"', 'g')
             AS withCost,
         '"eventTime"\s*:\s*"(\d{13})"' AS epochTime,
@@ -14,7 +18,8 @@ SELECT
     eventId, userId, adId, campaignId, country, device, eventTime, cost,
     clickTS, clickDate, revenue
 FROM (
-    SELECT coalesce(regexp_replace(withCost, epochTime, isoTime, 'g'), withCost) AS raw_json
+    SELECT position, coalesce(regexp_replace(withCost, epochTime, isoTime, 'g'), withCost) AS raw_json
     FROM steps
 ), LATERAL {{parsed_payload}}
 WHERE valid AND eventId NOT IN (SELECT eventId FROM {{silver_job}})
+QUALIFY row_number() OVER (PARTITION BY eventId ORDER BY position) = 1

@@ -1,13 +1,13 @@
 """Keeping a lake's files in shape: compaction and cleanup. Neither changes any row."""
 
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.sources.datasets import read_history
-from clickstrata.sources.history import DEFAULT_RETENTION, Retention
+from clickstrata.sources.history import DEFAULT_RETENTION, DeletionIncomplete, Retention
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Table
@@ -17,9 +17,8 @@ TARGET_FILE_BYTES = 128 << 20
 # Repeated rows compress to almost nothing, so bytes alone would not limit the work of a task.
 TARGET_FILE_ROWS = 5_000_000
 
-_CLEANUP_REPORT = (
-    "tableName string, folder string, reason string, files long, bytes long, removed boolean"
-)
+# Where an interrupted Spark write keeps its files, which a listing would skip as hidden.
+_UNFINISHED = ("_temporary/*", "_temporary/*/_temporary/*")
 
 
 def compact(
@@ -27,17 +26,18 @@ def compact(
 ) -> DataFrame:
     """Rewrite the partitions that have at least twice the files that their size calls for.
 
-    Returns filesBefore and filesAfter for every partition.
+    Returns filesBefore and filesAfter for every partition. If rows are appended meanwhile, this
+    raises `ConcurrentWrite` and changes nothing.
     """
     column = table.layout.partition_column
-    sizes = table.file_counts().join(table.read().groupBy(column).count(), column)
-    needed = F.ceil(F.greatest(F.col("bytes") / target_bytes, F.col("count") / target_rows))
-    before = materialize(sizes.withColumn("needed", needed))
-    fragmented = before.where(F.col("files") >= 2 * F.col("needed"))
-    if files_needed := dict(fragmented.select(F.col(column).cast("string"), "needed").collect()):
-        rows = table.read().where(table.layout.within(files_needed))
-        dealt = _deal(rows, column, files_needed)
-        table.publish(dealt, "compaction", files_needed, rebalance=False)
+    with table.rewriting():
+        sizes = table.file_counts().join(table.read().groupBy(column).count(), column)
+        needed = F.ceil(F.greatest(F.col("bytes") / target_bytes, F.col("count") / target_rows))
+        before = materialize(sizes.withColumn("needed", needed))
+        fragmented = before.where(F.col("files") >= 2 * F.col("needed"))
+        if files := dict(fragmented.select(F.col(column).cast("string"), "needed").collect()):
+            rows = table.read().where(table.layout.within(files))
+            table.publish(_deal(rows, column, files), "compaction", files, rebalance=False)
     after = table.file_counts().select(column, F.col("files").alias("filesAfter"))
     return before.select(column, F.col("files").alias("filesBefore")).join(after, column)
 
@@ -58,18 +58,44 @@ def _deal(rows: DataFrame, column: str, files: dict[str, int]) -> DataFrame:
     )
 
 
+def find_leftovers(lake: Lake, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
+    """The folders of superseded versions and failed writes, with their `files` and `bytes`.
+
+    Spark lists and sizes the files, without opening any. The log, checkpoints and batches on
+    their way into a table are never among them.
+    """
+    found, roots = [], []
+    for name, history in lake.histories().items():
+        for folder, reason in history.leftovers(retention):
+            found.append((name, folder, reason))
+            unfinished = (history.storage.matching(f"{folder}/{inner}") for inner in _UNFINISHED)
+            roots += chain([folder], *unfinished)
+    folders = lake.spark.createDataFrame(found, "tableName string, folder string, reason string")
+    files = lake.spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
+    depths = F.sequence(F.lit(1), F.regexp_count("path", F.lit("/")))
+    ancestors = F.transform(
+        depths, lambda n: F.array_join(F.slice(F.split("path", "/"), 1, n), "/")
+    )
+    sizes = (
+        files.select(F.explode(ancestors).alias("folder"), "length")
+        .groupBy("folder")
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    )
+    in_lake = F.substring("folder", len(lake.root) + 2, F.length("folder")).alias("folder")
+    report = folders.join(sizes, "folder", "left").fillna(0)
+    return materialize(report.select("tableName", in_lake, "reason", "files", "bytes"))
+
+
 def clean_up_lake(lake: Lake, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
-    """Clear superseded versions and failed writes out of the lake's tables.
+    """Remove what `find_leftovers` reports, and return that report.
 
-    Returns one row per leftover folder. Those that another run wrote are listed, not removed.
-    The log, checkpoints and batches on their way into a table are never touched.
+    Folders that an earlier run wrote are not removed, and make this raise `DeletionIncomplete`.
     """
-    leftovers = [
-        (name, *leftover._replace(folder=leftover.folder.removeprefix(f"{lake.root}/")))
-        for name, history in lake.histories().items()
-        for leftover in history.clean_up(retention)
-    ]
-    return lake.spark.createDataFrame(leftovers, _CLEANUP_REPORT)
+    report = find_leftovers(lake, retention)
+    histories = lake.histories().values()
+    if remaining := [folder for history in histories for folder in history.clean_up(retention)]:
+        raise DeletionIncomplete(remaining)
+    return report.withColumn("removed", F.lit(True))
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:

@@ -43,22 +43,25 @@ def roll_up(gold: DataFrame) -> DataFrame:
 def break_down(clicks: DataFrame) -> DataFrame:
     """Clicks, users and revenue by campaign, country and device; null stands for all of them.
 
-    A plain cube would shuffle every user once for each of the eight subtotals. Here a user's
-    combinations, which are few however often they click, are brought together and fanned out there.
+    Clicks and revenue are cubed without the user. Users are counted apart, keyed by subtotal and
+    user together, so neither null nor a shared id gathers its many combinations in one task.
     """
     dimensions = ["campaignId", "country", "device"]
     choices = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in dimensions]
-    subtotals = F.array([F.struct(*values) for values in product(*choices)])
-    count, revenue = (F.sum(name).alias(name) for name in ("clickCount", "finiteRevenue"))
-    return (
-        _totals_per(clicks, tidy_country(), tidy_device(), "userId")
-        .repartition("userId")
-        .select("userId", "clickCount", "finiteRevenue", F.inline(subtotals))
-        .groupBy("userId", *dimensions)
-        .agg(count, revenue)
-        .groupBy(dimensions)
-        .agg(count, F.count("userId").alias("userCount"), revenue)
+    subtotals = F.inline(F.array([F.struct(*values) for values in product(*choices)]))
+    totals = _totals_per(clicks, tidy_country(), tidy_device()).select(
+        subtotals, "clickCount", F.lit(0).alias("userCount"), "finiteRevenue"
+    )
+    users = (
+        clicks.select("campaignId", tidy_country(), tidy_device(), "userId")
+        .dropna(subset="userId")
+        .distinct()
+        .select(subtotals, "userId")
+        .distinct()
+        .select(*dimensions, F.lit(0), F.lit(1), F.lit(0.0))
     )
+    sums = (F.sum(name).alias(name) for name in ("clickCount", "userCount", "finiteRevenue"))
+    return totals.union(users).groupBy(dimensions).agg(*sums)
 
 
 def hourly_series(clicks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.times import MINUTE, floor_time, micros
-from clickstrata.operators.graphs import bipartite_core, spread_marks
+from clickstrata.operators.graphs import core_degrees, spread_marks
 from clickstrata.operators.joins import join_per_key
 from clickstrata.operators.overlaps import similar_pairs
 from clickstrata.operators.rings import overlap_rings
@@ -93,9 +93,12 @@ def find_repeat_core(clicks: DataFrame, min_ties: int = 3) -> DataFrame:
         .where("tied")
         .drop("tied")
     )
-    core = bipartite_core(ties, min_ties)
-    users, ads = (core.groupBy(side).agg(F.count("*").alias("coreTies")) for side in core.columns)
-    return _users_and_ads(users, ads)
+    nodes = (
+        F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}Id").alias("nodeId"))
+        for kind in ("user", "ad")
+    )
+    core = core_degrees(ties.select(*nodes).toDF("a", "b"), min_ties)
+    return core.select("node.*", F.col("degree").alias("coreTies"))
 
 
 def find_similar_ads(

@@ -1,27 +1,31 @@
-"""Session settings that the jobs rely on."""
+"""Session settings: the one that results depend on, and those that large data calls for."""
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Dates, hours and click times without a zone all mean UTC, on every host.
-    "spark.sql.session.timeZone": "UTC",
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+RECOMMENDED_SETTINGS = {
     # Unlike the INT96 default, this has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A join on a hot user, ad or event id is split even when that costs another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Stream state that outgrows the heap, of which each batch saves only what it changed.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a running session. Every source calls this when it opens."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Make dates, hours and times without a zone mean UTC. Every source calls this on opening."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
 def open_session(app_name: str = "clickstrata") -> SparkSession:
-    """Get or create a configured session; master and sizing are left to `spark-submit`."""
+    """The running session, or a new one with the settings above; `spark-submit` sizes it."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = builder.config(map=RECOMMENDED_SETTINGS | LARGE_STATE_SETTINGS)
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from contextlib import nullcontext
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickstrata.sources.scratch import cached
@@ -43,8 +43,25 @@ def start_batches(
     """Start a stream that gives each batch to `handle`; `cache` it if that reads it twice."""
 
     def process(rows: DataFrame, number: int) -> None:
-        stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows) if cache else nullcontext():
-            handle(rows, Batch(stream, number))
+            handle(rows, Batch(current_stream(rows.sparkSession), number))
 
     return writer.foreachBatch(process).start()
+
+
+def start_updates(
+    writer: DataStreamWriter, handle: Callable[[DataFrame, Batch], None]
+) -> StreamingQuery:
+    """Start a stream that aggregates, and give the groups that each batch changed to `handle`."""
+
+    def process(changed: DataFrame, batch: Batch) -> None:
+        # Spark saves the state only if every row is read, also of a batch that is stored already.
+        changed.count()
+        handle(changed, batch)
+
+    return start_batches(writer.outputMode("update"), process, cache=True)
+
+
+def current_stream(spark: SparkSession) -> str | None:
+    """The id of the stream whose batch this thread is handling, if any."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

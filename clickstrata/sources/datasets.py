@@ -7,7 +7,6 @@ from clickstrata.session import configure
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import FileLog
-from clickstrata.sources.splits import spread_if_small
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -27,8 +26,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_posted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the posted click requests."""
-    requests = read_table(spark, data_dir, "click_requests")
-    return spread_if_small(requests, table_path(data_dir, "click_requests"), "request_id")
+    return read_table(spark, data_dir, "click_requests")
 
 
 def open_log(spark: SparkSession, data_dir: str) -> FileLog:

@@ -6,27 +6,23 @@ keeps the files it started with. Each folder has one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Iterable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickstrata.sources.batches import Batch, start_batches
-from clickstrata.sources.history import History, Version
+from clickstrata.sources.history import UNPARTITIONED, History, Version
 from clickstrata.sources.layout import Layout
+from clickstrata.sources.stores import SINK_LOG, Store
 
 
-class Folder:
+class Folder(Store):
     """Rows with the given `layout`, stored in the version folders of `history`."""
 
     def __init__(self, spark: SparkSession, history: History, layout: Layout):
-        self.spark = spark
-        self.history = history
-        self.layout = layout
-        self._storage = history.storage
-        self._storage.ensure_folder(history.empty_folder)
+        super().__init__(spark, history, layout)
         self._latest: Version | None = None
+        self._sink: str | None = None
         # Where each partition's files are now, by folder name; None once it has been emptied.
         self._locations: dict[str, str | None] = {}
 
@@ -41,12 +37,18 @@ class Folder:
 
     def read(self) -> DataFrame:
         """The current rows."""
+        self._finish_moves()
         return self._read(self._live().values())
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows as `version` published them, with whatever was appended to those files."""
         return self._read(self.history.snapshot(version))
 
+    def partition_bytes(self) -> dict[str, int]:
+        """The size of each of a few partitions."""
+        live = self._live()
+        return dict(zip(self.layout.partitions_named(live), map(self._storage.size, live.values())))
+
     def file_counts(self) -> DataFrame:
         """Each partition's number of `files` and `bytes`, from a listing that opens no file."""
         column = self.layout.schema[self.layout.partition_column]
@@ -68,13 +70,15 @@ class Folder:
 
         `rows` may be computed from this folder. Other partitions are not written.
         """
-        version = self.history.begin(label)
-        self.layout.writer(rows, rebalance).mode("append").save(version.folder)
-        return self._complete(version, self.partitions() if partitions is None else partitions)
+        with self.rewriting():
+            version = self.history.begin(label)
+            self.layout.writer(rows, rebalance).mode("append").save(version.folder)
+            return self._complete(version, self.partitions() if partitions is None else partitions)
 
     def drop_partitions(self, partitions: Collection[str], label: str = "") -> Version:
         """Publish a version without `partitions`."""
-        return self._complete(self.history.begin(label), partitions)
+        with self.rewriting():
+            return self._complete(self.history.begin(label), partitions)
 
     def merge(
         self,
@@ -88,84 +92,83 @@ class Folder:
         `combine` gets the changes together with the stored rows of `partitions`, which must
         include all that the changes fall in, and returns the new content of those partitions.
         """
-        live = self._live()
         if merged := self.history.find(label):
             return merged
-        names = map(self.layout.subfolder, partitions)
-        stored = self._read(live[name] for name in names if name in live)
-        rows = stored.union(changes.select(*self.layout.schema.names))
-        return self.publish(combine(rows), label, partitions)
+        with self.rewriting():
+            live, names = self._live(), map(self.layout.subfolder, partitions)
+            stored = self._read(live[name] for name in names if name in live)
+            rows = stored.union(changes.select(*self.layout.schema.names))
+            return self.publish(combine(rows), label, partitions)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add `rows`."""
-        if self.latest() is None:
+        """Add all of `rows`, or none of them if this raises an error."""
+        if self._is_unwritten():
             self.publish(rows, rebalance=rebalance)
-            return
-        # This version is never completed, so cleanup will find it if the run dies here.
-        staging = self.history.begin("append").folder
-        try:
-            self._append_through(staging, rows, rebalance)
-        finally:
-            self._storage.remove(staging)
-
-    def append_batch(self, rows: DataFrame, batch: Batch) -> None:
-        """Add a micro-batch exactly once. Its staging folder is kept until the next batch."""
-        self._append_through(self.history.staging_folder(batch.label), rows, rebalance=True)
-        previous = self.history.staging_folder(Batch(batch.stream, batch.number - 1).label)
-        if self._storage.created(previous):
-            self._storage.remove(previous)
-
-    def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start `writer`'s stream with this as its sink."""
-        self.appendable()
-        return start_batches(writer, self.append_batch)
-
-    def appendable(self) -> Version:
-        """The version that new files are added to, begun empty if there is none."""
-        return self.latest() or self._complete(self.history.begin(), [])
-
-    def _append_through(self, staging: str, rows: DataFrame, rebalance: bool) -> None:
-        """Write `rows` whole under `staging`, then move the files in.
-
-        Called again after a crash, this finds the complete write and moves only what is left.
-        """
-        if not self._storage.exists(staging):
-            self._storage.create_folder(staging)
-        attempts = (f"{staging}/{name}" for name in self._storage.names_in(staging))
-        written = next(filter(self._storage.is_complete, attempts), None)
-        if written is None:
-            written = f"{staging}/{uuid4().hex}"
-            self.layout.writer(rows, rebalance).save(written)
-            self._storage.mark_complete(written)
-
-        newest, live = self.appendable().folder, self._live()
+        else:
+            super().append(rows, rebalance)
+
+    def _is_unwritten(self) -> bool:
+        self._finish_moves()
+        return self.latest() is None
+
+    def _sink_folder(self) -> str | None:
+        self._catch_up()
+        return self._sink
+
+    def _start_sink(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start(self._claim_for_sink())
+
+    def _claim_for_sink(self) -> str:
+        if not self._sink:
+            folder = self.history.begin("stream").folder
+            self._storage.ensure_folder(f"{folder}/{SINK_LOG}")
+            self._storage.mark_complete(folder)
+        return self._sink_folder()
+
+    def _move_in(self, written: str) -> None:
+        if self.latest() is None:
+            self._storage.mark_complete(self.history.begin().folder)
+        live, newest = self._live(), self._latest.folder
         if self.layout.partition_column:
-            for name in self._storage.names_in(written):
-                self._storage.move_files(f"{written}/{name}", live.get(name, f"{newest}/{name}"))
+            names = self._storage.names_in(written)
+            targets = {f"{written}/{name}": live.get(name, f"{newest}/{name}") for name in names}
         else:
-            self._storage.move_files(written, newest)
+            targets = {written: newest}
+        self._storage.move_files(targets, own=self._storage.created(written))
         self._catch_up()
 
     def _complete(self, version: Version, replaced: Collection[str]) -> Version:
         # An empty folder supersedes a partition for which no row is left.
         for partition in set(replaced) & set(self.partitions()):
             self._storage.ensure_folder(f"{version.folder}/{self.layout.subfolder(partition)}")
-        self._storage.mark_complete(version.folder)
+        self._commit(version.folder)
         self._catch_up()
         return version
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.history.path)
-        paths = list(folders) or [self.history.empty_folder]
-        return reader.parquet(*paths).select(*self.layout.schema.names)
+        reader = self.spark.read.schema(self.layout.schema)
+        if self._sink:
+            rows = reader.parquet(self._sink)
+        else:
+            paths = list(folders) or [self.history.empty_folder]
+            rows = reader.option("basePath", self.history.path).parquet(*paths)
+        return rows.select(*self.layout.schema.names)
 
     def _live(self) -> dict[str, str]:
-        self._catch_up()
+        if self._sink_folder():
+            return self.history.data_folders([self._latest])
         return {name: location for name, location in self._locations.items() if location}
 
     def _catch_up(self) -> None:
         """Take note of what this or another run has written since the last look."""
         versions = self.history.versions(since=self._latest.number if self._latest else 0)
+        self._latest = max(versions, default=self._latest)
+        if versions and self._storage.exists(f"{self._latest.folder}/{SINK_LOG}"):
+            if not self._sink:
+                self._sink = self._latest.folder
+                self._announce({UNPARTITIONED: self._sink})
+            return
+        self._sink = None
         moved = {
             name: None if self._storage.is_empty(folder) else folder
             for name, folder in self.history.data_folders(versions).items()
@@ -174,7 +177,6 @@ class Folder:
         if news := dict(moved.items() - self._locations.items()):
             self._announce(news)
             self._locations |= news
-        self._latest = max(versions, default=self._latest)
 
     def _announce(self, locations: dict[str, str | None]) -> None:
         """Pass changed locations on to the catalog; a plain folder has none."""

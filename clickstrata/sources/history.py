@@ -3,10 +3,12 @@
 import posixpath
 import re
 import time
+from collections.abc import Iterable
 from datetime import timedelta
 from typing import NamedTuple
+from uuid import uuid4
 
-from clickstrata.sources.storage import Storage
+from clickstrata.sources.storage import COMPLETE_MARK, Storage
 
 # The name under which the only data folder of an unpartitioned table is listed.
 UNPARTITIONED = ""
@@ -15,7 +17,9 @@ UNPARTITIONED = ""
 EMPTY_FOLDER = "empty"
 
 _VERSION_FOLDER = re.compile(r"version=(\d+)_([\w.-]*)")
+_BULK_APPEND = re.compile(r"/append-after-(\d+)-\w+/\w+$")
 _OLDEST_MARK = "_OLDEST_READABLE"
+_MOVED_MARK = "_MOVED"
 
 
 class Version(NamedTuple):
@@ -42,9 +46,14 @@ class Leftover(NamedTuple):
 
     folder: str
     reason: str
-    files: int
-    bytes: int
-    removed: bool
+
+
+class DeletionIncomplete(RuntimeError):
+    """Rows are out of their tables, but still in `folders` that an earlier run wrote."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["delete these folders to complete the job:", *folders]))
+        self.folders = folders
 
 
 class History:
@@ -68,6 +77,31 @@ class History:
         """Where the attempts at writing the micro-batch `label` go before it is moved in."""
         return f"{self.path}/_staging/{label}"
 
+    def bulk_staging_folder(self) -> str:
+        """A new staging folder for an append that will not be tried again under the same name."""
+        newest = max((attempt.number for attempt in self._attempts()), default=0)
+        return self.staging_folder(f"append-after-{newest}-{uuid4().hex}")
+
+    def unmoved_appends(self) -> list[str]:
+        """The attempts that were written whole, and whose files have not all been moved in."""
+        complete, moved = (
+            set(
+                map(
+                    posixpath.dirname, self.storage.matching(f"{self.staging_folder('*')}/*/{mark}")
+                )
+            )
+            for mark in (COMPLETE_MARK, _MOVED_MARK)
+        )
+        return sorted(complete - moved)
+
+    def mark_moved(self, attempt: str) -> None:
+        """Record that nothing of a staged append is left to move."""
+        self.storage.touch(f"{attempt}/{_MOVED_MARK}")
+
+    def replaced_folder(self, version: Version) -> str:
+        """Where a plain folder's content goes when `version` takes its place."""
+        return f"{self.path}/replaced-by-{version.number}"
+
     def versions(self, since: int = 0) -> list[Version]:
         """The writes from number `since` on that succeeded, oldest first."""
         attempts = (attempt for attempt in self._attempts() if attempt.number >= since)
@@ -94,46 +128,63 @@ class History:
         later = self.versions(since=version.number + 1)
         if any(self.storage.exists(f"{v.folder}/{_OLDEST_MARK}") for v in later):
             raise LookupError(f"version {version.number} of {self.path} has expired")
-        return list(self.data_folders([v for v in self.versions() if v <= version]).values())
+        folders = self.data_folders([v for v in self.versions() if v <= version]).values()
+        return [folder for folder in folders if not self.storage.is_empty(folder)]
+
+    def leftovers(self, retention: Retention = DEFAULT_RETENTION) -> list[Leftover]:
+        """Close the versions that `retention` does not keep, and list what nothing needs."""
+        replaced = self.storage.matching(f"{self.path}/replaced-by-*")
+        superseded, failed = set(replaced), self._abandoned_attempts()
+        if versions := self.versions():
+            expired = self._expired(versions, retention)
+            oldest_kept = versions[len(expired)]
+            self.storage.touch(f"{oldest_kept.folder}/{_OLDEST_MARK}")
+            superseded |= {path for old in expired for path in self.data_folders([old]).values()}
+            superseded -= set(self.data_folders([*expired, oldest_kept]).values())
+            # An unfinished write that is newer than every version may still be running.
+            failed |= {v.folder for v in set(self._attempts()) - set(versions) if v < versions[-1]}
+        found = {"superseded": superseded, "failed": failed}
+        return [Leftover(folder, reason) for reason in found for folder in sorted(found[reason])]
 
     def clean_up(
         self, retention: Retention = DEFAULT_RETENTION, keep_labels: bool = True
-    ) -> list[Leftover]:
-        """List the folders that nothing needs, and remove those that this run created.
+    ) -> list[str]:
+        """Remove the `leftovers` that this run created, and return the folders of the others.
 
-        Leftovers of other runs are only listed: deleting them is the operator's decision. With
-        `keep_labels`, a merge's emptied folder stays as the record that its label was applied.
+        With `keep_labels`, a merge's emptied folder stays as the record that its label was applied.
         """
-        versions = self.versions()
-        if not versions:
-            return []
-        expired = self._expired(versions, retention)
-        oldest_kept = versions[len(expired)]
-        self.storage.touch(f"{oldest_kept.folder}/{_OLDEST_MARK}")
-
-        needed = set(self.data_folders([*expired, oldest_kept]).values())
-        written = {path for version in expired for path in self.data_folders([version]).values()}
-        # An unfinished write that is newer than every version may still be running.
-        failed = {v.folder for v in set(self._attempts()) - set(versions) if v < versions[-1]}
-        failed |= self._abandoned_batches()
-        leftovers = [self._discard(folder, "superseded") for folder in sorted(written - needed)]
-        leftovers += [self._discard(folder, "failed") for folder in sorted(failed)]
+        remaining = self.remove(leftover.folder for leftover in self.leftovers(retention))
         if not keep_labels:
-            for folder in (version.folder for version in expired):
-                if self.storage.created(folder) and not self.storage.names_in(folder):
-                    self.storage.remove(folder)
-        return leftovers
+            expired = (version.folder for version in self._expired(self.versions(), retention))
+            self.remove(folder for folder in expired if not self.storage.names_in(folder))
+        return remaining
+
+    def remove(self, folders: Iterable[str]) -> list[str]:
+        """Remove those of `folders` that this run created, and return the others."""
+        remaining = []
+        for folder in folders:
+            if self.storage.created(folder):
+                self.storage.remove(folder)
+            else:
+                remaining.append(folder)
+        return remaining
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_VERSION_FOLDER.fullmatch, self.storage.names_in(self.path)))
         return sorted(Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
 
-    def _abandoned_batches(self) -> set[str]:
-        """The unfinished attempts at micro-batches that another attempt has since written whole."""
+    def _abandoned_attempts(self) -> set[str]:
+        """The unfinished appends that another attempt, or a newer version, has since overtaken."""
         attempts = set(self.storage.matching(f"{self.staging_folder('*')}/*"))
         complete = set(filter(self.storage.is_complete, attempts))
         written = set(map(posixpath.dirname, complete))
-        return {attempt for attempt in attempts - complete if posixpath.dirname(attempt) in written}
+        newest = max((version.number for version in self.versions()), default=0)
+        return {
+            attempt
+            for attempt in attempts - complete
+            if posixpath.dirname(attempt) in written
+            or ((after := _BULK_APPEND.search(attempt)) and int(after[1]) < newest)
+        }
 
     def _expired(self, versions: list[Version], retention: Retention) -> list[Version]:
         if retention.versions < 1:
@@ -145,10 +196,3 @@ class History:
                 break
             count -= 1
         return versions[:count]
-
-    def _discard(self, folder: str, reason: str) -> Leftover:
-        ours = self.storage.created(folder)
-        leftover = Leftover(folder, reason, *self.storage.usage(folder), removed=ours)
-        if ours:
-            self.storage.remove(folder)
-        return leftover

@@ -2,27 +2,34 @@
 
 import atexit
 import posixpath
+from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegerType, StructType
 
-from clickstrata.schemas import BRONZE, DATED_GOLD, GOLD, SILVER
+from clickstrata.schemas import BRONZE, DATED_GOLD, GOLD, SILVER, schema_of
 from clickstrata.session import configure
 from clickstrata.sources.batches import stream_writer
+from clickstrata.sources.folded import LOAD, FoldedTable
 from clickstrata.sources.folders import Folder
 from clickstrata.sources.history import EMPTY_FOLDER, History
 from clickstrata.sources.iceberg import IcebergTable
 from clickstrata.sources.layout import Layout, sql_text
 from clickstrata.sources.log import FileLog
+from clickstrata.sources.plain import PlainFolder
 from clickstrata.sources.scratch import scratch_folder
 from clickstrata.sources.storage import Storage
 from clickstrata.sources.tables import Table
 
 SILVER_LAYOUT = Layout(SILVER, "clickDate")
 
+# Beside a plain folder lies another with this ending, for everything but its current files.
+_WORK = ".work"
+
 
 class Lake:
     """Opens each store on first use, creating it if it is missing.
@@ -61,9 +68,9 @@ class Lake:
         return FileLog(self.spark, self.path("log")).create()
 
     @cached_property
-    def bronze(self) -> Folder:
+    def bronze(self) -> PlainFolder:
         """Every message, unparsed and with its position in the log."""
-        return self.folder("bronze", Layout(BRONZE))
+        return self.plain_folder("bronze", Layout(BRONZE))
 
     @cached_property
     def silver(self) -> Table | IcebergTable:
@@ -90,10 +97,22 @@ class Lake:
         """Whether a store called `name` was ever opened in this lake."""
         return self._storage.exists(self.path(name))
 
+    def plain_folder(self, name: str, layout: Layout) -> PlainFolder:
+        """Open a store that other programs read by its path."""
+        history = History(self._storage, self.path(name + _WORK))
+        return PlainFolder(self.spark, self.path(name), history, layout)
+
     def folder(self, name: str, layout: Layout) -> Folder:
-        """Open a store that needs no catalog."""
+        """Open a store with versions that needs no catalog."""
         return Folder(self.spark, History(self._storage, self.path(name)), layout)
 
+    def folded_table(
+        self, name: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]
+    ) -> FoldedTable:
+        """Open a store for upserts that are scattered over all of its rows."""
+        layout = Layout(schema_of(schema, **{LOAD: IntegerType()}), LOAD)
+        return FoldedTable(self.folder(name, layout), combine)
+
     def table(self, name: str, layout: Layout) -> Table:
         """Open a table of the lake's namespace."""
         if name not in self._tables:
@@ -105,7 +124,10 @@ class Lake:
         """The history of each of the lake's tables and folders, by name."""
         marks = self._storage.matching(self.path(f"*/{EMPTY_FOLDER}"))
         folders = (posixpath.dirname(mark) for mark in marks)
-        return {posixpath.basename(folder): History(self._storage, folder) for folder in folders}
+        return {
+            posixpath.basename(folder).removesuffix(_WORK): History(self._storage, folder)
+            for folder in folders
+        }
 
     def attach(self, name: str, path: str, layout: Layout) -> DataFrame:
         """Enter unpartitioned Parquet data from outside the lake in the catalog, and read it."""

@@ -3,30 +3,26 @@
 import posixpath
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.schemas import LOG, POSITION
+from clickstrata.schemas import LOG
 from clickstrata.session import configure
 from clickstrata.sources.batches import MAX_BATCH_BYTES
-from clickstrata.sources.splits import spread_if_small
 from clickstrata.sources.storage import Storage
 
 DEFAULT_TOPIC = "ad-clicks"
 
-# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
-_ROWS_PER_TASK = 1 << 33
-
 
 class ClickLog(Protocol):
     """An append-only log whose rows have the schema `LOG`."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Append `messages`, which have the columns key, value and timestamp."""
+        """Append `messages`, which have the columns key, value, offset and timestamp."""
 
     def read(self) -> DataFrame:
         """Every message that the log holds now."""
@@ -34,11 +30,11 @@ class ClickLog(Protocol):
     def stream(self) -> DataFrame:
         """The log as a stream, from the earliest message on a first start."""
 
-    def unthrottled(self) -> Self:
-        """The same log, read in batches that always reach its end."""
+    def batches(self, checkpoint: str, first: int, last: int | None = None) -> DataFrame:
+        """The messages that the stream with this checkpoint reads in batches `first` to `last`.
 
-    def unread(self, checkpoint: str) -> DataFrame:
-        """The messages that the stream with this checkpoint has not finished with."""
+        Without `last` they run to the end of the log, whether or not a batch has taken them yet.
+        """
 
 
 @dataclass(frozen=True)
@@ -63,25 +59,13 @@ class FileLog:
         return self
 
     def publish(self, messages: DataFrame) -> None:
-        """Append `messages`. Each task continues the offsets of one log partition."""
-        placed = messages.withColumns(
-            {
-                "topic": F.lit(self.topic),
-                "partition": F.spark_partition_id(),
-                "offset": F.monotonically_increasing_id() % _ROWS_PER_TASK,
-                "timestampType": F.lit(0),
-            }
-        )
-        if self._storage.names_in(self.path):
-            ends = self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end"))
-            by_partition = ends.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
-            start = F.coalesce(F.try_element_at(by_partition, F.col("partition")), F.lit(0))
-            placed = placed.withColumn("offset", F.col("offset") + start)
-        placed.select(*LOG.names).write.mode("append").parquet(self.path)
+        """Append `messages` as one partition, each at the offset that it comes with."""
+        fixed = {"topic": F.lit(self.topic), "partition": F.lit(0), "timestampType": F.lit(0)}
+        messages.withColumns(fixed).select(*LOG.names).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Every message that the log holds now."""
-        return spread_if_small(self.spark.read.schema(LOG).parquet(self.path), self.path, *POSITION)
+        return self.spark.read.schema(LOG).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The log's files as a stream, oldest first, at most `max_batch_bytes` at a time."""
@@ -91,24 +75,32 @@ class FileLog:
         # A file stream takes a folder or a pattern, but not a plain file name.
         folder, name = posixpath.split(self.path)
         source = f"{{{name}}}" if self._storage.is_file(self.path) else name
-        return spread_if_small(reader.parquet(posixpath.join(folder, source)), self.path, *POSITION)
-
-    def unthrottled(self) -> Self:
-        """The same log, read in batches that always reach its end."""
-        return replace(self, max_batch_bytes=None)
-
-    def unread(self, checkpoint: str) -> DataFrame:
-        """The messages in files that no committed batch of the stream has covered."""
-        committed = _last_committed_batch(self.spark, checkpoint)
-        if committed is None:
-            return self.read()
-        name = F.substring_index("path", "/", -1).alias("name")
-        entries = self.spark.read.json(f"{checkpoint}/sources/0", "path string, batchId long")
-        consumed = entries.where(F.col("batchId") <= committed).select(name)
-        files = self.spark.read.load(self.path, "binaryFile").select("path", "_metadata.file_name")
-        backlog = files.join(consumed, F.col("file_name") == F.col("name"), "left_anti")
-        paths = [row.path for row in backlog.collect()]
-        return self.spark.read.schema(LOG).parquet(*paths) if paths else self.read().limit(0)
+        return reader.parquet(posixpath.join(folder, source))
+
+    def batches(self, checkpoint: str, first: int, last: int | None = None) -> DataFrame:
+        """The messages of a stream's batches `first` to `last`, or to the log's end."""
+        files = self.spark.read.load(self.path, "binaryFile").select(
+            F.col("_metadata.file_name").alias("name"),
+            F.unix_millis("modificationTime").alias("written"),
+            F.lit(sys.maxsize).alias("batchId"),
+        )
+        if Storage(self.spark, checkpoint).exists(f"{checkpoint}/sources/0"):
+            taken = self.spark.read.json(f"{checkpoint}/sources/0", "path string, batchId long")
+            files = files.union(
+                taken.select(F.substring_index("path", "/", -1), F.lit(None), "batchId")
+            )
+        wanted = (
+            files.groupBy("name")
+            .agg(F.min("written").alias("written"), F.min("batchId").alias("batchId"))
+            .where(F.col("batchId").between(first, sys.maxsize if last is None else last))
+        )
+        (oldest,) = wanted.agg(F.min("written")).first()
+        if oldest is None:
+            return self.read().limit(0)
+        # Older files are pruned from the scan unopened.
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest))
+        in_wanted = F.col("_metadata.file_name") == F.col("name")
+        return self.read().where(recent).join(wanted, in_wanted, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -150,18 +142,17 @@ class KafkaLog:
             options["maxOffsetsPerTrigger"] = str(self.max_batch_messages)
         return self.spark.readStream.format("kafka").options(**options).load()
 
-    def unthrottled(self) -> Self:
-        """The same topic, read in batches that always reach its end."""
-        return replace(self, max_batch_messages=None)
+    def batches(self, checkpoint: str, first: int, last: int | None = None) -> DataFrame:
+        """The messages of a stream's batches `first` to `last`, or to the topic's end."""
+
+        def end_of(batch: int) -> str:
+            entry = self.spark.read.text(f"{checkpoint}/offsets/{batch}", wholetext=True).first()
+            return entry.value.splitlines()[-1]
 
-    def unread(self, checkpoint: str) -> DataFrame:
-        """The messages after the offsets at which the stream's last committed batch ended."""
-        committed = _last_committed_batch(self.spark, checkpoint)
-        if committed is None:
-            return self.read()
-        entry = self.spark.read.text(f"{checkpoint}/offsets/{committed}", wholetext=True).first()
-        subscription = self._subscription(start=entry.value.splitlines()[-1])
-        return self.spark.read.format("kafka").options(**subscription).load()
+        options = self._subscription(end_of(first - 1) if first else "earliest")
+        if last is not None:
+            options["endingOffsets"] = end_of(last)
+        return self.spark.read.format("kafka").options(**options).load()
 
 
 def replay_in_stages(source: ClickLog, target: FileLog, stages: int) -> Iterator[int]:
@@ -178,6 +169,7 @@ def replay_in_stages(source: ClickLog, target: FileLog, stages: int) -> Iterator
         yield stage
 
 
-def _last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last batch that the stream with this checkpoint finished, or -1."""
     commits = Storage(spark, checkpoint).names_in(f"{checkpoint}/commits")
-    return max((int(name) for name in commits if name.isdigit()), default=None)
+    return max((int(name) for name in commits if name.isdigit()), default=-1)

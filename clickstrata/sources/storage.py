@@ -1,23 +1,29 @@
 """Folder operations on any Hadoop-compatible storage."""
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
-_COMPLETE_MARK = "_COMPLETE"
+COMPLETE_MARK = "_COMPLETE"
+
+# On object storage a move is a copy, so many are kept going at once.
+_PARALLEL_MOVES = 16
 
 
 class Storage:
     """The file system that holds `location`.
 
-    It remembers which folders it has created and refuses to remove anything else, so a wrong
-    argument or setting cannot make the library delete someone's data.
+    It remembers which folders this process has created and refuses to remove anything else, so
+    no argument, setting or stored marker can make the library delete someone's data.
     """
 
+    _created: ClassVar[set[str]] = set()
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._created: set[str] = set()
 
     def absolute(self, path: str) -> str:
         """`path` with its scheme and from the root, as the catalog needs it."""
@@ -46,10 +52,9 @@ class Storage:
         """The paths that match a glob `pattern`."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
 
-    def usage(self, folder: str) -> tuple[int, int]:
-        """The number of files and of bytes below `folder`."""
-        summary = self._fs.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
+    def size(self, folder: str) -> int:
+        """The number of bytes below `folder`."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def ensure_folder(self, folder: str) -> None:
         """Create `folder` if it is missing, without gaining the right to remove it."""
@@ -69,18 +74,43 @@ class Storage:
         return path in self._created or posixpath.dirname(path) in self._created
 
     def remove(self, path: str) -> None:
-        """Delete something that this object `created`."""
+        """Delete something that this run `created`."""
         if not self.created(path):
             raise PermissionError(f"{path} was not created by this run")
         self._fs.delete(self._path(path), True)
         self._created.discard(path)
 
-    def move_files(self, source: str, target: str) -> None:
-        """Move the data files of one folder into another, which is created if it is missing."""
-        self.ensure_folder(target)
-        for name in self.names_in(source):
-            if not self._fs.rename(self._path(f"{source}/{name}"), self._path(f"{target}/{name}")):
-                raise OSError(f"could not move {name} from {source} to {target}")
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder, unless someone else just has. This gives no right to remove it."""
+        try:
+            if not self._fs.rename(self._path(source), self._path(target)):
+                raise OSError(f"could not move {source} to {target}")
+        except Exception:
+            if self.exists(source) or not self.exists(target):
+                raise
+
+    def move_folder(self, source: str, target: str) -> None:
+        """Move a folder, which may be removed afterwards only if it could be before."""
+        self.rename(source, target)
+        if self.created(source):
+            self._created.add(target)
+        else:
+            self._disown(target)
+        self._created.discard(source)
+
+    def move_files(self, targets: dict[str, str], own: bool) -> None:
+        """Move the data files of each folder into its target, which is created if it is missing.
+
+        Unless the files are this run's `own`, their targets can no longer be removed.
+        """
+        moves = []
+        for source, target in targets.items():
+            self.ensure_folder(target)
+            if not own:
+                self._disown(target)
+            moves += [(f"{source}/{name}", f"{target}/{name}") for name in self.names_in(source)]
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda move: self.rename(*move), moves))
 
     def touch(self, path: str) -> None:
         """Create an empty file unless it exists."""
@@ -88,13 +118,16 @@ class Storage:
 
     def mark_complete(self, folder: str) -> None:
         """Record that everything in `folder` has been written."""
-        self.touch(f"{folder}/{_COMPLETE_MARK}")
+        self.touch(f"{folder}/{COMPLETE_MARK}")
 
     def is_complete(self, folder: str) -> bool:
         """Whether `mark_complete` was reached for `folder`."""
-        return self.exists(f"{folder}/{_COMPLETE_MARK}")
+        return self.exists(f"{folder}/{COMPLETE_MARK}")
 
     def completed_at(self, folder: str) -> float:
         """When `folder` was marked complete, in seconds since the epoch."""
-        mark = self._fs.getFileStatus(self._path(f"{folder}/{_COMPLETE_MARK}"))
+        mark = self._fs.getFileStatus(self._path(f"{folder}/{COMPLETE_MARK}"))
         return mark.getModificationTime() / 1000
+
+    def _disown(self, path: str) -> None:
+        self._created.difference_update([path, posixpath.dirname(path)])

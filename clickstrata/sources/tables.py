@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StringType
 
 from clickstrata.schemas import schema_of
@@ -25,10 +26,12 @@ class Table(Folder):
         spark.sql(f"{layout.create_statement(name)} LOCATION {sql_text(history.empty_folder)}")
         for column in self._storage.names_in(self._added_columns):
             self.add_text_column(column)
+        self._finish_moves()
         self._catch_up()
 
     def read(self) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
+        self._finish_moves()
         self._catch_up()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.layout.schema.names)
@@ -45,12 +48,16 @@ class Table(Folder):
         wider = schema_of(self.layout.schema, **{name: StringType()})
         self.layout = replace(self.layout, schema=wider)
 
-    def _append_through(self, staging: str, rows: DataFrame, rebalance: bool) -> None:
-        super()._append_through(staging, rows, rebalance)
+    def _start_sink(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._claim_for_sink()
+        return writer.toTable(self.name)
+
+    def _move_in(self, written: str) -> None:
+        super()._move_in(written)
         self.spark.catalog.refreshTable(self.name)
 
     def _announce(self, locations: dict[str, str | None]) -> None:
-        if not self.layout.partition_column:
+        if UNPARTITIONED in locations:
             self._alter(f"SET LOCATION {sql_text(locations[UNPARTITIONED])}")
             return
         known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}

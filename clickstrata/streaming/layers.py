@@ -63,12 +63,12 @@ def start_traced_silver(lake: Lake, trigger: str = SILVER_TRIGGER) -> StreamingQ
 
     When bronze has been rewritten, as by an erasure, the table starts over from the new files.
     """
-    table, source = traced_silver(lake), lake.bronze.appendable()
-    name = f"traced_silver_{source.number}"
-    if not table.history.find(name):
+    table, generation = traced_silver(lake), lake.bronze.generation()
+    name = f"traced_silver_{generation}"
+    if generation and not table.history.find(name):
         table.drop_partitions(table.partitions(), name)
     reader = lake.spark.readStream.schema(BRONZE).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    clicks = to_silver(reader.parquet(source.folder), POSITION)
+    clicks = to_silver(reader.parquet(lake.bronze.path), POSITION)
     return table.start_appending(lake.stream_writer(clicks, name, trigger))
 
 

@@ -1,10 +1,11 @@
-"""The sink behind every live summary table."""
+"""The sinks behind the live summary tables."""
 
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from clickstrata.sources.batches import Batch
+from clickstrata.sources.folded import FoldedTable
 from clickstrata.sources.scratch import cached
 from clickstrata.sources.tables import Table
 
@@ -31,3 +32,10 @@ def merge_batch(
         table.merge(changes, combine, batch.label, partitions)
     # Only a stream's last batch can be replayed, so older labels need no record.
     table.history.clean_up(keep_labels=False)
+
+
+def upsert_batch(table: FoldedTable, changes: DataFrame, batch: Batch) -> None:
+    """Store a batch's combined `changes` once. Stored rows are only touched when a fold is due."""
+    table.upsert(changes, batch.label)
+    if table.fold_if_due():
+        table.history.clean_up(keep_labels=False)

@@ -15,7 +15,8 @@ from clickstrata.sources.batches import AVAILABLE_NOW, Batch, start_batches
 from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.log import ClickLog
+from clickstrata.sources.log import ClickLog, last_committed_batch
+from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.merging import MERGE_TRIGGER, merge_batch
 
@@ -85,24 +86,34 @@ def stream_lag(
 ) -> DataFrame:
     """How far each of the lake's named `streams` is behind `log`, one row per stream.
 
-    messagesBehind counts the messages that it has not committed, and secondsBehind is the time
-    between the oldest and the newest of them. Only checkpoints and the backlog are read, so this
-    works from any process, while the streams run or after they have died.
+    messagesBehind counts the messages that it has not committed. secondsBehind is the time to the
+    newest of them, from the newest message of its last batch or the oldest unread one, whichever
+    is earlier. Only checkpoints, that batch and the backlog are read, so this works from any
+    process, while the streams run or after they have died. The figures are those of the call.
     """
-    sent = F.col("timestamp")
-    waiting = (F.unix_micros(F.max(sent)) - F.unix_micros(F.min(sent))) / 1e6
-    lags = [
-        log.unread(lake.checkpoint(stream)).agg(
+    sent, unread = F.col("timestamp"), F.col("unread")
+    oldest, newest = F.min(F.when(unread, sent)), F.max(F.when(unread, sent))
+    reached = F.least(oldest, F.max(F.when(~unread, sent)))
+    waiting = (F.unix_micros(newest) - F.unix_micros(reached)) / 1e6
+
+    def lag_of(stream: str) -> DataFrame:
+        checkpoint = lake.checkpoint(stream)
+        done = last_committed_batch(lake.spark, checkpoint)
+        messages = log.batches(checkpoint, done + 1).withColumn("unread", F.lit(True))
+        if done >= 0:
+            messages = messages.union(log.batches(checkpoint, done, done).select("*", F.lit(False)))
+        return messages.agg(
             F.lit(stream).alias("stream"),
-            F.count("*").alias("messagesBehind"),
-            F.count_distinct("topic", "partition").alias("partitionsBehind"),
-            F.min(sent).alias("oldestUnread"),
-            F.max(sent).alias("newestUnread"),
+            F.count_if(unread).alias("messagesBehind"),
+            F.count_distinct(
+                F.when(unread, F.struct("topic", "partition"))
+            ).alias("partitionsBehind"),
+            oldest.alias("oldestUnread"),
+            newest.alias("newestUnread"),
             F.coalesce(waiting, F.lit(0.0)).alias("secondsBehind"),
         )
-        for stream in streams
-    ]
-    return reduce(lambda earlier, later: earlier.union(later), lags)
+
+    return materialize(reduce(lambda earlier, later: earlier.union(later), map(lag_of, streams)))
 
 
 def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:

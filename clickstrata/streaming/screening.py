@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType, TimestampType
 
-from clickstrata.functions.times import MINUTE, utc_date
-from clickstrata.operators.joins import join_per_key
+from clickstrata.functions.times import utc_date
 from clickstrata.operators.layers import ESSENTIAL_FIELDS, judge_messages, to_bronze, to_silver
-from clickstrata.operators.picks import first_per_key
-from clickstrata.operators.repeats import repeat_clicks
-from clickstrata.schemas import LOG_POSITION, POSITION, payload_fields, schema_of
-from clickstrata.sources.batches import AVAILABLE_NOW, Batch, start_batches
+from clickstrata.operators.repeats import new_repeats
+from clickstrata.schemas import LOG_POSITION, POSITION, SILVER, payload_fields, schema_of
+from clickstrata.sources.batches import AVAILABLE_NOW, Batch, start_batches, start_updates
 from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
-from clickstrata.sources.scratch import cached
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import SILVER_TRIGGER
 
@@ -68,29 +65,46 @@ def first_arrivals(lake: Lake) -> Table:
     return lake.table("first_arrivals", SILVER_LAYOUT)
 
 
-def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "5 minutes") -> StreamingQuery:
+def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "1 minute") -> StreamingQuery:
     """Feed `first_arrivals`.
 
-    The table is its own memory of seen events, since a resend may come at any later time and
-    under any date. Each batch reads its eventId column, so batches are few and large; they run to
-    the end of the log, which also keeps one log partition from overtaking another.
+    Spark's state store keeps each event's first arrival for good, since a resend may come at any
+    later time, so a batch reads nothing of the table. Only if one part of the log has overtaken
+    another, so that a batch brings an earlier arrival, is the stored click's date rewritten.
     """
     table = first_arrivals(lake)
-    arrival = ("kafka_timestamp", *POSITION)
 
-    def append_unseen(clicks: DataFrame, batch: Batch) -> None:
-        firsts = first_per_key(clicks, "eventId", arrival)
-        if not table.partitions():
-            table.append_batch(firsts, batch)
-            return
-        with cached(firsts):
-            # Counting measures the batch: if it is small, the table is scanned without a shuffle.
-            firsts.count()
-            seen = table.read().select("eventId").join(firsts, "eventId", "left_semi")
-            table.append_batch(firsts.join(seen, "eventId", "left_anti"), batch)
+    def withdraw(overtaken: DataFrame, label: str) -> None:
+        suspects = table.layout.partitions_of(
+            overtaken.select(F.explode("dates").alias("clickDate"))
+        )
+        with table.rewriting():
+            stored = table.read().where(table.layout.within(suspects))
+            dates = table.layout.partitions_of(stored.join(overtaken, "eventId", "left_semi"))
+            kept = stored.where(table.layout.within(dates)).join(overtaken, "eventId", "left_anti")
+            table.publish(kept, label, dates)
+
+    def store(firsts: DataFrame, batch: Batch) -> None:
+        overtaken = firsts.where("seenBefore")
+        if not (overtaken.isEmpty() or table.history.find(batch.label)):
+            withdraw(overtaken, batch.label)
+        table.append_batch(firsts, batch)
 
-    clicks = to_silver(to_bronze(log.unthrottled().stream()), keep=arrival)
-    return start_batches(lake.stream_writer(clicks, "first_arrivals", trigger), append_unseen)
+    arrival = ("kafka_timestamp", *POSITION)
+    firsts = (
+        to_silver(to_bronze(log.stream()), keep=arrival)
+        .withColumn("batchTime", F.current_timestamp())
+        .groupBy("eventId")
+        .agg(
+            F.min(F.struct(*arrival, "batchTime", *SILVER.names[1:])).alias("first"),
+            F.max("batchTime").alias("now"),
+            (F.min("batchTime") < F.max("batchTime")).alias("seenBefore"),
+            F.collect_set("clickDate").alias("dates"),
+        )
+        .where(F.col("first.batchTime") == F.col("now"))
+        .select("eventId", "first.*", "seenBefore", "dates")
+    )
+    return start_updates(lake.stream_writer(firsts, "first_arrivals", trigger), store)
 
 
 def repeat_flags(lake: Lake) -> Table:
@@ -101,31 +115,15 @@ def repeat_flags(lake: Lake) -> Table:
 def start_repeat_flags(log: ClickLog, lake: Lake, trigger: str = "1 minute") -> StreamingQuery:
     """Feed `repeat_flags`.
 
-    A late click can turn one that came long before it into a repeat, so a slim copy of every
-    click is kept. A batch looks only at its own users and ads, on the dates that it can affect.
+    A late click can turn one that came long before it into a repeat, so Spark's state store
+    keeps a slim copy of every click, and a batch looks up only its own users, ads and minutes.
     New clicks never undo a flag, so flags are only ever appended.
     """
-    seen, flags = lake.table("ad_clicks", _AD_CLICK_LAYOUT), repeat_flags(lake)
-
-    def flag(clicks: DataFrame, batch: Batch) -> None:
-        reach = [utc_date(F.col("clickTS") + shift) for shift in (-MINUTE, MINUTE)]
-        dates = seen.layout.partitions_of(clicks.select(F.explode(F.array(reach)).alias("utcDate")))
-        nearby = seen.layout.within(dates)
-        pairs = clicks.select("userId", "adId").distinct()
-        earlier = join_per_key(seen.read().where(nearby), pairs, pairs.columns, "left_semi")
-        repeats = repeat_clicks(clicks.unionByName(earlier))
-        new = repeats.join(flags.read().where(nearby), list(POSITION), "left_anti")
-        # Flags go first: a replayed batch must not meet its own clicks among the earlier ones.
-        flags.append_batch(new, batch)
-        seen.append_batch(clicks, batch)
-
-    clicks = (
-        to_silver(to_bronze(log.stream()), POSITION, (*ESSENTIAL_FIELDS, "userId", "adId"))
-        .dropna(subset=["userId", "adId"])
-        .withColumn("utcDate", utc_date("clickTS"))
-        .select(*_AD_CLICK.names)
-    )
-    return start_batches(lake.stream_writer(clicks, "repeat_flags", trigger), flag, cache=True)
+    fields = (*ESSENTIAL_FIELDS, "userId", "adId")
+    clicks = to_silver(to_bronze(log.stream()), POSITION, fields).dropna(subset=["userId", "adId"])
+    flags = new_repeats(clicks, F.current_timestamp()).withColumn("utcDate", utc_date("clickTS"))
+    writer = lake.stream_writer(flags, "repeat_flags", trigger)
+    return start_updates(writer, repeat_flags(lake).append_batch)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

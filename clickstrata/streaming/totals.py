@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType
+from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 
 from clickstrata.functions.money import finite_sum
-from clickstrata.functions.times import HOUR, duration_text, micros, utc_date
+from clickstrata.functions.times import HOUR, micros, utc_date
 from clickstrata.operators.layers import (
     ESSENTIAL_FIELDS,
     GOLD_WINDOW,
@@ -24,11 +24,13 @@ from clickstrata.operators.layers import (
 from clickstrata.schemas import CAMPAIGN_WINDOW, GOLD, LOG_POSITION, POSITION, SILVER, schema_of
 from clickstrata.sources.batches import AVAILABLE_NOW, Batch, start_batches
 from clickstrata.sources.datasets import open_log
+from clickstrata.sources.history import Retention
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
+from clickstrata.sources.plain import PlainFolder
+from clickstrata.sources.scratch import cached
 from clickstrata.sources.tables import Table
-from clickstrata.streaming.group import StreamGroup
 from clickstrata.streaming.merging import MERGE_TRIGGER, merge_batch
 
 # How far a click's own time may lie from its arrival for it to count towards a closed window.
@@ -38,6 +40,9 @@ _SLIDING_TOTALS = schema_of(
     CAMPAIGN_WINDOW, clickCount=LongType(), finiteRevenue=DoubleType(), windowDate=DateType()
 )
 
+# A window that was open before a batch, and up to when windows are closed after it.
+_RECENT_WINDOW = schema_of(GOLD, lastClick=TimestampType(), closedUntil=TimestampType())
+
 
 def start_live_gold(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamingQuery:
     """Keep the lake's dated gold current straight from the log, however late clicks come."""
@@ -85,41 +90,63 @@ def untimely_clicks(lake: Lake) -> Table:
     return lake.table("untimely_clicks", Layout(schema, "arrivalDate"))
 
 
-def read_closed_windows(lake: Lake) -> DataFrame:
+def closed_windows(lake: Lake) -> PlainFolder:
     """The gold rows that `start_closed_windows` has published; they never change."""
-    return lake.spark.read.schema(GOLD).parquet(lake.path("closed_windows"))
+    return lake.plain_folder("closed_windows", Layout(GOLD))
 
 
-def start_closed_windows(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamGroup:
+def start_closed_windows(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamingQuery:
     """Publish each campaign window once, when it closes, and set aside the `untimely_clicks`.
 
-    Only timely clicks reach the watermark, so a clock that is years ahead cannot close windows
-    early. A delay of twice the tolerance then loses no timely click, provided that batches come
-    in order of arrival; hence each batch reads all log partitions to their end.
+    A window closes twice the tolerance before the newest timely click, so a clock that is years
+    ahead closes none. Batches are bounded, and one part of the log may then overtake another,
+    which a watermark could not know of. So a window also stays open while an unread message
+    could still belong to it. A click that turns up for a closed window after all is set aside.
     """
-    offset = F.abs(F.unix_micros("clickTS") - F.unix_micros("kafka_timestamp"))
-    timely = offset <= micros(CLOCK_TOLERANCE)
-    bronze = to_bronze(log.unthrottled().stream())
-    closed = (
-        to_silver(bronze, ["kafka_timestamp"], ESSENTIAL_FIELDS)
-        .where(timely)
-        .withWatermark("clickTS", duration_text(2 * CLOCK_TOLERANCE))
-        .groupBy("campaignId", F.window("clickTS", duration_text(GOLD_WINDOW)))
-        .agg(*gold_measures())
-        .select("campaignId", "window.start", "window.end", "clickCount", "totalRevenue")
-        .toDF(*GOLD.names)
-    )
-    untimely = (
-        to_silver(bronze, [*POSITION, "kafka_timestamp"])
-        .where(~timely)
-        .withColumn("arrivalDate", utc_date("kafka_timestamp"))
-    )
-    closed_writer = lake.stream_writer(closed, "closed_windows", trigger).format("parquet")
-    untimely_writer = lake.stream_writer(untimely, "untimely_clicks", trigger)
-    return StreamGroup(
-        lambda: closed_writer.start(lake.path("closed_windows")),
-        lambda: untimely_clicks(lake).start_appending(untimely_writer),
-    )
+    name, closed, untimely = "closed_windows", closed_windows(lake), untimely_clicks(lake)
+    recent = lake.folder("recent_windows", Layout(_RECENT_WINDOW))
+    is_closed = F.coalesce(F.col("windowEnd") <= F.col("closedUntil"), F.lit(False))
+
+    def after(stream: str, number: int) -> DataFrame:
+        version = recent.history.find(Batch(stream, number).label)
+        return recent.read_version(version) if version else recent.read().limit(0)
+
+    def close(clicks: DataFrame, batch: Batch) -> None:
+        before = after(batch.stream, batch.number - 1)
+        closed_until = _instant(before, F.max("closedUntil"))
+        clicks = clicks.select("*", window_start(), closed_until.alias("closedUntil"))
+        clicks = clicks.select("*", window_end())
+        gap = F.abs(F.unix_micros("clickTS") - F.unix_micros("kafka_timestamp"))
+        counts = (gap <= micros(CLOCK_TOLERANCE)) & ~is_closed
+        # Which windows close is written down first, so that a replayed batch closes the same ones.
+        if not recent.history.find(batch.label):
+            unread = log.batches(lake.checkpoint(name), batch.number + 1)
+            complete_until = _instant(unread, F.min("timestamp")) - CLOCK_TOLERANCE
+            with cached(_open_totals(before.where(~is_closed), clicks.where(counts))) as totals:
+                due_until = _instant(totals, F.max("lastClick")) - 2 * CLOCK_TOLERANCE
+                until = F.greatest(closed_until, F.least(due_until, complete_until))
+                recent.publish(totals.withColumn("closedUntil", until), batch.label)
+        untimely.append_batch(clicks.where(~counts), batch)
+        closed.append_batch(after(*batch).where(is_closed), batch)
+        recent.history.clean_up(Retention(versions=2, grace=timedelta(0)), keep_labels=False)
+
+    clicks = to_silver(to_bronze(log.stream()), [*POSITION, "kafka_timestamp"])
+    dated = clicks.withColumn("arrivalDate", utc_date("kafka_timestamp"))
+    return start_batches(lake.stream_writer(dated, name, trigger), close, cache=True)
+
+
+def _open_totals(windows: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The totals of `windows` and of `clicks` together, each with its `lastClick`."""
+    window = CAMPAIGN_WINDOW.names
+    added = clicks.groupBy(window).agg(*gold_measures(), F.max("clickTS").alias("lastClick"))
+    sums = (F.sum(column).alias(column) for column in ("clickCount", "totalRevenue"))
+    both = added.unionByName(windows.drop("closedUntil"))
+    return both.groupBy(window).agg(*sums, F.max("lastClick").alias("lastClick"))
+
+
+def _instant(rows: DataFrame, aggregate: Column) -> Column:
+    """The value that `aggregate` has over `rows` now, as a constant."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +166,5 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into an append-only gold that holds only windows that have closed."""
     lake = Lake.scratch(spark)
-    start_closed_windows(open_log(spark, data_dir), lake, AVAILABLE_NOW).wait()
-    return read_closed_windows(lake)
+    start_closed_windows(open_log(spark, data_dir), lake, AVAILABLE_NOW).awaitTermination()
+    return closed_windows(lake).read()

@@ -1,38 +1,25 @@
 """Live tables about users: their sessions and their profiles."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
-from clickstrata.functions.times import DAY, utc_date
 from clickstrata.operators.layers import ESSENTIAL_FIELDS, to_bronze, to_silver
-from clickstrata.operators.sessions import SESSION_GAP, join_pieces, session_pieces
+from clickstrata.operators.sessions import join_pieces, session_pieces
 from clickstrata.schemas import LOG_POSITION, POSITION, schema_of
 from clickstrata.sources.batches import AVAILABLE_NOW, Batch, start_batches
 from clickstrata.sources.datasets import open_log
+from clickstrata.sources.folded import FoldedTable
 from clickstrata.sources.lake import Lake
-from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
-from clickstrata.sources.tables import Table
-from clickstrata.streaming.merging import merge_batch
-
-# These tables grow with the number of users, so their merges are the costliest.
-USER_TRIGGER = "5 minutes"
-
-# The number of hash partitions of the profile table. It must not change once the table exists.
-PROFILE_BUCKETS = 16
-
-ENDLESS = date(9999, 1, 1)
+from clickstrata.streaming.merging import MERGE_TRIGGER, upsert_batch
 
 _SESSION = schema_of(
     userId=StringType(),
     sessionStart=TimestampType(),
     sessionEnd=TimestampType(),
     clickCount=LongType(),
-    endDate=DateType(),
 )
 
 # The log position is that of the last click; it settles ties with later batches.
@@ -45,36 +32,20 @@ _PROFILE = schema_of(
     lastCampaignId=StringType(),
     lastCountry=StringType(),
     lastDevice=StringType(),
-    bucket=IntegerType(),
 )
 
 
-def live_sessions(lake: Lake) -> Table:
-    """Every user's sessions so far, open or not, filed under the UTC date on which they end.
+def live_sessions(lake: Lake) -> FoldedTable:
+    """Every user's sessions so far, open or not."""
+    return lake.folded_table("sessions", _SESSION, join_pieces)
 
-    The few that last over a day are filed under `ENDLESS`. So the sessions that a click can touch
-    lie in partitions that are known from its time alone, and no batch has to search the table.
-    """
-    return lake.table("sessions", Layout(_SESSION, "endDate"))
 
-
-def start_sessions(log: ClickLog, lake: Lake, trigger: str = USER_TRIGGER) -> StreamingQuery:
+def start_sessions(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamingQuery:
     """Feed `live_sessions`. A late click extends the session it falls in, or joins two."""
     table = live_sessions(lake)
-    start, end = F.col("sessionStart"), F.col("sessionEnd")
-
-    def dated(sessions: DataFrame) -> DataFrame:
-        filed_under = F.when(end > start + DAY, F.lit(ENDLESS)).otherwise(utc_date(end))
-        return sessions.withColumn("endDate", filed_under)
-
-    def affected_dates(pieces: DataFrame) -> list[str]:
-        in_reach = F.sequence(utc_date(start - SESSION_GAP), utc_date(end + SESSION_GAP + DAY))
-        dates = table.layout.partitions_of(pieces.select(F.explode(in_reach).alias("endDate")))
-        return sorted({*dates, str(ENDLESS)})
 
     def update(clicks: DataFrame, batch: Batch) -> None:
-        pieces = dated(session_pieces(clicks))
-        merge_batch(table, pieces, lambda rows: dated(join_pieces(rows)), batch, affected_dates)
+        upsert_batch(table, join_pieces(session_pieces(clicks)), batch)
 
     clicks = to_silver(to_bronze(log.stream()), fields=(*ESSENTIAL_FIELDS, "userId"))
     return start_batches(lake.stream_writer(clicks, "sessions", trigger), update)
@@ -88,21 +59,20 @@ def combine_profiles(profiles: DataFrame) -> DataFrame:
         F.sum("clickCount").alias("clickCount"),
         F.max(latest).alias("latest"),
     )
-    bucket = F.pmod(F.xxhash64("userId"), F.lit(PROFILE_BUCKETS)).cast("int")
-    return combined.select("userId", "firstClick", "clickCount", "latest.*", bucket.alias("bucket"))
+    return combined.select("userId", "firstClick", "clickCount", "latest.*")
 
 
-def live_profiles(lake: Lake) -> Table:
+def live_profiles(lake: Lake) -> FoldedTable:
     """One row per user: first and last click, click count and latest whereabouts."""
-    return lake.table("profiles", Layout(_PROFILE, "bucket"))
+    return lake.folded_table("profiles", _PROFILE, combine_profiles)
 
 
-def start_profiles(log: ClickLog, lake: Lake, trigger: str = USER_TRIGGER) -> StreamingQuery:
+def start_profiles(log: ClickLog, lake: Lake, trigger: str = MERGE_TRIGGER) -> StreamingQuery:
     """Feed `live_profiles`. A late click is counted but never overwrites newer values."""
     table = live_profiles(lake)
 
     def upsert(single_clicks: DataFrame, batch: Batch) -> None:
-        merge_batch(table, combine_profiles(single_clicks), combine_profiles, batch)
+        upsert_batch(table, combine_profiles(single_clicks), batch)
 
     clicks = to_silver(to_bronze(log.stream()), POSITION).dropna(subset="userId")
     single_clicks = clicks.select(
@@ -122,11 +92,11 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a live table of user sessions."""
     lake = Lake.scratch(spark)
     start_sessions(open_log(spark, data_dir), lake, AVAILABLE_NOW).awaitTermination()
-    return live_sessions(lake).read().drop("endDate")
+    return live_sessions(lake).read()
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a live table with one current row per user."""
     lake = Lake.scratch(spark)
     start_profiles(open_log(spark, data_dir), lake, AVAILABLE_NOW).awaitTermination()
-    return live_profiles(lake).read().drop(*POSITION, "bucket")
+    return live_profiles(lake).read().drop(*POSITION)

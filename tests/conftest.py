@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clickstrata import Lake
-from clickstrata.session import configure
+from clickstrata.session import RECOMMENDED_SETTINGS, configure
+from clickstrata.sources.storage import Storage
+from tests.helpers import reopen
 from tests.odd_tables import odd_tables, write_tables
 
 # Tests run thousands of tiny jobs, so planning and compiling are what takes the time.
@@ -28,7 +30,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config(map=QUICK_START)
+        .config(map=QUICK_START | RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -42,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -50,6 +54,17 @@ def lake(spark):
     return Lake.scratch(spark)
 
 
+@pytest.fixture
+def in_later_process(monkeypatch):
+    """Opens a lake as another process would, which has created none of its folders."""
+
+    def opened(lake):
+        monkeypatch.setattr(Storage, "_created", set())
+        return reopen(lake)
+
+    return opened
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """A data folder of awkward rows."""

@@ -90,10 +90,18 @@ def data_files(location):
 
 
 def reopen(lake):
-    """The same lake as a new run sees it: with nothing in memory or in the catalog."""
+    """The same lake with nothing of its tables in memory or in the catalog."""
     return Lake(lake.spark, lake.root, f"lake_{uuid4().hex}")
 
 
+def lose_last_commits(lake):
+    """Leave every checkpoint as a crash between a batch's write and its commit would."""
+    for commits in local_path(lake.root).glob("checkpoints/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def column(rows, name):
     """The sorted values of one column."""
     return sorted(row[name] for row in rows.select(name).collect())

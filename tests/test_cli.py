@@ -4,9 +4,9 @@ from uuid import uuid4
 
 import pytest
 
-from clickstrata.cli import main
+from clickstrata.cli import DELETION_INCOMPLETE, main
 from clickstrata.jobs import folder_jobs
-from tests.helpers import assert_matches_definition, column, payload
+from tests.helpers import assert_matches_definition, click, column, frame, payload
 
 
 def test_a_lake_is_run_command_by_command(spark, tmp_path, odd_dir):
@@ -26,6 +26,8 @@ def test_a_lake_is_run_command_by_command(spark, tmp_path, odd_dir):
     command("stream", "--catch-up", "--quarantine")
     command("aggregate")
     assert column(result_of("show", "gold"), "totalRevenue") == [1.4]
+    command("stream", "--catch-up", "--streams", "live_gold")
+    assert column(result_of("show", "live_gold"), "totalRevenue") == [1.4]
 
     assert result_of("replay").isEmpty()
     assert column(result_of("erase", f"{odd_dir}/erasure_requests.parquet"), "erasedRows") == [1, 1]
@@ -39,6 +41,21 @@ def test_a_lake_is_run_command_by_command(spark, tmp_path, odd_dir):
     assert result_of("leftovers").isEmpty()
 
 
+def test_an_erasure_that_cannot_delete_exits_with_the_folders(
+    lake, odd_dir, in_later_process, capsys
+):
+    lake.silver.append(frame(lake.spark, [click(userId="u1")]))
+    place = ["--lake", lake.root, "--namespace", in_later_process(lake).namespace]
+    with pytest.raises(SystemExit, match=str(DELETION_INCOMPLETE)):
+        main(["erase", f"{odd_dir}/erasure_requests.parquet", *place])
+    assert "clickDate=2026-03-20" in capsys.readouterr().err
+
+
+def test_upkeep_of_iceberg_tables_is_refused():
+    with pytest.raises(SystemExit, match="with Iceberg"):
+        main(["compact", "--lake", "anywhere", "--iceberg-namespace", "prod.clicks"])
+
+
 def test_a_job_runs_on_a_data_folder(spark, tmp_path, odd_dir):
     main(["run", "event_id_conflicts", odd_dir, "--output", f"{tmp_path}/out"])
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/out"), "event_id_conflicts", odd_dir)

@@ -3,7 +3,6 @@
 from unittest.mock import MagicMock
 
 from clickstrata import KafkaLog
-from clickstrata.sources import log as log_module
 from clickstrata.sources.iceberg import IcebergTable
 from clickstrata.sources.lake import SILVER_LAYOUT
 
@@ -30,8 +29,6 @@ def test_a_kafka_stream_starts_at_the_earliest_offset_in_bounded_batches():
         "minPartitions": "40",
         "maxOffsetsPerTrigger": "1000",
     }
-    log.unthrottled().stream()
-    assert "maxOffsetsPerTrigger" not in options_given_to(log.spark.readStream)
 
 
 def test_messages_are_sent_to_the_topic():
@@ -41,13 +38,14 @@ def test_messages_are_sent_to_the_topic():
     assert options_given_to(messages.select.return_value.write)["topic"] == "other"
 
 
-def test_the_backlog_starts_where_the_last_committed_batch_ended(monkeypatch):
+def test_batches_start_where_the_one_before_them_ended():
     log = kafka_log()
-    monkeypatch.setattr(log_module, "_last_committed_batch", lambda spark, checkpoint: 7)
     log.spark.read.text.return_value.first.return_value.value = 'v1\n{}\n{"ad-clicks":{"0":42}}'
-    log.unread("checkpoint")
+    log.batches("checkpoint", 8)
     assert log.spark.read.text.call_args.args == ("checkpoint/offsets/7",)
     assert options_given_to(log.spark.read)["startingOffsets"] == '{"ad-clicks":{"0":42}}'
+    log.batches("checkpoint", 0, 0)
+    assert options_given_to(log.spark.read)["endingOffsets"] == '{"ad-clicks":{"0":42}}'
 
 
 def test_an_iceberg_table_is_created_streamed_into_and_overwritten(spark):

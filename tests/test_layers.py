@@ -142,3 +142,11 @@ def test_gold_windows_are_half_open_and_carry_odd_revenue_through(spark):
             ("c", datetime(1969, 12, 31, 23, 55), datetime(1970, 1, 1), 1, 1.0),
         ],
     )
+
+
+def test_bytes_that_are_not_utf8_and_every_spelling_of_a_double_pass(spark):
+    sent = [
+        payload("a?").encode().replace(b"?", b"\xff"), payload(cost="1d"), payload(cost="0x1p3")
+    ]
+    clicks = to_silver(bronze_of(spark, sent))["eventId", "revenue"]
+    assert_same_rows(clicks, [("a\N{REPLACEMENT CHARACTER}", 1.0), ("e", 1.0), ("e", 8.0)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickstrata.models import bots, forecast, prices, recommendations, segments
 from clickstrata.sources.datasets import read_history, read_table
 from tests.helpers import assert_same_rows, click, column, frame
-from tests.odd_tables import SCHEMAS, odd_tables
+from tests.odd_tables import SCHEMAS
 
 TEST_FROM = datetime(2026, 3, 25, tzinfo=UTC)
 CUTOFF = datetime(2026, 3, 9, tzinfo=UTC)
@@ -135,12 +135,28 @@ def test_suggestions_hit_more_often_than_the_most_popular_campaigns(spark, data_
     assert hits > plain_hits
 
 
-def test_both_ways_of_ranking_agree(spark, data_root):
-    awkward = frame(spark, odd_tables()["silver_history"][:90])
-    for clicks in (read_history(spark, f"{data_root}/sf0.001"), awkward):
-        by_joins = recommendations.recommend(clicks, max_matrix_campaigns=0)
-        assert not by_joins.isEmpty()
-        assert_same_rows(recommendations.recommend(clicks), by_joins)
+def test_blocks_of_thousands_of_campaigns_rank_as_plain_scoring_does(spark):
+    draw = np.random.default_rng(0)
+    histories = {
+        f"u{user}": {f"c{c}" for c in (*draw.zipf(1.5, 3) % 50, *draw.integers(20_000, size=12))}
+        for user in range(220)
+    }
+    audience = Counter(campaign for own in histories.values() for campaign in own)
+    shared = defaultdict(Counter)
+    for own in histories.values():
+        for campaign in own:
+            shared[campaign].update(own)
+    expected = []
+    for user, own in histories.items():
+        scores = Counter()
+        for a in own:
+            scores.update({b: 1_000_000 * n // audience[a] for b, n in shared[a].items()})
+        ranked = sorted(audience.keys() - own, key=lambda c: (-scores[c], -audience[c], c))
+        expected += [(user, *placed) for placed in enumerate(ranked[:5], 1)]
+
+    assert len(audience) > 2_048
+    clicks = [click(userId=user, campaignId=c) for user, own in histories.items() for c in own]
+    assert_same_rows(recommendations.recommend(frame(spark, clicks), block_cells=20_000), expected)
 
 
 def test_a_user_with_few_candidates_gets_only_those(spark):

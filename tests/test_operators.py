@@ -11,6 +11,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from clickstrata.operators import graphs
 from clickstrata.operators.cooccurrence import cooccurrence
 from clickstrata.operators.graphs import connected_components, spread_marks
 from clickstrata.operators.medians import lower_medians
@@ -20,7 +21,8 @@ from clickstrata.operators.rings import overlap_rings
 from clickstrata.operators.throttle import charged_clicks
 from clickstrata.reports import fraud
 from clickstrata.schemas import LOG_POSITION
-from tests.helpers import NOON, assert_same_rows, at, click, frame
+from clickstrata.sources.scratch import materialize, shared_folder
+from tests.helpers import NOON, assert_same_rows, at, click, frame, local_path
 from tests.odd_tables import SCHEMAS, odd_tables
 
 SEEDS = range(2)
@@ -212,3 +214,19 @@ def test_hubs_spread_the_same_risk_as_other_nodes(spark):
     plain, split = (spread_marks(edges, marked, 3, 0.2, hub_degree) for hub_degree in (1000, 4))
     for nodes, same_nodes in zip(plain, split):
         assert_same_rows(nodes, same_nodes)
+
+
+def test_a_long_chain_is_peeled_in_few_rounds_that_leave_one_working_folder(spark, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recorded)
+    folders = set(local_path(shared_folder(spark)).glob("*"))
+    links = [(0, 1), (1, 2), (2, 0), *pairwise(range(2, 300))]
+    core = graphs.core_degrees(frame(spark, links, "a int, b int"), min_degree=2)
+    assert_same_rows(core, [(0, 2), (1, 2), (2, 2)])
+    assert len(written) < 20
+    assert len(set(local_path(shared_folder(spark)).glob("*")) - folders) == 1

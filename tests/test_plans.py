@@ -1,26 +1,29 @@
 """Batch jobs on a lake: what they write, what they leave alone, and that reruns are harmless."""
 
+import shutil
 from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from clickstrata import AVAILABLE_NOW, ingest, rebuild_gold, start_layers
 from clickstrata.operators.layers import to_bronze, to_gold, to_silver, with_window_date
-from clickstrata.plans import browse
-from clickstrata.plans.daily_loads import merge_daily_loads, merged_gold
+from clickstrata.plans import browse, exports, upkeep
+from clickstrata.plans.daily_loads import merge_daily_loads, merged_gold, seed_gold
 from clickstrata.plans.erasure import erase_users
 from clickstrata.plans.expiry import expire_silver
 from clickstrata.plans.gold import backfill_gold, rebuild_gold_folder
 from clickstrata.plans.intake import ingest_new_events
 from clickstrata.plans.repairs import repair_quarantine
+from clickstrata.plans.restatements import restate_gold
 from clickstrata.plans.silver import apply_corrections, replay_bronze
 from clickstrata.plans.upkeep import compact, silver_compaction
 from clickstrata.schemas import BRONZE, CLICK_FIELDS, GOLD, LOG
+from clickstrata.sources.history import DeletionIncomplete
 from clickstrata.sources.lake import SILVER_LAYOUT
 from clickstrata.sources.layout import Layout
+from clickstrata.sources.stores import ConcurrentWrite
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_traced_silver, traced_silver
 from clickstrata.streaming.screening import start_silver_with_quarantine
@@ -34,6 +37,7 @@ from tests.helpers import (
     data_files,
     deliver,
     frame,
+    local_path,
     message,
     payload,
     reopen,
@@ -55,12 +59,15 @@ def files_of(lake, day):
     return {path for path in data_files(lake.path("silver")) if path.parent.name.endswith(day)}
 
 
-def test_intake_keeps_earlier_messages_and_continues_their_offsets(spark, lake):
-    for events in ("abcdefghijklmnopqrst", "uvw", "xyz"):
-        ingest(requests(spark, *events), lake.log)
-    offsets = lake.log.read().groupBy("partition").agg(F.sort_array(F.collect_list("offset")))
-    assert lake.log.read().count() == 26
-    assert all(found == list(range(len(found))) for _, found in offsets.collect())
+def test_intake_keeps_earlier_messages_without_reading_them(spark, lake):
+    posted = requests(spark, *"abcde")
+    ingest(posted.where("request_id < 3"), lake.log)
+    # A deliberately corrupted file, which would fail any scan of the log.
+    broken = local_path(lake.log.path) / "broken.parquet"
+    broken.write_bytes(b"not Parquet")
+    ingest(posted.where("request_id >= 3"), lake.log)
+    broken.unlink()
+    assert_same_rows(lake.log.read()["partition", "offset"], [(0, offset) for offset in range(5)])
 
 
 def test_only_new_events_reach_the_log(spark, lake):
@@ -75,12 +82,15 @@ def test_only_new_events_reach_the_log(spark, lake):
     assert column(to_silver(to_bronze(lake.log.read())), "eventId") == ["a", "b"]
 
 
-def test_a_gold_folder_keeps_nothing_of_its_earlier_content(spark, lake, tmp_path):
-    gold = lake.folder("gold_folder", Layout(GOLD))
+def test_a_gold_folder_keeps_nothing_of_an_earlier_run(spark, lake, tmp_path, in_later_process):
     for days in (3, 1):
+        gold = in_later_process(lake).plain_folder("gold_folder", Layout(GOLD))
         SILVER_LAYOUT.writer(one_click_a_day(spark, days)).save(f"{tmp_path}/silver{days}")
         rebuild_gold_folder(f"{tmp_path}/silver{days}", gold)
-    assert spark.read.parquet(lake.path("gold_folder")).count() == 1
+    by_path = spark.read.parquet(lake.path("gold_folder"))
+    assert (by_path.schema, by_path.count()) == (GOLD, 1)
+    (replaced,) = gold.history.leftovers()
+    assert spark.read.parquet(replaced.folder).count() == 3
 
 
 def test_a_backfill_writes_only_its_dates_and_empties_those_without_clicks(spark, lake):
@@ -109,6 +119,70 @@ def test_daily_loads_count_once_in_any_order_and_a_day_of_junk_is_a_version_too(
     assert counts == [[2], [1], [2]]
 
 
+def test_a_daily_load_writes_only_the_windows_that_it_changes(spark, lake):
+    seed_gold(one_click_a_day(spark, 200), lake)
+    before = data_files(lake.root)
+    merge_daily_loads(to_bronze(frame(spark, [message(0, payload())], LOG)), lake)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(lake.root) - before) == 1
+    assert Counter(column(merged_gold(lake).read(), "clickCount")) == {1: 199, 2: 1}
+
+
+def test_a_replay_brings_back_no_deleted_erased_or_expired_click(spark, lake):
+    sent = [payload("deleted"), payload("erased", userId="leaver"), payload("expired", at(days=-1))]
+    lake.bronze.append(to_bronze(frame(spark, [message(*row) for row in enumerate(sent)], LOG)))
+    assert replay_bronze(lake.bronze.read(), lake.silver).count() == 3
+    deletion = frame(spark, [(1, NOON, "delete", "deleted")], SCHEMAS["click_corrections"])
+    apply_corrections(deletion, lake.silver)
+    archived = frame(spark, lake.bronze.read().collect(), BRONZE)
+    erase_users(frame(spark, [("leaver",)], "userId string"), lake)
+    expire_silver(lake, NOON.date())
+    assert replay_bronze(archived, reopen(lake).silver).isEmpty()
+    rebuild_gold(lake)
+    assert column(lake.gold.read(), "clickCount") == [1]
+
+
+def test_a_restatement_drops_the_windows_that_it_empties(spark, lake):
+    lake.silver.append(one_click_a_day(spark, 3))
+    lake.dated_gold.publish(with_window_date(to_gold(lake.silver.read())))
+    moved = (1, NOON, "upsert", *map(click("0", at(days=1)).get, CLICK_FIELDS))
+    report = restate_gold(frame(spark, [moved], SCHEMAS["click_corrections"]), lake)
+    assert column(report, "clickChange") == [-1, 1]
+    totals = lake.dated_gold.read()["windowStart", "clickCount"]
+    assert_same_rows(totals, [(at(days=1), 2), (at(days=2), 1)])
+
+
+def test_exported_clicks_come_back_with_one_token_per_advertiser_and_user(spark, data_root):
+    _, expected = run_definition("advertisers_clicks", f"{data_root}/sf0.001")
+    rows = exports.advertiser_click_export(spark, f"{data_root}/sf0.001").collect()
+
+    def grouped_by_user(clicks):
+        groups = {}
+        for advertiser, event, user, *rest in clicks:
+            groups.setdefault(user is not None and (advertiser, user), []).append(
+                repr((advertiser, event, *rest))
+            )
+        return sorted(map(sorted, groups.values()))
+
+    assert grouped_by_user(rows) == grouped_by_user(expected)
+
+
+def test_an_export_keeps_awkward_text_and_replaces_the_one_before(spark, lake):
+    texts = [None, "", " a,b ", '"', '""', "\\", '\\"', "x\r\ny", "\r", "\n", "#é😀", "\x00", "null"]
+    clicks = frame(
+        spark, [click(when=at(1e-6), campaignId=c, device=t, cost=t) for c in "cd" for t in texts]
+    )
+    campaigns = frame(spark, [("c", "A/1"), ("d", "")], SCHEMAS["campaigns"])
+    tokens = []
+    # The secrets are made up for the test.
+    for secret in ("first", "second", "first"):
+        exports.export_clicks(clicks, campaigns, reopen(lake), secret)
+        tokens.append(set(column(exports.read_export(lake), "userToken")))
+    kept = ["campaignId", "device", "clickTS", "cost"]
+    assert_same_rows(exports.read_export(lake)[kept], clicks[kept])
+    assert tokens[0] == tokens[2] and len(tokens[0] | tokens[1]) == 4
+    assert len(list(local_path(lake.root).rglob("*.csv"))) == 2
+
+
 def test_a_second_replay_adds_nothing(spark, lake):
     lake.silver.append(frame(spark, [click("stored")]))
     archived = [(0, "stored"), (1, "lost"), (1, "lost"), (2, "lost")]
@@ -126,6 +200,8 @@ def test_repairs_recover_only_unambiguous_faults_and_only_once(lake):
         f"[{payload('wrapped')}]",
         payload("cased").replace("campaignId", "CampaignID"),
         payload("comma", cost="1,0"),
+        payload("comma", cost="1,0"),
+        payload("strays", cost="1,0", EVENTID="stray", CampaignID="stray"),
         payload("epoch", eventTime="1774008000000"),
         payload("resent", cost="1,00"),
         payload("resent"),
@@ -137,9 +213,9 @@ def test_repairs_recover_only_unambiguous_faults_and_only_once(lake):
     start_silver_with_quarantine(lake.log, lake, AVAILABLE_NOW).awaitTermination()
     assert_same_rows(
         repair_quarantine(lake)["eventId", "campaignId", "clickTS", "revenue"],
-        [(event, "c", NOON, 1.0) for event in ("wrapped", "cased", "comma", "epoch")],
+        [(event, "c", NOON, 1.0) for event in ("wrapped", "cased", "comma", "strays", "epoch")],
     )
-    assert repair_quarantine(lake).isEmpty() and lake.silver.read().count() == 5
+    assert repair_quarantine(lake).isEmpty() and lake.silver.read().count() == 6
 
 
 def test_corrections_move_and_delete_rows_and_leave_other_dates_unwritten(spark, lake):
@@ -163,28 +239,39 @@ def test_erasure_leaves_no_trace_in_any_file_and_the_streams_resume(spark, lake)
     leavers = frame(spark, [("leaver",), (None,)], "userId string")
     today, tomorrow = date(2026, 3, 20), date(2026, 3, 21)
     assert_same_rows(
-        erase_users(leavers, lake).report,
+        erase_users(leavers, reopen(lake)),
         [("silver", today, 1, 1), ("silver", tomorrow, 1, 0), ("bronze", today, 3, 2)],
     )
     for path in data_files(lake.root) - data_files(lake.log.path):
         assert "leaver" not in str(pq.ParquetFile(path).read().to_pylist())
 
     lake = reopen(lake)
-    assert column(erase_users(leavers, lake).report, "erasedRows") == [0, 0]
+    assert column(erase_users(leavers, lake), "erasedRows") == [0, 0]
     deliver(lake.log, [message(9, payload())])
     start_layers(lake.log, lake, AVAILABLE_NOW).wait()
     assert (lake.bronze.read().count(), lake.silver.read().count()) == (3, 2)
 
 
-def test_a_later_run_erases_the_rows_and_names_every_folder_that_still_has_them(spark, lake):
+def test_a_later_process_fails_to_erase_until_the_folders_it_names_are_gone(
+    spark, lake, in_later_process
+):
     deliver(lake.log, [message(0, payload(userId="leaver")), message(1, payload())])
     start_layers(lake.log, lake, AVAILABLE_NOW).wait()
-    before = data_files(lake.root) - data_files(lake.log.path)
+    before = {path.name for path in data_files(lake.root) - data_files(lake.log.path)}
     start_traced_silver(lake, AVAILABLE_NOW).awaitTermination()
 
-    lake = reopen(lake)
-    erasure = erase_users(frame(spark, [("leaver",)], "userId string"), lake)
-    assert set().union(*map(data_files, erasure.undeleted)) == before
+    leavers = frame(spark, [("leaver",)], "userId string")
+    for _ in range(2):
+        lake = in_later_process(lake)
+        with pytest.raises(DeletionIncomplete) as failure:
+            erase_users(leavers, lake)
+        assert {
+            path.name for folder in failure.value.folders for path in data_files(folder)
+        } == before
+    assert column(spark.read.parquet(lake.path("bronze")), "offset") == [1]
+    for folder in failure.value.folders:
+        shutil.rmtree(local_path(folder))
+    assert column(erase_users(leavers, in_later_process(lake)), "erasedRows") == [0, 0]
     start_traced_silver(lake, AVAILABLE_NOW).awaitTermination()
     for clicks in (lake.silver.read(), to_silver(lake.bronze.read()), traced_silver(lake).read()):
         assert column(clicks, "userId") == ["u"]
@@ -232,6 +319,19 @@ def test_compaction_keeps_every_row_and_skips_sound_partitions(spark, lake):
     assert Counter(column(lake.silver.read(), "eventId")) == {"copy": 100, "0": 2, "1": 1}
 
 
+def test_an_append_during_a_compaction_fails_the_compaction_and_survives(spark, lake, monkeypatch):
+    def append_then_deal(*arguments, deal=upkeep._deal):
+        reopen(lake).silver.append(frame(spark, [click("meanwhile")]))
+        return deal(*arguments)
+
+    for event in "ab":
+        lake.silver.append(frame(spark, [click(event)]))
+    monkeypatch.setattr(upkeep, "_deal", append_then_deal)
+    with pytest.raises(ConcurrentWrite):
+        compact(lake.silver)
+    assert column(lake.silver.read(), "eventId") == ["a", "b", "meanwhile"]
+
+
 def test_compaction_splits_a_large_partition_of_identical_rows(spark, lake):
     for _ in range(6):
         lake.silver.append(frame(spark, [click()] * 50))

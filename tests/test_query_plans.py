@@ -14,8 +14,7 @@ from clickstrata.operators.layers import (
     to_silver,
 )
 from clickstrata.reports import campaigns, estimates
-from clickstrata.sources.datasets import open_log, read_history, read_table
-from tests.helpers import column
+from clickstrata.sources.datasets import open_log, read_history, read_posted, read_table
 
 
 @pytest.fixture
@@ -37,11 +36,19 @@ def test_every_payload_is_parsed_once(spark, odd_dir, plan_of):
         assert plan_of(rows).count("from_json") == 1
 
 
-def test_a_log_of_one_split_is_parsed_by_several_tasks(spark, data_root):
-    messages = open_log(spark, f"{data_root}/sf0.1").read()
-    per_task = column(messages.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(per_task) == read_table(spark, f"{data_root}/sf0.1", "click_log").count()
-    assert len(per_task) == spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_log_and_the_requests_are_read_without_a_shuffle_at_any_size(
+    spark, data_root, plan_of, scale
+):
+    data_dir = f"{data_root}/{scale}"
+    for rows in (open_log(spark, data_dir).read(), read_posted(spark, data_dir)):
+        assert "Exchange" not in plan_of(rows)
+
+
+def test_subtotals_never_gather_a_user_in_one_task(spark, odd_dir, plan_of):
+    plan = plan_of(campaigns.break_down(read_history(spark, odd_dir)))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffles and all("device" in shuffle for shuffle in shuffles)
 
 
 def test_gold_reads_three_columns_and_shuffles_partial_totals_once(spark, odd_dir, plan_of):

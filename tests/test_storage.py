@@ -1,19 +1,37 @@
 """What the stores promise when writes fail, repeat, or come from a new run."""
 
+import shutil
+from collections import Counter
+from contextlib import contextmanager
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickstrata import Lake
+from clickstrata import AVAILABLE_NOW, Lake, start_layers
 from clickstrata.operators.layers import add_up_gold, to_gold, with_window_date
-from clickstrata.plans.upkeep import clean_up_lake
-from clickstrata.schemas import BRONZE
+from clickstrata.plans.upkeep import clean_up_lake, find_leftovers
+from clickstrata.schemas import BRONZE, GOLD
 from clickstrata.sources.batches import Batch
-from clickstrata.sources.history import CURRENT_ONLY, Retention
+from clickstrata.sources.history import CURRENT_ONLY, DeletionIncomplete, Retention
 from clickstrata.sources.scratch import scratch_folder, shared_folder
 from clickstrata.sources.storage import Storage
-from tests.helpers import NOON, at, click, column, data_files, frame, local_path, reopen
+from clickstrata.sources.stores import ConcurrentWrite
+from tests.helpers import (
+    NOON,
+    at,
+    click,
+    column,
+    data_files,
+    deliver,
+    frame,
+    local_path,
+    lose_last_commits,
+    message,
+    payload,
+    reopen,
+)
 
 
 def gold_of(spark, *days):
@@ -36,23 +54,90 @@ def test_a_batch_is_appended_once_however_often_it_is_replayed(spark, lake):
     assert [path.name for path in staged] == ["stream-1"]
 
 
-def test_a_batch_that_died_while_moving_in_is_finished_by_its_replay(spark, lake, monkeypatch):
-    rows = frame(spark, [click(str(day), at(days=day)) for day in range(3)])
-    move, moved = Storage.move_files, []
+@contextmanager
+def only_one_file_moves(monkeypatch):
+    rename, turns = Storage.rename, count()
 
-    def move_only_one(storage, source, target):
-        if moved:
+    def flaky(storage, source, target):
+        if source.endswith(".parquet") and next(turns):
             raise OSError("lost the connection")
-        moved.append(move(storage, source, target))
+        rename(storage, source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Storage, "move_files", move_only_one)
+    with monkeypatch.context() as patch:
+        patch.setattr(Storage, "rename", flaky)
+        yield
+
+
+def test_a_batch_that_died_while_moving_in_is_finished_by_its_replay(spark, lake, monkeypatch):
+    rows = frame(spark, [click(str(day), at(days=day)) for day in range(3)])
+    with only_one_file_moves(monkeypatch), pytest.raises(OSError):
         lake.silver.append_batch(rows, Batch("stream", 0))
     resumed = reopen(lake).silver
+    assert resumed.read().count() == 3
     resumed.append_batch(rows, Batch("stream", 0))
     assert column(resumed.read(), "eventId") == ["0", "1", "2"]
 
 
+def test_an_append_that_died_while_moving_in_is_whole_for_the_next_reader(
+    spark, lake, monkeypatch, in_later_process
+):
+    lake.silver.append(frame(spark, [click("old")]))
+    with only_one_file_moves(monkeypatch):
+        lake.silver.append(frame(spark, [click(str(day), at(days=day)) for day in range(3)]))
+    assert column(in_later_process(lake).silver.read(), "eventId") == ["0", "1", "2", "old"]
+
+
+def test_a_batch_job_takes_over_from_the_file_sink_without_losing_or_doubling_a_batch(spark, lake):
+    def stream(offset):
+        deliver(lake.log, [message(offset, payload(str(offset)))])
+        start_layers(lake.log, reopen(lake), AVAILABLE_NOW).wait()
+
+    stream(0)
+    lose_last_commits(lake)
+    for path in data_files(lake.root) - data_files(lake.log.path):
+        shutil.copy(path, path.with_name("part-of-a-failed-batch.parquet"))
+    assert lake.silver.read().count() == spark.read.parquet(lake.path("bronze")).count() == 1
+
+    lake.silver.append(frame(spark, [click("bulk")]))
+    lake.bronze.append(frame(spark, [("t", 0, 9, NOON, None, "{}")], BRONZE))
+    stream(1)
+    assert column(lake.silver.read(), "eventId") == ["0", "1", "bulk"]
+    by_path = spark.read.parquet(lake.path("bronze"))
+    assert (by_path.schema, column(by_path, "offset")) == (BRONZE, [0, 1, 9])
+
+
+def test_a_batch_job_does_not_take_over_from_a_running_stream(spark, lake):
+    with start_layers(lake.log, lake), pytest.raises(ConcurrentWrite, match="stop the stream"):
+        lake.silver.append(frame(spark, [click()]))
+
+
+def test_a_swap_that_was_cut_short_is_finished_on_opening(spark, lake, monkeypatch):
+    bronze, move = lake.bronze, Storage.move_folder
+
+    def die_between_the_moves(storage, source, target):
+        if target == bronze.path:
+            raise OSError("lost the connection")
+        move(storage, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Storage, "move_folder", die_between_the_moves)
+        bronze.publish(frame(spark, [("t", 0, 1, NOON, None, "{}")], BRONZE))
+    assert reopen(lake).bronze.read().count() == 1
+
+
+def test_a_folded_table_writes_only_changes_until_they_outgrow_it(spark, lake):
+    table = lake.folded_table("totals", GOLD, add_up_gold)
+    first = table.upsert(gold_of(spark, *range(200)), "first")
+    for label in ("second", "second"):
+        table.upsert(gold_of(spark, 0, 500), label)
+    assert not table.fold_if_due()
+    assert Counter(column(table.read(), "clickCount")) == {1: 200, 2: 1}
+    table.upsert(gold_of(spark, *range(200)), "third")
+    assert table.fold_if_due() and not table.fold_if_due()
+    assert Counter(column(table.read(), "clickCount")) == {1: 1, 2: 199, 3: 1}
+    assert set(column(table.read_version(first), "clickCount")) == {1}
+
+
 def test_a_batch_whose_write_failed_is_written_again(spark, lake):
     rows = frame(spark, [click()])
     with pytest.raises(Exception, match="out of order"):
@@ -201,12 +286,23 @@ def test_cleanup_for_a_stream_leaves_no_empty_version_folders(spark, lake):
     assert column(gold.read(), "clickCount") == [3]
 
 
-def test_cleanup_only_lists_the_leftovers_of_other_runs(spark, lake):
+def test_cleanup_works_on_a_reopened_lake(spark, lake):
     for day in range(2):
         lake.gold.publish(gold_of(spark, day))
-    files = data_files(lake.root)
+    (old,) = data_files(lake.gold.history.versions()[0].folder)
+    size = old.stat().st_size
     (leftover,) = clean_up_lake(reopen(lake), CURRENT_ONLY).collect()
-    assert (leftover.reason, leftover.removed) == ("superseded", False)
+    assert leftover[2:] == ("superseded", 1, size, True) and not old.exists()
+
+
+def test_cleanup_fails_visibly_on_the_leftovers_of_another_process(spark, lake, in_later_process):
+    for day in range(2):
+        lake.gold.publish(gold_of(spark, day))
+    files, later = data_files(lake.root), in_later_process(lake)
+    with pytest.raises(DeletionIncomplete) as failure:
+        clean_up_lake(later, CURRENT_ONLY)
+    (leftover,) = find_leftovers(later, CURRENT_ONLY).collect()
+    assert failure.value.folders == [lake.path(leftover.folder)]
     assert data_files(lake.root) == files
 
 

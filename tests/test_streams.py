@@ -5,9 +5,10 @@ from decimal import Decimal
 from threading import Event
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from clickstrata import AVAILABLE_NOW, rebuild_gold, start_layers
+from clickstrata import AVAILABLE_NOW, FileLog, rebuild_gold, start_layers
 from clickstrata.sources.datasets import read_table
 from clickstrata.streaming import budgets, layers, monitoring, screening, totals, users
 from clickstrata.streaming.group import StreamGroup
@@ -18,7 +19,7 @@ from tests.helpers import (
     data_files,
     deliver,
     frame,
-    local_path,
+    lose_last_commits,
     message,
     payload,
     reopen,
@@ -43,6 +44,7 @@ ANY_ORDER = {
     "silver_folder_job": (layers.start_silver_folder, read_silver_folder),
     "stream_bronze_to_silver": (start_through_bronze, layers.traced_silver),
     "silver_quarantine": (screening.start_silver_with_quarantine, screening.quarantine),
+    "stream_silver_dedup": (screening.start_first_arrivals, screening.first_arrivals),
     "stream_repeat_click_flags": (screening.start_repeat_flags, screening.repeat_flags),
     "stream_gold_upsert": (totals.start_live_gold, lambda lake: lake.dated_gold),
     "stream_sliding_totals": (totals.start_sliding_totals, totals.sliding_totals),
@@ -51,8 +53,7 @@ ANY_ORDER = {
     "stream_log_health": (monitoring.start_log_health, monitoring.log_health),
 }
 ARRIVAL_ORDER = {
-    "stream_silver_dedup": (screening.start_first_arrivals, screening.first_arrivals),
-    "stream_gold_closed_windows": (totals.start_closed_windows, totals.read_closed_windows),
+    "stream_gold_closed_windows": (totals.start_closed_windows, totals.closed_windows),
 }
 
 
@@ -61,14 +62,6 @@ def catch_up(start, lake):
     (started if isinstance(started, StreamGroup) else StreamGroup(lambda: started)).wait()
 
 
-def lose_last_commits(lake):
-    """Leave every checkpoint as a crash between a batch's write and its commit would."""
-    for commits in local_path(lake.root).glob("checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 def check_in_batches(lake, messages, start, result, name, data_dir):
     third = len(messages) // 3 + 1
     for first in range(0, len(messages), third):
@@ -83,6 +76,10 @@ def check_in_batches(lake, messages, start, result, name, data_dir):
     return lake
 
 
+def rows_in(files):
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def shuffled_log():
     messages = odd_tables()["click_log"]
     random.Random(1).shuffle(messages)
@@ -121,7 +118,7 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, lake):
     assert levels == [["near"], ["over"], []]
 
 
-def test_a_late_click_joins_two_sessions_across_midnight_and_spares_other_dates(lake):
+def test_a_late_click_joins_two_sessions_across_midnight_and_rewrites_none(lake):
     midnight = 12 * 3600
     times = [at(days=-5), at(midnight - 1800), at(midnight + 1800)]
     deliver(lake.log, [message(offset, payload(when=when)) for offset, when in enumerate(times)])
@@ -130,11 +127,10 @@ def test_a_late_click_joins_two_sessions_across_midnight_and_spares_other_dates(
     deliver(lake.log, [message(3, payload(when=at(midnight)))])
     catch_up(users.start_sessions, lake)
     assert_same_rows(
-        users.live_sessions(lake).read().drop("endDate"),
+        users.live_sessions(lake).read(),
         [("u", times[0], times[0], 1), ("u", times[1], times[2], 3)],
     )
-    written = data_files(lake.path("sessions")) - files
-    assert {path.parent.name for path in written} == {"endDate=2026-03-21"}
+    assert rows_in(data_files(lake.path("sessions")) - files) == 1
 
 
 def test_a_session_of_many_days_is_still_found_by_a_click_at_its_start(lake):
@@ -143,20 +139,63 @@ def test_a_session_of_many_days_is_still_found_by_a_click_at_its_start(lake):
         deliver(lake.log, [message(n, payload(when=at(1800 * n))) for n in step])
         catch_up(users.start_sessions, lake)
     sessions = users.live_sessions(lake).read()
-    assert_same_rows(sessions, [("u", at(0), at(1800 * 199), 200, users.ENDLESS)])
+    assert_same_rows(sessions, [("u", at(0), at(1800 * 199), 200)])
 
 
 def test_a_clock_far_ahead_is_set_aside_and_closes_no_window(lake):
     def send(offset, when, sent):
         deliver(lake.log, [message(offset, payload(str(offset), when), sent)])
         catch_up(totals.start_closed_windows, lake)
-        return column(totals.read_closed_windows(lake), "clickCount")
+        return column(totals.closed_windows(lake).read(), "clickCount")
 
     assert send(0, at(0), sent=at(300)) == []
     assert send(1, at(days=3650), sent=at(300)) == []
     assert send(2, at(299), sent=at(599)) == []
     assert send(3, at(900), sent=at(600)) == [2]
-    assert column(totals.untimely_clicks(lake).read(), "eventId") == ["1"]
+    assert send(4, at(10), sent=at(10)) == [2]
+    assert column(totals.untimely_clicks(lake).read(), "eventId") == ["1", "4"]
+
+
+def test_no_window_closes_while_a_shuffled_backlog_may_still_add_to_it(spark, lake, odd_dir):
+    for part in range(3):
+        deliver(lake.log, shuffled_log()[part::3])
+    file_by_file = FileLog(spark, lake.log.path, max_batch_bytes=1)
+    query = totals.start_closed_windows(file_by_file, lake, AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    _, expected = run_definition("stream_gold_closed_windows", odd_dir)
+    assert_same_rows(totals.closed_windows(lake).read(), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_user_profiles",
+        "stream_user_sessions",
+        "stream_silver_dedup",
+        "stream_repeat_click_flags",
+    ],
+)
+def test_the_last_hundredth_of_the_log_reads_no_stored_row_and_writes_few(lake, data_root, name):
+    (start, result), data_dir = ANY_ORDER[name], f"{data_root}/sf0.001"
+    messages = pq.read_table(f"{data_dir}/click_log.parquet").sort_by("timestamp").to_pylist()
+    last = len(messages) // 100
+    deliver(lake.log, messages[:-last])
+    catch_up(start, lake)
+    deliver(lake.log, messages[-last:])
+    files = data_files(lake.root)
+
+    # The stored files are deliberately corrupted for the second batch, so that any read fails.
+    stored = {path: path.read_bytes() for path in files - data_files(lake.log.path)}
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    catch_up(start, lake)
+    for path, content in stored.items():
+        path.write_bytes(content)
+
+    assert rows_in(data_files(lake.root) - files) <= last
+    columns, expected = run_definition(name, data_dir)
+    assert_same_rows(result(lake).read()[columns], expected)
 
 
 def test_running_layers_follow_the_log_and_gold_waits_for_its_rebuild(lake):
@@ -181,7 +220,7 @@ def test_lag_counts_what_each_stream_has_not_committed(lake):
         monitoring.stream_lag(lake.log, lake, ["bronze", "silver", "sessions"]),
         [
             ("bronze", 0, 0, None, None, 0.0),
-            ("silver", 2, 2, at(10), at(70.5), 60.5),
+            ("silver", 2, 2, at(10), at(70.5), 70.5),
             ("sessions", 3, 2, at(0), at(70.5), 70.5),
         ],
     )
@@ -189,6 +228,13 @@ def test_lag_counts_what_each_stream_has_not_committed(lake):
     assert column(monitoring.stream_lag(lake.log, lake), "messagesBehind") == [2, 3]
 
 
+def test_a_single_unread_message_shows_how_far_the_log_has_moved_on(lake):
+    deliver(lake.log, [message(0, payload(), at(0))])
+    catch_up(layers.start_bronze, lake)
+    deliver(lake.log, [message(1, payload(), at(days=3))])
+    assert column(monitoring.stream_lag(lake.log, lake, ["bronze"]), "secondsBehind") == [259_200]
+
+
 def test_a_stream_that_cannot_start_stops_the_ones_before_it():
     first = Mock()
     with pytest.raises(ConnectionError):
