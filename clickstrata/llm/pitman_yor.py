@@ -12,9 +12,9 @@ block names each of its pairs once, so neither a frequent context nor a frequent
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +73,8 @@ class Sampling:
     """`burn_in` sweeps are discarded and `samples` more are averaged.
 
     The parent restaurant has a fixed discount and strength. Blocks and shards are made to hold
-    about `shard_tokens` tokens. The same `seed` gives the same seating.
+    about `shard_tokens` tokens, and more `counting_passes` trade time for disk. The same `seed`
+    gives the same seating.
     """
 
     burn_in: int = 2
@@ -81,6 +82,7 @@ class Sampling:
     parent_discount: float = 0.75
     parent_strength: float = 1.0
     shard_tokens: int = 1_500_000
+    counting_passes: int = 2
     seed: int = 0
 
 
@@ -151,17 +153,23 @@ def _sample(blocks: DataFrame, sampling: Sampling) -> tuple[_Chain, DataFrame]:
     """Run the chain, and return what each block needs to know of its words and pairs."""
     tokens, train_tokens = summed_figures(blocks, 2)
     shards = max(1, math.ceil(tokens / sampling.shard_tokens))
-    named_pairs = per_parcel(partial(_name_pairs, shards), blocks)
-    pairs = materialize(per_shard(partial(_count_pairs, shards), named_pairs), by="kind")
-    named_words = per_parcel(partial(_name_words, shards), blocks)
-    words = materialize(per_shard(_count_words, named_words, of_kind(pairs, "singles")), by="kind")
+    # The pairs are the bulk of all that is shuffled. Counting them for a share of the shards at a
+    # time bounds the disk that they take.
+    batches = []
+    for turn in range(min(sampling.counting_passes, shards)):
+        homes = range(turn, shards, sampling.counting_passes)
+        named = per_parcel(partial(_name_pairs, shards, homes), blocks)
+        batches.append(_written(partial(_count_pairs, shards), named))
+    pairs = reduce(DataFrame.unionByName, batches)
+    named = per_parcel(partial(_name_words, shards), blocks)
+    words = _written(_count_words, named, of_kind(pairs, "singles"))
     once, twice = summed_figures(of_kind(pairs, "dishes"), 2)
     (vocabulary,) = summed_figures(of_kind(words, "words"), 1)
     discount = min(max((once + 1) / (once + 2 * twice + 2), 0.05), 0.95)
     chain = _Chain(sampling, shards, int(train_tokens), int(vocabulary), discount)
 
     def advanced(state: DataFrame, step: partial, *inputs: DataFrame) -> DataFrame:
-        result = materialize(per_shard(step, *inputs), by="kind")
+        result = _written(step, *inputs)
         if state is not pairs and state is not words:
             discard(state)
         return result
@@ -181,10 +189,14 @@ def _sample(blocks: DataFrame, sampling: Sampling) -> tuple[_Chain, DataFrame]:
     of_pairs = per_shard(_answer_pairs, of_kind(contexts, "dishes"), of_kind(pairs, "asked"))
     of_words = per_shard(_answer_words, of_kind(parent, "words"), of_kind(words, "asked"))
     answers = materialize(of_pairs.union(of_words))
-    discard(pairs, words, contexts, parent)
+    discard(*batches, words, contexts, parent)
     return chain, answers
 
 
+def _written(step: Callable[[int, Inbox], Iterator[Parcel]], *inputs: DataFrame) -> DataFrame:
+    return materialize(per_shard(step, *inputs), by="kind", rebalance=False)
+
+
 def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather whole texts into blocks, each with its own dictionary of word hashes."""
 
@@ -232,13 +244,14 @@ def _totals(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, amounts, size).astype(np.int64)
 
 
-def _name_pairs(shards: int, block: Parcel) -> Iterator[Parcel]:
+def _name_pairs(shards: int, homes: range, block: Parcel) -> Iterator[Parcel]:
     words, tokens, lengths, held_out, *_ = block.arrays
     contexts, dishes, hashes, of_token = _pairs_of(words, tokens)
     counts = _totals(of_token, np.repeat(~held_out, lengths), len(hashes)).astype(np.int32)
     for shard, own in by_shard(hashes, shards):
-        arrays = *_renumbered(words, contexts[own], dishes[own]), counts[own]
-        yield Parcel("named", shard, block.shard, arrays)
+        if shard in homes:
+            arrays = *_renumbered(words, contexts[own], dishes[own]), counts[own]
+            yield Parcel("named", shard, block.shard, arrays)
 
 
 def _name_words(shards: int, block: Parcel) -> Iterator[Parcel]:
