@@ -9,6 +9,17 @@ probability is the mean of its predictive probabilities over the last sweeps.
 Nothing is pruned and no table is broadcast. Texts lie in blocks, word pairs in pair shards and
 words in word shards, all of bounded size. Pairs are spread by the hash of both words, and a
 block names each of its pairs once, so neither a frequent context nor a frequent pair is hot.
+They keep and exchange these kinds of parcels:
+
+    block            word hashes; tokens as places in them; each text's length, fold and id
+    named            from a block: its distinct pairs or words, with their training counts
+    asked            kept by a shard: where in it the pairs or words that a block named are
+    dishes           a pair shard's repeated pairs: their customers and their sampled tables' sum
+    singles, tables  to a word shard: the tables standing in each word's restaurant and serving it
+    words            a word shard's counts, its tables of single pairs, and the kept samples
+    rates            back to a pair shard: what the next sweep needs to know of its words
+    of_pairs         back to a block at the end: the customers and tables of its pairs
+    of_words         and the counts and samples of its words
 """
 
 import math
@@ -48,22 +59,28 @@ _SCORES = (
 )
 
 ADD_ONE_SCORES_SQL = r"""
-WITH tokens AS MATERIALIZED (
-    SELECT row, doc_id, coalesce(fold = 2, false) AS held_out, unnest(list_append(regexp_extract_all(
+WITH folded AS (
+    SELECT row_number() OVER () AS row, doc_id, text,
+        -- CRC-32 of the id's digits, a bit at a time.
+        xor(4294967295, list_reduce(
+            [4294967295] || flatten(
+                [[ascii(digit), 0, 0, 0, 0, 0, 0, 0] FOR digit IN split(doc_id::VARCHAR, '')]),
+            lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)
+        )) % 7 AS fold
+    FROM documents
+), tokens AS MATERIALIZED (
+    SELECT row, doc_id, coalesce(fold = 2, false) AS held_out, unnest(regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+'), ' ')) AS token
-    FROM (
-        SELECT row_number() OVER () AS row, doc_id, text, xor(4294967295, list_reduce(
-            [4294967295] || flatten([[ascii(c), 0, 0, 0, 0, 0, 0, 0]
-                                     FOR c IN string_split(doc_id::VARCHAR, '')]),
-            lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384))) % 7 AS fold
-        FROM documents)
+        '[^\x20\x09-\x0D]+') || [' ']) AS token
+    FROM folded
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
 )
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n::BIGINT AS train_tokens,
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
     sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), (SELECT coalesce(sum(c), 0) AS n, count(*) AS v FROM counts)
+FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY row, doc_id, held_out, n
 """
 
@@ -73,7 +90,8 @@ class Sampling:
     """`burn_in` sweeps are discarded and `samples` more are averaged.
 
     The parent restaurant has a fixed discount and strength. Blocks and shards are made to hold
-    about `shard_tokens` tokens, and more `counting_passes` trade time for disk. The same `seed`
+    about `shard_tokens` tokens; keep that above ten times the root of the corpus's tokens, or
+    parcels get too small to pay. More `counting_passes` trade time for disk. The same `seed`
     gives the same seating.
     """
 
@@ -102,7 +120,9 @@ class _Chain:
         """A stream for one `place` in the current sweep, the same when a task is run again."""
         return np.random.default_rng([self.sampling.seed, len(self.parents), *place])
 
-    def parent_probability(self, customers: np.ndarray, tables: np.ndarray, sweep: int) -> np.ndarray:
+    def parent_probability(
+        self, customers: np.ndarray, tables: np.ndarray, sweep: int
+    ) -> np.ndarray:
         """The parent's predictive probability of dishes with this seating after `sweep`."""
         discount, strength = self.sampling.parent_discount, self.sampling.parent_strength
         all_customers, all_tables = self.parents[sweep]
@@ -115,7 +135,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), held_out=fold(7) == 2)
 
 
-def score_documents(docs: DataFrame, held_out: Column, sampling: Sampling = Sampling()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, sampling: Sampling = Sampling()
+) -> DataFrame:
     """Learn from the rows of `docs` that are not `held_out`, and score every row.
 
     Tokens are the words, with A-Z lowered, and one end. Each row gets `doc_id`, `held_out`,
@@ -205,7 +227,8 @@ def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         words, tokens = np.unique(hashes, return_inverse=True)
         # Frequent words get small numbers, which compress well.
         order = np.argsort(-np.bincount(tokens), kind="stable")
-        arrays = words[order], np.argsort(order).astype(np.int32)[tokens], lengths, held_out, ids, unnamed
+        tokens = np.argsort(order).astype(np.int32)[tokens]
+        arrays = words[order], tokens, lengths, held_out, ids, unnamed
         figures = len(tokens), lengths[~held_out].sum()
         return parcels.to_batches([Parcel("block", 0, 0, arrays, figures)])
 
@@ -216,7 +239,9 @@ def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for chunk in utf8_chunks(batch["text"]):
             words = hash_words(chunk)
             hashes = np.insert(words.hashes, words.bounds[1:], _END)
-            parts.append((hashes, np.diff(words.bounds) + 1, *(rows[: len(chunk)] for rows in about)))
+            parts.append(
+                (hashes, np.diff(words.bounds) + 1, *(rows[: len(chunk)] for rows in about))
+            )
             about = [rows[len(chunk) :] for rows in about]
             filled += len(hashes)
             if filled >= size:
@@ -320,7 +345,9 @@ def _reseat_parent(chain: _Chain, shard: int, inbox: Inbox) -> Iterator[Parcel]:
     words, counts, *state = inbox["words"][0].arrays
     standing, customers = _with_tables(words, np.stack(state[:2]), inbox["tables"])
     all_tables = chain.parents[-1][1] if chain.parents else chain.vocabulary
-    rate = draw_openness(all_tables, sampling.parent_discount, sampling.parent_strength, chain.random())
+    rate = draw_openness(
+        all_tables, sampling.parent_discount, sampling.parent_strength, chain.random()
+    )
     rates = np.full(len(words), rate / (chain.vocabulary + 1))
     tables = draw_tables(customers, rates, sampling.parent_discount, random)
     if len(chain.parents) > sampling.burn_in:
@@ -350,21 +377,23 @@ def _answer_pairs(shard: int, inbox: Inbox) -> Iterator[Parcel]:
     """Rows 0 and 1 stand for the pairs seen never and once, whose tables follow from that."""
     columns = [np.append([0, 1], column) for column in inbox["dishes"][0].arrays[3:]]
     for asked in inbox["asked"]:
-        yield Parcel("pairs", asked.sender, shard, [column[asked.arrays[0]] for column in columns])
+        yield Parcel(
+            "of_pairs", asked.sender, shard, [column[asked.arrays[0]] for column in columns]
+        )
 
 
 def _answer_words(shard: int, inbox: Inbox) -> Iterator[Parcel]:
     _, counts, _, _, *samples = inbox["words"][0].arrays
     for asked in inbox["asked"]:
         columns = [column[asked.arrays[0]] for column in (counts, *samples)]
-        yield Parcel("words", asked.sender, shard, columns)
+        yield Parcel("of_words", asked.sender, shard, columns)
 
 
 def _score_block(chain: _Chain, _: int, inbox: Inbox) -> pa.Table:
     words, tokens, lengths, held_out, ids, unnamed = inbox["block"][0].arrays
     contexts, dishes, hashes, of_token = _pairs_of(words, tokens)
-    customers, table_sums = in_asked_order(inbox.pop("pairs"), hashes, chain.shards)
-    counts, *seatings = in_asked_order(inbox.pop("words"), words, chain.shards)
+    customers, table_sums = in_asked_order(inbox.pop("of_pairs"), hashes, chain.shards)
+    counts, *seatings = in_asked_order(inbox.pop("of_words"), words, chain.shards)
 
     samples = chain.sampling.samples
     mass = customers - chain.discount * np.where(customers > 1, table_sums / samples, customers)
