@@ -1,5 +1,6 @@
 """Scoring users by how much their clicking resembles that of known robots."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,8 @@ from clickstrata.operators.verdicts import current_verdicts
 from clickstrata.sources.datasets import read_history, read_table
 from clickstrata.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def click_behaviour(clicks: DataFrame) -> DataFrame:
     """Each user's `behaviour`: the logarithms of their clicks and of what those spread over.
@@ -43,6 +46,7 @@ def score_users(clicks: DataFrame, reviews: DataFrame, test_from: datetime) -> D
     )
     training = users.where(F.col("split") == "train")
     if training.select("label").distinct().count() < 2:
+        _log.warning("the training users are not of both kinds, so everyone scores one half")
         return users.select("userId", "split", "label", F.lit(0.5).alias("score"))
     model = LogisticRegression(labelCol="target", regParam=0.01, maxIter=30, tol=1e-3).fit(training)
     # Rounding hides the last bits, which depend on the order in which tasks finished.

@@ -47,8 +47,8 @@ def test_the_log_and_the_requests_are_read_without_a_shuffle_at_any_size(
 
 def test_subtotals_never_gather_a_user_in_one_task(spark, odd_dir, plan_of):
     plan = plan_of(campaigns.break_down(read_history(spark, odd_dir)))
-    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
-    assert shuffles and all("device" in shuffle for shuffle in shuffles)
+    keys_per_shuffle = [line.count("#") for line in plan.splitlines() if "Exchange" in line]
+    assert min(keys_per_shuffle) >= 3
 
 
 def test_gold_reads_three_columns_and_shuffles_partial_totals_once(spark, odd_dir, plan_of):
