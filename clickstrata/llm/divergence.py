@@ -5,11 +5,13 @@ language by the Jensen-Shannon distance in bits, which lies between 0 and 1. Tab
 and shouting are far from the language. Plain counts of length and repetition come with them.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickstrata.llm.columns import let
 from clickstrata.llm.words import WORD
@@ -27,6 +29,10 @@ CHARACTER_CLASSES = (
 )
 _BINS = len(CHARACTER_CLASSES) + 1
 
+# A text that is far from its stated language may be mislabelled, and is tried against so many of
+# the largest languages too.
+_SECOND_CHANCES = 32
+
 BASE_COUNTS_SQL = r"""
 WITH split AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text,
@@ -120,7 +126,8 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     Counts: `n_words`; `word_chars`, the code points in them; `n_symbols` of `#*$%&|<>`;
     `n_dup_lines`, the lines with a word that equal an earlier line; and `n_repeat_words`, the
     words in five-word windows that occur twice or more. `base_failed` applies the base rules.
-    `kept` also needs `char_distance` and `word_distance` to be null or within their `limits`.
+    `kept` also needs `char_distance` and `word_distance` to be null or within their `limits`. Where
+    the words are far from the stated language, the distance is that from the nearest large one.
 
     A null text is empty and fails the base rules. A text whose language has no reference is set
     against the characters of all languages together, and has no word distance. Repeated rows
@@ -128,8 +135,24 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     """
     sums = (F.coalesce(F.sum(F.col("class_counts")[index]), F.lit(0)) for index in range(_BINS))
     pooled = F.lit(list(references.agg(*sums).first())).cast("array<long>")
+    largest = references.orderBy(_sum(F.col("word_counts")).desc(), "lang").limit(_SECOND_CHANCES)
+    majors = F.from_json(
+        F.lit(json.dumps([row.asDict() for row in largest.collect()])), ArrayType(largest.schema)
+    )
     text = F.coalesce("text", F.lit(""))
 
+    def word_distance(words: Column) -> Column:
+        def distance_from(language: Column) -> Column:
+            counts = _common_word_counts(words, language["common_words"])
+            return let(counts, lambda own: jensen_shannon_distance(own, language["word_counts"]))
+
+        def nearest(stated: Column) -> Column:
+            anywhere = F.least(stated, F.array_min(F.transform(majors, distance_from)))
+            return F.when(stated > limits.max_word_distance, anywhere).otherwise(stated)
+
+        stated = let(F.struct("common_words", "word_counts"), distance_from)
+        return F.when(F.size(words) >= limits.min_words_to_compare, let(stated, nearest))
+
     def measures(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return F.struct(
@@ -138,7 +161,7 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
             let(lines, _surplus).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             _class_counts(F.array_join(words, "")).alias("own_classes"),
-            _common_word_counts(words, F.col("common_words")).alias("own_words"),
+            word_distance(words).alias("word_distance"),
         )
 
     # `inline` is a barrier: without it each use of a measure would compute all of them again.
@@ -152,15 +175,11 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
         word_chars >= limits.min_chars_to_compare,
         jensen_shannon_distance(F.col("own_classes"), F.coalesce("class_counts", pooled)),
     )
-    word_distance = F.when(
-        n_words >= limits.min_words_to_compare,
-        jensen_shannon_distance(F.col("own_words"), F.col("word_counts")),
-    )
     base_failed = (n_words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     )
-    far = _beyond(char_distance, limits.max_char_distance, F.col("own_classes")) | _beyond(
-        word_distance, limits.max_word_distance, F.col("own_words")
+    far = _beyond(char_distance, limits.max_char_distance, F.lit(_BINS), word_chars) | _beyond(
+        F.col("word_distance"), limits.max_word_distance, F.size("word_counts"), n_words
     )
     return measured.select(
         "doc_id",
@@ -172,7 +191,7 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
         base_failed.alias("base_failed"),
         (~base_failed & ~far).alias("kept"),
         char_distance.alias("char_distance"),
-        word_distance.alias("word_distance"),
+        "word_distance",
     )
 
 
@@ -191,9 +210,9 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def _beyond(distance: Column, limit: float, histogram: Column) -> Column:
+def _beyond(distance: Column, limit: float, bins: Column, sample_size: Column) -> Column:
     """Whether the divergence exceeds the limit's by more than a fair sample's is expected to."""
-    noise = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * _sum(histogram))
+    noise = F.try_divide(bins - 1, 8 * math.log(2) * sample_size)
     return F.coalesce(F.pow(distance, 2) > limit**2 + noise, F.lit(False))
 
 

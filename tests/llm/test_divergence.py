@@ -54,6 +54,18 @@ def test_distances_are_those_of_the_definition(spark):
     assert [row[0] for row in found] == pytest.approx([mixed, 0, 1, None, None])
 
 
+def test_a_mislabelled_text_is_judged_by_the_language_that_it_is_in(spark):
+    def foreign(seed):
+        return " ".join(f"z{word}" for word in prose(seed, 400).lower().split())
+
+    rows = [(n, prose(n, 400), "en") for n in range(10)] + [
+        (n, foreign(n), "zz") for n in range(10)
+    ]
+    docs = documents(spark, [*rows, (99, foreign(99), "en")])
+    verdicts = divergence.judge_documents(docs, divergence.language_references(docs))
+    assert verdicts.where("NOT kept OR word_distance IS NULL").isEmpty()
+
+
 def test_junk_is_far_from_its_language_and_short_texts_are_spared(spark, capsys):
     clean = [(n, prose(n, 60 + 5 * n), "en") for n in range(100)]
     spoilt = [(100 + n, junk(n, 600), "en") for n in range(3)] + [(103, junk(0, 300), None)]
