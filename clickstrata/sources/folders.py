@@ -163,7 +163,7 @@ class Folder(Store):
         """Take note of what this or another run has written since the last look."""
         versions = self.history.versions(since=self._latest.number if self._latest else 0)
         self._latest = max(versions, default=self._latest)
-        if versions and self._storage.exists(f"{self._latest.folder}/{SINK_LOG}"):
+        if versions and self._has_sink_log(self._latest.folder):
             if not self._sink:
                 self._sink = self._latest.folder
                 self._announce({UNPARTITIONED: self._sink})

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickstrata.sources.history import History
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.stores import SINK_LOG, Store
+from clickstrata.sources.stores import Store
 
 
 class PlainFolder(Store):
@@ -54,7 +54,7 @@ class PlainFolder(Store):
         return not any(map(self._storage.names_in, written))
 
     def _sink_folder(self) -> str | None:
-        return self.path if self._storage.exists(f"{self.path}/{SINK_LOG}") else None
+        return self.path if self._has_sink_log(self.path) else None
 
     def _start_sink(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start(self.path)

@@ -39,6 +39,7 @@ class Store(ABC):
         self._storage = history.storage
         self._storage.ensure_folder(history.empty_folder)
         self._sink_streams = f"{history.path}/_sink_stream"
+        self._retired_log = f"{history.path}/_retired_sink_log"
         self._last_write = f"{history.path}/_last_write"
         self._expected_write: list[str] | None = None
 
@@ -108,6 +109,15 @@ class Store(ABC):
     def _move_in(self, written: str) -> None:
         """Move the files of a staged append to where readers find them."""
 
+    def _has_sink_log(self, folder: str) -> bool:
+        log = f"{folder}/{SINK_LOG}"
+        if not self._storage.exists(log):
+            return False
+        if retired := self._storage.exists(self._retired_log):
+            # A reader that still looks for the log starts an empty one, which would hide all rows.
+            self._storage.rename(log, f"{self._retired_log}/{uuid4().hex}")
+        return not retired
+
     def _commit(self, folder: str) -> None:
         """Mark the result of a rewrite complete, unless it is out of date."""
         if self._storage.names_in(self._last_write) != self._expected_write:
@@ -161,4 +171,4 @@ class Store(ABC):
             written = f"{self.history.staging_folder(Batch(stream, last).label)}/sink"
             self.history.mark_moved(written)
             self._storage.mark_complete(written)
-        self._storage.rename(f"{folder}/{SINK_LOG}", f"{self.history.path}/_retired_sink_log")
+        self._storage.rename(f"{folder}/{SINK_LOG}", self._retired_log)

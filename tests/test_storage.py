@@ -100,6 +100,7 @@ def test_a_batch_job_takes_over_from_the_file_sink_without_losing_or_doubling_a_
 
     lake.silver.append(frame(spark, [click("bulk")]))
     lake.bronze.append(frame(spark, [("t", 0, 9, NOON, None, "{}")], BRONZE))
+    (local_path(lake.path("bronze")) / "_spark_metadata").mkdir()
     stream(1)
     assert column(lake.silver.read(), "eventId") == ["0", "1", "bulk"]
     by_path = spark.read.parquet(lake.path("bronze"))
