@@ -179,4 +179,4 @@ class Folder(Store):
             self._locations |= news
 
     def _announce(self, locations: dict[str, str | None]) -> None:
-        """Pass changed locations on to the catalog; a plain folder has none."""
+        """Pass changed locations on to the catalog, if there is one."""

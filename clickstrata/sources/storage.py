@@ -4,6 +4,7 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from typing import ClassVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 COMPLETE_MARK = "_COMPLETE"
@@ -85,7 +86,7 @@ class Storage:
         try:
             if not self._fs.rename(self._path(source), self._path(target)):
                 raise OSError(f"could not move {source} to {target}")
-        except Exception:
+        except (OSError, Py4JJavaError):
             if self.exists(source) or not self.exists(target):
                 raise
 

@@ -10,9 +10,10 @@ import logging
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -123,15 +124,17 @@ class Store(ABC):
         if self._storage.names_in(self._last_write) != self._expected_write:
             raise ConcurrentWrite(f"{self.history.path} was written to during a rewrite")
         self._storage.mark_complete(folder)
-        self._expected_write = [self._note_write()]
+        self._note_write()
+        self._expected_write = self._storage.names_in(self._last_write)
 
-    def _note_write(self) -> str:
-        name = uuid4().hex
-        if earlier := self._storage.names_in(self._last_write):
-            self._storage.rename(f"{self._last_write}/{earlier[0]}", f"{self._last_write}/{name}")
-        else:
-            self._storage.touch(f"{self._last_write}/{name}")
-        return name
+    def _note_write(self) -> None:
+        """Give the store's token a new name, which is how a running rewrite learns of a write."""
+        token = f"{self._last_write}/{uuid4().hex}"
+        for earlier in self._storage.names_in(self._last_write)[:1]:
+            # Someone who finishes the same move may have been quicker.
+            with suppress(OSError, Py4JJavaError):
+                self._storage.rename(f"{self._last_write}/{earlier}", token)
+        self._storage.touch(token)
 
     def _stage(self, staging: str, rows: DataFrame, rebalance: bool) -> None:
         """Write `rows` whole under `staging`, unless an earlier attempt has done so."""

@@ -1,7 +1,7 @@
 """Streaming jobs. Each `start_*` function resumes from its checkpoint in the lake.
 
 No click is ever too late for most of these jobs, so a watermark could never release their state.
-They keep it in their own output table instead, and each batch rewrites only the partitions that
-it touches. Beside each job stands a function of `(spark, data_dir)` that streams a data folder's
-log through it in a fresh lake and returns the outcome.
+Totals are kept in their own output table, and what has been seen in Spark's state store, so that
+a batch touches only what it changes. Beside each job stands a function of `(spark, data_dir)`
+that streams a data folder's log through it in a fresh lake and returns the outcome.
 """

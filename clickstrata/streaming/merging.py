@@ -1,6 +1,6 @@
 """The sinks behind the live summary tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -14,22 +14,14 @@ MERGE_TRIGGER = "1 minute"
 
 
 def merge_batch(
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch: Batch,
-    affected: Callable[[DataFrame], Collection[str]] | None = None,
+    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
 ) -> None:
-    """Fold a batch's aggregated `changes` into `table` once, and clear out expired versions.
-
-    `affected` names the partitions to rewrite, if they are more than those of the changes.
-    """
+    """Fold a batch's aggregated `changes` into `table` once, and clear out expired versions."""
     if table.latest() is None:
         table.publish(combine(changes), batch.label)
         return
     with cached(changes):
-        partitions = (affected or table.layout.partitions_of)(changes)
-        table.merge(changes, combine, batch.label, partitions)
+        table.merge(changes, combine, batch.label, table.layout.partitions_of(changes))
     # Only a stream's last batch can be replayed, so older labels need no record.
     table.history.clean_up(keep_labels=False)
 
