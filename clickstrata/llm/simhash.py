@@ -101,21 +101,15 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 51
     segments = [part.tolist() for part in np.array_split(np.arange(64), max_distance // 2 + 1)]
     values = [F.col("fingerprint").bitwiseAND(_mask(bits)) for bits in segments]
     members = prints.select("fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
-    sizes = materialize(
-        members.groupBy("segment", "value").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    )
+    counts = members.groupBy("segment", "value").count()
+    sizes = materialize(counts.withColumn("blocks", F.ceil(F.col("count") / block_size)))
     postings = (
         members.join(sizes, ["segment", "value"])
         .groupBy("segment", "value", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
         .agg(F.collect_list("fingerprint").alias("prints"))
     )
 
-    alike = postings.where(F.size("prints") > 1).select("segment", "value").join(
-        sizes.where("blocks = 1"), ["segment", "value"]
-    )
-    equal = alike.union(sizes.where("blocks > 1")).select(
-        "segment", "value", "blocks", "value", "blocks"
-    )
+    equal = sizes.where("count > 1").select("segment", "value", "blocks", "value", "blocks")
     tiles = _one_bit_apart(sizes, segments).union(equal)
     for side in "ab":
         block = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{side}_blocks") - 1))

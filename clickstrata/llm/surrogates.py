@@ -6,6 +6,7 @@ written in the format of each mention. Cards and IBANs get valid check digits.
 """
 
 import hmac
+import logging
 from collections.abc import Callable
 from itertools import count
 
@@ -61,7 +62,12 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_key(spark: SparkSession) -> str:
     """The key in `KEY_SETTING`. Without one, surrogates are repeatable but open to guessing."""
-    return spark.conf.get(KEY_SETTING, "")
+    key = spark.conf.get(KEY_SETTING, "")
+    if not key:
+        logging.getLogger(__name__).warning(
+            "%s is not set, so surrogates are not secret", KEY_SETTING
+        )
+    return key
 
 
 def pseudonymize(
