@@ -11,6 +11,7 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -59,18 +60,18 @@ class Store(ABC):
         else:
             self._storage.remove(staging)
 
-    def append_batch(self, rows: DataFrame, batch: Batch) -> None:
+    def append_batch(self, rows: DataFrame, batch: Batch, rebalance: bool = True) -> None:
         """Add a micro-batch exactly once. Its staging folder is kept until the next batch."""
-        self._stage(self.history.staging_folder(batch.label), rows, rebalance=True)
+        self._stage(self.history.staging_folder(batch.label), rows, rebalance)
         self._finish_moves()
         previous = self.history.staging_folder(Batch(batch.stream, batch.number - 1).label)
         if self._storage.created(previous):
             self._storage.remove(previous)
 
     def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start `writer`'s stream with this as its sink."""
+        """Start `writer`'s stream with this as its sink. Its rows are written as they are arranged."""
         if not (self._sink_folder() or self._is_unwritten()):
-            return start_batches(writer, self.append_batch)
+            return start_batches(writer, partial(self.append_batch, rebalance=False))
         if self.layout.partition_column:
             writer = writer.partitionBy(self.layout.partition_column)
         query = self._start_sink(writer.format("parquet"))

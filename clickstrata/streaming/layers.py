@@ -32,7 +32,7 @@ def start_silver(log: ClickLog, lake: Lake, trigger: str = SILVER_TRIGGER) -> St
     added to silver is filled from the payload key of the same name.
     """
     clicks = to_silver(to_bronze(log.stream()), fields=payload_fields(lake.silver.layout.schema))
-    return lake.silver.start_appending(lake.stream_writer(clicks, "silver", trigger))
+    return lake.silver.start_appending(lake.stream_writer(_by_date(clicks), "silver", trigger))
 
 
 def start_layers(log: ClickLog, lake: Lake, trigger: str | None = None) -> StreamGroup:
@@ -47,7 +47,7 @@ def start_silver_folder(
     log: ClickLog, lake: Lake, trigger: str = SILVER_FOLDER_TRIGGER
 ) -> StreamingQuery:
     """Append valid clicks to the date-partitioned folder silver_folder, which is read by path."""
-    clicks = to_silver(to_bronze(log.stream())).hint("rebalance", "clickDate")
+    clicks = _by_date(to_silver(to_bronze(log.stream())))
     writer = lake.stream_writer(clicks, "silver_folder", trigger)
     return writer.format("parquet").partitionBy("clickDate").start(lake.path("silver_folder"))
 
@@ -69,7 +69,7 @@ def start_traced_silver(lake: Lake, trigger: str = SILVER_TRIGGER) -> StreamingQ
         table.drop_partitions(table.partitions(), name)
     reader = lake.spark.readStream.schema(BRONZE).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     clicks = to_silver(reader.parquet(lake.bronze.path), POSITION)
-    return table.start_appending(lake.stream_writer(clicks, name, trigger))
+    return table.start_appending(lake.stream_writer(_by_date(clicks), name, trigger))
 
 
 def daily_layer_counts(lake: Lake) -> DataFrame:
@@ -84,6 +84,11 @@ def daily_layer_counts(lake: Lake) -> DataFrame:
     return bronze.union(count("silver", lake.silver.read(), F.col("clickDate"), "eventId"))
 
 
+def _by_date(clicks: DataFrame) -> DataFrame:
+    """Gather each small date in one file, rather than in one for every task that meets it."""
+    return clicks.hint("rebalance", "clickDate")
+
+
 def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the bronze folder, and return the folder."""
     lake = Lake.scratch(spark)
