@@ -69,7 +69,7 @@ class Store(ABC):
             self._storage.remove(previous)
 
     def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start `writer`'s stream with this as its sink. Its rows are written as they are arranged."""
+        """Start `writer`'s stream with this as its sink, which does not rearrange the rows."""
         if not (self._sink_folder() or self._is_unwritten()):
             return start_batches(writer, partial(self.append_batch, rebalance=False))
         if self.layout.partition_column:
