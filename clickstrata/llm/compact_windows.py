@@ -42,6 +42,19 @@ def cartesian_windows(
     return tuple(windows[:, np.argsort(windows[2])])
 
 
+def merge_ties(
+    values: np.ndarray, bounds: np.ndarray, windows: tuple[np.ndarray, ...]
+) -> tuple[np.ndarray, ...]:
+    """Make one window, with the first anchor, of neighbours that have the same least value.
+
+    Repetitive text would otherwise have a window at every position. Only a merged window has
+    starts beyond its anchor.
+    """
+    first, last, anchor = windows
+    opens = run_starts(values[anchor]) | np.isin(first, bounds)
+    return first[opens], last[np.roll(opens, -1)], anchor[opens]
+
+
 def join_intervals(
     windows: dict[str, np.ndarray], hashes: int, agreeing: int
 ) -> dict[str, np.ndarray]:

@@ -25,6 +25,7 @@ from clickstrata.llm.arrays import bounds_of, combine, owners
 from clickstrata.llm.compact_windows import (
     cartesian_windows,
     join_intervals,
+    merge_ties,
     window_jaccard,
     window_sums,
 )
@@ -150,18 +151,29 @@ def _shared_stretches(docs: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _candidates(stretches: DataFrame) -> DataFrame:
-    """Runs of starts, each within one block of its document and one block of its source."""
+    """Runs of starts, each within one block of its document and one block of its source.
+
+    Where a signature recurs within a text, the alignment is a guess. The earliest document's
+    own runs then come along without a source, so that they can be found by their content.
+    """
     earliest = materialize(
         stretches.groupBy("signature")
-        .agg(F.min(F.struct(*_DOC, "anchor")).alias("earliest"), F.count("*").alias("holders"))
+        .agg(
+            F.min(F.struct(*_DOC, "anchor")).alias("earliest"),
+            F.bool_or(F.col("last") > F.col("anchor")).alias("tied"),
+            F.count("*").alias("holders"),
+        )
         .where("holders > 1")
-        .select("signature", "earliest.*")
-        .toDF("signature", *_SOURCE, "source_anchor")
+        .select("signature", "tied", "earliest.*")
+        .toDF("signature", "tied", *_SOURCE, "source_anchor")
     )
+    later = F.expr("doc_id != source_id OR digest != source_digest")
+    shift = F.col("source_anchor") - F.col("anchor")
     runs = (
         stretches.join(earliest, "signature")
-        .withColumn("shift", F.col("source_anchor") - F.col("anchor"))
-        .where("doc_id != source_id OR digest != source_digest OR shift != 0")
+        .where(later | F.col("tied") | (shift != 0))
+        .withColumn("shift", F.when(later, shift).otherwise(0))
+        .withColumns({name: F.when(later, F.col(name)) for name in _SOURCE})
     )
     for block, shift in (("block", F.lit(0)), ("source_block", F.col("shift"))):
         low, high = (F.floor((F.col(end) + shift) / _BLOCK) for end in ("first", "last"))
@@ -230,7 +242,8 @@ def _windows_of(texts: list[bytes], matching: Matching) -> pa.Array:
     found = []
     for function in range(matching.hashes):
         values = combine(shingles.hashes, np.uint64(function))
-        first, last, anchor = cartesian_windows(values, shingles.bounds, matching.width)
+        windows = cartesian_windows(values, shingles.bounds, matching.width)
+        first, last, anchor = merge_ties(values, shingles.bounds, windows)
         found.append((values[anchor], first, last, anchor, np.full(len(anchor), function)))
     columns = dict(zip(_WINDOW.names, map(np.concatenate, zip(*found))))
     return _per_text(columns, shingles.bounds, _WINDOW)

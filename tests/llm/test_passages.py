@@ -1,6 +1,8 @@
 """Compact windows and passage removal against brute force."""
 
 import random
+from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from clickstrata.llm.arrays import bounds_of
 from clickstrata.llm.compact_windows import cartesian_windows, window_jaccard
 from clickstrata.llm.passages import deduplicated_passages, remove_repeated_passages
+from clickstrata.sources.datasets import read_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, words_of, write_corpus
 
@@ -42,6 +45,10 @@ def planted_rows():
         around(3000, long), around(3001, long[700:]), around(3002, long[:90] + long[3000:3070])
     ]
     rows += [around(3003, ["tick", "tock"] * 60), around(3004, ["tick", "tock"] * 40)]
+    for n in range(3100, 3140):
+        draw = random.Random(n)
+        stutter = [word for word in draw.choices("xyz", k=8) for _ in range(draw.randint(10, 40))]
+        rows.append(around(n, stutter))
     return [*rows, (4000, "😀 keep\n" + "\n\t".join(unique_words("CROWD", 60)) + "  this")]
 
 
@@ -121,3 +128,32 @@ def test_odd_rows_pass_unchanged(results):
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert deduplicated_passages(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_sample_data_loses_what_trying_every_alignment_with_every_document_finds(spark, sample_dir):
+    texts = dict(read_table(spark, sample_dir, "documents")["doc_id", "text"].collect())
+    shingles, places, expected = {}, defaultdict(list), set()
+    for doc_id in sorted(texts):
+        words = words_of(lowered(texts[doc_id]))
+        own = shingles[doc_id] = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
+        alignments = {
+            (start, source, start + there - at)
+            for at, shingle in enumerate(own)
+            for source, there in places[shingle]
+            for start in range(max(at - 45, at - there, 0), min(at, len(own) - 46) + 1)
+        }
+        covered = set()
+        for start, source, there in alignments:
+            a, b = own[start : start + 46], set(shingles[source][there : there + 46])
+            if there + 46 <= len(shingles[source]) and len(b & set(a)) >= 0.8 * len(b | set(a)):
+                common = [at for at, shingle in enumerate(a, start) if shingle in b]
+                covered.update(range(common[0], common[-1] + 5))
+        for is_covered, run in groupby(range(len(words)), covered.__contains__):
+            if is_covered and len(run := list(run)) >= 50:
+                expected.update((doc_id, word) for word in run)
+        for shingle, at in {shingle: at for at, shingle in reversed([*enumerate(own)])}.items():
+            places[shingle].append((doc_id, at))
+
+    gone = removed(deduplicated_passages(spark, sample_dir).collect())
+    found = {(doc_id, word) for doc_id, words in gone.items() for word in words}
+    assert len(found & expected) >= 0.99 * len(found | expected) > 1000
