@@ -59,7 +59,8 @@ def link_messages(messages: DataFrame, min_sentence_words: int = 4) -> DataFrame
     with stepwise(messages.sparkSession):
         parsed = materialize(unique.select("message_id", *fields[:-1], "parsed.*"))
         parents = materialize(_parents(parsed))
-        rooted = parsed.select("message_id", "sent").join(_roots(parents), "message_id", "left")
+        roots = _roots(parents)
+        rooted = parsed.select("message_id", "sent").join(roots, "message_id", "left")
         placed = _with_positions(
             rooted.withColumns(
                 {
@@ -68,7 +69,7 @@ def link_messages(messages: DataFrame, min_sentence_words: int = 4) -> DataFrame
                 }
             )
         )
-        discard(parents)
+        discard(parents, roots)
     return parsed.join(placed.drop("sent"), "message_id").select(
         "conversation_id", "position", "message_id", "parent_id", "depth", *fields[:-1], "content"
     )
@@ -102,22 +103,30 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """Each reply's first `ancestor` and its `depth`. Every step doubles how far a reply sees."""
-    reach = parents.withColumns({"ancestor": F.col("parent_id"), "depth": F.lit(1).cast("long")})
-    written = []
-    while True:
-        ahead = reach.select("message_id", "ancestor", "depth").toDF("ancestor", "further", "more")
-        jumped = materialize(reach.join(ahead, "ancestor", "left"))
-        discard(*written)
-        written = [jumped]
-        reach = jumped.select(
+    """Each reply's first `ancestor` and its `depth`.
+
+    Every step doubles how far a reply sees. Replies that have reached their root take no further
+    steps, so they are not written again and again for the sake of one very deep thread.
+    """
+    climbing = parents.withColumns(
+        {"ancestor": F.col("parent_id"), "depth": F.lit(1).cast("long"), "rooted": F.lit(False)}
+    )
+    rooted, steps = climbing.limit(0), []
+    while not climbing.isEmpty():
+        known = climbing.union(rooted).select("message_id", "ancestor", "depth", "rooted")
+        ahead = known.toDF("ancestor", "further", "more", "at_root")
+        jumped = climbing.join(ahead, "ancestor", "left").select(
             "message_id",
             "parent_id",
             F.coalesce("further", "ancestor").alias("ancestor"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("at_root", F.lit(True)).alias("rooted"),
         )
-        if jumped.where(F.col("further").isNotNull()).isEmpty():
-            return reach
+        steps.append(materialize(jumped))
+        rooted, climbing = rooted.union(steps[-1].where("rooted")), steps[-1].where("NOT rooted")
+    rooted = materialize(rooted.drop("rooted"))
+    discard(*steps)
+    return rooted
 
 
 def _with_positions(rooted: DataFrame) -> DataFrame:
