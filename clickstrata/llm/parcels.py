@@ -1,15 +1,17 @@
-"""Rows that each carry a few compressed NumPy arrays from one shard to another.
+"""Rows that each carry a few compressed NumPy arrays to a shard.
 
 A row per word pair would cost far more to shuffle than the pair is worth. As in block-wise
-matrix factorisation, everything that one shard has for another travels as a single row.
+matrix factorisation, the entries that take the same way travel together as a single row.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from io import BytesIO
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +25,12 @@ from pyspark.sql.types import StructType
 from clickstrata.llm.arrays import run_starts
 
 _ROW = pa.schema(
-    [
-        ("kind", pa.string()),
-        ("shard", pa.int64()),
-        ("sender", pa.int64()),
-        ("arrays", pa.binary()),
-        ("figures", pa.list_(pa.float64())),
-    ]
+    {
+        "kind": pa.string(),
+        "shard": pa.int64(),
+        "arrays": pa.binary(),
+        "figures": pa.list_(pa.float64()),
+    }
 )
 SCHEMA = from_arrow_schema(_ROW)
 
@@ -39,7 +40,6 @@ class Parcel(NamedTuple):
 
     kind: str
     shard: int
-    sender: int
     arrays: Sequence[np.ndarray]
     figures: Sequence[float] = ()
 
@@ -47,18 +47,76 @@ class Parcel(NamedTuple):
 Inbox = dict[str, list[Parcel]]
 
 
-def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
-    """The rows of the given `kinds`."""
-    return parcels.where(F.col("kind").isin(*kinds)).select(*SCHEMA.names)
+@dataclass(frozen=True)
+class Post:
+    """Takes entries from any shard to any other in `hops` shuffles, as a radix sort would.
+
+    If every shard sent a parcel to every other, parcels would shrink as the corpus grows. Each
+    hop instead settles one digit of the address, so a shard never fills more than `base` parcels.
+    """
+
+    base: int
+    hops: int
+
+    @classmethod
+    def among(cls, addresses: int, fan_out: int) -> "Post":
+        """The fewest hops that reach so many `addresses` with at most `fan_out` parcels each."""
+        hops = next(hops for hops in count(1) if fan_out**hops >= addresses)
+        least = math.floor(addresses ** (1 / hops))
+        return cls(next(base for base in count(least) if base**hops >= addresses), hops)
+
+    def send(
+        self, kind: str, sender: int, to: np.ndarray, *columns: np.ndarray, hop: int = 0
+    ) -> Iterator[Parcel]:
+        """Start the entries of `columns` on their way, each `to` its own shard.
+
+        The settled digit of `to` is swapped for the sender's, so it ends up naming the sender.
+        """
+        unit, to = self.base**hop, to.astype(np.int64)
+        own, digits = sender // unit % self.base, to // unit % self.base
+        columns = to + (own - digits) * unit, *columns
+        order = np.argsort(digits.astype(np.min_scalar_type(self.base)), kind="stable")
+        cuts = np.flatnonzero(run_starts(digits[order]))
+        for digit, some in zip(digits[order[cuts]].tolist(), np.split(order, cuts[1:])):
+            yield Parcel(kind, sender + (digit - own) * unit, [column[some] for column in columns])
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """Parcels from `send` after all hops but the last, which `per_shard` makes."""
+        for hop in range(1, self.hops):
+            sent = per_shard(partial(self._pass_on, hop), sent)
+        return sent
+
+    def _pass_on(self, hop: int, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+        for kind, parcels in inbox.items():
+            yield from self.send(kind, shard, *_joined(parcels), hop=hop)
+
+
+def received(parcels: list[Parcel]) -> list[np.ndarray]:
+    """The senders and the columns of delivered `parcels`: by sender, then in the order sent."""
+    columns = _joined(parcels)
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
+
+
+def replies_to(asked: np.ndarray, parcels: list[Parcel]) -> list[np.ndarray]:
+    """The columns of the replies to entries that were sent to the shards `asked`, in that order."""
+    places = np.empty(len(asked), np.int64)
+    places[np.argsort(asked, kind="stable")] = np.arange(len(asked))
+    return [column[places] for column in received(parcels)[1:]]
+
+
+def of_kind(parcels: DataFrame, kind: str) -> DataFrame:
+    """The rows of one `kind`."""
+    return parcels.where(F.col("kind") == kind).select(*SCHEMA.names)
 
 
 def per_parcel(step: Callable[[Parcel], Iterable[Parcel]], parcels: DataFrame) -> DataFrame:
     """Apply `step` to each parcel where it lies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches(
-            out for batch in batches for parcel in _opened(batch) for out in step(parcel)
-        )
+        for batch in batches:
+            for parcel in _opened(batch):
+                yield from to_batches(step(parcel))
 
     return parcels.mapInArrow(run, SCHEMA)
 
@@ -75,11 +133,11 @@ def per_shard(step: Callable[[int, Inbox], Iterable[Parcel]], *parcels: DataFram
 def results_per_shard(
     step: Callable[[int, Inbox], pa.Table], schema: StructType | str, *parcels: DataFrame
 ) -> DataFrame:
-    """Group `parcels` by shard and apply `step` to each group, by kind and in sender order."""
+    """Group `parcels` by shard, and apply `step` to each shard's parcels by kind."""
 
     def run(rows: pa.Table) -> pa.Table:
         inbox = defaultdict(list)
-        for parcel in sorted(_opened(rows), key=lambda parcel: parcel.sender):
+        for parcel in _opened(rows):
             inbox[parcel.kind].append(parcel)
         return step(rows["shard"][0].as_py(), inbox)
 
@@ -95,47 +153,44 @@ def summed_figures(parcels: DataFrame, length: int) -> np.ndarray:
 def to_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     """`parcels` as rows."""
     rows = (
-        Parcel(*address, _packed(arrays), [*map(float, figures)])._asdict()
-        for *address, arrays, figures in parcels
+        Parcel(kind, shard, _packed(arrays), [*map(float, figures)])._asdict()
+        for kind, shard, arrays, figures in parcels
     )
     return (pa.RecordBatch.from_pylist(list(some), _ROW) for some in batched(rows, 16))
 
 
-def by_shard(hashes: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
-    """Each shard that any of the `hashes` belong to, in order, with their places in order."""
-    homes = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    cuts = np.flatnonzero(run_starts(homes[order]))
-    return list(zip(homes[order[cuts]].tolist(), np.split(order, cuts[1:])))
-
-
-def joined(parcels: list[Parcel]) -> list[np.ndarray]:
-    """The arrays of all `parcels`, end to end."""
+def _joined(parcels: list[Parcel]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*(parcel.arrays for parcel in parcels))]
 
 
-def in_asked_order(replies: list[Parcel], hashes: np.ndarray, shards: int) -> list[np.ndarray]:
-    """The arrays of the `replies` to questions sent `by_shard`, lined up with `hashes`."""
-    places = np.empty(len(hashes), np.int64)
-    places[np.concatenate([own for _, own in by_shard(hashes, shards)])] = np.arange(len(hashes))
-    return [answers[places] for answers in joined(replies)]
-
-
 def _packed(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress each array with its first bytes together, then its second bytes, and so on."""
+    """Compress each array with its first bytes together, then its second bytes, and so on.
+
+    Hashes do not compress, so several arrays of them share a dictionary, which comes last.
+    """
+    arrays = list(arrays)
+    hashed = [place for place, array in enumerate(arrays) if array.dtype == np.uint64]
+    coded = hashed if len(hashed) > 1 else []
+    if coded:
+        dictionary, codes = np.unique([arrays[place] for place in coded], return_inverse=True)
+        for place, own in zip(coded, codes.astype(np.int32)):
+            arrays[place] = own
+        arrays.append(dictionary)
     planes = (np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T for a in arrays)
     compressor = zstandard.ZstdCompressor(level=1)
     parts = [compressor.compress(plane.tobytes()) for plane in planes]
     contents = [(array.dtype.str, len(part)) for array, part in zip(arrays, parts)]
-    return b"".join([json.dumps(contents).encode(), b"\n", *parts])
+    return b"".join([json.dumps([contents, coded]).encode(), b"\n", *parts])
 
 
 def _unpacked(data: bytes) -> list[np.ndarray]:
     stream, decompressor, arrays = BytesIO(data), zstandard.ZstdDecompressor(), []
-    for dtype, size in json.loads(stream.readline()):
+    contents, coded = json.loads(stream.readline())
+    for dtype, size in contents:
         planes = np.frombuffer(decompressor.decompress(stream.read(size)), np.uint8)
         arrays.append(planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype))
-    return arrays
+    dictionary = arrays.pop() if coded else None
+    return [dictionary[array] if place in coded else array for place, array in enumerate(arrays)]
 
 
 def _opened(rows: pa.Table | pa.RecordBatch) -> Iterator[Parcel]:

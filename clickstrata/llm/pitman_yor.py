@@ -38,12 +38,12 @@ from clickstrata.llm.columns import fold
 from clickstrata.llm.parcels import (
     Inbox,
     Parcel,
-    by_shard,
-    in_asked_order,
-    joined,
+    Post,
     of_kind,
     per_parcel,
     per_shard,
+    received,
+    replies_to,
     summed_figures,
 )
 from clickstrata.llm.seating import STRENGTHS, draw_openness, draw_tables, strength_likelihoods
@@ -90,9 +90,8 @@ class Sampling:
     """`burn_in` sweeps are discarded and `samples` more are averaged.
 
     The parent restaurant has a fixed discount and strength. Blocks and shards are made to hold
-    about `shard_tokens` tokens; keep that above ten times the root of the corpus's tokens, or
-    parcels get too small to pay. More `counting_passes` trade time for disk. The same `seed`
-    gives the same seating.
+    about `shard_tokens` tokens, and to send at most `fan_out` parcels of a kind. More
+    `counting_passes` trade time for disk. The same `seed` gives the same seating.
     """
 
     burn_in: int = 2
@@ -100,16 +99,29 @@ class Sampling:
     parent_discount: float = 0.75
     parent_strength: float = 1.0
     shard_tokens: int = 1_500_000
+    fan_out: int = 512
     counting_passes: int = 2
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _Shards:
+    """How many pair shards and word shards there are, and how entries reach them."""
+
+    count: int
+    post: Post
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The shard of each of these words or pairs."""
+        return (hashes % np.uint64(self.count)).astype(np.min_scalar_type(self.count))
+
+
 @dataclass(frozen=True)
 class _Chain:
     """The few numbers that all shards share. `parents` has each sweep's customers and tables."""
 
     sampling: Sampling
-    shards: int
+    shards: _Shards
     train_tokens: int
     vocabulary: int
     discount: float
@@ -149,15 +161,16 @@ def score_documents(
     `held_out` is false. Repeated rows and rows without an id count and are scored like any other.
     With nothing to learn from, every score is 0. Other columns are ignored.
     """
-    if sampling.burn_in < 1 or sampling.samples < 1:
-        raise ValueError("burn_in and samples must be 1 or more")
+    if min(sampling.burn_in, sampling.samples, sampling.counting_passes, sampling.fan_out - 1) < 1:
+        raise ValueError("sweeps and passes must be 1 or more, and the fan-out 2 or more")
     texts = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
     with stepwise(docs.sparkSession):
         unnumbered = texts.mapInArrow(partial(_blocks, sampling.shard_tokens), parcels.SCHEMA)
         blocks = materialize(unnumbered.withColumn("shard", F.monotonically_increasing_id()))
-        chain, answers = _sample(blocks, sampling)
+        blocks, addresses = _closely_numbered(blocks)
+        chain, answers = _sample(blocks, addresses, sampling)
     scores = parcels.results_per_shard(partial(_score_block, chain), _SCORES, blocks, answers)
     return scores.select(
         "doc_id",
@@ -171,20 +184,29 @@ def score_documents(
     )
 
 
-def _sample(blocks: DataFrame, sampling: Sampling) -> tuple[_Chain, DataFrame]:
+def _closely_numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Renumber blocks from Spark's widely spaced ids, and say below which number they now lie."""
+    task, turn = F.shiftright("shard", 33), F.col("shard") % (1 << 33)
+    tasks, turns = (1 + (most or 0) for most in blocks.agg(F.max(task), F.max(turn)).first())
+    return blocks.withColumn("shard", task + tasks * turn), tasks * turns
+
+
+def _sample(blocks: DataFrame, addresses: int, sampling: Sampling) -> tuple[_Chain, DataFrame]:
     """Run the chain, and return what each block needs to know of its words and pairs."""
     tokens, train_tokens = summed_figures(blocks, 2)
-    shards = max(1, math.ceil(tokens / sampling.shard_tokens))
+    count = max(1, math.ceil(tokens / sampling.shard_tokens))
+    shards = _Shards(count, Post.among(max(count, addresses), sampling.fan_out))
+    delivered = shards.post.delivered
+
     # The pairs are the bulk of all that is shuffled. Counting them for a share of the shards at a
     # time bounds the disk that they take.
     batches = []
-    for turn in range(min(sampling.counting_passes, shards)):
-        homes = range(turn, shards, sampling.counting_passes)
-        named = per_parcel(partial(_name_pairs, shards, homes), blocks)
-        batches.append(_written(partial(_count_pairs, shards), named))
+    for turn in range(min(sampling.counting_passes, count)):
+        named = per_parcel(partial(_name_pairs, shards, turn, sampling.counting_passes), blocks)
+        batches.append(_written(partial(_count_pairs, shards), delivered(named)))
     pairs = reduce(DataFrame.unionByName, batches)
     named = per_parcel(partial(_name_words, shards), blocks)
-    words = _written(_count_words, named, of_kind(pairs, "singles"))
+    words = _written(_count_words, delivered(named.union(of_kind(pairs, "singles"))))
     once, twice = summed_figures(of_kind(pairs, "dishes"), 2)
     (vocabulary,) = summed_figures(of_kind(words, "words"), 1)
     discount = min(max((once + 1) / (once + 2 * twice + 2), 0.05), 0.95)
@@ -199,18 +221,22 @@ def _sample(blocks: DataFrame, sampling: Sampling) -> tuple[_Chain, DataFrame]:
     contexts, parent = pairs, words
     for sweep in range(sampling.burn_in + sampling.samples + 1):
         if sweep:
-            inputs = of_kind(contexts, "dishes"), of_kind(parent, "rates")
+            inputs = of_kind(contexts, "dishes"), delivered(of_kind(parent, "rates"))
             contexts = advanced(contexts, partial(_reseat_contexts, chain), *inputs)
-        inputs = of_kind(parent, "words"), of_kind(contexts, "tables")
+        inputs = of_kind(parent, "words"), delivered(of_kind(contexts, "tables"))
         parent = advanced(parent, partial(_reseat_parent, chain), *inputs)
         customers, tables, *fits = summed_figures(of_kind(parent, "words"), 2 + len(STRENGTHS))
         chain = replace(chain, parents=[*chain.parents, (customers, tables)])
         if sweep < sampling.burn_in:
             chain = replace(chain, strength=float(STRENGTHS[np.argmax(fits)]))
 
-    of_pairs = per_shard(_answer_pairs, of_kind(contexts, "dishes"), of_kind(pairs, "asked"))
-    of_words = per_shard(_answer_words, of_kind(parent, "words"), of_kind(words, "asked"))
-    answers = materialize(of_pairs.union(of_words))
+    of_pairs = per_shard(
+        partial(_answer_pairs, shards.post), of_kind(contexts, "dishes"), of_kind(pairs, "asked")
+    )
+    of_words = per_shard(
+        partial(_answer_words, shards.post), of_kind(parent, "words"), of_kind(words, "asked")
+    )
+    answers = materialize(delivered(of_pairs.union(of_words)))
     discard(*batches, words, contexts, parent)
     return chain, answers
 
@@ -230,7 +256,7 @@ def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         tokens = np.argsort(order).astype(np.int32)[tokens]
         arrays = words[order], tokens, lengths, held_out, ids, unnamed
         figures = len(tokens), lengths[~held_out].sum()
-        return parcels.to_batches([Parcel("block", 0, 0, arrays, figures)])
+        return parcels.to_batches([Parcel("block", 0, arrays, figures)])
 
     parts, filled = [], 0
     for batch in batches:
@@ -259,91 +285,82 @@ def _pairs_of(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     return contexts, dishes, combine(words[contexts], words[dishes]), of_token
 
 
-def _renumbered(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> list[np.ndarray]:
-    """The same pairs under a sorted dictionary of just the words that they use."""
-    used, places = np.unique(words[np.concatenate([contexts, dishes])], return_inverse=True)
-    return [used, *np.split(places.astype(np.int32), 2)]
-
-
 def _totals(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, amounts, size).astype(np.int64)
 
 
-def _name_pairs(shards: int, homes: range, block: Parcel) -> Iterator[Parcel]:
+def _name_pairs(shards: _Shards, turn: int, turns: int, block: Parcel) -> Iterator[Parcel]:
     words, tokens, lengths, held_out, *_ = block.arrays
     contexts, dishes, hashes, of_token = _pairs_of(words, tokens)
     counts = _totals(of_token, np.repeat(~held_out, lengths), len(hashes)).astype(np.int32)
-    for shard, own in by_shard(hashes, shards):
-        if shard in homes:
-            arrays = *_renumbered(words, contexts[own], dishes[own]), counts[own]
-            yield Parcel("named", shard, block.shard, arrays)
+    homes = shards.of(hashes)
+    due = np.flatnonzero(homes % turns == turn)
+    columns = words[contexts[due]], words[dishes[due]], counts[due]
+    return shards.post.send("named", block.shard, homes[due], *columns)
 
 
-def _name_words(shards: int, block: Parcel) -> Iterator[Parcel]:
+def _name_words(shards: _Shards, block: Parcel) -> Iterator[Parcel]:
     words, tokens, lengths, held_out, *_ = block.arrays
     counts = _totals(tokens, np.repeat(~held_out, lengths), len(words)).astype(np.int32)
-    for shard, own in by_shard(words, shards):
-        yield Parcel("named", shard, block.shard, (words[own], counts[own]))
+    return shards.post.send("named", block.shard, shards.of(words), words, counts)
 
 
-def _asked(shard: int, named: list[Parcel], rows: np.ndarray) -> Iterator[Parcel]:
-    """Note for each block in which `rows` of this shard's final answers to look."""
-    cuts = bounds_of([len(parcel.arrays[-1]) for parcel in named])[1:-1]
-    for parcel, own in zip(named, np.split(rows.astype(np.int32), cuts)):
-        yield Parcel("asked", shard, parcel.sender, [own])
-
-
-def _tables_by_word(kind: str, shard: int, shards: int, *seating: np.ndarray) -> Iterator[Parcel]:
+def _report_tables(
+    kind: str, shard: int, shards: _Shards, *seating: np.ndarray
+) -> Iterator[Parcel]:
     """Tell each word's shard how many tables stand in its restaurant, and how many serve it."""
     words, contexts, dishes, tables = seating
     standing, serving = (_totals(side, tables, len(words)) for side in (contexts, dishes))
-    for home, own in by_shard(words, shards):
-        yield Parcel(kind, home, shard, (words[own], standing[own], serving[own]))
+    return shards.post.send(kind, shard, shards.of(words), words, standing, serving)
 
 
-def _count_pairs(shards: int, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+def _count_pairs(shards: _Shards, shard: int, inbox: Inbox) -> Iterator[Parcel]:
     """Sum up a shard's pairs. One seen once has one table for good, so only the rest are kept."""
-    named = inbox["named"]
-    spelt, contexts, dishes, counts = joined(named)
+    senders, *spelt, counts = received(inbox.pop("named"))
     words, places = np.unique(spelt, return_inverse=True)
-    dictionaries = bounds_of([len(parcel.arrays[0]) for parcel in named])[:-1]
-    offsets = np.repeat(dictionaries, [len(parcel.arrays[1]) for parcel in named])
-    keys = places[contexts + offsets] << 32 | places[dishes + offsets]
-    keys, of_request = np.unique(keys, return_inverse=True)
+    keys, of_request = np.unique(places[0] << 32 | places[1], return_inverse=True)
     customers = _totals(of_request, counts, len(keys))
     once, often = customers == 1, customers > 1
-    yield from _asked(shard, named, np.where(often, 1 + np.cumsum(often), customers)[of_request])
+    # Rows 0 and 1 of the final answers stand for all the pairs seen never and once.
+    rows = np.where(often, 1 + np.cumsum(often), customers).astype(np.int32)
+    yield Parcel("asked", shard, (senders, rows[of_request]))
+
+    def with_own_words(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        sides = np.stack([keys[chosen] >> 32, keys[chosen]]).astype(np.int32)
+        used = np.bincount(sides.ravel(), minlength=len(words)) > 0
+        return words[used], *(np.cumsum(used, dtype=np.int32) - 1)[sides]
 
-    singles = _renumbered(words, keys[once] >> 32, keys[once].astype(np.int32))
-    yield from _tables_by_word("singles", shard, shards, *singles, customers[once])
-    repeats = _renumbered(words, keys[often] >> 32, keys[often].astype(np.int32))
+    yield from _report_tables("singles", shard, shards, *with_own_words(once), customers[once])
+    repeats = with_own_words(often)
     # Tables grow as a power of the customers, so the chain starts near where it will settle.
     tables = np.ceil(customers[often] ** 0.75).astype(np.int64)
     arrays = *repeats, customers[often], np.zeros_like(tables)
-    yield Parcel("dishes", shard, shard, arrays, (once.sum(), (customers == 2).sum()))
-    yield from _tables_by_word("tables", shard, shards, *repeats, tables)
+    yield Parcel("dishes", shard, arrays, (once.sum(), (customers == 2).sum()))
+    yield from _report_tables("tables", shard, shards, *repeats, tables)
 
 
 def _count_words(shard: int, inbox: Inbox) -> Iterator[Parcel]:
-    spelt, counts = joined(inbox["named"])
+    senders, spelt, counts = received(inbox["named"])
     words, of_request = np.unique(spelt, return_inverse=True)
     counts = _totals(of_request, counts, len(words))
-    yield from _asked(shard, inbox["named"], of_request)
-    standing, serving = _with_tables(words, np.zeros((2, len(words)), np.int64), inbox["singles"])
-    yield Parcel("words", shard, shard, (words, counts, standing, serving), [(counts > 0).sum()])
+    yield Parcel("asked", shard, (senders, of_request.astype(np.int32)))
+    *_, singles = _reported_tables(words, inbox["singles"])
+    yield Parcel("words", shard, (words, counts, *singles), [(counts > 0).sum()])
 
 
-def _with_tables(words: np.ndarray, totals: np.ndarray, reports: list[Parcel]) -> np.ndarray:
-    for reported, *tables in (parcel.arrays for parcel in reports):
-        totals[:, np.searchsorted(words, reported)] += tables
-    return totals
+def _reported_tables(words: np.ndarray, reports: list[Parcel]) -> tuple[np.ndarray, ...]:
+    """Who has reported on which of `words`, and each word's tables standing and serving."""
+    senders, spelt, *tables = received(reports) if reports else np.empty((4, 0), np.uint32)
+    places = np.searchsorted(words, spelt)
+    return senders, places, np.stack([_totals(places, column, len(words)) for column in tables])
 
 
 def _reseat_parent(chain: _Chain, shard: int, inbox: Inbox) -> Iterator[Parcel]:
     """Seat one customer in the parent for each table of the contexts, and give those new rates."""
     sampling, random = chain.sampling, chain.random(1, shard)
     words, counts, *state = inbox["words"][0].arrays
-    standing, customers = _with_tables(words, np.stack(state[:2]), inbox["tables"])
+    senders, places, reported = _reported_tables(words, inbox["tables"])
+    standing, customers = reported + state[:2]
     all_tables = chain.parents[-1][1] if chain.parents else chain.vocabulary
     rate = draw_openness(
         all_tables, sampling.parent_discount, sampling.parent_strength, chain.random()
@@ -353,47 +370,42 @@ def _reseat_parent(chain: _Chain, shard: int, inbox: Inbox) -> Iterator[Parcel]:
     if len(chain.parents) > sampling.burn_in:
         state += [standing, customers, tables]
     figures = customers.sum(), tables.sum(), *strength_likelihoods(counts, standing, chain.discount)
-    yield Parcel("words", shard, shard, (words, counts, *state), figures)
+    yield Parcel("words", shard, (words, counts, *state), figures)
 
     openness = draw_openness(standing, chain.discount, chain.strength, random).astype(np.float32)
-    for report in inbox["tables"]:
-        own = np.searchsorted(words, report.arrays[0])
-        yield Parcel("rates", report.sender, shard, (openness[own], customers[own], tables[own]))
+    columns = (column[places] for column in (openness, customers, tables))
+    yield from chain.shards.post.send("rates", shard, senders, *columns)
 
 
 def _reseat_contexts(chain: _Chain, shard: int, inbox: Inbox) -> Iterator[Parcel]:
     words, contexts, dishes, customers, table_sums = inbox["dishes"][0].arrays
     if len(words):
-        openness, *in_parent = in_asked_order(inbox["rates"], words, chain.shards)
+        openness, *in_parent = replies_to(chain.shards.of(words), inbox["rates"])
         rates = openness[contexts] * chain.parent_probability(*in_parent, sweep=-1)[dishes]
         tables = draw_tables(customers, rates, chain.discount, chain.random(2, shard))
         if len(chain.parents) > chain.sampling.burn_in:
             table_sums = table_sums + tables
-        yield from _tables_by_word("tables", shard, chain.shards, words, contexts, dishes, tables)
-    yield Parcel("dishes", shard, shard, (words, contexts, dishes, customers, table_sums))
+        yield from _report_tables("tables", shard, chain.shards, words, contexts, dishes, tables)
+    yield Parcel("dishes", shard, (words, contexts, dishes, customers, table_sums))
 
 
-def _answer_pairs(shard: int, inbox: Inbox) -> Iterator[Parcel]:
-    """Rows 0 and 1 stand for the pairs seen never and once, whose tables follow from that."""
-    columns = [np.append([0, 1], column) for column in inbox["dishes"][0].arrays[3:]]
-    for asked in inbox["asked"]:
-        yield Parcel(
-            "of_pairs", asked.sender, shard, [column[asked.arrays[0]] for column in columns]
-        )
+def _answer_pairs(post: Post, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+    senders, rows = inbox["asked"][0].arrays
+    columns = (np.append([0, 1], column)[rows] for column in inbox["dishes"][0].arrays[3:])
+    return post.send("of_pairs", shard, senders, *columns)
 
 
-def _answer_words(shard: int, inbox: Inbox) -> Iterator[Parcel]:
+def _answer_words(post: Post, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+    senders, rows = inbox["asked"][0].arrays
     _, counts, _, _, *samples = inbox["words"][0].arrays
-    for asked in inbox["asked"]:
-        columns = [column[asked.arrays[0]] for column in (counts, *samples)]
-        yield Parcel("of_words", asked.sender, shard, columns)
+    return post.send("of_words", shard, senders, *(column[rows] for column in (counts, *samples)))
 
 
 def _score_block(chain: _Chain, _: int, inbox: Inbox) -> pa.Table:
     words, tokens, lengths, held_out, ids, unnamed = inbox["block"][0].arrays
     contexts, dishes, hashes, of_token = _pairs_of(words, tokens)
-    customers, table_sums = in_asked_order(inbox.pop("of_pairs"), hashes, chain.shards)
-    counts, *seatings = in_asked_order(inbox.pop("of_words"), words, chain.shards)
+    customers, table_sums = replies_to(chain.shards.of(hashes), inbox.pop("of_pairs"))
+    counts, *seatings = replies_to(chain.shards.of(words), inbox.pop("of_words"))
 
     samples = chain.sampling.samples
     mass = customers - chain.discount * np.where(customers > 1, table_sums / samples, customers)

@@ -2,13 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clickstrata.llm import seating
+from clickstrata.llm.parcels import Post, received
 from clickstrata.llm.pitman_yor import (
     ADD_ONE_SCORES_SQL,
     Sampling,
@@ -66,6 +67,24 @@ def test_crowds_are_seated_close_to_their_exact_distribution(rate):
     assert drawn.mean() == pytest.approx(mean, rel=0.05)
 
 
+@pytest.mark.parametrize(("addresses", "hops"), [(1, 1), (4, 1), (5, 2), (27, 3), (50, 3)])
+def test_entries_reach_their_shards_in_order_through_few_parcels(addresses, hops):
+    post = Post.among(addresses, fan_out=4)
+    to = np.random.default_rng(0).integers(addresses, size=(addresses, 200))
+    waiting = {sender: [to[sender], np.arange(200)] for sender in range(addresses)}
+    for hop in range(hops):
+        inboxes = defaultdict(list)
+        for shard, columns in waiting.items():
+            sent = list(post.send("kind", shard, *columns, hop=hop))
+            assert len(sent) <= 4
+            for parcel in sent:
+                inboxes[parcel.shard].insert(0, parcel)
+        waiting = {shard: received(inbox) for shard, inbox in inboxes.items()}
+    assert post.hops == hops
+    for shard in range(addresses):
+        np.testing.assert_array_equal(waiting[shard], np.nonzero(to == shard))
+
+
 def test_sample_data_matches_the_base_and_held_out_text_beats_it(spark, sample_dir):
     scores = language_model_scores(spark, sample_dir)
     assert_matches_sql(scores, ADD_ONE_SCORES_SQL, sample_dir)
@@ -88,7 +107,7 @@ def test_many_shards_give_exact_counts_and_a_model_of_word_order(spark):
     ]
     rows = [*train, *((10_000 + n, text) for n, text in enumerate(probes))]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["held_out", "shard"], F.lit("mine")))
-    sampling = Sampling(burn_in=1, samples=2, shard_tokens=1_500)
+    sampling = Sampling(burn_in=1, samples=2, shard_tokens=1_500, fan_out=4)
     scores = score_documents(docs, F.col("doc_id") >= 10_000, sampling).collect()
 
     def counted(doc_id, text):
