@@ -7,6 +7,7 @@ and shouting are far from the language. Plain counts of length and repetition co
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ CHARACTER_CLASSES = (
 )
 _BINS = len(CHARACTER_CLASSES) + 1
 
+_WINDOW = 5
+
 # A text that is far from its stated language may be mislabelled, and is tried against so many of
 # the largest languages too.
 _SECOND_CHANCES = 32
@@ -253,33 +256,61 @@ def _common_word_counts(words: Column, common: Column) -> Column:
     def counts(found: Column) -> Column:
         return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    found = F.filter(words, lambda word: F.array_contains(common, word))
-    return _with_remainder(let(found, counts), F.size(words))
-
+    def among_short(longest: Column) -> Column:
+        return F.filter(
+            words, lambda w: (F.octet_length(w) <= longest) & F.array_contains(common, w)
+        )
 
-def _repeated_words(words: Column, width: int = 5) -> Column:
-    """Sort the windows so that equal ones are neighbours, then measure what those cover."""
+    found = let(F.array_max(F.transform(common, lambda w: F.octet_length(w))), among_short)
+    return _with_remainder(let(found, counts), F.size(words))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["text"] == before["text"]) | (window["text"] == after["text"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _repeated_words(words: Column) -> Column:
+    """The words in windows that occur twice. Only windows whose hashes recur are spelt out."""
 
     def covered(starts: Column) -> Column:
         def fresh(start: Column, place: Column) -> Column:
-            return F.least(start - F.get(starts, place - 1), F.lit(width))
+            return F.least(start - F.get(starts, place - 1), F.lit(_WINDOW))
 
         return _sum(F.transform(starts, fresh))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.array_join(F.slice(words, start + 1, _WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = F.transform(_with_twins(keys, lambda key: F.shiftright(key, 32)), spelt_out)
+        starts = F.sort_array(_with_twins(suspects, lambda window: window["text"])["start"])
+        return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
+
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    return F.when(F.size(words) > _WINDOW, let(hashes, count)).otherwise(0)
+
+
+def _window_hashes(ones: Column) -> Column:
+    """Hashes of five words from those of one, by way of two and four."""
+
+    def extended(heads: Column, head_words: int, tails: Column) -> Column:
+        size = F.size(tails) - head_words
+        return F.zip_with(
+            F.slice(heads, 1, size),
+            F.slice(tails, head_words + 1, size),
+            lambda head, tail: head.bitwiseXOR(F.shiftright(tail, head_words)),
         )
-        total = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(_surplus(windows) > 0, total).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    return extended(let(extended(ones, 1, ones), lambda twos: extended(twos, 2, twos)), 4, ones)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The `values` whose `key`, by which they sort first, another one has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)
