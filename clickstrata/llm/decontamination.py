@@ -116,8 +116,9 @@ def with_findings(
 
     The `fields` of a benchmark item, such as its question and answer, each give all their runs
     of `window_words` words; a shorter field is one window. The automaton is broadcast, so it
-    takes at most `max_automaton_bytes` of windows, and about fifty times that in memory. The
-    rest of a larger benchmark goes into further automata, each of which costs one more pass.
+    takes at most `max_automaton_bytes` of windows and item ids, and about fifty times that in
+    memory. The rest of a larger benchmark, also of the items that share one window, goes into
+    further automata, each of which costs one more pass.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)))
     windows = (
@@ -153,11 +154,13 @@ def _automata(
     """At least one automaton, mapping each window to its number of words and its items."""
     items, size = defaultdict(set), 0
     for item_id, window in windows:
-        if window not in items:
-            if items and size + len(window) > max_bytes:
-                yield _automaton(items)
-                items, size = defaultdict(set), 0
-            size += len(window)
+        if item_id in items.get(window, ()):
+            continue
+        id_bytes = len((item_id or "").encode())
+        if items and size + id_bytes + len(window) > max_bytes:
+            yield _automaton(items)
+            items, size = defaultdict(set), 0
+        size += id_bytes + (0 if window in items else len(window))
         items[window].add(item_id)
     yield _automaton(items)
 

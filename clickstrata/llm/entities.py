@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickstrata.llm.columns import let
-from clickstrata.llm.names import GIVEN_NAMES, TITLES
+from clickstrata.llm.names import GIVEN_NAMES, PARTICLES, TITLES
 
 # How the keys of some well-known services begin.
 KEY_PREFIXES = "AKIA|AIza|gh[opsu]_|sk-|xox[abp]-"
@@ -38,10 +38,20 @@ _STRUCTURED = f"{_PROMISING}(?:{'|'.join(_FORMS.values())})|{_ASSIGNED_SECRET}"
 
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
-_ANY_TITLE, _ANY_GIVEN = f"(?:{'|'.join(TITLES)})", f"(?:{'|'.join(_GIVEN)})"
+_ANY_TITLE, _ANY_GIVEN, _ANY_PARTICLE = (
+    f"(?:{'|'.join(words)})" for words in (TITLES, _GIVEN, PARTICLES)
+)
+
+# One name that is no title, perhaps a double one, with the initials and particles before it.
+_NAME_PART = (
+    rf"(?:\p{{Lu}}\. ?|{_ANY_PARTICLE} ){{0,3}}+(?!{_ANY_TITLE}{_END})"
+    rf"(?:[OD]['’])?{_NAME_WORD}(?:-{_NAME_WORD})?"
+)
+_NAME_LIKE = rf"(?=\p{{Lu}}\p{{Ll}}++(?:-|\.? )(?:\p{{Lu}}|{_ANY_PARTICLE} ))"
+_INTRODUCED = rf"(?:(?:{_ANY_TITLE}\.? ){{1,3}}+|(?={_ANY_GIVEN}(?:-{_NAME_WORD})? {_NAME_PART}))"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{_ANY_TITLE}\.? ){{1,3}}+|(?={_ANY_GIVEN} ))"
-    rf"((?:{_ANY_GIVEN} (?=\p{{Lu}})){{0,3}}+(?:[OD]')?{_NAME_WORD}(?:-{_NAME_WORD})?){_END}"
+    rf"{_NAME_LIKE}{_START}{_INTRODUCED}"
+    rf"((?:{_ANY_GIVEN} (?={_NAME_PART})){{0,3}}+{_NAME_PART}(?: {_NAME_PART})?){_END}"
 )
 
 
@@ -50,8 +60,10 @@ def mentions(text: Column) -> Column:
 
     Kinds are email, phone, card, iban, ssn, ipv4, ipv6, secret, given_name and surname. A name
     needs a title or a known given name before it once, and is then found throughout the text.
-    Numbers that fail their check digits are no cards or IBANs. The `value` is the same for
-    every way of writing one entity. A mention is piece `2 * place + 1` of `pieces`.
+    Up to two capitalised words there count as surnames, so an unlisted given name hides none;
+    initials and particles are passed over. Numbers that fail their check digits are no cards or
+    IBANs. The `value` is the same for every way of writing one entity. A mention is piece
+    `2 * place + 1` of `pieces`.
     """
 
     def described(mention: Column, place: Column) -> Column:

@@ -21,6 +21,9 @@ GIVEN_NAMES = {
 # Forms of address in English, French, German and Spanish, after which a name follows.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Particles that begin Dutch, French, German, Italian, Portuguese and Spanish surnames.
+PARTICLES = "da de del della den der di dos du la le van von".split()
+
 # Endings of Slavic and Greek surnames that show the bearer's gender.
 GENDERED_ENDINGS = """
     ov ova ev eva ski ska ов ова ев ева ин ина ский ская ος ου ης η ας α

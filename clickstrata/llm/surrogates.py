@@ -24,7 +24,7 @@ from clickstrata.sources.scratch import materialize, stepwise
 KEY_SETTING = "spark.clickstrata.surrogate.secret"
 
 # A character is redrawn from its own alphabet: digits, then the vowels and the consonants of
-# Latin, Cyrillic and Greek. Any other letter is redrawn as a vowel of its script, or a Latin one.
+# Latin, Cyrillic and Greek. Any other letter of these scripts is redrawn as one of their vowels.
 _ALPHABETS = (
     "0123456789",
     "aeiou",
@@ -35,6 +35,23 @@ _ALPHABETS = (
     "βγδζθκλμνξπρστφχψ",
 )
 
+# The first and last code point of the letters from which those of further scripts are redrawn.
+_SCRIPT_RANGES = {
+    "Armenian": (0x0561, 0x0586),
+    "Hebrew": (0x05D0, 0x05EA),
+    "Arabic": (0x0627, 0x063A),
+    "Devanagari": (0x0915, 0x0939),
+    "Thai": (0x0E01, 0x0E2E),
+    "Hiragana": (0x3042, 0x3093),
+    "Katakana": (0x30A2, 0x30F3),
+    "Han": (0x4E00, 0x4EFF),
+    "Hangul": (0xAC00, 0xACFF),
+}
+_OTHER_LETTERS = {"Cyrillic": _ALPHABETS[3], "Greek": _ALPHABETS[5]} | {
+    script: "".join(map(chr, range(first, last + 1)))
+    for script, (first, last) in _SCRIPT_RANGES.items()
+}
+
 # The start and the end of a value that stay: a calling code, a card network, a key's vendor, a
 # country, a top-level domain, and a surname's ending where it shows the gender.
 _KEPT_START = {
@@ -185,10 +202,12 @@ def _redraw(text: Column, is_hex: Column, below: Callable[..., Column]) -> Colum
         alphabet = F.coalesce(
             F.when(is_hex & character.between("a", "f"), "abcdef"),
             *(F.when(F.lit(letters).contains(character), letters) for letters in _ALPHABETS),
-            F.when(character.rlike(r"\p{IsCyrillic}"), _ALPHABETS[3]),
-            F.when(character.rlike(r"\p{IsGreek}"), _ALPHABETS[5]),
-            F.when(character.rlike(_SIGNIFICANT), _ALPHABETS[1]),
-            character,
+            F.when(~character.rlike(_SIGNIFICANT), character),
+            *(
+                F.when(character.rlike(rf"\p{{Is{script}}}"), letters)
+                for script, letters in _OTHER_LETTERS.items()
+            ),
+            F.lit(_ALPHABETS[1]),
         )
         return let(alphabet, lambda own: own.substr(below(place, F.length(own)) + 1, F.lit(1)))
 

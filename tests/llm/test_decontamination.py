@@ -51,6 +51,24 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
     assert_same_rows(in_passes, decontamination.find_benchmark_passages(*inputs))
 
 
+def test_items_that_share_one_window_are_spread_over_automata(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(automaton):
+        sizes.append(sum(len("".join(item_ids)) for _, item_ids in automaton.values()))
+        return broadcast(automaton)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    items = [(f"item-{number:03}", "True or false?") for number in range(100)]
+    (found,) = decontamination.find_benchmark_passages(
+        documents(spark, [(1, "Is it true or false")]),
+        frame(spark, items, "item_id string, text string"),
+        max_automaton_bytes=500,
+    ).collect()
+    assert max(sizes) <= 500
+    assert (found.n_hit, found.item_ids) == (3, [item_id for item_id, _ in items])
+
+
 def test_only_contaminated_rows_are_dropped_and_columns_stay(spark):
     docs = documents(spark, [*LEAKS, (6, None)]).withColumn("found_0", F.lit("mine"))
     clean = decontamination.drop_contaminated(docs, frame(spark, ITEMS, SCHEMAS["benchmark"]))

@@ -3,6 +3,7 @@
 import hmac
 import ipaddress
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,10 +31,21 @@ MENTIONS = [
 HARMLESS = [
     "Order 4111111111111112 of 2026-03-20, version 1.2.3.4.5, 999.1.1.1, at 10:30:15 for 1,234.50",
     "The Big Apple. Mary had a key: small. std::vector, a@b, 0123456789abcdef0123456789abcdef",
+    "Marie de la maison d'en face parle. Hans von nebenan. Mary I think. Tour de France",
     prose(1, 500),
     junk(1, 100),
 ]
+FULL_NAMES = {
+    "Mrs Zelda Quarrel": r"Mrs (\w{5}) (\w{7})",
+    "John F. Quibble": r"(\w+) F\. (\w{7})",
+    "Dr. J. R. Quince": r"Dr\. J\. R\. (\w{6})",
+    "Hans von Quast": r"(\w+) von (\w{5})",
+    "Marie-Claire de la Quenelle": r"(\w+)-(\w+) de la (\w{8})",
+    "Mr Quoin Mrs O’Quay": r"Mr (\w{5}) Mrs O’(\w{4})",
+}
 CASES = {
+    **{name: name for name in FULL_NAMES},
+    "scripts": "山田.たろう.タロウ.철수.דוד.سعيد.कमल.สมชาย.արամ@example.org",
     **{f"mention {mention}": f"See ({mention})### now." for _, mention in MENTIONS},
     **{f"harmless {number}": text for number, text in enumerate(HARMLESS)},
     "assigned": 'token = "0123456789abcdef0123456789abcdef" and 4111111111111112',
@@ -104,6 +116,21 @@ def test_names_keep_gender_script_and_coreference(results):
     assert shouted == family.upper() != "QUILL" and other_family != "Петрова"
 
 
+@pytest.mark.parametrize(("name", "form"), FULL_NAMES.items())
+def test_no_word_of_a_longer_name_is_left(results, name, form):
+    surrogates = re.fullmatch(form, results[name].text).groups()
+    assert not set(surrogates) & set(re.findall(r"\w+", name))
+
+
+def test_every_letter_is_redrawn_in_its_own_script(results):
+    def scripts(text):
+        return [unicodedata.name(character).split()[0] for character in text]
+
+    old, new = CASES["scripts"], results["scripts"].text
+    assert scripts(new) == scripts(old)
+    assert set(re.split("[.@]", new)) & set(re.split("[.@]", old)) == {"org"}
+
+
 def test_a_long_text_has_all_its_entities_replaced_by_distinct_ones(results):
     old, new = (set(re.findall(r"\S+@\S+", text)) for text in (CASES["long"], results["long"].text))
     assert len(new) == 3000 and not old & new
