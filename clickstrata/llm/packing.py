@@ -89,11 +89,15 @@ class Bm25Index:
         return np.bincount(self._docs[postings], self._weights[postings], self._size)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, and list the pieces with checksums."""
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, as pieces with their ids and checksums."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, Encoder(spark, default_tokenizer()))
-    return with_checksums(pieces).drop("token_ids")
+    return with_checksums(pack_documents(docs, Encoder(spark, default_tokenizer())))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each piece of the `training_sequences` lies, without the ids themselves."""
+    return training_sequences(spark, data_dir).drop("token_ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
