@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrata.functions.money import finite
+from clickstrata.functions.money import finite, finite_sum
 from clickstrata.functions.times import DAY, HOUR, MINUTE, floor_time, micros, utc_date
 from clickstrata.sources.scratch import materialize
 
@@ -30,20 +30,22 @@ _LEG = ("first", "last", "clicks", "revenue")
 def charged_clicks(
     clicks: DataFrame, wait: timedelta = MINUTE, long_series: int = 50_000
 ) -> DataFrame:
-    """Partial totals of the charged clicks: rows of campaignId, UTC day, clicks and revenue.
+    """Partial totals per campaignId and UTC `day`: clicks `seen`, charged `clicks` and `revenue`.
 
     A click is charged if it comes at least `wait` after the last charged click of its series. Of
-    simultaneous clicks only the cheapest can be. userId and adId must not be null.
+    simultaneous clicks only the cheapest can be. Clicks without a user or an ad are all charged;
+    they need no order, so they are spread by their instant.
     """
     clicks = clicks.select(*SERIES, F.unix_micros("clickTS").alias("first"), "revenue")
-    series = F.xxhash64(*SERIES)
+    clicks = clicks.withColumn("instant", F.when(_is_exempt(), F.col("first")))
+    series = F.xxhash64(*SERIES, "instant")
     sizes = clicks.groupBy(series.alias("series")).count()
     long = materialize(sizes.where(F.col("count") > long_series))
     if long.isEmpty():
         return _fold(clicks, micros(wait))
     listed = series == long["series"]
     folded = _fold(clicks.join(long, listed, "left_anti"), micros(wait))
-    return folded.union(_chain_blocks(clicks.join(long, listed, "left_semi"), micros(wait)))
+    return folded.unionByName(_settle_long(clicks.join(long, listed, "left_semi"), micros(wait)))
 
 
 def _fold(clicks: DataFrame, wait: int) -> DataFrame:
@@ -52,7 +54,7 @@ def _fold(clicks: DataFrame, wait: int) -> DataFrame:
     A pause of `wait` starts afresh, so each run of closer clicks is folded alone, once for each
     of the days that it touches.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("first")
+    in_order = Window.partitionBy(*SERIES, "instant").orderBy("first")
     pause = F.col("first") - F.lag("first").over(in_order)
     entry = F.struct("first", "revenue", F.zeroifnull(finite()).alias("price"), _day())
 
@@ -63,23 +65,41 @@ def _fold(clicks: DataFrame, wait: int) -> DataFrame:
         counts = (click["day"] == F.col("day")).cast("int")
         revenue = so_far["revenue"] + counts * click["price"]
         charged = state(click["first"] + wait, so_far["clicks"] + counts, revenue)
-        return F.when(click["first"] >= so_far["due"], charged).otherwise(so_far)
+        return F.when(_is_exempt() | (click["first"] >= so_far["due"]), charged).otherwise(so_far)
 
     totals = F.aggregate("run", state(F.col("run")[0]["first"], F.lit(0), F.lit(0.0)), charge)
+    seen = F.size(F.filter("run.day", lambda day: day == F.col("day"))).alias("seen")
     return (
         clicks.withColumn("opens", pause >= wait)
         .withColumn("number", F.count_if("opens").over(in_order))
-        .groupBy(*SERIES, "number")
+        .groupBy(*SERIES, "instant", "number")
         .agg(F.sort_array(F.collect_list(entry)).alias("run"))
         .withColumn("day", F.explode(F.array_distinct("run.day")))
-        .select("campaignId", "day", F.inline(F.array(totals)))
-        .where(F.col("clicks") > 0)
+        .select("campaignId", "day", seen, F.inline(F.array(totals)))
         .drop("due")
     )
 
 
-def _chain_blocks(clicks: DataFrame, wait: int) -> DataFrame:
-    """Settle long series: clicks become legs through hours, then through days, then one path.
+def _settle_long(clicks: DataFrame, wait: int) -> DataFrame:
+    """Settle long series from one row for each of their moments."""
+    moments = materialize(
+        clicks.groupBy(*SERIES, "first").agg(
+            F.count("*").alias("seen"), F.min("revenue").alias("revenue"), finite_sum().alias("all")
+        )
+    )
+    counted = moments.select(
+        "campaignId",
+        _day(),
+        "seen",
+        F.when(_is_exempt(), F.col("seen")).otherwise(0).alias("clicks"),
+        F.when(_is_exempt(), F.col("all")).otherwise(0.0).alias("revenue"),
+    )
+    chained = _chain_blocks(moments.where(~_is_exempt()), wait)
+    return counted.unionByName(chained.withColumn("seen", F.lit(0)))
+
+
+def _chain_blocks(moments: DataFrame, wait: int) -> DataFrame:
+    """Turn each series' `moments` into legs through hours, then through days, then one path.
 
     Only clicks within `wait` of a block's start can open it, so each step passes on a small
     fraction of its rows and no task sees a whole series.
@@ -92,9 +112,7 @@ def _chain_blocks(clicks: DataFrame, wait: int) -> DataFrame:
         return _path(days.sort_by("first"), wait)
 
     legs = (
-        clicks.groupBy(*SERIES, "first")
-        .agg(F.min("revenue").alias("revenue"))
-        .withColumns({"last": F.col("first"), "clicks": F.lit(1).cast("long")})
+        moments.withColumns({"last": F.col("first"), "clicks": F.lit(1).cast("long")})
         .withColumn("revenue", F.zeroifnull(finite()))
         .select(*SERIES, *_LEG)
     )
@@ -106,6 +124,10 @@ def _chain_blocks(clicks: DataFrame, wait: int) -> DataFrame:
     return path.select("campaignId", _day(), "clicks", "revenue")
 
 
+def _is_exempt() -> Column:
+    return F.col("userId").isNull() | F.col("adId").isNull()
+
+
 def _day() -> Column:
     return utc_date(F.timestamp_micros("first")).alias("day")
 

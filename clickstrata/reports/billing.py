@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from clickstrata.functions.money import MONEY, exact_amount, finite, is_priced
+from clickstrata.functions.money import MONEY, exact_amount, is_priced
 from clickstrata.functions.times import MINUTE, utc_date
 from clickstrata.operators.budgets import budgeted_clicks
 from clickstrata.operators.layers import GOLD_WINDOW, window_start
@@ -80,21 +80,13 @@ def count_billable(clicks: DataFrame, wait: timedelta = MINUTE) -> DataFrame:
     A user's clicks on one ad are billed at most once per `wait`. Clicks without a user or an ad
     cannot be told apart, and are all billed.
     """
-    exempt = F.col("userId").isNull() | F.col("adId").isNull()
-    counted = clicks.select(
-        "campaignId",
-        utc_date("clickTS").alias("day"),
-        F.lit(1).alias("seen"),
-        exempt.cast("long").alias("clicks"),
-        F.when(exempt, finite()).alias("revenue"),
-    )
     return (
-        counted.unionByName(charged_clicks(clicks.where(~exempt), wait), allowMissingColumns=True)
+        charged_clicks(clicks, wait)
         .groupBy("campaignId", "day")
         .agg(
             F.sum("seen").alias("clickCount"),
             F.sum("clicks").alias("billableClicks"),
-            F.zeroifnull(F.sum("revenue")).alias("billableRevenue"),
+            F.sum("revenue").alias("billableRevenue"),
         )
     )
 

@@ -55,16 +55,19 @@ def test_throttling_matches_a_click_by_click_walk(spark, long_series, wait):
             revenue = rng.choice([0.5, 1.0, -2.0, math.nan, -math.inf])
             clicks.append(click(when=at(seconds), revenue=revenue, userId=user))
     clicks += [click(when=at(seconds), userId="brief") for seconds in (0, 40, 80)]
+    clicks += [click(when=at(seconds), userId=None) for seconds in [0, 1, 1, *[30] * 20]]
 
-    expected, last_charged = defaultdict(lambda: [0, 0.0]), {}
+    expected, last_charged = defaultdict(lambda: [0, 0.0, 0]), {}
     for row in sorted(clicks, key=lambda c: (c["clickTS"], math.isnan(c["revenue"]), c["revenue"])):
-        if row["clickTS"] >= last_charged.get(row["userId"], at(days=-1)) + wait:
+        expected[row["clickDate"]][2] += 1
+        due = last_charged.get(row["userId"], at(days=-1)) + wait
+        if row["userId"] is None or row["clickTS"] >= due:
             last_charged[row["userId"]] = row["clickTS"]
             expected[row["clickDate"]][0] += 1
             expected[row["clickDate"]][1] += row["revenue"] if math.isfinite(row["revenue"]) else 0
 
     charged = charged_clicks(frame(spark, clicks), wait, long_series)
-    totals = charged.groupBy("day").agg(F.sum("clicks"), F.sum("revenue"))
+    totals = charged.groupBy("day").agg(F.sum("clicks"), F.sum("revenue"), F.sum("seen"))
     assert_same_rows(totals, [(day, *figures) for day, figures in expected.items()])
 
 

@@ -13,7 +13,7 @@ from clickstrata.operators.layers import (
     to_messages,
     to_silver,
 )
-from clickstrata.reports import campaigns, estimates
+from clickstrata.reports import billing, campaigns, estimates
 from clickstrata.sources.datasets import open_log, read_history, read_posted, read_table
 
 
@@ -57,6 +57,10 @@ def test_gold_reads_three_columns_and_shuffles_partial_totals_once(spark, odd_di
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
 
 
+def test_all_and_billable_clicks_are_counted_in_one_scan(spark, odd_dir, plan_of):
+    assert plan_of(billing.count_billable(read_history(spark, odd_dir))).count("FileScan") == 1
+
+
 def test_newest_rows_need_no_sort_of_the_table(spark, odd_dir, plan_of):
     plan = plan_of(newest_clicks(read_history(spark, odd_dir)))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
