@@ -8,6 +8,8 @@
 4. Candidates are verified by the exact Jaccard similarity of their shingles. Subsequences that
    differ from that earliest one are grouped by their content, so that a look-alike can hide no
    exact repeat.
+5. Stretches that could still lose words are searched for among all distinct earlier holders of
+   their min-hashes, in tiles of bounded size, so that a look-alike hides no near match either.
 """
 
 import re
@@ -19,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from clickstrata.llm.arrays import bounds_of, combine, owners
+from clickstrata.llm.arrays import bounds_of, combine, owners, ranges, tally
 from clickstrata.llm.compact_windows import (
     cartesian_windows,
     join_intervals,
@@ -29,6 +31,7 @@ from clickstrata.llm.compact_windows import (
     window_jaccard,
     window_sums,
 )
+from clickstrata.llm.look_alikes import FOUND, PIECE, hidden_matches, pieces_of
 from clickstrata.llm.words import WORD, hash_words, utf8_chunks
 from clickstrata.operators.joins import join_per_key
 from clickstrata.sources.datasets import read_table
@@ -41,9 +44,13 @@ _SOURCE = ["source_id", "source_digest"]
 # Verification fetches shingles in blocks of so many starts, so no row grows with its document.
 _BLOCK = 512
 
+# The holders of one signature are indexed in tiles of about so many shingles.
+_TILE_SHINGLES = 1 << 20
+
 _PLACES = ("first", "last", "anchor")
 _STRETCH = pa.struct([("signature", pa.int64()), *((name, pa.int32()) for name in _PLACES)])
 _WINDOW = pa.struct([*_STRETCH, ("function", pa.int8())])
+_REGION = pa.struct({"places": pa.list_(pa.int32()), "shingles": pa.list_(pa.int64())})
 _MATCH = pa.struct([("first", pa.int64()), ("end", pa.int64()), ("similarity", pa.float64())])
 _VERDICT = pa.struct(
     {"matches": pa.list_(_MATCH), "starts": pa.list_(pa.int64()), "sums": pa.list_(pa.int64())}
@@ -99,10 +106,15 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     named = docs.where(F.col("doc_id").isNotNull())
     with stepwise(docs.sparkSession):
         stretches = _shared_stretches(named, matching)
-        candidates = _candidates(stretches)
+        candidates, crowded = _candidates(stretches), _crowded(stretches)
         discard(stretches)
-        matches = _verified(candidates, named, matching)
+        with_earliest = _verified(candidates, named, matching)
         discard(candidates)
+        regions = _regions(crowded, named, matching)
+        discard(crowded)
+        pieces = _contested(regions, with_earliest, matching)
+        matches = _completed(with_earliest, pieces, regions, matching)
+        discard(with_earliest, pieces, regions)
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -237,6 +249,117 @@ def _verified(candidates: DataFrame, docs: DataFrame, matching: Matching) -> Dat
     return matches
 
 
+def _crowded(stretches: DataFrame) -> DataFrame:
+    """Each document's `stretches` whose signature has more holders than one pair."""
+    crowds = stretches.groupBy("signature").count().where("count > 2").drop("count")
+    return materialize(
+        join_per_key(stretches, crowds, "signature")
+        .groupBy(*_DOC)
+        .agg(F.collect_list(F.struct(*_STRETCH.names)).alias("stretches"))
+    )
+
+
+def _regions(crowded: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """`crowded` with the `shingles` that lie in a document's stretches, and their `places`."""
+
+    @F.arrow_udf(from_arrow_type(_REGION))
+    def region(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        found, spans = [], zip(firsts, lasts)
+        for chunk in utf8_chunks(texts):
+            shingles = hash_words(chunk).ngrams(matching.shingle_words)
+            for row, span in zip(range(len(chunk)), spans):
+                first, last = (side.values.to_numpy() for side in span)
+                places, _ = tally(ranges(first, last - first + matching.width))
+                own = shingles.of_text(row)[places]
+                found.append((places.astype(np.int32), own.view(np.int64)))
+        return pa.array(found, _REGION)
+
+    found = region("text", "stretches.first", "stretches.last").alias("region")
+    regions = docs.join(crowded, _DOC).select(*_DOC, "stretches", found).dropDuplicates(_DOC)
+    return materialize(regions.select(*_DOC, "stretches", "region.*"))
+
+
+def _contested(regions: DataFrame, matches: DataFrame, matching: Matching) -> DataFrame:
+    """The pieces that may gain a match, and the earliest of each content with their signatures."""
+    fields = ["shingles", "places", "shared", "seen", "stretches", "matches"]
+
+    @F.arrow_udf(from_arrow_type(pa.list_(PIECE)))
+    def split(docs: pa.Array) -> pa.Array:
+        rows = ({name: doc[name].values.to_numpy(False) for name in fields} for doc in docs)
+        return pa.array([list(pieces_of(row, matching)) for row in rows], pa.list_(PIECE))
+
+    doc = F.struct(*_DOC)
+    placed = regions.select(*_DOC, F.posexplode("shingles").alias("at", "shingle"))
+    holders = placed.groupBy("shingle").agg(
+        F.min(doc).alias("earliest"), F.max(doc).alias("latest")
+    )
+    known = (
+        join_per_key(placed, holders.where("earliest != latest").drop("latest"), "shingle")
+        .groupBy(*_DOC)
+        .agg(
+            F.collect_list("at").alias("shared"),
+            F.collect_list(F.when(F.col("earliest") < doc, F.col("at"))).alias("seen"),
+        )
+    )
+    pieces = materialize(
+        regions.join(known, _DOC)
+        .join(matches, _DOC, "left")
+        .withColumn("matches", F.coalesce("matches", F.array()))
+        .select(*_DOC, F.inline(split(F.struct(*fields))))
+    )
+    seeking = pieces.where("uncovered IS NOT NULL")
+    sought = seeking.select("signature").distinct()
+    settled = (
+        join_per_key(pieces.where("uncovered IS NULL"), sought, "signature")
+        .groupBy("signature", "offset", "content")
+        .agg(F.min(F.struct(*pieces.columns)).alias("earliest"))
+    )
+    contested = materialize(seeking.unionByName(settled.select("earliest.*")))
+    discard(pieces)
+    return contested
+
+
+def _completed(
+    matches: DataFrame, pieces: DataFrame, regions: DataFrame, matching: Matching
+) -> DataFrame:
+    """`matches` with those among the contested `pieces`.
+
+    A piece is listed as a source in one tile of its signature, and seeks its own in all of them.
+    """
+
+    def search(tiles: pa.Table) -> pa.Table:
+        return hidden_matches(tiles, matching)
+
+    sizes = pieces.groupBy("signature").agg(F.ceil(F.sum("size") / _TILE_SHINGLES).alias("tiles"))
+    per_doc = (
+        join_per_key(pieces, sizes, "signature")
+        .groupBy(*_DOC)
+        .agg(F.collect_list(F.struct(*PIECE.names, "tiles")).alias("pieces"))
+    )
+    home = F.pmod(F.xxhash64(*_DOC, "first"), F.col("tiles"))
+    everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
+    visited = F.when(F.col("uncovered").isNull(), F.array(home)).otherwise(everywhere)
+    # Most tiles hold a handful of pieces, so many of them share one call of the search.
+    calls = pieces.count() // 1024 + 1
+    hidden = (
+        per_doc.join(regions, _DOC)
+        .select(*_DOC, "shingles", F.inline("pieces"))
+        .withColumn("shingles", F.slice("shingles", F.col("at") + 1, F.col("size")))
+        .withColumn("number", F.explode(visited))
+        .withColumns({"listed": F.col("number") == home, "tile": F.xxhash64("signature", "number")})
+        .withColumn("call", F.pmod("tile", F.lit(calls)))
+        .drop("signature", "content", "at", "tiles", "number")
+        .groupBy("call")
+        .applyInArrow(search, from_arrow_schema(FOUND))
+    )
+    return materialize(
+        matches.select(*_DOC, F.inline("matches"))
+        .unionByName(hidden)
+        .groupBy(*_DOC)
+        .agg(F.collect_set(F.struct(*_MATCH.names, "source_id")).alias("matches"))
+    )
+
+
 def _windows_of(texts: list[bytes], matching: Matching) -> pa.Array:
     shingles = hash_words(texts).ngrams(matching.shingle_words)
     found = []

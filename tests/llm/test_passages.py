@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickstrata.llm.arrays import bounds_of
+from clickstrata.llm import passages
+from clickstrata.llm.arrays import bounds_of, combine
 from clickstrata.llm.compact_windows import cartesian_windows, window_jaccard
 from clickstrata.llm.passages import deduplicated_passages, remove_repeated_passages
+from clickstrata.llm.words import hash_words
 from clickstrata.sources.datasets import read_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, words_of, write_corpus
@@ -157,3 +159,28 @@ def test_sample_data_loses_what_trying_every_alignment_with_every_document_finds
     gone = removed(deduplicated_passages(spark, sample_dir).collect())
     found = {(doc_id, word) for doc_id, words in gone.items() for word in words}
     assert len(found & expected) >= 0.99 * len(found | expected) > 1000
+
+
+def test_near_copies_behind_many_look_alikes_lose_what_brute_force_finds(spark, monkeypatch):
+    # Made-up texts: look-alikes spoilt in two places, the original, and a copy with one edit.
+    texts, expected = {}, defaultdict(set)
+    for group in range(0, 1000, 100):
+        original = unique_words(f"g{group}", 50)
+        edits = [*((at, at + 6) for at in range(0, 44, 2)), (), (25,)]
+        for doc_id, places in enumerate(edits, group):
+            own = [f"x{doc_id}" if at in places else word for at, word in enumerate(original)]
+            texts[doc_id] = own
+    shingles = {n: [tuple(own[at : at + 5]) for at in range(46)] for n, own in texts.items()}
+    hashed = {n: hash_words([" ".join(own).encode()]).ngrams(5).hashes for n, own in texts.items()}
+    least = {n: {combine(own, np.uint64(f)).min() for f in range(4)} for n, own in hashed.items()}
+    for source, doc_id in combinations(texts, 2):
+        a, b = set(shingles[doc_id]), set(shingles[source])
+        if len(least[source] & least[doc_id]) >= 2 and len(a & b) >= 0.8 * len(a | b):
+            if {shingles[doc_id][0], shingles[doc_id][-1]} <= b:
+                expected[doc_id] = set(range(50))
+    assert len(expected) >= 9
+
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
+    assert removed(remove_repeated_passages(docs).collect()) == {n: expected[n] for n in texts}
+    monkeypatch.setattr(passages, "_TILE_SHINGLES", 200)
+    assert removed(remove_repeated_passages(docs).collect()) == {n: expected[n] for n in texts}
