@@ -3,10 +3,12 @@
 Lines are sorted into quote levels by their leading ">" marks. Passages are normalised, so that
 wrapping, case and punctuation do not matter, and hashed. A quoted passage is joined to the
 earliest message of its channel that says it in its own words, and a message replies to the one
-that supplied most of its shallowest traceable quotes.
+that supplied most of its shallowest traceable quotes. Of several messages that say a passage, those
+come first that themselves quote what is quoted beneath it.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -27,7 +29,9 @@ _SENTENCE_END = re.compile(r"(?<=[.!?。])\s")
 # Lines that introduce a quote in English, French, German and Spanish mail.
 _ATTRIBUTION = re.compile(r".{0,200}\b(?:wrote|writes|a écrit|schrieb.{0,100}|escribió) ?:")
 
-_PASSAGE = pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("n_words", pa.int64())])
+_PASSAGE = pa.struct(
+    {"level": pa.int32(), "hash": pa.int64(), "n_words": pa.int64(), "below": pa.list_(pa.int64())}
+)
 _PARSED = pa.struct([("content", pa.string()), ("passages", pa.list_(_PASSAGE))])
 
 
@@ -90,12 +94,15 @@ def to_conversations(linked: DataFrame, max_messages: int = 256) -> DataFrame:
 def _parents(parsed: DataFrame) -> DataFrame:
     passages = parsed.select(
         F.struct("sent", "message_id").alias("message"), "channel", F.inline("passages")
-    ).withColumn("hash", F.xxhash64("channel", "hash"))
-    originals = passages.where("level = 0").groupBy("hash").agg(F.min("message").alias("original"))
+    ).select("*", F.posexplode("below").alias("closeness", "context"))
+    passages = passages.withColumn("key", F.xxhash64("channel", "hash", "context"))
+    originals = passages.where("level = 0").groupBy("key").agg(F.min("message").alias("original"))
     votes = (
-        join_per_key(passages.where("level > 0"), originals, "hash")
+        join_per_key(passages.where("level > 0"), originals, "key")
         .where("original < message")
-        .groupBy("message.message_id", "level", "original")
+        .groupBy("message.message_id", "level", "hash", "n_words")
+        .agg(F.max_by("original", "closeness").alias("original"))
+        .groupBy("message_id", "level", "original")
         .agg(F.sum("n_words").alias("n_words"))
     )
     best = F.max(F.struct(-F.col("level"), "n_words", "original"))
@@ -148,13 +155,31 @@ def _with_positions(rooted: DataFrame) -> DataFrame:
 
 def _parse(data: bytes, min_sentence_words: int) -> dict:
     own, passages, levelled = [], {}, _levelled_lines(data.decode(errors="replace"))
+    said = defaultdict(list)
     for level, lines in groupby(levelled, lambda line: line[0]):
         block = "\n".join(text for _, text in lines)
+        said[level] += re.findall(r"\w+", block.casefold()) if level else []
         if level == 0 and block.strip():
             own.append(block.strip("\n").rstrip())
         for words in _normalised_passages(block, min_sentence_words):
-            passages[level, xxh64_intdigest(" ".join(words).encode()) - (1 << 63)] = len(words)
-    return {"content": "\n\n".join(own), "passages": [(*key, n) for key, n in passages.items()]}
+            passages[level, _hash(words)] = len(words)
+    below = _contexts(said)
+    described = [(*key, n, below.get(key[0], [0])) for key, n in passages.items()]
+    return {"content": "\n\n".join(own), "passages": described}
+
+
+def _contexts(said: dict[int, list[str]]) -> dict[int, list[int]]:
+    """Ever closer hashes of what is beneath each level: nothing, the next level, and all levels."""
+    below = {}
+    for level in sorted((level for level in said if said[level]), reverse=True):
+        own = _hash(said[level])
+        deeper = [_hash([str(own), str(below[level][-1])])] if level in below else []
+        below[level - 1] = [0, own, *deeper]
+    return below
+
+
+def _hash(words: list[str]) -> int:
+    return xxh64_intdigest(" ".join(words).encode()) - (1 << 63)
 
 
 def _levelled_lines(text: str) -> list[tuple[int, str]]:

@@ -89,5 +89,17 @@ def test_partial_nested_and_untraceable_quotes_and_odd_rows(spark):
     )
 
 
+def test_a_passage_said_in_many_threads_is_settled_by_the_quote_beneath_it(spark):
+    # Made-up threads whose second turns are all the same.
+    mails, parents = [], []
+    for root in (10, 20, 30):
+        thanks = f"Thanks.\n{quoted(prose(root, 12))}"
+        for own, text in enumerate([prose(root, 12), thanks, f"Welcome.\n{quoted(thanks)}"], root):
+            mails.append((own, "list", own, "user", text))
+            parents.append((own, None if own == root else own - 1))
+    linked = link_messages(frame(spark, mails, MESSAGES))
+    assert_same_rows(linked["message_id", "parent_id"], parents)
+
+
 def test_no_messages_make_no_conversations(spark):
     assert to_conversations(link_messages(frame(spark, [], MESSAGES))).collect() == []
