@@ -95,6 +95,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 51
     Variants are made of distinct segment values, so a signature has at most one partner and the
     join cannot be skewed. The fingerprints that share a value are kept in blocks of about
     `block_size`. Pairs of blocks are verified all over the cluster and give a spanning forest.
+
+    All joins are merges. Spark sizes exploded rows by the file that they come from, so it would
+    broadcast the dozens of variants of every value as if they were a small table.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
@@ -104,7 +107,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 51
     counts = members.groupBy("segment", "value").count()
     sizes = materialize(counts.withColumn("blocks", F.ceil(F.col("count") / block_size)))
     postings = (
-        members.join(sizes, ["segment", "value"])
+        members.join(sizes.hint("merge"), ["segment", "value"])
         .groupBy("segment", "value", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
         .agg(F.collect_list("fingerprint").alias("prints"))
     )
@@ -117,7 +120,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 51
     tiles = tiles.where("a_value != b_value OR a_block <= b_block")
     for side in "ab":
         keys = ["segment", f"{side}_value", f"{side}_block"]
-        tiles = tiles.join(postings.toDF(*keys, side), keys)
+        tiles = tiles.join(postings.toDF(*keys, side).hint("merge"), keys)
     verify = partial(_verified_forest, max_distance=max_distance)
     links = materialize(tiles.select("a", "b").mapInArrow(verify, "a long, b long"))
     discard(sizes)
@@ -149,7 +152,7 @@ def _one_bit_apart(sizes: DataFrame, segments: list[list[int]]) -> DataFrame:
     signature = ["segment", "wildcard", "rest"]
     zeros = variants.where("value = rest").toDF(*signature, "a_value", "a_blocks")
     ones = variants.where("value != rest").toDF(*signature, "b_value", "b_blocks")
-    return zeros.join(ones, signature).drop("wildcard", "rest")
+    return zeros.join(ones.hint("merge"), signature).drop("wildcard", "rest")
 
 
 def _mask(bits: list[int]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickstrata import Lake
 from clickstrata.session import RECOMMENDED_SETTINGS, configure
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.storage import Storage
 from tests.helpers import reopen
 from tests.odd_tables import odd_tables, write_tables
@@ -84,3 +85,18 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of every table and intermediate result that a test writes."""
+    plans, writer = [], Layout.writer
+
+    def explaining(layout, rows, *args, **options):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return writer(layout, rows, *args, **options)
+
+    monkeypatch.setattr(Layout, "writer", explaining)
+    return plans

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, junk, prose, write_corpus
+from tests.llm.corpus import ODD_ROWS, documents, junk, prose, write_corpus
 
 QUESTION = prose(1000, 20)
 
@@ -43,3 +43,11 @@ def test_every_stage_acts_on_its_own_cases_and_leaves_clean_documents(spark, tmp
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_near_duplicates_are_dropped_without_broadcasting_their_variants(spark, written_plans):
+    docs = documents(spark, [(n, prose(n % 2, 30)) for n in range(4)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    (linking,) = (plan for plan in written_plans if "wildcard" in plan)
+    assert "BroadcastExchange" not in linking
