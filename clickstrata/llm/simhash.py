@@ -128,19 +128,24 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 51
 
 
 def _with_least(prints: DataFrame, name: str, max_distance: int) -> DataFrame:
-    """Add to each row the `least` value that the column `name` has in its component."""
+    """Add to each row the `least` value that the column `name` has in its component.
+
+    The joined tables are narrow and all grow with the corpus, so none is worth a broadcast.
+    """
     with stepwise(prints.sparkSession):
         prints = materialize(prints)
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("own")))
         links = link_fingerprints(distinct, max_distance)
         linked = connected_components(links).toDF("fingerprint", "component")
         discard(links)
+    linked = linked.hint("merge")
     members = linked.join(distinct, "fingerprint")
     lowest = members.groupBy("component").agg(F.min("own").alias("low"))
-    least = distinct.join(join_per_key(linked, lowest, "component"), "fingerprint", "left").select(
+    lows = join_per_key(linked, lowest, "component")
+    least = distinct.join(lows.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("low", "own").alias("least")
     )
-    return join_per_key(prints, least, "fingerprint")
+    return join_per_key(prints, least.hint("merge"), "fingerprint")
 
 
 def _one_bit_apart(sizes: DataFrame, segments: list[list[int]]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clickstrata.llm import simhash
+from clickstrata.sources.scratch import materialize
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, words_of, write_corpus
 
@@ -85,3 +86,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     assert simhash.simhash_components(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_no_table_of_fingerprints_is_broadcast(spark, written_plans):
+    groups = materialize(simhash.near_duplicate_groups(documents(spark, near_copies())))
+    assert groups.count() == 30
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans if "fingerprint" in plan)
