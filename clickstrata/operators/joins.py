@@ -1,10 +1,13 @@
-"""Joining rows to per-key results when a few keys hold most of the rows."""
+"""Joins that stay cheap when a few keys hold most of the rows, or when few rows match at all."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in a Bloom filter, which bounds its broadcast for any number of keys.
+_FILTER_WORDS = 1 << 20
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -18,3 +21,18 @@ def join_per_key(
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(per_key.repartition(F.xxhash64(*keys)), keys, how)
+
+
+def sift_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those that may match one of `keys` and those that cannot.
+
+    Only the first part needs an exact join. The keys are broadcast as a Bloom filter in which
+    each sets three bits of one word. The fuller that gets, the more rows land in the first part.
+    """
+    word = F.pmod(F.xxhash64(on), F.lit(_FILTER_WORDS))
+    a, b, c = (F.expr(f"shiftleft(1L, shiftright(hash(`{on}`), {at}) & 63)") for at in (0, 6, 12))
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop(*words.columns) for side in (may_match, ~may_match))

@@ -1,10 +1,12 @@
 """Changing stored silver: replays, deduplication, corrections and new columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clickstrata.operators.joins import join_per_key
+from clickstrata.operators.joins import sift_by_keys
 from clickstrata.operators.layers import is_valid, to_silver, with_types
 from clickstrata.operators.picks import last_per_key, original_clicks
 from clickstrata.plans.retired import known_events, retire_events
@@ -13,7 +15,7 @@ from clickstrata.sources.batches import AVAILABLE_NOW
 from clickstrata.sources.datasets import lake_with_history, open_log, read_history, read_table
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.scratch import discard, materialize
+from clickstrata.sources.scratch import discard, materialize, stepwise
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_silver
 
@@ -30,18 +32,22 @@ def replay_bronze(bronze: DataFrame, silver: Table) -> DataFrame:
     clicks that were deleted, erased or expired come back.
     """
     fields = payload_fields(silver.layout.schema)
-    return add_missing_events(
-        to_silver(bronze, POSITION, fields).distinct().drop(*POSITION), silver
-    )
+    return add_missing_events(to_silver(bronze, POSITION, fields), silver, POSITION)
 
 
-def add_missing_events(clicks: DataFrame, silver: Table) -> DataFrame:
-    """Add the `clicks` whose eventId `silver` never had, and return them."""
-    clicks = materialize(clicks)
-    offered = clicks.select("eventId").distinct()
-    known = join_per_key(known_events(silver), offered, "eventId", "left_semi").distinct()
-    missing = materialize(join_per_key(clicks, known, "eventId", "left_anti"))
-    discard(clicks)
+def add_missing_events(clicks: DataFrame, silver: Table, position: Sequence[str] = ()) -> DataFrame:
+    """Add the valid `clicks` whose eventId `silver` never had, and return them.
+
+    If they have `position` columns, copies at one position count once. `clicks` is read twice:
+    ids alone settle what is missing, so that no copy of the known clicks is written.
+    """
+    with stepwise(silver.spark):
+        offered = materialize(clicks.select("eventId").distinct())
+        known = known_events(silver).join(offered, "eventId", "left_semi").distinct()
+        new = materialize(offered.join(known, "eventId", "left_anti"))
+        missing = clicks.join(new, "eventId", "left_semi")
+        missing = materialize(missing.distinct().drop(*position) if position else missing)
+    discard(offered, new)
     silver.append(missing)
     return missing
 
@@ -66,20 +72,24 @@ def apply_corrections(corrections: DataFrame, silver: Table) -> DataFrame:
     """Update, insert and delete clicks by eventId, rewriting only the dates that change.
 
     Returns the clicks that were taken out, with `sign` -1, and those put in, with `sign` 1.
+    Clicks that no correction can concern already lie by date, and are copied without a shuffle.
     """
     final = materialize(final_corrections(corrections))
     is_upsert = F.col("change_type") == "upsert"
     upserts = final.where(is_upsert).select(*SILVER.names)
     with silver.rewriting():
-        stored = silver.read()
-        removed = stored.join(final, "eventId", "left_semi").select(
+        concerned, others = sift_by_keys(silver.read(), final, "eventId")
+        removed = concerned.join(final, "eventId", "left_semi").select(
             *_CHANGE, F.lit(-1).alias("sign")
         )
         changes = materialize(removed.union(upserts.select(*_CHANGE, F.lit(1))))
         dates = silver.layout.partitions_of(changes)
-        kept = stored.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")
+        rewritten = silver.layout.within(dates)
+        kept = concerned.where(rewritten).join(final, "eventId", "left_anti")
+        merged = kept.unionByName(upserts, allowMissingColumns=True).hint("rebalance", "clickDate")
+        rows = others.where(rewritten).unionByName(merged)
         retire_events(final.where(~is_upsert), silver)
-        silver.publish(kept.unionByName(upserts, allowMissingColumns=True), "corrections", dates)
+        silver.publish(rows, "corrections", dates, rebalance=False)
     return changes
 
 

@@ -11,7 +11,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from clickstrata.operators import graphs
+from clickstrata.operators import graphs, joins
 from clickstrata.operators.cooccurrence import cooccurrence
 from clickstrata.operators.graphs import connected_components, spread_marks
 from clickstrata.operators.medians import lower_medians
@@ -233,3 +233,15 @@ def test_a_long_chain_is_peeled_in_few_rounds_that_leave_one_working_folder(spar
     assert_same_rows(core, [(0, 2), (1, 2), (2, 2)])
     assert len(written) < 20
     assert len(set(local_path(shared_folder(spark)).glob("*")) - folders) == 1
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(1, 1001), (1024, 110)])
+def test_sifting_loses_no_row_and_no_match_however_full_its_filter(
+    spark, monkeypatch, words, most_suspects
+):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    values = [(None,), *((str(n),) for n in range(1000))]
+    rows, keys = (frame(spark, some, "key string") for some in (values, values[:100] * 2))
+    suspects, others = (part.collect() for part in joins.sift_by_keys(rows, keys, "key"))
+    assert_same_rows(suspects + others, values)
+    assert set(values[:100]) <= set(suspects) and len(suspects) <= most_suspects

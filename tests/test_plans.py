@@ -194,6 +194,32 @@ def test_a_second_replay_adds_nothing(spark, lake):
     assert column(lake.silver.read(), "eventId") == ["lost", "lost", "stored"]
 
 
+def test_a_replay_writes_no_copy_of_clicks_that_silver_has(spark, lake, monkeypatch):
+    bronze = to_bronze(frame(spark, [message(n, payload(str(n))) for n in range(5)], LOG))
+    lake.silver.append(to_silver(bronze))
+    written, writer = Counter(), Layout.writer
+
+    def counting(layout, rows, rebalance):
+        written.update(dict.fromkeys(rows.columns, rows.count()))
+        return writer(layout, rows, rebalance)
+
+    monkeypatch.setattr(Layout, "writer", counting)
+    assert replay_bronze(bronze, lake.silver).isEmpty()
+    assert +written == {"eventId": 5}
+
+
+def test_corrections_shuffle_only_the_clicks_that_they_may_concern(
+    spark, lake, settings, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lake.silver.append(frame(spark, [click(str(n)) for n in range(3)]))
+    deletion = frame(spark, [(1, NOON, "delete", "1")], SCHEMAS["click_corrections"])
+    apply_corrections(deletion, lake.silver)
+    above_the_others, scan, _ = written_plans[-1].partition("FileScan")
+    assert scan and "Exchange" not in above_the_others
+    assert column(lake.silver.read(), "eventId") == ["0", "2"]
+
+
 def test_repairs_recover_only_unambiguous_faults_and_only_once(lake):
     # The faulty payloads are made up for the test.
     sent = [
