@@ -18,6 +18,9 @@ from clickstrata.sources.datasets import read_history
 
 GRAINS = ("hour", "day", "week", "month")
 
+# About the most pairs of a subtotal and a user that one task tells apart.
+_PAIRS_PER_TASK = 1_000_000
+
 
 def roll_up(gold: DataFrame) -> DataFrame:
     """Gold totals per campaign and UTC period of each of the `GRAINS`, with its busiest window."""
@@ -45,6 +48,9 @@ def break_down(clicks: DataFrame) -> DataFrame:
 
     Clicks and revenue are cubed without the user. Users are counted apart, keyed by subtotal and
     user together, so neither null nor a shared id gathers its many combinations in one task.
+
+    Spark sizes a task by the bytes that it reads, not by the eight subtotals that each row then
+    becomes. So the clicks are counted first, and the number of tasks follows from that.
     """
     dimensions = ["campaignId", "country", "device"]
     choices = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in dimensions]
@@ -52,10 +58,13 @@ def break_down(clicks: DataFrame) -> DataFrame:
     totals = _totals_per(clicks, tidy_country(), tidy_device()).select(
         subtotals, "clickCount", F.lit(0).alias("userCount"), "finiteRevenue"
     )
+    needed = clicks.count() * 2 ** len(dimensions) // _PAIRS_PER_TASK + 1
+    tasks = max(needed, clicks.sparkSession.sparkContext.defaultParallelism)
     users = (
         clicks.select("campaignId", tidy_country(), tidy_device(), "userId")
         .dropna(subset="userId")
         .distinct()
+        .repartition(tasks, "userId", *dimensions)
         .select(subtotals, "userId")
         .distinct()
         .select(*dimensions, F.lit(0), F.lit(1), F.lit(0.0))

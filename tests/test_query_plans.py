@@ -1,5 +1,7 @@
 """The shapes of plans that matter on large data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from clickstrata.operators.layers import (
 )
 from clickstrata.reports import billing, campaigns, estimates
 from clickstrata.sources.datasets import open_log, read_history, read_posted, read_table
+from tests.helpers import click, frame
 
 
 @pytest.fixture
@@ -51,6 +54,17 @@ def test_subtotals_never_gather_a_user_in_one_task(spark, odd_dir, plan_of):
     assert min(keys_per_shuffle) >= 3
 
 
+@pytest.mark.parametrize("n_clicks", [2_000, 8_000])
+def test_the_tasks_that_expand_subtotals_grow_with_the_clicks(
+    spark, plan_of, monkeypatch, n_clicks
+):
+    monkeypatch.setattr(campaigns, "_PAIRS_PER_TASK", 80)
+    clicks = frame(spark, [click(userId=str(n)) for n in range(n_clicks)])
+    below_expansion = plan_of(campaigns.break_down(clicks)).rpartition("Generate")[2]
+    tasks, origin = re.search(r"Exchange .*, (\d+)\), (\w+)", below_expansion).groups()
+    assert 8 * n_clicks / int(tasks) <= 80 and origin == "REPARTITION_BY_NUM"
+
+
 def test_gold_reads_three_columns_and_shuffles_partial_totals_once(spark, odd_dir, plan_of):
     plan = plan_of(to_gold(read_history(spark, odd_dir)))
     assert "struct<campaignId:string,clickTS:timestamp,revenue:double>" in plan
