@@ -20,23 +20,27 @@ def cartesian_windows(
     Every run of `width` values within one text's `bounds` starts in exactly one window, and has
     its leftmost least value at that window's anchor. The trees of all texts grow together, a
     level at a time. Equal least values are split off at once, so repetition makes no tree deep.
+    Values that can root no wide subtree are left out beforehand, so no level looks at them.
     """
+    nodes = _possible_roots(values, width)
+    node_values = values[nodes]
     starts, ends = bounds[:-1], bounds[1:]
     levels = [np.empty((3, 0), np.int64)]
     while (wide := ends - starts >= width).any():
         starts, ends = starts[wide], ends[wide]
-        offsets = bounds_of(ends - starts)[:-1]
-        places = ranges(starts, ends - starts)
-        inside = values[places]
+        lows = nodes.searchsorted(starts)
+        sizes = nodes.searchsorted(ends) - lows
+        offsets, members = bounds_of(sizes)[:-1], ranges(lows, sizes)
+        inside = node_values[members]
         least = np.minimum.reduceat(inside, offsets)
-        roots = np.flatnonzero(inside == np.repeat(least, ends - starts))
-        anchors, subtrees = places[roots], np.searchsorted(offsets, roots, "right") - 1
+        roots = np.flatnonzero(inside == np.repeat(least, sizes))
+        anchors, subtrees = nodes[members[roots]], np.searchsorted(offsets, roots, "right") - 1
         leads = run_starts(subtrees)
-        lefts = np.where(leads, starts[subtrees], np.roll(anchors, 1) + 1)
+        lefts = np.where(leads, starts[subtrees], np.append(0, anchors[:-1]) + 1)
         firsts = np.maximum(lefts, anchors - width + 1)
         lasts = np.minimum(anchors, ends[subtrees] - width)
         levels.append(np.stack([firsts, lasts, anchors])[:, firsts <= lasts])
-        starts = np.concatenate([lefts, anchors[np.roll(leads, -1)] + 1])
+        starts = np.concatenate([lefts, anchors[np.append(leads[1:], True)] + 1])
         ends = np.concatenate([anchors, ends])
     windows = np.hstack(levels)
     return tuple(windows[:, np.argsort(windows[2])])
@@ -101,3 +105,44 @@ def window_jaccard(a: np.ndarray, b: np.ndarray, starts: np.ndarray, width: int)
     places = starts[:, None] + np.arange(width)
     either = distinct(np.hstack([a[places], b[places]]))
     return (distinct(a[places]) + distinct(b[places]) - either) / either
+
+
+def sliding_jaccard(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+    """`window_jaccard` at every start of two equally long runs, without a sort for each start."""
+
+    def distinct(shingles: np.ndarray, count: int) -> np.ndarray:
+        return distinct_counts(np.ones(len(shingles), bool), new_since(shingles, count), count)
+
+    either = distinct(np.column_stack([a, b]).ravel(), 2 * width)[::2]
+    return (distinct(a, width) + distinct(b, width) - either) / either
+
+
+def new_since(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, the first start in whose subsequence it is the first of its kind."""
+    order, since = np.argsort(shingles, kind="stable"), np.zeros(len(shingles), np.int64)
+    since[order[1:]] = np.where(run_starts(shingles[order])[1:], 0, order[:-1] + 1)
+    return np.maximum(since, np.arange(len(shingles)) - width + 1)
+
+
+def distinct_counts(chosen: np.ndarray, since: np.ndarray, width: int) -> np.ndarray:
+    """The number of distinct `chosen` shingles in the subsequence at each start."""
+    entered = np.bincount(since[chosen], minlength=len(chosen))
+    return ((entered - chosen).cumsum() + chosen)[: len(chosen) - width + 1]
+
+
+def _possible_roots(values: np.ndarray, width: int) -> np.ndarray:
+    """The places of the unsigned `values` that are the least of some run of `width` of them."""
+    if len(values) < width:
+        return np.empty(0, np.int64)
+    margin = np.zeros(width - 1, values.dtype)
+    least = np.concatenate([margin, _sliding(np.minimum, values, width), margin])
+    return np.flatnonzero(values == _sliding(np.maximum, least, width))
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The `extreme` of each run of `width` values, from runs of doubling length."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values = extreme(values[:-step], values[step:])
+        covered += step
+    return values

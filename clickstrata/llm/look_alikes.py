@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from clickstrata.llm.arrays import bounds_of, combine, owners, run_starts, tally
-from clickstrata.llm.compact_windows import window_jaccard
+from clickstrata.llm.arrays import bounds_of, combine, owners, ranges, run_starts, tally
+from clickstrata.llm.compact_windows import distinct_counts, new_since, window_jaccard
 
 if TYPE_CHECKING:
     from clickstrata.llm.passages import Matching
@@ -42,41 +42,38 @@ FOUND = pa.schema(
 _PIECE_STARTS, _AT_ONCE = 512, 128
 
 
-def pieces_of(doc: dict[str, np.ndarray], matching: "Matching") -> Iterator[tuple]:
-    """A `PIECE` for each part of a document's stretches that could match in another document.
+def pieces_of(doc: dict[str, np.ndarray], matching: "Matching") -> list[np.ndarray]:
+    """The columns of `PIECE` for the parts of a document's stretches that could match elsewhere.
 
-    `doc` has the `shingles` of its region, their `places` in the text, the indices of those that
-    are `shared` with any document and `seen` in an earlier one, its `stretches` and its `matches`.
+    `doc` has the `shingles` of its region, their `places` in the text, the `new` ones that no
+    earlier document has and the `lone` ones that no other has, the `signature`, `first`, `last`
+    and `anchor` of each stretch, and the words `match_first` to `match_end` of each match.
     """
     shingles, places, width = doc["shingles"], doc["places"], matching.width
     tail = matching.shingle_words - 1
     uncovered = np.ones(places[-1] + tail + 1, bool)
-    for match in doc["matches"]:
-        uncovered[match["first"] : match["end"]] = False
+    for first, end in zip(doc["match_first"].tolist(), doc["match_end"].tolist()):
+        uncovered[first:end] = False
     shared, seen = np.zeros((2, places[-1] + 1), bool)
-    shared[places[doc["shared"]]] = seen[places[doc["seen"]]] = True
+    shared[places], seen[places] = _absent(shingles, doc["lone"]), _absent(shingles, doc["new"])
     in_place = np.zeros(len(shared), np.int64)
     in_place[places] = shingles
-    since = _new_since(in_place, width)
-    distinct = _distinct(np.ones_like(shared), since, width).tolist()
+    since = new_since(in_place, width)
+    distinct = np.append(distinct_counts(np.ones_like(shared), since, width), width)
     gaining = np.zeros(len(shared), bool)
     gaining[_promising(seen, since, uncovered, 1, matching)] = True
-    possible = _may_match(shared, since, 1, matching)
-    n_possible, n_gaining = bounds_of(possible).tolist(), bounds_of(gaining).tolist()
-    for stretch in doc["stretches"]:
-        first, anchor = stretch["first"], stretch["anchor"]
-        while first <= stretch["last"]:
-            part, done = divmod(first - anchor + width, _PIECE_STARTS)
-            stop = min(stretch["last"] + 1, first + _PIECE_STARTS - done)
-            if n_possible[stop] > n_possible[first]:
-                at, size = int(places.searchsorted(first)), stop - first + width - 1
-                content = xxh64_intdigest(shingles[at : at + size].tobytes()) - (1 << 63)
-                fewest = min(distinct[first:stop])
-                gains = n_gaining[stop] > n_gaining[first]
-                words = uncovered[first : first + size + tail].tobytes() if gains else None
-                signature = stretch["signature"] ^ part
-                yield signature, content, first, at, size, first - anchor, fewest, words
-            first = stop
+    n_possible, n_gaining = bounds_of(_may_match(shared, since, 1, matching)), bounds_of(gaining)
+
+    _, firsts, stops, _ = parts = _parts_of(doc, width)
+    signatures, firsts, stops, anchors = parts[:, n_possible[stops] > n_possible[firsts]]
+    ats, sizes = places.searchsorted(firsts), stops - firsts + width - 1
+    data, spans = shingles.tobytes(), zip((8 * ats).tolist(), (8 * (ats + sizes)).tolist())
+    contents = np.array([xxh64_intdigest(data[a:b]) - (1 << 63) for a, b in spans], np.int64)
+    fewest = np.minimum.reduceat(distinct, np.column_stack([firsts, stops]).ravel())[::2]
+    words, ends = np.full(len(firsts), None), firsts + sizes + tail
+    for piece in np.flatnonzero(n_gaining[stops] > n_gaining[firsts]).tolist():
+        words[piece] = uncovered[firsts[piece] : ends[piece]].tobytes()
+    return [signatures, contents, firsts, ats, sizes, firsts - anchors, fewest, words]
 
 
 def hidden_matches(pieces: pa.Table, matching: "Matching") -> pa.Table:
@@ -119,7 +116,7 @@ class _Holders:
         own = slice(self._bounds[row], self._bounds[row + 1])
         lows, left, uncovered = self._lows[own].copy(), self._counts[own].copy(), uncovered.copy()
         shingles = self._shingles[own]
-        since = _new_since(shingles, self._matching.width)
+        since = new_since(shingles, self._matching.width)
         fewest, tried, at_once = self._fewest[row], set(), 2
         while len(starts := _promising(left > 0, since, uncovered, fewest, self._matching)):
             held = np.flatnonzero(left)
@@ -155,17 +152,22 @@ class _Holders:
                 yield first, end, similarity[pair], sources[pair]
 
 
-def _new_since(shingles: np.ndarray, width: int) -> np.ndarray:
-    """For each shingle, the first start in whose subsequence it is the first of its kind."""
-    order, since = np.argsort(shingles, kind="stable"), np.zeros(len(shingles), np.int64)
-    since[order[1:]] = np.where(run_starts(shingles[order])[1:], 0, order[:-1] + 1)
-    return np.maximum(since, np.arange(len(shingles)) - width + 1)
+def _absent(shingles: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Whether each of the `shingles` is not `listed`; quicker than `np.isin` on short arrays."""
+    listed = np.sort(listed)
+    return listed.searchsorted(shingles) == listed.searchsorted(shingles, "right")
 
 
-def _distinct(chosen: np.ndarray, since: np.ndarray, width: int) -> np.ndarray:
-    """The number of distinct `chosen` shingles in the subsequence at each start."""
-    entered = np.bincount(since[chosen], minlength=len(chosen))
-    return ((entered - chosen).cumsum() + chosen)[: len(chosen) - width + 1]
+def _parts_of(stretches: dict[str, np.ndarray], width: int) -> np.ndarray:
+    """The signature, first start, stop and anchor of the parts of `stretches`, by first start."""
+    first, last, anchor = (stretches[name] for name in ("first", "last", "anchor"))
+    low, high = ((end - anchor + width) // _PIECE_STARTS for end in (first, last))
+    stretch, part = np.arange(len(low)).repeat(high - low + 1), ranges(low, high - low + 1)
+    opening = anchor[stretch] - width + part * _PIECE_STARTS
+    firsts = np.maximum(first[stretch], opening)
+    stops = np.minimum(last[stretch] + 1, opening + _PIECE_STARTS)
+    parts = np.array([stretches["signature"][stretch] ^ part, firsts, stops, anchor[stretch]])
+    return parts[:, firsts.argsort()]
 
 
 def _may_match(
@@ -175,7 +177,7 @@ def _may_match(
 
     A source's subsequence is known to have at least `fewest` distinct shingles.
     """
-    common, missing = (_distinct(chosen, since, matching.width) for chosen in (held, ~held))
+    common, missing = (distinct_counts(chosen, since, matching.width) for chosen in (held, ~held))
     return common / (missing + np.maximum(common, fewest)) >= matching.min_similarity
 
 

@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from clickstrata.llm.compact_windows import (
     cartesian_windows,
     join_intervals,
     merge_ties,
-    window_jaccard,
+    sliding_jaccard,
     window_sums,
 )
 from clickstrata.llm.look_alikes import FOUND, PIECE, hidden_matches, pieces_of
@@ -106,8 +107,9 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     named = docs.where(F.col("doc_id").isNotNull())
     with stepwise(docs.sparkSession):
         stretches = _shared_stretches(named, matching)
-        candidates, crowded = _candidates(stretches), _crowded(stretches)
-        discard(stretches)
+        earliest = _earliest_holders(stretches)
+        candidates, crowded = _candidates(stretches, earliest), _crowded(stretches, earliest)
+        discard(stretches, earliest)
         with_earliest = _verified(candidates, named, matching)
         discard(candidates)
         regions = _regions(crowded, named, matching)
@@ -162,13 +164,9 @@ def _shared_stretches(docs: DataFrame, matching: Matching) -> DataFrame:
     return stretches
 
 
-def _candidates(stretches: DataFrame) -> DataFrame:
-    """Runs of starts, each within one block of its document and one block of its source.
-
-    Where a signature recurs within a text, the alignment is a guess. The earliest document's
-    own runs then come along without a source, so that they can be found by their content.
-    """
-    earliest = materialize(
+def _earliest_holders(stretches: DataFrame) -> DataFrame:
+    """The earliest stretch of each signature that has several `holders`."""
+    return materialize(
         stretches.groupBy("signature")
         .agg(
             F.min(F.struct(*_DOC, "anchor")).alias("earliest"),
@@ -176,9 +174,17 @@ def _candidates(stretches: DataFrame) -> DataFrame:
             F.count("*").alias("holders"),
         )
         .where("holders > 1")
-        .select("signature", "tied", "earliest.*")
-        .toDF("signature", "tied", *_SOURCE, "source_anchor")
+        .select("signature", "holders", "tied", "earliest.*")
+        .toDF("signature", "holders", "tied", *_SOURCE, "source_anchor")
     )
+
+
+def _candidates(stretches: DataFrame, earliest: DataFrame) -> DataFrame:
+    """Runs of starts, each within one block of its document and one block of its source.
+
+    Where a signature recurs within a text, the alignment is a guess. The earliest document's
+    own runs then come along without a source, so that they can be found by their content.
+    """
     later = F.expr("doc_id != source_id OR digest != source_digest")
     shift = F.col("source_anchor") - F.col("anchor")
     runs = (
@@ -193,13 +199,11 @@ def _candidates(stretches: DataFrame) -> DataFrame:
         runs = runs.withColumn(block, F.explode(F.sequence(low, high))).withColumns(
             {"first": F.greatest("first", start), "last": F.least("last", start + _BLOCK - 1)}
         )
-    candidates = materialize(
+    return materialize(
         runs.groupBy(*_DOC, "block", *_SOURCE, "source_block", "shift").agg(
             F.min("first").alias("first"), F.max("last").alias("last")
         )
     )
-    discard(earliest)
-    return candidates
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
@@ -216,10 +220,10 @@ def _verified(candidates: DataFrame, docs: DataFrame, matching: Matching) -> Dat
     wanted = wanted.groupBy(*_DOC).agg(F.collect_set("block").alias("blocks"))
     blocks = materialize(
         join_per_key(docs, wanted, _DOC)
+        .dropDuplicates(_DOC)
         .mapInArrow(
             partial(_blocks_of, matching), "doc_id long, digest int, block long, shingles binary"
         )
-        .dropDuplicates(sides["own"])
     )
     paired = candidates
     for side, shift in (("own", 0), ("source", F.col("shift"))):
@@ -249,11 +253,11 @@ def _verified(candidates: DataFrame, docs: DataFrame, matching: Matching) -> Dat
     return matches
 
 
-def _crowded(stretches: DataFrame) -> DataFrame:
+def _crowded(stretches: DataFrame, earliest: DataFrame) -> DataFrame:
     """Each document's `stretches` whose signature has more holders than one pair."""
-    crowds = stretches.groupBy("signature").count().where("count > 2").drop("count")
+    crowds = earliest.where("holders > 2").select("signature")
     return materialize(
-        join_per_key(stretches, crowds, "signature")
+        stretches.join(crowds, "signature", "left_semi")
         .groupBy(*_DOC)
         .agg(F.collect_list(F.struct(*_STRETCH.names)).alias("stretches"))
     )
@@ -275,36 +279,43 @@ def _regions(crowded: DataFrame, docs: DataFrame, matching: Matching) -> DataFra
         return pa.array(found, _REGION)
 
     found = region("text", "stretches.first", "stretches.last").alias("region")
-    regions = docs.join(crowded, _DOC).select(*_DOC, "stretches", found).dropDuplicates(_DOC)
+    regions = docs.join(crowded, _DOC).dropDuplicates(_DOC).select(*_DOC, "stretches", found)
     return materialize(regions.select(*_DOC, "stretches", "region.*"))
 
 
 def _contested(regions: DataFrame, matches: DataFrame, matching: Matching) -> DataFrame:
-    """The pieces that may gain a match, and the earliest of each content with their signatures."""
-    fields = ["shingles", "places", "shared", "seen", "stretches", "matches"]
+    """The pieces that may gain a match, and the earliest of each content with their signatures.
+
+    Only a shingle's earliest document is told about it. The others can infer that it is an old
+    one, so no join has to reach its every occurrence.
+    """
+    fields = ["shingles", "places", "new", "lone"]
+    fields += [F.col("stretches")[name].alias(name) for name in _STRETCH.names]
+    fields += [F.col("matches")[name].alias(f"match_{name}") for name in ("first", "end")]
 
     @F.arrow_udf(from_arrow_type(pa.list_(PIECE)))
     def split(docs: pa.Array) -> pa.Array:
-        rows = ({name: doc[name].values.to_numpy(False) for name in fields} for doc in docs)
-        return pa.array([list(pieces_of(row, matching)) for row in rows], pa.list_(PIECE))
+        parts = (docs.slice(start, 512) for start in range(0, len(docs), 512))
+        found = (_pieces_per_doc(part, matching) for part in parts)
+        return pa.concat_arrays([pa.array([], pa.list_(PIECE)), *found])
 
     doc = F.struct(*_DOC)
-    placed = regions.select(*_DOC, F.posexplode("shingles").alias("at", "shingle"))
+    placed = regions.select(*_DOC, F.explode("shingles").alias("shingle"))
     holders = placed.groupBy("shingle").agg(
         F.min(doc).alias("earliest"), F.max(doc).alias("latest")
     )
-    known = (
-        join_per_key(placed, holders.where("earliest != latest").drop("latest"), "shingle")
+    introduced = (
+        holders.select("earliest.*", "shingle", F.expr("earliest = latest").alias("alone"))
         .groupBy(*_DOC)
         .agg(
-            F.collect_list("at").alias("shared"),
-            F.collect_list(F.when(F.col("earliest") < doc, F.col("at"))).alias("seen"),
+            F.collect_list("shingle").alias("new"),
+            F.collect_list(F.when(F.col("alone"), F.col("shingle"))).alias("lone"),
         )
     )
     pieces = materialize(
-        regions.join(known, _DOC)
+        regions.join(introduced, _DOC, "left")
         .join(matches, _DOC, "left")
-        .withColumn("matches", F.coalesce("matches", F.array()))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("new", "lone", "matches")})
         .select(*_DOC, F.inline(split(F.struct(*fields))))
     )
     seeking = pieces.where("uncovered IS NOT NULL")
@@ -361,14 +372,14 @@ def _completed(
 
 
 def _windows_of(texts: list[bytes], matching: Matching) -> pa.Array:
+    """Grow the trees of all hash functions at once, as if each had its own copy of the texts."""
     shingles = hash_words(texts).ngrams(matching.shingle_words)
-    found = []
-    for function in range(matching.hashes):
-        values = combine(shingles.hashes, np.uint64(function))
-        windows = cartesian_windows(values, shingles.bounds, matching.width)
-        first, last, anchor = merge_ties(values, shingles.bounds, windows)
-        found.append((values[anchor], first, last, anchor, np.full(len(anchor), function)))
-    columns = dict(zip(_WINDOW.names, map(np.concatenate, zip(*found))))
+    functions = np.arange(matching.hashes, dtype=np.uint64)
+    values = np.concatenate([combine(shingles.hashes, function) for function in functions])
+    bounds = bounds_of(np.tile(np.diff(shingles.bounds), matching.hashes))
+    windows = merge_ties(values, bounds, cartesian_windows(values, bounds, matching.width))
+    function, places = np.divmod(windows, max(len(shingles.hashes), 1))
+    columns = dict(zip(_WINDOW.names, [values[windows[-1]], *places, function[-1]]))
     return _per_text(columns, shingles.bounds, _WINDOW)
 
 
@@ -394,6 +405,19 @@ def _per_text(columns: dict[str, np.ndarray], bounds: np.ndarray, kind: pa.Struc
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), structs)
 
 
+def _pieces_per_doc(docs: pa.StructArray, matching: Matching) -> pa.Array:
+    """One list of pieces for each of the `docs`, whose fields are lists of numbers."""
+    rows = [{} for _ in range(len(docs))]
+    for name, lists in zip(docs.type.names, docs.flatten()):
+        values = lists.flatten().to_numpy()
+        for row, (start, end) in zip(rows, pairwise(bounds_of(lists.value_lengths().to_numpy()))):
+            row[name] = values[start:end]
+    columns = list(zip(*(pieces_of(row, matching) for row in rows)))
+    fields = [pa.array(np.concatenate(parts), field.type) for parts, field in zip(columns, PIECE)]
+    cuts = pa.array(bounds_of([len(part) for part in columns[0]]), pa.int32())
+    return pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(fields, fields=list(PIECE)))
+
+
 def _blocks_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashed shingles of each document's wanted `blocks`, with enough overlap for any start."""
     for batch in batches:
@@ -421,14 +445,17 @@ def _compare(first: int, own: bytes, source: bytes, matching: Matching) -> dict:
     equal = np.zeros(len(sums), bool)
     equal[: len(source_sums)] = sums[: len(source_sums)] == source_sums
     similarity = equal.astype(float)
-    unsure = np.flatnonzero(~equal[: len(source_sums)])
-    similarity[unsure] = window_jaccard(a, b, unsure, matching.width)
+    if len(unsure := np.flatnonzero(~equal[: len(source_sums)])):
+        span = slice(unsure[0], unsure[-1] + matching.width)
+        similarity[unsure[0] : unsure[-1] + 1] = sliding_jaccard(a[span], b[span], matching.width)
 
-    matches, similar = [], similarity >= matching.min_similarity
-    edges = np.flatnonzero(np.diff(similar, prepend=False, append=False))
+    matches, similar = [], np.zeros(len(sums) + 2, bool)
+    similar[1:-1] = similarity >= matching.min_similarity
+    edges = np.flatnonzero(similar[1:] != similar[:-1])
     for start, stop in edges.reshape(-1, 2).tolist():
         span = slice(start, stop + matching.width - 1)
-        common = first + start + np.flatnonzero(np.isin(a[span], b[span], kind="sort"))
+        held, placed = set(b[span].tolist()), enumerate(a[span].tolist(), first + start)
+        common = [at for at, shingle in placed if shingle in held]
         matches.append((common[0], common[-1] + tail + 1, similarity[start:stop].min()))
     differing = np.flatnonzero(~equal)
     return {"matches": matches, "starts": first + differing, "sums": sums[differing].view(np.int64)}

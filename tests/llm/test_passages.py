@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickstrata.llm import passages
-from clickstrata.llm.arrays import bounds_of, combine
-from clickstrata.llm.compact_windows import cartesian_windows, window_jaccard
+from clickstrata.llm import compact_windows, passages
+from clickstrata.llm.arrays import bounds_of, combine, ranges
+from clickstrata.llm.compact_windows import cartesian_windows, sliding_jaccard, window_jaccard
 from clickstrata.llm.passages import deduplicated_passages, remove_repeated_passages
 from clickstrata.llm.words import hash_words
 from clickstrata.sources.datasets import read_table
@@ -89,6 +89,27 @@ def test_window_similarity_is_that_of_sets():
     assert found.tolist() == [len(x & y) / len(x | y) for x, y in sets]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=6), st.integers(1, 6))
+def test_sliding_similarity_is_that_of_each_window(pairs, width):
+    a, b = np.array(pairs, np.uint64).T
+    expected = window_jaccard(a, b, np.arange(len(a) - width + 1), width)
+    assert sliding_jaccard(a, b, width).tolist() == expected.tolist()
+
+
+def test_all_levels_of_a_tree_together_visit_less_than_twice_its_values(monkeypatch):
+    visited = []
+
+    def counting(starts, lengths):
+        visited.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(compact_windows, "ranges", counting)
+    values = combine(np.arange(20_000, dtype=np.uint64))
+    cartesian_windows(values, bounds_of([len(values)]), 46)
+    assert 0 < sum(visited) < 2 * len(values)
+
+
 def test_every_exact_repeat_of_fifty_words_goes_even_behind_a_look_alike(results):
     gone, first_holder = removed(results), {}
     for doc_id, text in ROWS:
