@@ -10,7 +10,7 @@ from clickstrata.sources.datasets import lake_with_history, read_table
 from clickstrata.sources.history import CURRENT_ONLY, DeletionIncomplete
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.plain import PlainFolder
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import discard, materialize
 from clickstrata.sources.tables import Table
 
 
@@ -43,11 +43,13 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
     day = F.col("clickDate")
     stored = silver.read()
-    erased = _daily_rows_of(users, stored, day)
+    theirs = materialize(stored.join(users, "userId", "left_semi").select("eventId", day))
+    erased = materialize(_daily_rows(theirs, day))
     if dates := silver.layout.partitions_of(erased.withColumnRenamed("day", "clickDate")):
         affected = stored.where(silver.layout.within(dates))
-        retire_events(affected.join(users, "userId", "left_semi"), silver)
+        retire_events(theirs, silver)
         silver.publish(affected.join(users, "userId", "left_anti"), "erasure", dates)
+    discard(theirs)
     return _report("silver", erased, _daily_rows(silver.read(), day))
 
 

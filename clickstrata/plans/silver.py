@@ -43,8 +43,10 @@ def add_missing_events(clicks: DataFrame, silver: Table, position: Sequence[str]
     """
     with stepwise(silver.spark):
         offered = materialize(clicks.select("eventId").distinct())
-        known = known_events(silver).join(offered, "eventId", "left_semi").distinct()
-        new = materialize(offered.join(known, "eventId", "left_anti"))
+        # A semi join implies this filter; stated for both joins, they share one scan and shuffle.
+        ids = offered.where(F.col("eventId").isNotNull())
+        known = known_events(silver).join(ids, "eventId", "left_semi").distinct()
+        new = materialize(ids.join(known, "eventId", "left_anti"))
         missing = clicks.join(new, "eventId", "left_semi")
         missing = materialize(missing.distinct().drop(*position) if position else missing)
     discard(offered, new)
@@ -72,13 +74,15 @@ def apply_corrections(corrections: DataFrame, silver: Table) -> DataFrame:
     """Update, insert and delete clicks by eventId, rewriting only the dates that change.
 
     Returns the clicks that were taken out, with `sign` -1, and those put in, with `sign` 1.
-    Clicks that no correction can concern already lie by date, and are copied without a shuffle.
+    One scan sets aside the clicks that a correction may concern. The others already lie by date,
+    and are copied without a shuffle.
     """
     final = materialize(final_corrections(corrections))
     is_upsert = F.col("change_type") == "upsert"
     upserts = final.where(is_upsert).select(*SILVER.names)
     with silver.rewriting():
         concerned, others = sift_by_keys(silver.read(), final, "eventId")
+        concerned = materialize(concerned)
         removed = concerned.join(final, "eventId", "left_semi").select(
             *_CHANGE, F.lit(-1).alias("sign")
         )
@@ -90,6 +94,7 @@ def apply_corrections(corrections: DataFrame, silver: Table) -> DataFrame:
         rows = others.where(rewritten).unionByName(merged)
         retire_events(final.where(~is_upsert), silver)
         silver.publish(rows, "corrections", dates, rebalance=False)
+    discard(concerned)
     return changes
 
 

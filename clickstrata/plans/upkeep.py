@@ -31,10 +31,13 @@ def compact(
     """
     column = table.layout.partition_column
     with table.rewriting():
-        sizes = table.file_counts().join(table.read().groupBy(column).count(), column)
+        before = materialize(table.file_counts())
+        # A partition of one file is never rewritten, so its rows need no counting.
+        several = table.layout.partitions_of(before.where(F.col("files") > 1))
+        counts = table.read().where(table.layout.within(several)).groupBy(column).count()
         needed = F.ceil(F.greatest(F.col("bytes") / target_bytes, F.col("count") / target_rows))
-        before = materialize(sizes.withColumn("needed", needed))
-        fragmented = before.where(F.col("files") >= 2 * F.col("needed"))
+        sizes = before.join(counts, column).withColumn("needed", needed)
+        fragmented = sizes.where(F.col("files") >= 2 * F.col("needed"))
         if files := dict(fragmented.select(F.col(column).cast("string"), "needed").collect()):
             rows = table.read().where(table.layout.within(files))
             table.publish(_deal(rows, column, files), "compaction", files, rebalance=False)

@@ -50,9 +50,14 @@ def start_batches(
 
 
 def start_updates(
-    writer: DataStreamWriter, handle: Callable[[DataFrame, Batch], None]
+    writer: DataStreamWriter, handle: Callable[[DataFrame, Batch], None], reads_once: bool = False
 ) -> StreamingQuery:
-    """Start a stream that aggregates, and give the groups that each batch changed to `handle`."""
+    """Start a stream that aggregates, and give the groups that each batch changed to `handle`.
+
+    `reads_once` spares the cache: `handle` must then read each batch whole, also a replayed one.
+    """
+    if reads_once:
+        return start_batches(writer.outputMode("update"), handle)
 
     def process(changed: DataFrame, batch: Batch) -> None:
         # Spark saves the state only if every row is read, also of a batch that is stored already.

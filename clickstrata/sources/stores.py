@@ -68,6 +68,25 @@ class Store(ABC):
         if self._storage.created(previous):
             self._storage.remove(previous)
 
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a stream's current micro-batch was added before a restart."""
+        self._retire_sink()
+        attempts = self._storage.matching(f"{self.history.staging_folder(batch.label)}/*")
+        return any(map(self._storage.is_complete, attempts))
+
+    @contextmanager
+    def appending_batch(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """Like `append_batch` for a new batch, but the block can read it before it is added."""
+        self._retire_sink()
+        staging = self.history.staging_folder(batch.label)
+        if not self._storage.exists(staging):
+            self._storage.create_folder(staging)
+        written = f"{staging}/{uuid4().hex}"
+        self.layout.writer(rows).save(written)
+        yield self.spark.read.schema(self.layout.schema).parquet(written)
+        self._storage.mark_complete(written)
+        self.append_batch(rows, batch)
+
     def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start `writer`'s stream with this as its sink, which does not rearrange the rows."""
         if not (self._sink_folder() or self._is_unwritten()):

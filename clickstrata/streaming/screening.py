@@ -1,6 +1,6 @@
 """Streams that sort messages on their way to silver: rejects, repeated events, repeated clicks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType, TimestampType
@@ -14,6 +14,7 @@ from clickstrata.sources.datasets import open_log
 from clickstrata.sources.lake import SILVER_LAYOUT, Lake
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.log import ClickLog
+from clickstrata.sources.scratch import discard, materialize
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import SILVER_TRIGGER
 
@@ -71,25 +72,34 @@ def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "1 minute") -
     Spark's state store keeps each event's first arrival for good, since a resend may come at any
     later time, so a batch reads nothing of the table. Only if one part of the log has overtaken
     another, so that a batch brings an earlier arrival, is the stored click's date rewritten.
+    The pass that writes a batch also finds that out, so no batch is cached or computed twice.
     """
     table = first_arrivals(lake)
 
-    def withdraw(overtaken: DataFrame, label: str) -> None:
-        suspects = table.layout.partitions_of(
-            overtaken.select(F.explode("dates").alias("clickDate"))
-        )
+    def withdraw(arrivals: DataFrame, suspects: list[str], label: str) -> None:
         with table.rewriting():
             stored = table.read().where(table.layout.within(suspects))
-            dates = table.layout.partitions_of(stored.join(overtaken, "eventId", "left_semi"))
+            overtaken = materialize(
+                stored.join(arrivals, "eventId", "left_semi").select("eventId", "clickDate")
+            )
+            dates = table.layout.partitions_of(overtaken)
             kept = stored.where(table.layout.within(dates)).join(overtaken, "eventId", "left_anti")
             table.publish(kept, label, dates)
+        discard(overtaken)
         table.history.clean_up(keep_labels=False)
 
     def store(firsts: DataFrame, batch: Batch) -> None:
-        overtaken = firsts.where("seenBefore")
-        if not (overtaken.isEmpty() or table.history.find(batch.label)):
-            withdraw(overtaken, batch.label)
-        table.append_batch(firsts, batch)
+        if table.has_batch(batch):
+            # Spark saves the state only if every row is read.
+            firsts.count()
+            table.append_batch(firsts, batch)
+            return
+        seen = Observation()
+        dates = F.collect_set(F.when(F.col("seenBefore"), F.col("dates").cast("array<string>")))
+        observed = firsts.observe(seen, F.array_distinct(F.flatten(dates)).alias("dates"))
+        with table.appending_batch(observed, batch) as arrivals:
+            if (suspects := seen.get["dates"]) and not table.history.find(batch.label):
+                withdraw(arrivals, suspects, batch.label)
 
     arrival = ("kafka_timestamp", *POSITION)
     firsts = (
@@ -105,7 +115,8 @@ def start_first_arrivals(log: ClickLog, lake: Lake, trigger: str = "1 minute") -
         .where(F.col("first.batchTime") == F.col("now"))
         .select("eventId", "first.*", "seenBefore", "dates")
     )
-    return start_updates(lake.stream_writer(firsts, "first_arrivals", trigger), store)
+    writer = lake.stream_writer(firsts, "first_arrivals", trigger)
+    return start_updates(writer, store, reads_once=True)
 
 
 def repeat_flags(lake: Lake) -> Table:

@@ -205,3 +205,28 @@ def test_near_copies_behind_many_look_alikes_lose_what_brute_force_finds(spark,
     assert removed(remove_repeated_passages(docs).collect()) == {n: expected[n] for n in texts}
     monkeypatch.setattr(passages, "_TILE_SHINGLES", 200)
     assert removed(remove_repeated_passages(docs).collect()) == {n: expected[n] for n in texts}
+
+
+def test_the_search_joins_the_texts_and_the_stretches_once_each(spark, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    remove_repeated_passages(documents(spark, ROWS[:3]))
+    joins = [plan for plan in written_plans if "Join" in plan]
+    assert sum("text#" in plan for plan in joins) == 1
+    assert sum("holders#" in plan for plan in joins) == 1
+    (verification,) = (plan for plan in joins if "verify(" in plan)
+    assert verification.count("Exchange") == 2
+    assert not any("Broadcast" in plan for plan in joins)
+
+
+def test_parts_of_one_source_are_found_among_null_and_repeated_rows(spark):
+    words = unique_words("source", 1200)
+    parts = words, words[90:150], words[480:580], words[1130:]
+    whole, early, across, late = map(" ".join, parts)
+    copies = [(2, early), (2, early), (3, across), (3, late)]
+    unchanged = [(1, whole), (1, whole), (2, None), (3, ""), (None, early)]
+    found = remove_repeated_passages(documents(spark, copies + unchanged))
+    assert_same_rows(
+        found.drop("passages"),
+        [(doc_id, "", len(text.split()), [1]) for doc_id, text in copies]
+        + [(*row, 0, []) for row in unchanged],
+    )

@@ -17,12 +17,14 @@ from clickstrata.plans.gold import backfill_gold, rebuild_gold_folder
 from clickstrata.plans.intake import ingest_new_events
 from clickstrata.plans.repairs import repair_quarantine
 from clickstrata.plans.restatements import restate_gold
+from clickstrata.plans.retired import known_events, retire_events
 from clickstrata.plans.silver import apply_corrections, replay_bronze
 from clickstrata.plans.upkeep import compact, silver_compaction
 from clickstrata.schemas import BRONZE, CLICK_FIELDS, GOLD, LOG
 from clickstrata.sources.history import DeletionIncomplete
 from clickstrata.sources.lake import SILVER_LAYOUT
 from clickstrata.sources.layout import Layout
+from clickstrata.sources.scratch import materialize
 from clickstrata.sources.stores import ConcurrentWrite
 from clickstrata.sources.tables import Table
 from clickstrata.streaming.layers import start_traced_silver, traced_silver
@@ -220,6 +222,47 @@ def test_corrections_shuffle_only_the_clicks_that_they_may_concern(
     assert column(lake.silver.read(), "eventId") == ["0", "2"]
 
 
+def test_a_replay_scans_the_offered_ids_once(spark, lake, settings, monkeypatch, capsys):
+    def explaining(rows):
+        rows.collect()
+        rows.explain()
+        return materialize(rows)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lake.silver.append(frame(spark, [click("stored")] * 2))
+    sent = [message(n, payload(event)) for n, event in enumerate(["stored", None, "", "lost"])]
+    monkeypatch.setattr("clickstrata.plans.silver.materialize", explaining)
+    added = replay_bronze(to_bronze(frame(spark, sent * 2, LOG)), lake.silver)
+    assert "ReusedExchange" in capsys.readouterr().out
+    assert column(added, "eventId") == ["", "lost"]
+
+
+def test_corrections_scan_silver_once_to_search_and_once_to_copy(spark, lake, written_plans):
+    kept = [click("kept", userId=None)] * 2
+    lake.silver.append(frame(spark, [click("")] * 2 + [click("twice")] * 2 + kept))
+    mended = click("twice", at(days=1), adId=None)
+    upsert = (1, NOON, "upsert", *map(mended.get, CLICK_FIELDS))
+    feed = [upsert, upsert, (2, NOON, "delete", ""), (3, NOON, "delete", None)]
+    changes = apply_corrections(frame(spark, feed, SCHEMAS["click_corrections"]), lake.silver)
+    assert "".join(written_plans).count(f"{lake.silver.name}[") == 2
+    assert column(changes, "sign") == [-1, -1, -1, -1, 1]
+    assert_same_rows(lake.silver.read(), frame(spark, [*kept, mended]))
+
+
+def test_erasure_retires_events_without_another_scan_of_silver(spark, lake, monkeypatch):
+    def retiring(clicks, silver):
+        assert not set(clicks.inputFiles()) & set(silver.read().inputFiles())
+        retire_events(clicks, silver)
+
+    users = {"gone": "leaver", "blank": "", "nameless": None, "kept": "u"}
+    lake.silver.append(frame(spark, [click(e, userId=user) for e, user in users.items()] * 2))
+    monkeypatch.setattr("clickstrata.plans.erasure.retire_events", retiring)
+    leavers = frame(spark, [("leaver",), ("leaver",), ("",), (None,)], "userId string")
+    assert_same_rows(erase_users(leavers, lake), [("silver", NOON.date(), 4, 4)])
+    assert column(lake.silver.read(), "eventId") == ["kept", "kept", "nameless", "nameless"]
+    assert column(known_events(lake.silver), "eventId") == sorted([*users] * 2)
+
+
 def test_repairs_recover_only_unambiguous_faults_and_only_once(lake):
     # The faulty payloads are made up for the test.
     sent = [
@@ -345,6 +388,16 @@ def test_compaction_keeps_every_row_and_skips_sound_partitions(spark, lake):
     assert Counter(column(lake.silver.read(), "eventId")) == {"copy": 100, "0": 2, "1": 1}
 
 
+def test_compaction_opens_no_partition_of_one_file(spark, lake):
+    assert compact(lake.silver).isEmpty()
+    lake.silver.append(one_click_a_day(spark, 2))
+    lake.silver.append(one_click_a_day(spark, 1))
+    # A deliberately corrupted file, which would fail any scan of its partition.
+    (sound,) = files_of(lake, "2026-03-21")
+    sound.write_bytes(bytes(sound.stat().st_size))
+    assert_same_rows(compact(lake.silver), [(date(2026, 3, 20), 2, 1), (date(2026, 3, 21), 1, 1)])
+
+
 def test_an_append_during_a_compaction_fails_the_compaction_and_survives(spark, lake, monkeypatch):
     def append_then_deal(*arguments, deal=upkeep._deal):
         reopen(lake).silver.append(frame(spark, [click("meanwhile")]))

@@ -7,9 +7,12 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickstrata import AVAILABLE_NOW, FileLog, rebuild_gold, start_layers
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.history import History
+from clickstrata.sources.tables import Table
 from clickstrata.streaming import budgets, layers, monitoring, screening, totals, users
 from clickstrata.streaming.group import StreamGroup
 from tests.helpers import (
@@ -198,6 +201,38 @@ def test_the_last_hundredth_of_the_log_reads_no_stored_row_and_writes_few(lake,
     assert_same_rows(result(lake).read()[columns], expected)
 
 
+def test_first_arrivals_go_from_the_state_to_their_files_in_one_pass(lake, written_plans):
+    deliver(lake.log, [message(offset, payload(event)) for offset, event in enumerate("aab")])
+    query = screening.start_first_arrivals(lake.log, lake, AVAILABLE_NOW)
+    query.awaitTermination()
+    (plan,) = written_plans
+    assert "InMemory" not in plan
+    assert len(lake.spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
+    assert column(screening.first_arrivals(lake).read(), "eventId") == ["a", "b"]
+
+
+@pytest.mark.parametrize("step", [(Table, "publish"), (History, "clean_up"), (Table, "_move_in")])
+def test_an_earlier_arrival_replaces_the_stored_one_despite_a_crash(lake, monkeypatch, step):
+    # The broken payloads are made up for the test.
+    invalid = [message(n, text) for n, text in enumerate([None, "{", payload(None)], 10)]
+    later = [message(n, payload(e, userId="later")) for n, e in enumerate(["a", "", "b"], 5)]
+    for messages in (invalid, later):
+        deliver(lake.log, messages)
+        catch_up(screening.start_first_arrivals, lake)
+    earlier = [payload("a", at(days=-1)), payload("", userId=None), payload("c"), payload("c")]
+    deliver(lake.log, [message(*numbered) for numbered in enumerate(earlier)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(*step, Mock(side_effect=OSError))
+        catch_up(screening.start_first_arrivals, lake)
+    lake = reopen(lake)
+    deliver(lake.log, [message(20, payload("c", userId="later"))])
+    catch_up(screening.start_first_arrivals, lake)
+    assert_same_rows(
+        screening.first_arrivals(lake).read()["eventId", "userId", "clickTS"],
+        [("a", "u", at(days=-1)), ("", None, at()), ("b", "later", at()), ("c", "u", at())],
+    )
+
+
 def test_running_layers_follow_the_log_and_gold_waits_for_its_rebuild(lake):
     with start_layers(lake.log, lake, "100 milliseconds") as streams:
         for offset in range(2):
