@@ -26,8 +26,17 @@ def join_per_key(
 def sift_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """Split `rows`, unshuffled, into those that may match one of `keys` and those that cannot.
 
-    Only the first part needs an exact join. The keys are broadcast as a Bloom filter in which
-    each sets three bits of one word. The fuller that gets, the more rows land in the first part.
+    Only the first part needs an exact join.
+    """
+    marked, may_match = mark_by_keys(rows, keys, on, "_may_match"), F.col("_may_match")
+    return tuple(marked.where(side).drop("_may_match") for side in (may_match, ~may_match))
+
+
+def mark_by_keys(rows: DataFrame, keys: DataFrame, on: str, mark: str) -> DataFrame:
+    """Add to `rows`, unshuffled, the column `mark`: whether a row may match one of `keys`.
+
+    The keys are broadcast as a Bloom filter in which each sets three bits of one word. The fuller
+    that gets, the more rows are marked.
     """
     word = F.pmod(F.xxhash64(on), F.lit(_FILTER_WORDS))
     a, b, c = (F.expr(f"shiftleft(1L, shiftright(hash(`{on}`), {at}) & 63)") for at in (0, 6, 12))
@@ -35,4 +44,4 @@ def sift_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame,
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tuple(probed.where(side).drop(*words.columns) for side in (may_match, ~may_match))
+    return probed.withColumn(mark, may_match).drop(*words.columns)

@@ -10,7 +10,7 @@ from clickstrata.sources.datasets import lake_with_history, read_table
 from clickstrata.sources.history import CURRENT_ONLY, DeletionIncomplete
 from clickstrata.sources.lake import Lake
 from clickstrata.sources.plain import PlainFolder
-from clickstrata.sources.scratch import discard, materialize
+from clickstrata.sources.scratch import discard, materialize, stepwise
 from clickstrata.sources.tables import Table
 
 
@@ -24,7 +24,7 @@ def erase_users(requests: DataFrame, lake: Lake) -> DataFrame:
     `DeletionIncomplete` with their folders, and does so again on every call until they are gone.
     """
     users = materialize(requests.select("userId").dropna().distinct())
-    with lake.silver.rewriting(), lake.bronze.rewriting():
+    with lake.silver.rewriting(), lake.bronze.rewriting(), stepwise(lake.spark):
         report = _erase_from_silver(lake.silver, users)
         report = report.union(_erase_from_bronze(lake.bronze, users))
     histories = lake.silver.history, lake.bronze.history
@@ -44,7 +44,7 @@ def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
     day = F.col("clickDate")
     stored = silver.read()
     theirs = materialize(stored.join(users, "userId", "left_semi").select("eventId", day))
-    erased = materialize(_daily_rows(theirs, day))
+    erased = _daily_rows_of(theirs, day)
     if dates := silver.layout.partitions_of(erased.withColumnRenamed("day", "clickDate")):
         affected = stored.where(silver.layout.within(dates))
         retire_events(theirs, silver)
@@ -54,17 +54,31 @@ def _erase_from_silver(silver: Table, users: DataFrame) -> DataFrame:
 
 
 def _erase_from_bronze(bronze: PlainFolder, users: DataFrame) -> DataFrame:
+    """The search stops at the first message of one of `users`; the rewrite finds the others."""
     day = utc_date("kafka_timestamp")
     stored = bronze.read().select("*", F.inline(F.array(parse_payload("raw_json", ["userId"]))))
-    erased = _daily_rows_of(users, stored, day)
-    if not erased.isEmpty():
-        bronze.publish(stored.join(users, "userId", "left_anti"), "erasure")
+    if stored.join(users, "userId", "left_semi").isEmpty():
+        erased = _daily_rows(stored.limit(0), day)
+    else:
+        draft = bronze.draft(_mark_erased(stored, users), "erased", "erasure")
+        erased = _daily_rows_of(draft.aside, day)
+        # A file without rows keeps the folder readable by path if no message is left.
+        bronze.publish(stored.limit(0), draft=draft)
     return _report("bronze", erased, _daily_rows(bronze.read(), day))
 
 
-def _daily_rows_of(users: DataFrame, rows: DataFrame, day: Column) -> DataFrame:
-    theirs = rows.groupBy("userId", day.alias("day")).count().join(users, "userId", "left_semi")
-    return materialize(theirs.groupBy("day").sum("count").toDF("day", "count"))
+def _mark_erased(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Say which `messages` are `erased`. Those keep only their time, so no copy of them is made."""
+    joined = messages.join(users.withColumn("asked", F.lit(True)), "userId", "left")
+    erased = F.col("asked").isNotNull()
+    content = (name for name in messages.columns if name != "kafka_timestamp")
+    blanked = {name: F.when(~erased, F.col(name)) for name in content}
+    return joined.withColumns(blanked | {"erased": erased})
+
+
+def _daily_rows_of(erased: DataFrame, day: Column) -> DataFrame:
+    """Count the `erased` rows now, while their files are still there."""
+    return materialize(_daily_rows(erased, day))
 
 
 def _daily_rows(rows: DataFrame, day: Column) -> DataFrame:

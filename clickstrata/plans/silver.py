@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clickstrata.operators.joins import sift_by_keys
+from clickstrata.operators.joins import mark_by_keys, sift_by_keys
 from clickstrata.operators.layers import is_valid, to_silver, with_types
 from clickstrata.operators.picks import last_per_key, original_clicks
 from clickstrata.plans.retired import known_events, retire_events
@@ -24,6 +24,9 @@ _DEDUPLICATED_LAYOUT = Layout(schema_of(SILVER, copies=LongType()), "clickDate")
 # What is reported of a click that a correction takes out or puts in.
 _CHANGE = ("eventId", "campaignId", "clickTS", "clickDate", "revenue")
 
+# Marks the clicks that a correction may concern. No column added to silver can have this name.
+_CONCERNED = "may-be-corrected"
+
 
 def replay_bronze(bronze: DataFrame, silver: Table) -> DataFrame:
     """Add the valid clicks of `bronze` whose eventId `silver` never had, and return them.
@@ -75,26 +78,28 @@ def apply_corrections(corrections: DataFrame, silver: Table) -> DataFrame:
 
     Returns the clicks that were taken out, with `sign` -1, and those put in, with `sign` 1.
     One scan sets aside the clicks that a correction may concern. The others already lie by date,
-    and are copied without a shuffle.
+    and are copied without a shuffle: in that same scan if their date gets an upsert and so is sure
+    to change. Only the dates that merely lose clicks are read again.
     """
     final = materialize(final_corrections(corrections))
     is_upsert = F.col("change_type") == "upsert"
     upserts = final.where(is_upsert).select(*SILVER.names)
     with silver.rewriting():
-        concerned, others = sift_by_keys(silver.read(), final, "eventId")
-        concerned = materialize(concerned)
-        removed = concerned.join(final, "eventId", "left_semi").select(
+        stored, upserted = silver.read(), silver.layout.partitions_of(upserts)
+        marked = mark_by_keys(stored, final, "eventId", _CONCERNED)
+        wanted = marked.where(F.col(_CONCERNED) | silver.layout.within(upserted))
+        draft = silver.draft(wanted, _CONCERNED, "corrections")
+        removed = draft.aside.join(final, "eventId", "left_semi").select(
             *_CHANGE, F.lit(-1).alias("sign")
         )
         changes = materialize(removed.union(upserts.select(*_CHANGE, F.lit(1))))
         dates = silver.layout.partitions_of(changes)
-        rewritten = silver.layout.within(dates)
-        kept = concerned.where(rewritten).join(final, "eventId", "left_anti")
+        kept = draft.aside.where(silver.layout.within(dates)).join(final, "eventId", "left_anti")
         merged = kept.unionByName(upserts, allowMissingColumns=True).hint("rebalance", "clickDate")
-        rows = others.where(rewritten).unionByName(merged)
+        uncopied = stored.where(silver.layout.within(set(dates) - set(upserted)))
+        _, others = sift_by_keys(uncopied, final, "eventId")
         retire_events(final.where(~is_upsert), silver)
-        silver.publish(rows, "corrections", dates, rebalance=False)
-    discard(concerned)
+        silver.publish(others.unionByName(merged), partitions=dates, rebalance=False, draft=draft)
     return changes
 
 

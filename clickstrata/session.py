@@ -1,5 +1,8 @@
 """Session settings: the one that results depend on, and those that large data calls for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
@@ -24,6 +27,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting inside the block; the session gets its own back afterwards."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def open_session(app_name: str = "clickstrata") -> SparkSession:
     """The running session, or a new one with the settings above; `spark-submit` sizes it."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickstrata.sources.history import UNPARTITIONED, History, Version
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.stores import SINK_LOG, Store
+from clickstrata.sources.stores import SINK_LOG, Draft, Store
 
 
 class Folder(Store):
@@ -65,14 +65,17 @@ class Folder(Store):
         label: str = "",
         partitions: Collection[str] | None = None,
         rebalance: bool = True,
+        draft: Draft | None = None,
     ) -> Version:
         """Make `rows` the whole content of `partitions`, or of everything if none are given.
 
-        `rows` may be computed from this folder. Other partitions are not written.
+        `rows` may be computed from this folder. Other partitions are not written. With a `draft`,
+        `rows` join those that it has already, under its label.
         """
         with self.rewriting():
-            version = self.history.begin(label)
+            version = draft.version if draft else self.history.begin(label)
             self.layout.writer(rows, rebalance).mode("append").save(version.folder)
+            self._drop_set_aside(draft)
             return self._complete(version, self.partitions() if partitions is None else partitions)
 
     def drop_partitions(self, partitions: Collection[str], label: str = "") -> Version:
@@ -107,6 +110,9 @@ class Folder(Store):
         else:
             super().append(rows, rebalance)
 
+    def _content_folder(self, version: Version) -> str:
+        return version.folder
+
     def _is_unwritten(self) -> bool:
         self._finish_moves()
         return self.latest() is None

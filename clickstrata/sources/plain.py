@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickstrata.sources.history import History
+from clickstrata.sources.history import History, Version
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.stores import Store
+from clickstrata.sources.stores import Draft, Store
 
 
 class PlainFolder(Store):
@@ -30,24 +30,33 @@ class PlainFolder(Store):
         """A number that changes whenever the content is replaced, from 0."""
         return max((version.number for version in self.history.versions()), default=0)
 
-    def publish(self, rows: DataFrame, label: str = "") -> None:
-        """Make `rows`, which may be computed from this folder, its whole content."""
-        self.replace(self.layout.writer(rows).save, label)
+    def publish(self, rows: DataFrame, label: str = "", draft: Draft | None = None) -> None:
+        """Make `rows`, which may be computed from this folder, its whole content.
 
-    def replace(self, write: Callable[[str], None], label: str = "") -> None:
+        With a `draft`, `rows` join those that it has already, under its label.
+        """
+        self.replace(self.layout.writer(rows).mode("append").save, label, draft)
+
+    def replace(
+        self, write: Callable[[str], None], label: str = "", draft: Draft | None = None
+    ) -> None:
         """Have `write` fill a new folder, then swap that in. A failed write changes nothing."""
         with self.rewriting():
-            version = self.history.begin(label)
-            write(f"{version.folder}/new")
+            version = draft.version if draft else self.history.begin(label)
+            write(self._content_folder(version))
+            self._drop_set_aside(draft)
             self._commit(version.folder)
         self._finish_swap()
 
     def _finish_swap(self) -> None:
         for version in self.history.versions()[-1:]:
-            if self._storage.exists(f"{version.folder}/new"):
+            if self._storage.exists(self._content_folder(version)):
                 if self._storage.exists(self.path):
                     self._storage.move_folder(self.path, self.history.replaced_folder(version))
-                self._storage.move_folder(f"{version.folder}/new", self.path)
+                self._storage.move_folder(self._content_folder(version), self.path)
+
+    def _content_folder(self, version: Version) -> str:
+        return f"{version.folder}/new"
 
     def _is_unwritten(self) -> bool:
         written = (self.path, self._sink_streams, self._last_write)

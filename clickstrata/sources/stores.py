@@ -12,18 +12,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import BooleanType
 
+from clickstrata.schemas import schema_of
+from clickstrata.session import setting
 from clickstrata.sources.batches import Batch, current_stream, start_batches
-from clickstrata.sources.history import History
+from clickstrata.sources.history import History, Version
 from clickstrata.sources.layout import Layout
 
 SINK_LOG = "_spark_metadata"
 
+# Where the rows that were set aside lie within a draft's folder.
+_SIFTED = "_sifted"
+
 _log = logging.getLogger(__name__)
 
 
@@ -31,6 +38,13 @@ class ConcurrentWrite(RuntimeError):
     """A rewrite was given up because it would have lost what another writer has added."""
 
 
+class Draft(NamedTuple):
+    """A `version` that is partly written, and the rows that were set `aside` from it."""
+
+    version: Version
+    aside: DataFrame
+
+
 class Store(ABC):
     """Parquet rows with the given `layout`, whose writes are recorded under `history`."""
 
@@ -114,6 +128,28 @@ class Store(ABC):
         finally:
             self._expected_write = None
 
+    def draft(self, rows: DataFrame, mark: str, label: str = "") -> Draft:
+        """Begin a version with the `rows` whose `mark` is false, and set aside those with true.
+
+        One pass without a shuffle writes both. Readers see nothing of it until the draft is given
+        to `publish` in the same `rewriting` block, which also removes the rows set aside.
+        """
+        version = self.history.begin(label)
+        sifted = f"{version.folder}/{_SIFTED}"
+        kept, aside = f"{sifted}/{mark}=false", f"{sifted}/{mark}=true"
+        marked = Layout(schema_of(self.layout.schema, **{mark: BooleanType()}))
+        folders = [name for name in (mark, self.layout.partition_column) if name]
+        # A task that may keep a file open for either part need not sort its rows by the mark.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            marked.writer(rows).partitionBy(*folders).save(sifted)
+        self._storage.move_files({kept: self._content_folder(version)}, own=True)
+        self._storage.ensure_folder(aside)
+        return Draft(version, self.spark.read.schema(self.layout.schema).parquet(aside))
+
+    @abstractmethod
+    def _content_folder(self, version: Version) -> str:
+        """Where the rows of a new `version` are written."""
+
     @abstractmethod
     def _is_unwritten(self) -> bool:
         """Whether nothing was ever stored."""
@@ -139,6 +175,10 @@ class Store(ABC):
             self._storage.rename(log, f"{self._retired_log}/{uuid4().hex}")
         return not retired
 
+    def _drop_set_aside(self, draft: Draft | None) -> None:
+        if draft:
+            self._storage.remove(f"{draft.version.folder}/{_SIFTED}")
+
     def _commit(self, folder: str) -> None:
         """Mark the result of a rewrite complete, unless it is out of date."""
         if self._storage.names_in(self._last_write) != self._expected_write:

@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 from datetime import date
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +62,21 @@ def files_of(lake, day):
     return {path for path in data_files(lake.path("silver")) if path.parent.name.endswith(day)}
 
 
+def rows_read(spark, action):
+    """How many rows the Spark jobs of `action` read from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def test_intake_keeps_earlier_messages_without_reading_them(spark, lake):
     posted = requests(spark, *"abcde")
     ingest(posted.where("request_id < 3"), lake.log)
@@ -249,6 +265,62 @@ def test_corrections_scan_silver_once_to_search_and_once_to_copy(spark, lake, wr
     assert_same_rows(lake.silver.read(), frame(spark, [*kept, mended]))
 
 
+def test_corrections_read_a_date_that_gets_an_upsert_only_once(spark, lake):
+    clicks = [click(str(n)) for n in range(1000)]
+    lake.silver.append(frame(spark, clicks))
+    clicks[0] = click("0", revenue=2.0)
+    upsert = (1, NOON, "upsert", *map(clicks[0].get, CLICK_FIELDS))
+    feed = frame(spark, [upsert], SCHEMAS["click_corrections"])
+    assert 1000 <= rows_read(spark, lambda: apply_corrections(feed, lake.silver)) < 1100
+    assert_same_rows(lake.silver.read(), frame(spark, clicks))
+
+
+def test_corrections_keep_odd_clicks_that_were_set_aside_for_nothing(spark, lake, monkeypatch):
+    # A filter of one word is soon full, and then lets every click through.
+    monkeypatch.setattr("clickstrata.operators.joins._FILTER_WORDS", 1)
+    kept = [click(e, at(days=day), userId=None) for e in (None, "", "k", "k") for day in range(3)]
+    lake.silver.append(frame(spark, [*kept, click("mended"), click("7", at(days=1))]))
+    untouched, mended = files_of(lake, "2026-03-22"), click("mended", revenue=2.0)
+    feed = [(n, NOON, "delete", str(n)) for n in range(500)]
+    feed.append((500, NOON, "upsert", *map(mended.get, CLICK_FIELDS)))
+    for rows, signs in ((feed, [-1, -1, 1]), ([], [])):
+        changes = apply_corrections(frame(spark, rows, SCHEMAS["click_corrections"]), lake.silver)
+        assert column(changes, "sign") == signs
+        assert_same_rows(reopen(lake).silver.read(), frame(spark, [*kept, mended]))
+    assert files_of(lake, "2026-03-22") == untouched
+
+
+def test_corrections_that_fail_after_their_first_pass_change_nothing(spark, lake, monkeypatch):
+    lake.silver.append(one_click_a_day(spark, 2))
+    upsert = (1, NOON, "upsert", *map(click("1").get, CLICK_FIELDS))
+    monkeypatch.setattr("clickstrata.plans.silver.retire_events", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        apply_corrections(frame(spark, [upsert], SCHEMAS["click_corrections"]), lake.silver)
+    assert_same_rows(reopen(lake).silver.read(), one_click_a_day(spark, 2))
+
+
+def test_erasure_reads_bronze_whole_only_once(spark, lake, settings):
+    settings({"spark.sql.parquet.columnarReaderBatchSize": "50"})
+    odd = [payload(userId="leaver"), payload(userId=""), payload(userId=None), None, "", "junk"]
+    sent = [*odd, *[payload()] * 44] * 40
+    bronze = to_bronze(frame(spark, [message(*numbered) for numbered in enumerate(sent)], LOG))
+    # The search reads a batch of rows in each task, so their number must not follow the cores.
+    lake.bronze.append(bronze.coalesce(1))
+    leavers, reports = frame(spark, [("leaver",), ("leaver",), ("",), (None,)], "userId string"), []
+    assert 2000 <= rows_read(spark, lambda: reports.append(erase_users(leavers, lake))) < 2400
+    assert_same_rows(*reports, [("bronze", NOON.date(), 80, 1920)])
+    assert_same_rows(spark.read.parquet(lake.bronze.path), bronze.where("offset % 50 >= 2"))
+
+
+def test_bronze_stays_readable_by_path_when_every_message_is_erased(spark, lake):
+    lake.bronze.append(to_bronze(frame(spark, [message(0, payload())] * 2, LOG)))
+    report = erase_users(frame(spark, [("u",)], "userId string"), lake)
+    assert_same_rows(report, [("bronze", NOON.date(), 2, 0)])
+    by_path = spark.read.parquet(lake.bronze.path)
+    assert (by_path.schema, by_path.count()) == (BRONZE, 0)
+    assert data_files(lake.root) == data_files(lake.bronze.path)
+
+
 def test_erasure_retires_events_without_another_scan_of_silver(spark, lake, monkeypatch):
     def retiring(clicks, silver):
         assert not set(clicks.inputFiles()) & set(silver.read().inputFiles())
