@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, takewhile
 
 import numpy as np
 import pytest
@@ -207,17 +207,43 @@ def test_near_copies_behind_many_look_alikes_lose_what_brute_force_finds(spark,
     assert removed(remove_repeated_passages(docs).collect()) == {n: expected[n] for n in texts}
 
 
-def test_the_search_joins_the_texts_and_the_stretches_once_each(spark, settings, written_plans):
+def test_the_search_joins_the_texts_once_and_the_stretches_never(spark, settings, written_plans):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     remove_repeated_passages(documents(spark, ROWS[:3]))
     joins = [plan for plan in written_plans if "Join" in plan]
     assert sum("text#" in plan for plan in joins) == 1
-    assert sum("holders#" in plan for plan in joins) == 1
+    (alignment,) = (plan for plan in written_plans if "holders#" in plan)
+    assert "Join" not in alignment
     (verification,) = (plan for plan in joins if "verify(" in plan)
     assert verification.count("Exchange") == 2
     assert not any("Broadcast" in plan for plan in joins)
 
 
+def test_windows_stretches_and_sums_are_shuffled_by_hash_once_each(spark, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    remove_repeated_passages(documents(spark, ROWS[:3]))
+    before_pieces = "".join(takewhile(lambda plan: "split(" not in plan, written_plans))
+    assert before_pieces.count("Exchange hashpartitioning(signature#") == 2
+    assert before_pieces.count("Exchange hashpartitioning(sums#") == 1
+
+
+def test_results_are_the_same_whichever_hashes_count_as_hot(spark, results, monkeypatch):
+    def commonest(rows, key):
+        return [row[key] for row in rows.groupBy(key).count().orderBy(F.desc("count")).take(300)]
+
+    monkeypatch.setattr("clickstrata.operators.groups._hot_keys", commonest)
+    docs = documents(spark, [*ROWS, *ODD_ROWS, ROWS[0], ROWS[1], (None, ROWS[0][1])])
+    assert_same_rows(remove_repeated_passages(docs), results)
+
+
+def test_one_window_leads_for_each_signature_of_each_text():
+    twice = " ".join(unique_words("inner", 200) * 2).encode()
+    for windows in passages._windows_of([twice, b"", twice], passages.Matching()).to_pylist():
+        leading = [window["signature"] for window in windows if window["leads"]]
+        assert sorted(leading) == sorted({window["signature"] for window in windows})
+    assert len(leading) < len(windows)
+
+
 def test_parts_of_one_source_are_found_among_null_and_repeated_rows(spark):
     words = unique_words("source", 1200)
     parts = words, words[90:150], words[480:580], words[1130:]

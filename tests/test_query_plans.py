@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickstrata import newest_clicks
+from clickstrata.operators.groups import with_group_values
 from clickstrata.operators.joins import join_per_key
 from clickstrata.operators.layers import (
     judge_messages,
@@ -17,7 +19,7 @@ from clickstrata.operators.layers import (
 )
 from clickstrata.reports import billing, campaigns, estimates
 from clickstrata.sources.datasets import open_log, read_history, read_posted, read_table
-from tests.helpers import click, frame
+from tests.helpers import assert_same_rows, click, frame
 
 
 @pytest.fixture
@@ -100,3 +102,14 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark, settings, plan_of):
     joined = join_per_key(rows, rows.groupBy("key").count(), "key").agg(F.max(F.hash("*")))
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_group_values_are_exact_and_gather_no_hot_key_in_one_task(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id > 10 THEN id DIV 4 END").alias("key")
+    rows = spark.range(0, 30_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    found = with_group_values(rows, "key", ["value"], size=F.count("*"))
+    group = Window.partitionBy("key")
+    assert_same_rows(found, rows.select("*", F.min("value").over(group), F.count("*").over(group)))
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 4_000
+    assert with_group_values(rows.limit(0), "key", ["value"]).isEmpty()
